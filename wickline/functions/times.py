@@ -49,7 +49,7 @@ def from_millis(millis: Column) -> Column:
     return from_micros(millis * 1_000)
 
 
-def floor_time(time: Column, step_seconds: int) -> Column:
+def floor_time(time: Column, step_seconds: Column | int) -> Column:
     """``time`` rounded down to a multiple of the step."""
     return time - F.expr(_MICROSECOND) * F.pmod(to_micros(time), step_seconds * MICROS_PER_SECOND)
 

@@ -19,3 +19,8 @@ def keep_first(rows: DataFrame, key: Sequence[str], *order: Column | str) -> Dat
 def descending(name: str) -> Column:
     """An integer column in reverse order for :func:`keep_first`. Unlike negation, it cannot overflow."""
     return F.bitwise_not(name)
+
+
+def overlay(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``new`` rows, and the ``old`` rows whose key is not among them."""
+    return new.unionByName(old.join(new, list(key), "left_anti"), allowMissingColumns=True)

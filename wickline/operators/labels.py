@@ -61,6 +61,14 @@ def first_row_ahead(touches: Callable[[int], str], reach: int) -> Column:
     return F.expr(f"CASE {cases} END")
 
 
+def barrier_prices(rule: Column) -> dict[str, Column]:
+    """``take_profit`` and ``stop_loss``, from a row's own close and ATR."""
+    return {
+        "take_profit": wide("close") + F.col("atr") * rule["pt_multiplier"],
+        "stop_loss": wide("close") - F.col("atr") * rule["sl_multiplier"],
+    }
+
+
 def apply_barriers(rows: DataFrame, rule: Column, reach: int) -> DataFrame:
     """Decide rows that carry ``vol_mean`` and ``reach`` closes in ``close_ahead``, each on its own."""
     busy = wide("volume") > F.col("vol_mean")
@@ -71,13 +79,9 @@ def apply_barriers(rows: DataFrame, rule: Column, reach: int) -> DataFrame:
         .when(F.col("exit_close") <= F.col("stop_loss"), "stop_loss")
         .otherwise("timeout")
     )
-    levels = {
-        "horizon": F.when(busy, rule["fast_horizon"]).otherwise(rule["slow_horizon"]),
-        "take_profit": wide("close") + F.col("atr") * rule["pt_multiplier"],
-        "stop_loss": wide("close") - F.col("atr") * rule["sl_multiplier"],
-    }
+    horizon = F.when(busy, rule["fast_horizon"]).otherwise(rule["slow_horizon"])
     return (
-        rows.withColumns(levels)
+        rows.withColumns({"horizon": horizon, **barrier_prices(rule)})
         .withColumn("full_horizon", F.expr("close_ahead[horizon - 1] IS NOT NULL"))
         .withColumn("rows_held", F.when(F.col("full_horizon"), F.coalesce(touch, "horizon")))
         .withColumn("exit_close", F.expr("close_ahead[rows_held - 1]"))

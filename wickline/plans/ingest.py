@@ -52,6 +52,30 @@ def ingest_archives(archives: DataFrame, store: Table) -> None:
     _replace_series(cleaning.clean_archives(archives), store)
 
 
+def refresh_store(archives: DataFrame, store: Table, watchlist: DataFrame) -> DataFrame:
+    """Run :func:`ingest_archives` and report on every stored, fetched or configured series.
+
+    ``action`` is replaced, created, kept or no_data. The figures after the run are read from the store.
+    """
+    cleaned = cleaning.clean_archives(archives)
+    stored = store.read() if store.exists() else cleaned.candles.limit(0)
+    before = checkpoint(stored.groupBy(*SERIES).agg(F.count("*").alias("n_before")))
+    _replace_series(cleaned, store)
+
+    extent = F.min("open_time").alias("first_time"), F.max("open_time").alias("last_time")
+    after = store.read().groupBy(*SERIES).agg(F.count("*").alias("n_candles"), *extent)
+    named = cleaned.verdicts.unionByName(watchlist, allowMissingColumns=True)
+    asked = named.groupBy(*SERIES).agg(F.bool_or(F.col("verdict") == "ok").alias("written"))
+    written, had_rows = F.col("written"), F.col("n_before") > 0
+    action = F.when(written & had_rows, "replaced").when(written, "created").when(had_rows, "kept").otherwise("no_data")
+    return (
+        asked.join(before, list(SERIES), "full")
+        .join(after, list(SERIES), "left")
+        .fillna(0, ["n_before", "n_candles"])
+        .select(*SERIES, action.alias("action"), "n_before", "n_candles", "first_time", "last_time")
+    )
+
+
 def ingest_csv_months(csv_lines: DataFrame, store: Table) -> None:
     """Replace, whole, every series of the store for which the unpacked files hold a candle."""
     _replace_series(cleaning.clean_csv_months(csv_lines), store)

@@ -7,6 +7,7 @@ stored as 32-bit floats and widened to double before any arithmetic.
 SERIES = ("symbol", "timeframe")
 CANDLE_KEY = (*SERIES, "open_time")
 MONTH_KEY = (*SERIES, "archive_month")
+FOLD_KEY = (*SERIES, "fold")
 
 PRICES = ("open", "high", "low", "close")
 MEASURES = (*PRICES, "volume", "taker_buy_base")

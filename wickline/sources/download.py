@@ -72,6 +72,16 @@ def fetch(entries: DataFrame, timeout: float = TIMEOUT_SECONDS) -> DataFrame:
     return spread.mapInArrow(fetch_all, fetched)
 
 
+def outcomes(fetched: DataFrame) -> DataFrame:
+    """Whether each archive was fetched and, if so, its size and SHA-256 digest. Content is not judged."""
+    return fetched.select(
+        *MONTH_KEY,
+        F.col("http_status").eqNullSafe(HTTP_OK).alias("fetched"),
+        F.length("zip_bytes").cast("long").alias("n_bytes"),
+        F.sha2("zip_bytes", 256).alias("sha256"),
+    )
+
+
 def attempt(url: str, timeout: float) -> tuple[int | None, bytes | None]:
     """Status and body of one attempt that takes at most ``timeout`` seconds in all."""
     # A socket timeout bounds each read, not the transfer, so the transfer is awaited from outside.

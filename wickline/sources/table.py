@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from wickline.operators.dedup import overlay
 from wickline.schema import SERIES
 from wickline.scratch import checkpoint
 from wickline.session import shuffle_partitions
@@ -69,13 +70,13 @@ class Table:
         rows = self._scan().drop(_PERIOD)
         return rows if symbols is None else rows.where(F.col("symbol").isin(list(symbols)))
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into; no other file is opened."""
-        partition = f"xxhash64({', '.join(self.layout.partitions)})"
-        # One number per partition: fewer than the paths that listing the table already gathers.
-        touched = self.layout.with_partitions(rows).selectExpr(partition).distinct().collect()
-        wanted = ", ".join(f"{row[0]}L" for row in touched) or "NULL"
-        return self._scan().where(f"{partition} IN ({wanted})").drop(_PERIOD)
+    def read_partitions_of(self, rows: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows that share a partition with one of ``rows``, or just the layout keys ``by``.
+
+        No other file is opened.
+        """
+        groups = rows.select(*by) if by else self.layout.with_partitions(rows).select(*self.layout.partitions)
+        return self._scan().where(_among(groups) or "false").drop(_PERIOD)
 
     def write(self, rows: DataFrame, clustered: bool = False) -> None:
         """Replace the partitions that ``rows`` fall into.
@@ -93,11 +94,7 @@ class Table:
         self._describe(rows.schema.toNullable().jsonValue())
 
     def replace(self, rows: DataFrame, per: Sequence[str] = (), clustered: bool = False) -> None:
-        """Replace the whole content or, with ``per``, only the groups (such as series) found in ``rows``.
-
-        Spark cannot write an empty partition, so one that has lost all its rows is overwritten with
-        a single row without a time, which :meth:`read` skips.
-        """
+        """Replace the whole content or, with ``per``, only the groups (such as series) found in ``rows``."""
         self.recover()
         if not self.exists() or list(per) == self.layout.partitions:
             self.write(rows, clustered)
@@ -108,9 +105,12 @@ class Table:
         outdated = after.intersect(before)
         if per:
             outdated = outdated.join(after.subtract(before), list(per), "left_semi")
-        emptied = outdated.select(*self.layout.partitions).distinct()
-        shape = self.layout.with_partitions(rows).limit(0)
-        self._overwrite_partitions(shape.unionByName(emptied, allowMissingColumns=True))
+        self._empty_partitions(outdated)
+
+    def clear(self, groups: DataFrame) -> None:
+        """Empty the partitions named by ``groups``, whose columns are some of the layout's keys."""
+        if condition := _among(groups):
+            self._empty_partitions(self._scan().where(condition))
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``changes`` fall into as ``combine(stored, changes)``.
@@ -129,11 +129,7 @@ class Table:
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Insert ``changes``, which are unique by ``key``, in place of stored rows with the same key."""
-
-        def replace_matches(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return new.unionByName(stored.join(new, list(key), "left_anti"), allowMissingColumns=True)
-
-        self.merge(changes, replace_matches)
+        self.merge(changes, lambda stored, new: overlay(stored, new, key))
 
     def recover(self) -> None:
         """Finish a merge that was stopped after its journal entry was written."""
@@ -156,6 +152,11 @@ class Table:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.layout.partitions).parquet(self.location.path)
 
+    def _empty_partitions(self, partitions: DataFrame) -> None:
+        """Spark cannot write an empty partition, so each gets one row without a time, which reads skip."""
+        blanks = checkpoint(partitions.select(*self.layout.partitions).distinct())
+        self._overwrite_partitions(self._scan().limit(0).unionByName(blanks, allowMissingColumns=True))
+
     def _schema(self) -> StructType:
         absent = FileNotFoundError(f"There is no finished {self._what} at {self.location.path}.")
         if self.exists():
@@ -181,3 +182,13 @@ class Table:
 
     def _files(self) -> DataFrame:
         return self._scan().select(*self.layout.partitions, F.input_file_name().alias("file")).distinct()
+
+
+def _among(groups: DataFrame) -> str | None:
+    """A filter on partition columns, which Spark applies to the file list; ``None`` if nothing can match.
+
+    It holds one digest per partition: less than the paths that listing the table gathers anyway.
+    """
+    digest = f"md5(to_json(struct({', '.join(groups.columns)})))"
+    wanted = ", ".join(f"'{row[0]}'" for row in groups.distinct().selectExpr(digest).collect())
+    return f"{digest} IN ({wanted})" if wanted else None
