@@ -59,7 +59,7 @@ def compare(rows: DataFrame, settings: Sequence[BoostingParams]) -> DataFrame:
         "setting",
         "n_train",
         F.zeroifnull("n_test").alias("n_test"),
-        (F.col("test_counts")[folds.top_class(F.col("train_counts"))] / F.col("n_test")).alias("baseline_accuracy"),
+        (F.get("test_counts", folds.top_class(F.col("train_counts"))) / F.col("n_test")).alias("baseline_accuracy"),
         (F.col("test_correct") / F.col("n_test")).alias("accuracy"),
     )
 

@@ -1,5 +1,6 @@
 """Cutting long series into blocks of bounded size, so that no task has to hold a whole series.
 
+A series is long if it has more rows than one core's share of the table, and always above a million.
 A block is a stretch of the ordering column. Each long series gets its own stretch length, measured
 where its rows lie densest, so bursts and off-grid times cannot overfill a block. A row's block
 then follows from the row itself and one number per long series; nothing is sorted to find it.
@@ -18,11 +19,13 @@ from wickline.operators.joins import Lookup
 from wickline.scratch import checkpoint
 
 BLOCK = "series_block"
+# If set, every series with more rows than this is cut into blocks of at most this many.
 BLOCK_ROWS = "spark.wickline.blockRows"
 
 _MIN_BLOCK_ROWS = 30_000
-_MAX_BLOCK_ROWS = 1_000_000
-_BLOCKS_PER_CORE = 16
+_MAX_WHOLE_ROWS = 1_000_000
+_MIN_CORES = 8
+_BLOCKS_PER_SHARE = 8
 _SLOTS_PER_BLOCK = 16
 
 
@@ -41,56 +44,70 @@ def blocking_of(rows: DataFrame) -> Blocking | None:
 
 
 def assign_blocks(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Add the block column, which is null in series that fit one block. Runs Spark jobs to measure them."""
+    """Add the block column, which is null in series that stay whole. Runs Spark jobs to measure them."""
+    rows = rows.drop(BLOCK)
     sizes = rows.groupBy(*keys).count()
-    total, longest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
-    limit = _block_rows(rows.sparkSession, total)
-    blocking = Blocking([*keys, order], min(longest, limit), any_cut=longest > limit)
-    if not blocking.any_cut:
-        return rows.withColumn(BLOCK, F.lit(None).cast("long")).withMetadata(BLOCK, asdict(blocking))
-
-    is_time = isinstance(rows.schema[order].dataType, TimestampNTZType)
-    tick = to_micros(F.col(order)) if is_time else F.col(order)
-    widths = Lookup(_block_widths(rows.select(*keys, tick.alias("tick")), keys, limit), keys)
-    return (
-        widths.join(rows, "left", spread_by=order)
-        .select(*rows.drop(BLOCK).columns, floor_div(tick, F.col("_width")).alias(BLOCK, metadata=asdict(blocking)))
-        .repartition(*keys, BLOCK)
-    )
-
-
-def _block_rows(spark: SparkSession, total_rows: int) -> int:
-    """The configured block size, or else one that gives every core several blocks."""
-    share = total_rows // (_BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    return int(spark.conf.get(BLOCK_ROWS, None) or min(max(share, _MIN_BLOCK_ROWS), _MAX_BLOCK_ROWS))
-
-
-def _block_widths(ticks: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """For each series above ``limit`` rows, a block length in ticks that never holds more than that.
-
-    Rows are counted in slots much shorter than an average block, and a block is as many slots as
-    would fit if all were as full as the fullest. Where a single slot is already too full, that
-    series is counted again with slots at least 16 times shorter.
-    """
-    extent = F.struct(F.count("*").alias("rows"), _span(F.col("tick")).alias("span")).alias("fullest")
-    rows, span = F.col("fullest.rows"), F.col("fullest.span")
-    slot = F.greatest(F.floor(span * limit / (rows * _SLOTS_PER_BLOCK)), F.lit(1))
-    width = F.col("slot") * F.greatest(F.floor(limit / rows), F.lit(1))
-    too_full = (rows > limit) & (span > 0)
-
-    measured = ticks.groupBy(*keys).agg(extent)
-    settled = [measured.select(*keys, slot.alias("_width")).limit(0)]
-    while (slots := Lookup(measured.where(too_full).select(*keys, slot.alias("slot")), keys)).size:
-        measured = checkpoint(
-            slots.join(ticks, spread_by="tick")
-            .groupBy(*keys, "slot", floor_div(F.col("tick"), F.col("slot")))
-            .agg(extent)
-            .groupBy(*keys, "slot")
-            .agg(F.max("fullest").alias("fullest"))
-        )
-        settled.append(measured.where(~too_full).select(*keys, width.alias("_width")))
-    return reduce(DataFrame.union, settled)
-
-
-def _span(tick: Column) -> Column:
-    return (F.max(tick).cast("decimal(20, 0)") - F.min(tick)).cast("double")
+    total, longest = sizes.selectExpr("zeroifnull(sum(count))", "zeroifnull(max(count))").first()
+    whole_rows, block_rows = _row_limits(rows.sparkSession, total)
+    metadata = asdict(Blocking([*keys, order], min(longest, whole_rows), any_cut=longest > whole_rows))
+    if longest <= whole_rows:
+        return rows.select("*", F.lit(None).cast("long").alias(BLOCK, metadata=metadata))
+
+    cutter = _Cutter(rows, keys, order, whole_rows, block_rows, max_long_series=total // whole_rows)
+    block = floor_div(cutter.tick(F.col(order)), F.col("_width")).alias(BLOCK, metadata=metadata)
+    return cutter.join(cutter.widths(), "left").select(*rows.columns, block).repartition(*keys, BLOCK)
+
+
+def _row_limits(spark: SparkSession, total_rows: int) -> tuple[int, int]:
+    """The most rows of a series that stays whole, and of a block of one that does not."""
+    if configured := spark.conf.get(BLOCK_ROWS, None):
+        return int(configured), int(configured)
+    share = min(total_rows // max(spark.sparkContext.defaultParallelism, _MIN_CORES), _MAX_WHOLE_ROWS)
+    return max(share, _MIN_BLOCK_ROWS), max(share // _BLOCKS_PER_SHARE, _MIN_BLOCK_ROWS)
+
+
+@dataclass(frozen=True)
+class _Cutter:
+    rows: DataFrame
+    keys: Sequence[str]
+    order: str
+    whole_rows: int
+    block_rows: int
+    max_long_series: int
+
+    def tick(self, position: Column) -> Column:
+        """A value of the ordering column as an integer."""
+        is_time = isinstance(self.rows.schema[self.order].dataType, TimestampNTZType)
+        return to_micros(position) if is_time else position
+
+    def join(self, per_long_series: DataFrame, how: str) -> DataFrame:
+        """The rows with facts about their series."""
+        lookup = Lookup(per_long_series, self.keys, max_rows=self.max_long_series)
+        return lookup.join(self.rows, how, spread_by=self.order)
+
+    def widths(self) -> DataFrame:
+        """For each long series, a ``_width`` in ticks at which no block has more than ``block_rows`` rows.
+
+        Rows are counted in slots much shorter than an average block, and a block is as many slots as
+        would fit if all were as full as the fullest. Where a single slot is already too full, that
+        series is counted again with slots at least 16 times shorter.
+        """
+        ticks_covered = self.tick(F.max(self.order)).cast("decimal(20, 0)") - self.tick(F.min(self.order))
+        extent = F.struct(F.count("*").alias("size"), ticks_covered.cast("double").alias("span")).alias("fullest")
+        size, span = F.col("fullest.size"), F.col("fullest.span")
+        slot = F.greatest(F.floor(span * self.block_rows / (size * _SLOTS_PER_BLOCK)), F.lit(1))
+        width = F.col("_slot") * F.greatest(F.floor(self.block_rows / size), F.lit(1))
+        too_full = (size > self.block_rows) & (span > 0)
+
+        unsettled, settled = self.rows.groupBy(*self.keys).agg(extent).where(size > self.whole_rows), []
+        while not settled or not unsettled.isEmpty():
+            measured = checkpoint(
+                self.join(unsettled.select(*self.keys, slot.alias("_slot")), "inner")
+                .groupBy(*self.keys, "_slot", floor_div(self.tick(F.col(self.order)), F.col("_slot")))
+                .agg(extent)
+                .groupBy(*self.keys, "_slot")
+                .agg(F.max("fullest").alias("fullest"))
+            )
+            settled.append(measured.where(~too_full).select(*self.keys, width.alias("_width")))
+            unsettled = measured.where(too_full)
+        return reduce(lambda first, second: first.union(second), settled)

@@ -13,16 +13,17 @@ _SALTS = 64
 
 
 class Lookup:
-    """A table with one row per key, computed once and counted.
+    """A table with one row per key and a known bound on its size.
 
-    If the count shows that it fits ``spark.wickline.broadcastBytes`` it is broadcast, and the large
-    side is not shuffled. Otherwise the join is salted, which spreads a hot key over many tasks.
+    Unless the caller can prove a bound (``max_rows``), the table is computed once and counted. If it
+    fits ``spark.wickline.broadcastBytes`` it is broadcast, and the large side is not shuffled.
+    Otherwise the join is salted, which spreads a hot key over many tasks.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], row_bytes: int = 64) -> None:
-        self.table = checkpoint(table)
+    def __init__(self, table: DataFrame, keys: Sequence[str], row_bytes: int = 64, max_rows: int | None = None) -> None:
+        self.table = checkpoint(table) if max_rows is None else table
         self.keys = list(keys)
-        self.size = self.table.count()
+        self.size = self.table.count() if max_rows is None else max_rows
         budget = int(table.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
         self._fits_broadcast = self.size * row_bytes <= budget
 
@@ -32,4 +33,4 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.keys, how)
         salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), _SALTS))
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
+        return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")

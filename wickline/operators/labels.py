@@ -5,7 +5,6 @@ reach the stop-loss barrier below it (-1), or run out the horizon (0). Both barr
 of the row's ATR. A busy market, trading above its recent mean volume, gets the shorter horizon.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -51,14 +50,18 @@ def volume_mean() -> Step:
     return Step([layer], reads=["volume"], behind=VOLUME_WINDOW - 1)
 
 
-def first_row_ahead(touches: Callable[[int], str], reach: int) -> Column:
-    """How many rows ahead, within ``horizon``, a condition first holds; null if it never does.
+def first_touch(reach: int, upper: str | None = "close", lower: str = "close") -> Column:
+    """How many rows ahead ``upper`` first reaches ``take_profit`` or ``lower`` reaches ``stop_loss``.
 
-    ``touches`` gives the SQL condition for an index into the ``*_ahead`` arrays. Unlike an array
-    lambda, the unrolled ``CASE`` is compiled and stops at the first match.
+    Both name columns whose next ``reach`` values are in ``<name>_ahead``. The result is null without
+    a touch. Unlike an array lambda, the unrolled ``CASE`` is compiled and stops at the first match.
     """
-    cases = " ".join(f"WHEN horizon > {index} AND ({touches(index)}) THEN {index + 1}" for index in range(reach))
-    return F.expr(f"CASE {cases} END")
+
+    def touches(index: int) -> str:
+        stopped = f"get({lower}_ahead, {index}) <= stop_loss"
+        return f"get({upper}_ahead, {index}) >= take_profit OR {stopped}" if upper else stopped
+
+    return F.expr(f"CASE {' '.join(f'WHEN {touches(index)} THEN {index + 1}' for index in range(reach))} END")
 
 
 def barrier_prices(rule: Column) -> dict[str, Column]:
@@ -72,7 +75,6 @@ def barrier_prices(rule: Column) -> dict[str, Column]:
 def apply_barriers(rows: DataFrame, rule: Column, reach: int) -> DataFrame:
     """Decide rows that carry ``vol_mean`` and ``reach`` closes in ``close_ahead``, each on its own."""
     busy = wide("volume") > F.col("vol_mean")
-    touch = first_row_ahead(lambda i: f"close_ahead[{i}] >= take_profit OR close_ahead[{i}] <= stop_loss", reach)
     outcome = (
         F.when(~F.col("full_horizon"), "unfinished")
         .when(F.col("exit_close") >= F.col("take_profit"), "take_profit")
@@ -82,9 +84,9 @@ def apply_barriers(rows: DataFrame, rule: Column, reach: int) -> DataFrame:
     horizon = F.when(busy, rule["fast_horizon"]).otherwise(rule["slow_horizon"])
     return (
         rows.withColumns({"horizon": horizon, **barrier_prices(rule)})
-        .withColumn("full_horizon", F.expr("close_ahead[horizon - 1] IS NOT NULL"))
-        .withColumn("rows_held", F.when(F.col("full_horizon"), F.coalesce(touch, "horizon")))
-        .withColumn("exit_close", F.expr("close_ahead[rows_held - 1]"))
+        .withColumn("full_horizon", F.expr("size(close_ahead) >= horizon"))
+        .withColumn("rows_held", F.when(F.col("full_horizon"), F.least(first_touch(reach), "horizon")))
+        .withColumn("exit_close", F.expr("get(close_ahead, rows_held - 1)"))
         .withColumn("outcome", outcome)
         .withColumn("target", F.expr("CASE outcome WHEN 'take_profit' THEN 1L WHEN 'stop_loss' THEN -1L ELSE 0L END"))
     )
@@ -107,8 +109,8 @@ def timed_outcomes(features: DataFrame, *extra_steps: Step, rule: BarrierRule =
     times = BY_TIME.upcoming("open_time", rule.slow_horizon)
     return barrier_outcomes(features, times, *extra_steps, rule=rule).withColumns(
         {
-            "exit_time": F.expr("open_time_ahead[rows_held - 1]"),
-            "horizon_time": F.expr("open_time_ahead[horizon - 1]"),
+            "exit_time": F.expr("get(open_time_ahead, rows_held - 1)"),
+            "horizon_time": F.expr("get(open_time_ahead, horizon - 1)"),
         }
     )
 

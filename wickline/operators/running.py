@@ -7,7 +7,8 @@ block totals of a series.
 
 import math
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,14 +21,15 @@ _MAX_EXPONENT = 550.0
 class Frame:
     """Window partitions to accumulate in. ``position`` counts series rows and ends at ``max_position``."""
 
-    keys: tuple[str, ...]
+    keys: tuple[str | Column, ...]
     order: str
     position: Column
     max_position: float = math.inf
 
-    def so_far(self, *finer_keys: Column) -> WindowSpec:
+    @cached_property
+    def so_far(self) -> WindowSpec:
         """The rows of the partition up to the current one."""
-        ordered = Window.partitionBy(*self.keys, *finer_keys).orderBy(self.order)
+        ordered = Window.partitionBy(*self.keys).orderBy(self.order)
         return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
@@ -50,7 +52,7 @@ class RunningSum(Running):
     """The sum so far; 0 before the first value."""
 
     def accumulate(self, value: Column, frame: Frame) -> Column:
-        return F.zeroifnull(F.sum(value).over(frame.so_far()))
+        return F.zeroifnull(F.sum(value).over(frame.so_far))
 
     def combine(self, carried: Column, local: Column, frame: Frame) -> Column:
         return F.zeroifnull(carried) + local
@@ -60,7 +62,7 @@ class RunningMax(Running):
     """The greatest value so far. Over structs that start with a time, the latest value."""
 
     def accumulate(self, value: Column, frame: Frame) -> Column:
-        return F.max(value).over(frame.so_far())
+        return F.max(value).over(frame.so_far)
 
     def combine(self, carried: Column, local: Column, frame: Frame) -> Column:
         return F.greatest(carried, local)
@@ -83,9 +85,9 @@ class DecayedSum(Running):
         growth = F.exp(frame.position % era_rows * rate)
         grown = F.zeroifnull(value) * growth
         if frame.max_position < era_rows:
-            return F.sum(grown).over(frame.so_far()) / growth
+            return F.sum(grown).over(frame.so_far) / growth
         era = F.floor(frame.position / era_rows)
-        this_era = F.sum(grown).over(frame.so_far(era))
+        this_era = F.sum(grown).over(replace(frame, keys=(*frame.keys, era)).so_far)
         last_era = F.sum(grown).over(Window.partitionBy(*frame.keys).orderBy(era).rangeBetween(-1, -1))
         return (this_era + F.zeroifnull(last_era) * self.decay**era_rows) / growth
 

@@ -13,8 +13,10 @@ The join keeps the partitioning, so a chain of scans shuffles the rows once. If
 cut there are no seams, and a scan is just its windows.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -53,7 +55,7 @@ class Ordering:
     keys: tuple[str, ...]
     order: str
 
-    @property
+    @cached_property
     def window(self) -> WindowSpec:
         """The window for the layers of a :class:`Step`."""
         return Window.partitionBy(*self.keys, BLOCK).orderBy(self.order)
@@ -77,20 +79,22 @@ class Ordering:
         running = {name: total for step in steps for name, total in step.running.items()}
         totals = {name: total.accumulate(F.col(f"_value_{name}"), frame) for name, total in running.items()}
 
-        scanned = scanned.withColumns({f"_value_{name}": total.value for name, total in running.items()})
+        values = {f"_value_{name}": total.value for name, total in running.items()}
         if blocking.any_cut:
-            scanned = self._join_seams(scanned, steps, running, totals)
-            position = F.count_if("_own").over(frame.so_far())
+            scanned = self._join_seams(scanned.withColumns(values), steps, running, totals)
+            position = F.count_if("_own").over(frame.so_far)
             totals = {name: running[name].combine(F.col(f"_carried_{name}"), totals[name], frame) for name in totals}
         else:
-            scanned = scanned.withColumns({"_own": F.lit(True), "_rows_before": F.lit(0), "_rows_after": F.lit(0)})
+            no_seam = {"_own": F.lit(True), "_rows_before": F.lit(0), "_rows_after": F.lit(0)}
+            scanned = scanned.withColumns(values | no_seam)
             position = F.row_number().over(self.window).cast("long")
 
         # Layers of equal depth are added together, so that they share one window operator.
         stacks = [[{"_position": position}, totals]]
         stacks += [[{}, {}, *step.layers] if step.running else step.layers for step in steps]
         for layers in zip_longest(*stacks, fillvalue={}):
-            scanned = scanned.withColumns({name: column for layer in layers for name, column in layer.items()})
+            if columns := {name: column for layer in layers for name, column in layer.items()}:
+                scanned = scanned.withColumns(columns)
 
         helpers = {name for name in scanned.columns if name.startswith("_") or name == BLOCK}
         return scanned.where("_own").drop(*helpers.difference(rows.columns))
@@ -110,17 +114,18 @@ class Ordering:
         return Step([layer], reads=[column], behind=max(-offset, 0), ahead=max(offset, 0))
 
     def upcoming(self, column: str, count: int) -> Step:
-        """Adds ``<column>_ahead``: an array of the next ``count`` values, null past the series' end."""
-        window = self.window
-        values = F.array(*(F.lead(column, offset).over(window) for offset in range(1, count + 1)))
+        """Adds ``<column>_ahead``: the next ``count`` values of a column without nulls; fewer near the end."""
+        values = F.collect_list(column).over(self.window.rowsBetween(1, count))
         return Step([{f"{column}_ahead": values}], reads=[column], ahead=count)
 
     def rolling_mean(self, value: Column, count: int) -> Column:
         """For a layer: the mean over the last ``count`` rows, this one included; null unless all have a value."""
-        recent = self.window.rowsBetween(1 - count, Window.currentRow)
-        return F.when(F.count(value).over(recent) == count, F.sum(value).over(recent) / count)
+        # Spark re-adds a sliding frame for every row. Letting a null spoil the sum saves counting the values too.
+        total = F.sum(F.coalesce(value, F.lit(math.nan))).over(self.window.rowsBetween(1 - count, 0))
+        has_enough_rows = F.lag(self.order, count - 1).over(self.window).isNotNull()
+        return F.when(has_enough_rows, F.nanvl(total / count, F.lit(None)))
 
-    @property
+    @cached_property
     def _whole_block(self) -> WindowSpec:
         return self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -174,7 +179,7 @@ class Ordering:
         later = F.flatten(F.collect_list("_head").over(blocks.rowsBetween(1, max(ahead, 1))))
         nearest = [F.slice(F.sort_array(earlier, asc=False), 1, behind), F.slice(F.sort_array(later), 1, ahead)]
         return (
-            summaries.withColumn("_end", F.sum("_size").over(frame.so_far()))
+            summaries.withColumn("_end", F.sum("_size").over(frame.so_far))
             .withColumns({name: total.accumulate(F.col(f"_total_{name}"), frame) for name, total in running.items()})
             .select(
                 *self.keys,

@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 
 from wickline.operators.continuation import extend_features, extend_labels
 from wickline.operators.labels import DEFAULT_RULE, BarrierRule
-from wickline.schema import CANDLE_COLUMNS, CANDLE_KEY, LABEL_COLUMNS, SERIES
+from wickline.schema import CANDLE_COLUMNS, CANDLE_KEY, LABEL_COLUMNS
 from wickline.sources.snapshots import Snapshot, Snapshots
 from wickline.sources.table import BY_SERIES_AND_MONTH, Layout, Table
 
 
 def append_features(candles: DataFrame, features_path: str) -> DataFrame:
-    """Append the feature rows of a load of candles, as new files numbered by ``load``, and return them."""
-    dataset = Table(candles.sparkSession, features_path, Layout(keys=(*SERIES, "load")))
+    """Append the feature rows of a load of candles, and return them.
+
+    Each load adds one folder of files sorted by series and time, not a tiny file for every series.
+    """
+    dataset = Table(candles.sparkSession, features_path, Layout(keys=["load"]))
     states, state = _state_of(dataset)
     load = state.number + 1 if state else 0
     features = extend_features(state and state.read("candles"), candles.select(*CANDLE_COLUMNS))

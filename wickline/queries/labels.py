@@ -15,6 +15,7 @@ from wickline.reports import labels, tuning
 from wickline.schema import CANDLE_KEY
 from wickline.scratch import new_folder
 from wickline.sources.inputs import input_path, load
+from wickline.sources.table import BY_TIMEFRAME
 
 
 def label_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def backfill_and_restate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_tail(spark: SparkSession, data_dir: str, symbols: Iterable[str] | None = None) -> DataFrame:
     """The last 15 rows of each series of the written labelled dataset, as a check by eye."""
-    return labels.tail(stages.written_labels(spark, data_dir).read(symbols))
+    return labels.tail(stages.written_labels(spark, data_dir, BY_TIMEFRAME).read(symbols))
 
 
 def barrier_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,8 +41,8 @@ def written_store(spark: SparkSession, data_dir: str, layout: Layout = BY_SERIES
     return store
 
 
-def written_labels(spark: SparkSession, data_dir: str) -> Table:
+def written_labels(spark: SparkSession, data_dir: str, layout: Layout = BY_SERIES) -> Table:
     """A new labelled dataset, built from the candles in one pass."""
-    dataset = Table(spark, new_folder(spark, "labels"))
+    dataset = Table(spark, new_folder(spark, "labels"), layout)
     dataset.write(labelled(spark, data_dir).select(*LABEL_COLUMNS), clustered=True)
     return dataset

@@ -14,7 +14,7 @@ from wickline.operators.labels import (
     DEFAULT_RULE,
     BarrierRule,
     barrier_outcomes,
-    first_row_ahead,
+    first_touch,
     outcome_counts,
     target_counts,
     timed_outcomes,
@@ -118,7 +118,7 @@ def intrabar_touches(features: DataFrame, rule: BarrierRule = DEFAULT_RULE) -> D
     """Counts of each label against the outcome it would have if highs and lows could touch the barriers."""
     reach = rule.slow_horizon
     rows = barrier_outcomes(features, BY_TIME.upcoming("high", reach), BY_TIME.upcoming("low", reach), rule=rule)
-    touch = first_row_ahead(lambda i: f"high_ahead[{i}] >= take_profit OR low_ahead[{i}] <= stop_loss", reach)
+    touch = F.least(first_touch(reach, upper="high", lower="low"), "horizon")
     upper, lower = F.expr("high_ahead[touch - 1] >= take_profit"), F.expr("low_ahead[touch - 1] <= stop_loss")
     outcome = F.when(upper & lower, "both").when(upper, "take_profit").when(lower, "stop_loss").otherwise("timeout")
     return (

@@ -13,7 +13,7 @@ from wickline.operators.labels import (
     BarrierRule,
     apply_barriers,
     barrier_outcomes,
-    first_row_ahead,
+    first_touch,
     outcome_counts,
     volume_mean,
 )
@@ -94,16 +94,17 @@ def calibrate_take_profit(features: DataFrame, rule: BarrierRule = DEFAULT_RULE,
 
 def _win_changes(outcomes: DataFrame, reach: int) -> DataFrame:
     """For each row, whether it wins at the first step, and the step (if any) at which that changes."""
-    stop_row = first_row_ahead(lambda i: f"close_ahead[{i}] <= stop_loss", reach)
+    stop_row = first_touch(reach, upper=None)
+    stopped = F.coalesce(F.col("stop_row") <= F.col("horizon"), F.lit(False))
     # The upper barrier is tested first, so the close that stops a row can still win it.
-    best_close = F.array_max(F.slice("close_ahead", 1, F.coalesce("stop_row", "horizon")))
+    best_close = F.array_max(F.slice("close_ahead", 1, F.least("stop_row", "horizon")))
 
     def wins_at(step: Column) -> Column:
         return (F.col("best_close") >= wide("close") + F.col("atr") * (step / _STEPS_PER_ATR)).cast("int")
 
     rows = (
         outcomes.withColumn("stop_row", stop_row)
-        .select(*SERIES, "close", "atr", F.isnotnull("stop_row").alias("stopped"), best_close.alias("best_close"))
+        .select(*SERIES, "close", "atr", stopped.alias("stopped"), best_close.alias("best_close"))
         .withColumns({"wins_first": wins_at(F.lit(1)), "last_same": F.lit(1)})
     )
     # A bisection with the labels' own comparison, since solving for the step would round differently.

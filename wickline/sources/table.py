@@ -1,6 +1,6 @@
 """Partitioned Parquet tables that jobs replace or update one partition at a time.
 
-All writes are Spark's dynamic partition overwrite: new files are staged and swapped in when the job
+Rewrites are Spark's dynamic partition overwrite: new files are staged and swapped in when the job
 commits, and partitions that get no rows are not touched. A table has one writer at a time.
 """
 
@@ -15,16 +15,20 @@ from pyspark.sql.types import StringType, StructField, StructType
 from wickline.operators.dedup import overlay
 from wickline.schema import SERIES
 from wickline.scratch import checkpoint
-from wickline.session import shuffle_partitions
+from wickline.session import configured, shuffle_partitions
 from wickline.sources.location import Location
 from wickline.sources.snapshots import Snapshots
 
 _PERIOD = "period"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Folders by ``keys`` and, optionally, by the ``"month"`` or ``"day"`` of ``time``; files in time order."""
+    """Folders by ``keys`` and, optionally, by the ``"month"`` or ``"day"`` of ``time``.
+
+    Within a folder the rows are in order of series and time.
+    """
 
     keys: Sequence[str] = SERIES
     time: str = "open_time"
@@ -46,6 +50,8 @@ class Layout:
 BY_SERIES = Layout()
 # For tables that are kept up by upserts: a change rewrites a month, not a series' whole history.
 BY_SERIES_AND_MONTH = Layout(period="month")
+# For tables that are only ever written whole: short series share files.
+BY_TIMEFRAME = Layout(keys=("timeframe",))
 
 
 class Table:
@@ -84,13 +90,15 @@ class Table:
         Rows are range-partitioned, so a long series is written by many tasks, as consecutive files.
         ``clustered`` skips that shuffle for rows that already lie together in bounded groups.
         """
-        if not self.exists():
+        is_new = not self._description.exists()
+        if is_new:
             self._claim_location()
-        order = [*self.layout.partitions, self.layout.time]
+        series = [name for name in SERIES if name in rows.columns and name not in self.layout.keys]
+        order = [*self.layout.partitions, *series, self.layout.time]
         arranged = self.layout.with_partitions(rows)
         if not clustered:
             arranged = arranged.repartitionByRange(shuffle_partitions(self.spark), *order)
-        self._overwrite_partitions(arranged.sortWithinPartitions(*order))
+        self._write_partitions(arranged.sortWithinPartitions(*order), "append" if is_new else "overwrite")
         self._describe(rows.schema.toNullable().jsonValue())
 
     def replace(self, rows: DataFrame, per: Sequence[str] = (), clustered: bool = False) -> None:
@@ -148,14 +156,14 @@ class Table:
         if not described or described["schema"] != schema:
             self._description.write_json({"layout": asdict(self.layout), "schema": schema})
 
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    def _write_partitions(self, rows: DataFrame, mode: str = "overwrite") -> None:
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.layout.partitions).parquet(self.location.path)
 
     def _empty_partitions(self, partitions: DataFrame) -> None:
         """Spark cannot write an empty partition, so each gets one row without a time, which reads skip."""
         blanks = checkpoint(partitions.select(*self.layout.partitions).distinct())
-        self._overwrite_partitions(self._scan().limit(0).unionByName(blanks, allowMissingColumns=True))
+        self._write_partitions(self._scan().limit(0).unionByName(blanks, allowMissingColumns=True))
 
     def _schema(self) -> StructType:
         absent = FileNotFoundError(f"There is no finished {self._what} at {self.location.path}.")
@@ -172,7 +180,9 @@ class Table:
 
     def _scan(self) -> DataFrame:
         schema = self._schema()
-        rows = self.spark.read.schema(schema).parquet(self.location.path)
+        # By default Spark lists a table with one task per folder, which costs more than the listing.
+        with configured(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
+            rows = self.spark.read.schema(schema).parquet(self.location.path)
         # Keys are never null, but an empty string comes back from a folder name as null.
         keys = {name: F.coalesce(name, F.lit("")) for name in self.layout.keys if schema[name].dataType == StringType()}
         if _PERIOD not in rows.columns:

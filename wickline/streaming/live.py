@@ -92,9 +92,11 @@ class LiveLabels(LiveFeatures):
         return {**super()._first_state(history), "features": continuation.feature_tail(candle_features(history))}
 
     def _emit(self, features: DataFrame, state: Snapshot) -> Mapping[str, DataFrame]:
-        messages_ahead = BY_TIME.upcoming("seq", DEFAULT_RULE.slow_horizon)
-        labels = continuation.extend_labels(state.read("features"), features, messages_ahead)
-        matured = labels.rows.where("full_horizon").withColumn("emitted_seq", F.expr("seq_ahead[horizon - 1]"))
+        fast, slow = DEFAULT_RULE.fast_horizon, DEFAULT_RULE.slow_horizon
+        messages_ahead = BY_TIME.shifted("seq", fast, "fast_seq"), BY_TIME.shifted("seq", slow, "slow_seq")
+        labels = continuation.extend_labels(state.read("features"), features, *messages_ahead)
+        emitted_seq = F.when(F.col("horizon") == fast, F.col("fast_seq")).otherwise(F.col("slow_seq"))
+        matured = labels.rows.where("full_horizon").withColumn("emitted_seq", emitted_seq)
         self._write(matured.select(*self.COLUMNS), state.number)
         return {"features": labels.tail}
 
