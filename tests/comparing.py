@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 from wickline.schema import INPUT_SCHEMAS
 
 
-def run_sql(sql: str, data_dir: str, **replaced: pa.Table) -> pa.Table:
-    """Run a statement over the tables of a data folder, some of which may be replaced."""
+def run_sql(sql: str, data_dir: str, **more_tables: pa.Table) -> pa.Table:
+    """Run a statement over the tables of a data folder, and any further ones."""
     with duckdb.connect() as connection:
         for name in INPUT_SCHEMAS:
-            if name in replaced:
-                connection.register(name, replaced[name])
-            else:
-                connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for name, rows in more_tables.items():
+            connection.register(name, rows)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -1,5 +1,9 @@
 """Market-candle analytics on Spark: ingest, indicators, barrier labels, walk-forward models and live feeds."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from wickline.operators.indicators import candle_features
 from wickline.operators.labels import BarrierRule, barrier_outcomes, label_candles
 from wickline.operators.series import BY_TIME
@@ -7,3 +11,6 @@ from wickline.session import build_session
 from wickline.sources.table import Table
 
 __all__ = ["BY_TIME", "BarrierRule", "Table", "barrier_outcomes", "build_session", "candle_features", "label_candles"]
+
+# The few functions that run in Python tasks travel with those tasks, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
