@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.schema import INPUT_SCHEMAS
+from wickline.session import configured
 
 START = datetime(2024, 1, 1)
 STEP = timedelta(minutes=5)
@@ -32,12 +33,13 @@ def table(name: str, rows: Iterable[Mapping]) -> pa.Table:
 
 
 def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
-    return spark.createDataFrame(table(name, rows))
+    return spark.createDataFrame(table(name, rows), INPUT_SCHEMAS[name])
 
 
 def records(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
-    """Rows with inferred types."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows)))
+    """Rows with inferred types; times are zone-less."""
+    with configured(spark, {"spark.sql.timestampType": "TIMESTAMP_NTZ"}):
+        return spark.createDataFrame(pa.Table.from_pylist(list(rows)))
 
 
 def at(row: int) -> datetime:

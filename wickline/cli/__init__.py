@@ -5,11 +5,13 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from wickline.cli import batch, streams
 from wickline.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. A missing input or a bad setting gives a one-line message and status 1."""
     parser = argparse.ArgumentParser(prog="wickline", description="Market-candle analytics on Spark.")
     parser.add_argument("--master", help="Spark master, such as local[8]; by default that of spark-submit")
@@ -21,7 +23,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wickline").setLevel(logging.INFO)
     try:
-        options.run(build_session(options.master), options)
+        options.run(spark or build_session(options.master), options)
     except (FileNotFoundError, ValueError) as error:
         print(f"wickline: {error}", file=sys.stderr)
         return 1

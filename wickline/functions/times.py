@@ -21,7 +21,7 @@ _MICROSECOND = "INTERVAL 1 MICROSECOND"
 
 def floor_div(dividend: Column, divisor: Column | int) -> Column:
     """Exact integer division by a positive divisor, rounding towards minus infinity."""
-    return F.call_function("div", dividend - F.pmod(dividend, divisor), F.lit(divisor))
+    return F.call_function("div", dividend, F.lit(divisor)) - (dividend % divisor < 0).cast("long")
 
 
 def seconds(count: int) -> Column:

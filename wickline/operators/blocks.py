@@ -12,7 +12,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
 
 from wickline.functions.times import floor_div, to_micros
 from wickline.operators.joins import Lookup
@@ -27,6 +26,7 @@ _MAX_WHOLE_ROWS = 1_000_000
 _MIN_CORES = 8
 _BLOCKS_PER_SHARE = 8
 _SLOTS_PER_BLOCK = 16
+_TIME_TO_TICKS = {"timestamp_ntz": to_micros, "timestamp": F.unix_micros, "date": F.unix_date}
 
 
 @dataclass(frozen=True)
@@ -77,8 +77,8 @@ class _Cutter:
 
     def tick(self, position: Column) -> Column:
         """A value of the ordering column as an integer."""
-        is_time = isinstance(self.rows.schema[self.order].dataType, TimestampNTZType)
-        return to_micros(position) if is_time else position
+        kind = self.rows.schema[self.order].dataType.typeName()
+        return _TIME_TO_TICKS[kind](position) if kind in _TIME_TO_TICKS else position
 
     def join(self, per_long_series: DataFrame, how: str) -> DataFrame:
         """The rows with facts about their series."""

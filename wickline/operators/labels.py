@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import wide
+from wickline.operators.blocks import BLOCK
 from wickline.operators.series import BY_TIME, Step
+from wickline.schema import CANDLE_KEY
 
 OUTCOMES = ("take_profit", "stop_loss", "timeout", "unfinished")
 VOLUME_WINDOW = 20
@@ -117,7 +119,11 @@ def timed_outcomes(features: DataFrame, *extra_steps: Step, rule: BarrierRule =
 
 def label_candles(features: DataFrame, rule: BarrierRule = DEFAULT_RULE) -> DataFrame:
     """Add or replace ``target``. Needs the series key, ``open_time``, ``close``, ``volume`` and ``atr``."""
-    return barrier_outcomes(features, rule=rule).select(*features.drop("target").columns, "target")
+    # The caller's other columns sit out under new names, so that no working column can replace one of them.
+    kept = features.drop("target").columns
+    aside = {name: f"input {name}" for name in kept if name not in (*CANDLE_KEY, "close", "volume", "atr", BLOCK)}
+    judged = barrier_outcomes(features.withColumnsRenamed(aside), rule=rule)
+    return judged.select(*(aside.get(name, name) for name in kept), "target").toDF(*kept, "target")
 
 
 def outcome_counts(outcomes: tuple[str, ...] = OUTCOMES) -> list[Column]:

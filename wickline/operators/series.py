@@ -120,6 +120,8 @@ class Ordering:
 
     def rolling_mean(self, value: Column, count: int) -> Column:
         """For a layer: the mean over the last ``count`` rows, this one included; null unless all have a value."""
+        if count < 1:
+            raise ValueError(f"A rolling mean needs at least 1 row, not {count}.")
         # Spark re-adds a sliding frame for every row. Letting a null spoil the sum saves counting the values too.
         total = F.sum(F.coalesce(value, F.lit(math.nan))).over(self.window.rowsBetween(1 - count, 0))
         has_enough_rows = F.lag(self.order, count - 1).over(self.window).isNotNull()

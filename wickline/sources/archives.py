@@ -65,13 +65,26 @@ def archive_lines(archives: DataFrame) -> DataFrame:
     return lines.select("fetch_id", "line_no", *MONTH_KEY, "line_text")
 
 
+def text_pieces(body: bytes) -> Iterator[tuple[int | None, str | None]]:
+    """The first member as pieces of whole lines, each with its first line number; one null piece if unreadable.
+
+    The checksum comes last, so the member is read once to check it before any of it is handed on.
+    """
+    try:
+        for _ in _pieces(body):
+            pass
+    except _UNREADABLE:
+        return iter([(None, None)])
+    return _pieces(body)
+
+
 def _inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         fetches = batch.drop_columns("body")
         schema = pa.schema([*fetches.schema, *_PIECE_FIELDS])
         rows, size = [], 0
         for fetch, body in zip(fetches.to_pylist(), batch["body"], strict=True):
-            for first_line, text in _checked_pieces(body.as_py() or b""):
+            for first_line, text in text_pieces(body.as_py() or b""):
                 rows.append({**fetch, "first_line": first_line, "text": text})
                 size += len(text or "")
                 if size >= _PIECE_BYTES:
@@ -80,18 +93,7 @@ def _inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _checked_pieces(body: bytes) -> Iterator[tuple[int | None, str | None]]:
-    """The checksum comes last, so the member is read once to check it before any of it is handed on."""
-    try:
-        for _ in _pieces(body):
-            pass
-    except _UNREADABLE:
-        return iter([(None, None)])
-    return _pieces(body)
-
-
 def _pieces(body: bytes) -> Iterator[tuple[int, str]]:
-    """The first member as whole lines, about a megabyte at a time, with each piece's first line number."""
     with zipfile.ZipFile(io.BytesIO(body)) as archive, archive.open(archive.infolist()[0]) as member:
         first_line = 1
         while True:
