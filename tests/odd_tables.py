@@ -121,9 +121,11 @@ def _messages(chance: random.Random) -> list[dict]:
                 changes = chance.choice([{}] * 6 + [{"v": 20}, {"v": "1.5e1"}, {"n": None}, {"h": "102"}])
                 sent.append((time + delay, payload(symbol, time, str(close), **changes)))
     broken = [None, "", "[]", "7", '{"result":null}', payload("AAA", FIRST)[:-1], payload("AAA", FIRST) * 2]
+    broken += [payload("AAA", FIRST) + rest for rest in (",1", "]", " x")] + [payload("AAA", FIRST).replace('"', "'")]
+    broken += [f"[{payload('AAA', FIRST)}]", payload("AAA", FIRST, t="1")[:-1], payload("AAA", FIRST)[:-2] + ",}}"]
     broken += [payload(5, FIRST), payload("AAA", FIRST, closed="true")]
     broken += [payload("AAA", FIRST, close) for close in (None, "", " 1", "NaN", "1e39", True, [1])]
-    untimed = [payload("AAA", FIRST, t=time) for time in (None, "1", 1.0, -1, 10**16, 10**30)]
+    untimed = [payload("AAA", FIRST, t=time) for time in (None, "1", "", 1.0, -1, 10**16, 10**30, [1], {"x": 1})]
     untimed += [payload("AAA", FIRST, n=trades) for trades in ("3", 2**31)]
     sent += [(LIVE_FROM + timedelta(minutes=7 * index), text) for index, text in enumerate(broken + untimed)]
     sent.sort(key=lambda message: message[0])

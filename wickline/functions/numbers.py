@@ -35,6 +35,12 @@ def in_float_range(number: Column) -> Column:
     return F.coalesce(F.abs(number) <= FLOAT_MAX, F.lit(False))
 
 
+def millionths(number: Column) -> Column:
+    """A double in whole millionths, with halves away from zero. ``round`` would go through a decimal per row."""
+    scaled = number * 1e6
+    return F.when(F.abs(scaled - F.rint(scaled)) == 0.5, scaled + F.signum(scaled) / 2).otherwise(F.rint(scaled))
+
+
 def wide(name: str) -> Column:
     """A stored float column, widened to double for arithmetic."""
     return F.col(name).cast("double")

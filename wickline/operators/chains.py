@@ -2,8 +2,8 @@
 
 The chain is greedy, so each link depends on the one before. But all that a block of rows has to know
 about its past is how many rows the open link still covers, and that is at most the longest horizon.
-Every block is therefore walked once for each such number, in parallel, and the right walks are
-strung together afterwards.
+One backward pass over a block gives its *walk* (outcome counts, and rows left covered) for each such
+number. Blocks are passed over in parallel, and the matching walks are strung together afterwards.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,17 +22,21 @@ def non_overlapping(outcomes: DataFrame, max_rows_held: int) -> DataFrame:
     The chain starts at the first finished row; each next link is the first finished row after the
     previous link's exit. ``outcomes`` needs ``target``, ``rows_held`` and ``exit_time``.
     """
-    labels = F.sort_array(F.collect_list(F.struct("open_time", "rows_held", "target", "exit_time")))
-    blocks = BY_TIME.in_blocks(outcomes).groupBy(*SERIES, BLOCK).agg(labels.alias("labels"))
-    # A series in one piece is only ever entered with no link open.
-    entries = F.sequence(F.lit(0), F.when(F.col(BLOCK).isNull(), 0).otherwise(max_rows_held))
-    walks = F.transform(entries, lambda covered: F.aggregate("labels", _empty_walk(covered), _visit))
-    in_order = F.sort_array(F.collect_list(F.struct(BLOCK, "walks")))["walks"]
-    whole = F.aggregate(in_order, _empty_walk(F.lit(0)), lambda walk, by_entry: _append(walk, by_entry[walk["covered"]]))
+    counted = [F.isnotnull("rows_held") & (F.col("target") == target) for target in _TARGETS.values()]
+    one_row = _walk(F.zeroifnull("rows_held"), counted, F.col("exit_time"))
+    newest_first = F.sort_array(F.collect_list(F.struct("open_time", one_row.alias("walk"))), asc=False)["walk"]
+    by_entry = F.aggregate(
+        newest_first,
+        F.transform(F.sequence(F.lit(0), F.lit(max_rows_held)), _empty_walk),
+        lambda later, row: F.concat(F.array(_go_on(row, later)), F.slice(later, 1, max_rows_held)),
+    )
+    blocks_in_order = F.sort_array(F.collect_list(F.struct(BLOCK, "by_entry")))["by_entry"]
     return (
-        blocks.withColumn("walks", walks)
+        BY_TIME.in_blocks(outcomes)
+        .groupBy(*SERIES, BLOCK)
+        .agg(by_entry.alias("by_entry"))
         .groupBy(*SERIES)
-        .agg(whole.alias("walk"))
+        .agg(F.aggregate(blocks_in_order, _empty_walk(F.lit(0)), _go_on).alias("walk"))
         .select(*SERIES, "walk.*")
         .where(F.col("last_exit_time").isNotNull())
         .drop("covered")
@@ -48,16 +52,8 @@ def _empty_walk(covered: Column) -> Column:
     return _walk(covered, [F.lit(0)] * len(_TARGETS), F.lit(None).cast("timestamp_ntz"))
 
 
-def _visit(walk: Column, label: Column) -> Column:
-    """Step over a row that is covered or unfinished, or else make it the next link."""
-    counted = [walk[name] + (label["target"] == target).cast("long") for name, target in _TARGETS.items()]
-    return (
-        F.when(walk["covered"] > 0, walk.withField("covered", walk["covered"] - 1))
-        .when(label["rows_held"].isNull(), walk)
-        .otherwise(_walk(label["rows_held"], counted, label["exit_time"]))
-    )
-
-
-def _append(first: Column, second: Column) -> Column:
-    counts = [first[name] + second[name] for name in _TARGETS]
-    return _walk(second["covered"], counts, F.coalesce(second["last_exit_time"], first["last_exit_time"]))
+def _go_on(walk: Column, by_entry: Column) -> Column:
+    """A walk, followed by the walk over the next rows that starts where its last link ends."""
+    rest = by_entry[walk["covered"]]
+    counts = [walk[name] + rest[name] for name in _TARGETS]
+    return _walk(rest["covered"], counts, F.coalesce(rest["last_exit_time"], walk["last_exit_time"]))

@@ -9,10 +9,10 @@ alone, and panels meet only at times at which both have data.
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +22,8 @@ from wickline.session import shuffle_partitions
 
 PANEL_SYMBOLS = 1_024
 
-_TIMES_AT_ONCE = 1_024
+_FOUND_SCHEMA = "panel_a long, seat_a long, panel_b long, seat_b long, n_common long, correlation double"
+_TIMES_AT_ONCE = 512
 # A variance this small beside the sum of squares is rounding noise: the values are constant.
 _CONSTANT = 1e-12
 
@@ -49,16 +50,15 @@ def strong_correlations(
         .groupBy("open_time", "panel", "seats")
         .agg(F.collect_list(F.struct("seat", "value")).alias("vector"))
     )
+    panel_pair = F.expr("CAST(panel_b * (panel_b + 1L) DIV 2 + panel_a AS INT)")
     found = (
         _suffixed(vectors, "a")
         .join(_suffixed(vectors, "b"), F.expr("open_time_a = open_time_b AND panel_a <= panel_b"))
-        .drop("open_time_a", "open_time_b")
-        .repartition(shuffle_partitions(spark), "panel_a", "panel_b")
-        .groupBy("panel_a", "panel_b")
-        .applyInArrow(
-            _panel_product(min_common, min_correlation),
-            "panel_a int, seat_a int, panel_b int, seat_b int, n_common long, correlation double",
-        )
+        .withColumn("panel_pair", panel_pair)
+        .repartitionById(shuffle_partitions(spark), "panel_pair")
+        .sortWithinPartitions("panel_pair", "open_time_a")
+        .groupBy("panel_pair")
+        .applyInArrow(_panel_product(min_common, min_correlation), _FOUND_SCHEMA)
     )
     for side in "ab":
         found = found.join(_suffixed(seats.table, side), [f"panel_{side}", f"seat_{side}"])
@@ -71,20 +71,26 @@ def _suffixed(table: DataFrame, side: str) -> DataFrame:
 
 
 def _panel_product(min_common: int, min_correlation: float) -> Callable:
-    def correlate(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (batch[start : start + _TIMES_AT_ONCE] for batch in batches for start in range(0, len(batch), _TIMES_AT_ONCE))
-        count, sum_a, sum_b, squares_a, squares_b, products = sum(map(_moments, pieces))
+    def correlate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches)
+        pair = first.select(["panel_a", "seats_a", "panel_b", "seats_b"])[:1].to_pylist()[0]
+        moments = np.zeros((6, pair["seats_a"], pair["seats_b"]))
+        for batch in chain([first], batches):
+            for start in range(0, len(batch), _TIMES_AT_ONCE):
+                _add_moments(moments, batch.slice(start, _TIMES_AT_ONCE))
+
+        count, sum_a, sum_b, squares_a, squares_b, products = moments
         spread_a, spread_b = count * squares_a - sum_a**2, count * squares_b - sum_b**2
         varying = (spread_a > _CONSTANT * count * squares_a) & (spread_b > _CONSTANT * count * squares_b)
         correlation = (count * products - sum_a * sum_b) / np.sqrt(np.where(varying, spread_a * spread_b, 1.0))
         strong = varying & (count >= min_common) & (correlation >= min_correlation)
-        seat_a, seat_b = np.nonzero(np.triu(strong, 1) if key[0] == key[1] else strong)
+        seat_a, seat_b = np.nonzero(np.triu(strong, 1) if pair["panel_a"] == pair["panel_b"] else strong)
         yield pa.record_batch(
             {
-                "panel_a": pa.repeat(key[0], len(seat_a)),
-                "seat_a": seat_a.astype(np.int32),
-                "panel_b": pa.repeat(key[1], len(seat_b)),
-                "seat_b": seat_b.astype(np.int32),
+                "panel_a": np.full_like(seat_a, pair["panel_a"]),
+                "seat_a": seat_a,
+                "panel_b": np.full_like(seat_b, pair["panel_b"]),
+                "seat_b": seat_b,
                 "n_common": count[seat_a, seat_b].astype(np.int64),
                 "correlation": correlation[seat_a, seat_b].clip(-1, 1),
             }
@@ -93,17 +99,19 @@ def _panel_product(min_common: int, min_correlation: float) -> Callable:
     return correlate
 
 
-def _moments(times: pa.RecordBatch) -> np.ndarray:
+def _add_moments(moments: np.ndarray, times: pa.RecordBatch) -> None:
     """For every pair of seats, over the times both have: count, both sums, both sums of squares, products."""
-    (a, has_a), (b, has_b) = _dense(times, "a"), _dense(times, "b")
-    return np.stack([has_a.T @ has_b, a.T @ has_b, has_a.T @ b, (a * a).T @ has_b, has_a.T @ (b * b), a.T @ b])
+    (seats_a, a, has_a), (seats_b, b, has_b) = _dense(times["vector_a"]), _dense(times["vector_b"])
+    factors = (has_a, has_b), (a, has_b), (has_a, b), (a * a, has_b), (has_a, b * b), (a, b)
+    for total, (left, right) in zip(moments, factors, strict=True):
+        total[np.ix_(seats_a, seats_b)] += left.T @ right
 
 
-def _dense(times: pa.RecordBatch, side: str) -> np.ndarray:
-    """One panel's values, and ones where it has them, as two matrices of times by seats."""
-    vectors = times[f"vector_{side}"]
+def _dense(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The seats that occur and, as matrices of times by those seats, their values and ones where they have one."""
     entries = vectors.flatten()
-    place = pc.list_parent_indices(vectors).to_numpy(), entries.field("seat").to_numpy()
-    dense = np.zeros((2, len(times), times[f"seats_{side}"][0].as_py()))
-    dense[0][place], dense[1][place] = entries.field("value").to_numpy(), 1.0
-    return dense
+    seats, column = np.unique(entries.field("seat"), return_inverse=True)
+    row = np.repeat(np.arange(len(vectors)), vectors.value_lengths())
+    values, present = np.zeros((2, len(vectors), len(seats)))
+    values[row, column], present[row, column] = entries.field("value"), 1.0
+    return seats, values, present

@@ -1,7 +1,8 @@
 """Decoding the live feed's JSON messages.
 
-A message has the symbol in ``s``, the event time in ``E`` and the candle in ``k``. Several keys differ
-only in case, so the payload is parsed into a variant, whose paths are case-sensitive in any session.
+A message has the symbol in ``s``, the event time in ``E`` and the candle in ``k``. Some keys differ only
+in case. The JSON parser tells them apart but column references would not, so the parsed fields are
+renamed by position.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,15 +13,16 @@ from wickline.functions.times import MAX_EPOCH_MILLIS, floor_div, from_millis, m
 from wickline.operators.joins import Lookup
 from wickline.schema import CANDLE_COLUMNS, LIVE_TIMEFRAME, MEASURES
 
-# Where a message holds the candle's six numbers.
-MEASURE_PATHS = {
-    "open": "$.k.o",
-    "high": "$.k.h",
-    "low": "$.k.l",
-    "close": "$.k.c",
-    "volume": "$.k.v",
-    "taker_buy_base": "$.k.V",
-}
+# The keys of a message, and their names here. A key of the wrong type is read as null, except that a
+# string takes any value as text. So the symbol, which must have been sent as a string, is a variant.
+_AS_SENT = """array<struct<s: variant, E: bigint, k: struct<
+    t: bigint, x: boolean, n: int,
+    o: string, h: string, l: string, c: string, v: string, V: string>>>"""
+_RENAMED = """array<struct<symbol: variant, event_time: bigint, candle: struct<
+    open_time: bigint, closed: boolean, number_of_trades: int,
+    open: string, high: string, low: string, close: string, volume: string, taker_buy_base: string>>>"""
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 LIVE_KEY = ("symbol", "open_time")
 
 
@@ -30,26 +32,27 @@ def decode(messages: DataFrame) -> DataFrame:
     A valid message has a string symbol, a boolean closed flag and six decimals, quoted or not, in
     32-bit float range. Its times and trade count are null unless they are plain integers in range.
     """
+    symbol = F.col("_message.symbol")
     fields = {
-        "symbol": _typed("$.s", "STRING", "string"),
-        "open_time": _epoch("$.k.t"),
-        "event_time": _epoch("$.E"),
-        **{name: parse_decimal(F.col(name), "double") for name in MEASURES},
-        "number_of_trades": _typed("$.k.n", "BIGINT", "int"),
+        "symbol": F.when(F.schema_of_variant(symbol) == "STRING", symbol.cast("string")),
+        "open_time": _epoch("_message.candle.open_time"),
+        "event_time": _epoch("_message.event_time"),
+        **{name: parse_decimal(F.col(f"_message.candle.{name}"), "double") for name in MEASURES},
+        "number_of_trades": F.col("_message.candle.number_of_trades"),
     }
-    unusable = F.isnull("symbol") | F.isnull("_closed") | any_of(~in_float_range(F.col(name)) for name in MEASURES)
-    kind = F.when(unusable, "invalid").when(F.col("_closed"), "closed").otherwise("forming")
+    closed = F.col("_message.candle.closed")
+    unusable = F.isnull("symbol") | closed.isNull() | any_of(~in_float_range(F.col(name)) for name in MEASURES)
+    valid_fields = (f"if(kind = 'invalid', NULL, {name}) AS {name}" for name in fields)
     # The parser stops after the first value. Inside an array, text after it is an error or a second element.
-    values = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
-    is_single = F.try_variant_get("_values", "$[1]", "variant").isNull()
+    values = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), _AS_SENT, _STRICT_JSON).cast(_RENAMED)
+    is_one_object = (F.size("_values") == 1) & F.rtrim("payload", F.lit(" \t\r\n")).endswith("}")
     return (
         messages.withColumn("_values", values)
-        .withColumn("_message", F.when(is_single, F.try_variant_get("_values", "$[0]", "variant")))
-        .withColumns({name: F.try_variant_get("_message", path, "string") for name, path in MEASURE_PATHS.items()})
-        .withColumns({**fields, "_closed": _typed("$.k.x", "BOOLEAN", "boolean")})
-        .withColumn("_kind", kind)
+        .withColumn("_message", F.when(is_one_object, F.get("_values", 0)))
+        .withColumns(fields)
+        .withColumn("kind", F.when(unusable, "invalid").when(closed, "closed").otherwise("forming"))
         # Filters cannot pass a generator. Pushed further down, each of their terms would parse again.
-        .select(*messages.columns, F.inline_outer(F.array(F.struct(F.col("_kind").alias("kind"), *map(_if_valid, fields)))))
+        .select(*messages.columns, F.expr(f"inline_outer(array(struct(kind, {', '.join(valid_fields)})))"))
     )
 
 
@@ -88,15 +91,5 @@ def lag_millis() -> Column:
     return floor_div(micros_between(F.col("event_time"), F.col("received_at")), 1_000)
 
 
-def _typed(path: str, json_type: str, data_type: str) -> Column:
-    has_type = F.schema_of_variant(F.try_variant_get("_message", path, "variant")) == json_type
-    return F.when(has_type, F.try_variant_get("_message", path, data_type))
-
-
-def _epoch(path: str) -> Column:
-    millis = F.try_variant_get("_message", path, "long")
-    return F.when(_typed(path, "BIGINT", "long").between(0, MAX_EPOCH_MILLIS), from_millis(millis))
-
-
-def _if_valid(name: str) -> Column:
-    return F.when(F.col("_kind") != "invalid", F.col(name)).alias(name)
+def _epoch(field: str) -> Column:
+    return F.when(F.col(field).between(0, MAX_EPOCH_MILLIS), from_millis(F.col(field)))

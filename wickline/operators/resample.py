@@ -6,12 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.times import DAY, HOUR, floor_time
+from wickline.operators.joins import Lookup
 from wickline.schema import SERIES
 
 HOURLY = {"1h": HOUR}
 HOURLY_AND_DAILY = {**HOURLY, "1d": DAY}
 
 
+def with_step(rows: DataFrame, timeframes: DataFrame, how: str = "inner") -> DataFrame:
+    """Add each row's candle length, ``step_seconds``. By default rows of an unknown timeframe are left out."""
+    return Lookup(timeframes, ["timeframe"], max_rows=timeframes.count()).join(rows, how)
+
+
 def resample(candles: DataFrame, timeframes: DataFrame, lengths: Mapping[str, int] = HOURLY_AND_DAILY) -> DataFrame:
     """One candle per series, coarser timeframe in ``lengths`` (name to seconds) and non-empty bucket.
 
@@ -20,7 +26,7 @@ def resample(candles: DataFrame, timeframes: DataFrame, lengths: Mapping[str, in
     buckets = F.create_map(*(F.lit(part) for pair in lengths.items() for part in pair))
     length = F.col("bucket_seconds").cast("long")
     return (
-        candles.join(timeframes, "timeframe")
+        with_step(candles, timeframes)
         .select("*", F.explode(buckets).alias("new_timeframe", "bucket_seconds"))
         .where(F.col("step_seconds") < length)
         .groupBy(*SERIES, "new_timeframe", floor_time(F.col("open_time"), length).alias("bucket_time"))

@@ -1,5 +1,7 @@
+-- DuckDB forgives a comma before a closing bracket; JSON does not.
 WITH parsed AS (
-    SELECT seq, CASE WHEN json_valid(payload) THEN payload END::JSON AS j FROM feed_messages
+    SELECT seq, CASE WHEN json_valid(payload) AND NOT regexp_matches(bare, ',\s*[]}]') THEN payload END::JSON AS j
+    FROM (SELECT *, regexp_replace(payload, '"(\\.|[^"\\])*"', '""', 'g') AS bare FROM feed_messages)
 ), extracted AS (
     SELECT seq, j,
            list_transform(json_extract_string(j, ['$.k.o', '$.k.h', '$.k.l', '$.k.c', '$.k.v', '$.k.V']), lambda x:

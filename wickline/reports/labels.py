@@ -7,6 +7,7 @@ Those that take ``features`` label the rows themselves, to gather more about the
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickline.functions.numbers import millionths
 from wickline.functions.times import MICROS_PER_SECOND, floor_div, micros_between, month_start
 from wickline.operators import chains
 from wickline.operators.folds import input_names
@@ -20,6 +21,7 @@ from wickline.operators.labels import (
     timed_outcomes,
 )
 from wickline.operators.ranks import ranked_values
+from wickline.operators.resample import with_step
 from wickline.operators.series import BY_TIME
 from wickline.schema import CANDLE_KEY, SERIES
 
@@ -91,7 +93,7 @@ def decile_outcomes(outcomes: DataFrame) -> DataFrame:
     values = (
         outcomes.where("full_horizon")
         .unpivot(["timeframe", "target"], input_names(outcomes), "feature_name", "value")
-        .withColumn("value", F.round("value", 6))
+        .withColumn("value", millionths(F.col("value")))
     )
     decile = F.expr("CAST(1 + 10 * n_below DIV n_group AS INT)")
     return (
@@ -107,8 +109,7 @@ def across_gaps(features: DataFrame, timeframes: DataFrame, rule: BarrierRule =
     expected = F.col("horizon").cast("long") * F.col("step_seconds")
     actual = floor_div(micros_between(F.col("open_time"), F.col("horizon_time")), MICROS_PER_SECOND)
     return (
-        timed_outcomes(features, rule=rule)
-        .join(timeframes, "timeframe")
+        with_step(timed_outcomes(features, rule=rule), timeframes)
         .where(actual > expected)
         .select(*CANDLE_KEY, "horizon", "target", expected.alias("expected_seconds"), actual.alias("actual_seconds"))
     )

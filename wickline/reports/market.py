@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.numbers import wide
+from wickline.functions.numbers import millionths, wide
 from wickline.functions.times import HOUR, seconds
 from wickline.operators.components import connected_components
 from wickline.operators.correlation import strong_correlations
@@ -34,7 +34,7 @@ def latest_screen(features: DataFrame, stale_after_seconds: int = HOUR) -> DataF
     )
     newest = latest.select(F.max("open_time")).scalar()
     screen = latest.withColumn("stale", F.col("open_time") < newest - seconds(stale_after_seconds)).withColumn(
-        "weakness", F.when(~F.col("stale"), -F.round("feature_dist_ema_200", 6))
+        "weakness", F.when(~F.col("stale"), -millionths(F.col("feature_dist_ema_200")))
     )
     ranks = ranked_values(screen.where("NOT stale"), [], "weakness")
     ranked = screen.join(ranks, "weakness").unionByName(screen.where("stale"), allowMissingColumns=True)

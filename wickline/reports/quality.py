@@ -1,7 +1,4 @@
-"""Completeness and plausibility of the stored candles.
-
-``timeframes`` has one row per candle length, so Spark broadcasts it on its own size check.
-"""
+"""Completeness and plausibility of the stored candles."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +6,7 @@ from pyspark.sql import functions as F
 from wickline.functions.numbers import any_null
 from wickline.functions.times import DAY, MICROS_PER_SECOND, floor_div, micros_between, month_start, to_micros
 from wickline.operators import indicators
+from wickline.operators.resample import with_step
 from wickline.operators.series import BY_TIME
 from wickline.schema import CANDLE_KEY, CANDLE_VALUES, PRICES, SERIES
 
@@ -34,7 +32,7 @@ def gaps(candles: DataFrame, timeframes: DataFrame) -> DataFrame:
     step = F.col("step_seconds").cast("long") * MICROS_PER_SECOND
     n_missing = floor_div(distance - 1, step)
     return (
-        neighbours.join(timeframes, "timeframe")
+        with_step(neighbours, timeframes)
         .where(distance > step)
         .select(*SERIES, "last_before", F.col("open_time").alias("first_after"), n_missing.alias("n_missing"))
     )
@@ -42,10 +40,11 @@ def gaps(candles: DataFrame, timeframes: DataFrame) -> DataFrame:
 
 def monthly_coverage(candles: DataFrame, timeframes: DataFrame) -> DataFrame:
     """Stored against expected candles for every month of each series' life, empty months included."""
-    day = F.col("open_time").cast("date")
-    months = candles.groupBy(*SERIES, month_start(day).alias("filled_month")).agg(
-        F.count("*").alias("n_candles"),
-        F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), F.dayofmonth(day) - 1))).cast("long").alias("n_days"),
+    months = (
+        candles.groupBy(*SERIES, F.col("open_time").cast("date").alias("day"))
+        .count()
+        .groupBy(*SERIES, month_start(F.col("day")).alias("filled_month"))
+        .agg(F.sum("count").alias("n_candles"), F.count("*").alias("n_days"))
     )
     # Each month with candles also stands for the empty ones up to the next; a series has few months.
     next_filled = F.lead("filled_month").over(Window.partitionBy(*SERIES).orderBy("filled_month"))
@@ -74,7 +73,7 @@ def integrity_violations(candles: DataFrame, timeframes: DataFrame) -> DataFrame
         "off_grid": to_micros(F.col("open_time")) % step != 0,
     }
     broken = F.explode(F.array(*(F.when(condition, name) for name, condition in rules.items())))
-    checked = candles.join(timeframes, "timeframe", "left").select(*CANDLE_KEY, broken.alias("rule_name"))
+    checked = with_step(candles, timeframes, "left").select(*CANDLE_KEY, broken.alias("rule_name"))
     return checked.where(F.col("rule_name").isNotNull())
 
 

@@ -22,6 +22,8 @@ HTTP_OK = 200
 HTTP_NOT_FOUND = 404
 
 _PIECE_BYTES = 2**20
+# Text that runs on like this is no CSV file. Reading it whole would only exhaust the task's memory.
+_MAX_LINE_BYTES = 2**28
 _PIECE_FIELDS = [pa.field("first_line", pa.int64()), pa.field("text", pa.string())]
 # What a damaged, encrypted or exotically packed archive, or one that is not UTF-8, can raise.
 _UNREADABLE = (
@@ -97,7 +99,9 @@ def _pieces(body: bytes) -> Iterator[tuple[int, str]]:
     with zipfile.ZipFile(io.BytesIO(body)) as archive, archive.open(archive.infolist()[0]) as member:
         first_line = 1
         while True:
-            piece = member.read(_PIECE_BYTES) + member.readline()
+            piece = member.read(_PIECE_BYTES) + member.readline(_MAX_LINE_BYTES)
+            if len(piece) == _PIECE_BYTES + _MAX_LINE_BYTES:
+                raise ValueError("The member has no line ends.")
             yield first_line, piece.decode("utf-8")
             if len(piece) < _PIECE_BYTES:
                 return

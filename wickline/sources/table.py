@@ -97,7 +97,9 @@ class Table:
         order = [*self.layout.partitions, *series, self.layout.time]
         arranged = self.layout.with_partitions(rows)
         if not clustered:
-            arranged = arranged.repartitionByRange(shuffle_partitions(self.spark), *order)
+            # A folder per series costs time per file, however small; Spark would merge tasks by bytes alone.
+            tasks = [shuffle_partitions(self.spark)] if "symbol" in self.layout.keys else []
+            arranged = arranged.repartitionByRange(*tasks, *order)
         self._write_partitions(arranged.sortWithinPartitions(*order), "append" if is_new else "overwrite")
         self._describe(rows.schema.toNullable().jsonValue())
 
