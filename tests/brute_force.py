@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 
 from tests.comparing import run_sql
 from wickline.queries.sql import statement
+from wickline.schema import MEASURES
 
 
 def indicators(candles: Sequence[dict]) -> list[dict]:
@@ -17,7 +18,7 @@ def indicators(candles: Sequence[dict]) -> list[dict]:
     cvd = closes = weights = 0.0
     previous = None
     for candle in candles:
-        high, low, close, volume, bought = (candle[name] for name in ("high", "low", "close", "volume", "taker_buy_base"))
+        _, high, low, close, volume, bought = (candle[name] for name in MEASURES)
         if None not in (volume, bought):
             cvd += bought - (volume - bought)
         closes, weights = closes * 199 / 201 + (close or 0), weights * 199 / 201 + (close is not None)
@@ -70,7 +71,8 @@ class Archives:
             f"""
             WITH typed AS (
                 WITH csv_lines AS (SELECT * REPLACE ([fetch_id, line_no] AS line_no) FROM unzipped)
-                SELECT * REPLACE (line_no[2] AS line_no), line_no[1] AS fetch_id FROM ({statement("parse_candle_lines")})
+                SELECT * REPLACE (line_no[2] AS line_no), line_no[1] AS fetch_id
+                FROM ({statement("parse_candle_lines")})
             ), verdicts AS (
                 SELECT fetch_id, symbol, timeframe, archive_month, CASE
                            WHEN http_status = 404 THEN 'missing' WHEN http_status IS DISTINCT FROM 200 THEN 'failed'

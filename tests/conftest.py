@@ -1,4 +1,6 @@
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -7,6 +9,23 @@ from wickline.operators.blocks import BLOCK_ROWS
 from wickline.operators.joins import BROADCAST_BYTES
 from wickline.session import build_session, configured
 
+_OUTCOME = pytest.StashKey[Future]()
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """Run all cases of a test marked ``concurrent`` side by side: one small query leaves most cores idle."""
+    if not pyfuncitem.get_closest_marker("concurrent"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.function
+        fixtures = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            for case in pyfuncitem.session.items:
+                if case.function is test:
+                    case.stash[_OUTCOME] = pool.submit(test, **fixtures | case.callspec.params)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +35,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "8g",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -36,6 +55,11 @@ def odd_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def folders(data_dir, odd_dir):
+    return {"sample": data_dir, "odd": odd_dir}
+
+
 @pytest.fixture
 def small_blocks(spark):
     """Cuts every series of more than 60 rows, as only very long ones are otherwise."""

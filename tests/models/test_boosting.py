@@ -25,7 +25,8 @@ def labelled(symbol, n_rows, target=lambda row: row % 3 - 1):
 
 def test_each_series_learns_its_own_rule_and_its_model_is_saved(spark, tmp_path, small_blocks):
     opposed = labelled("opposed", 240, lambda row: 1 - row % 3)
-    rows = records(spark, labelled("direct", 240) + opposed + labelled("one class", 8, lambda _: 1) + labelled("short", 7))
+    one_class = labelled("one class", 8, lambda _: 1)
+    rows = records(spark, labelled("direct", 240) + opposed + one_class + labelled("short", 7))
     labels_path, models_path = str(tmp_path / "labels"), str(tmp_path / "models")
     Table(spark, labels_path).write(rows)
 
@@ -58,10 +59,11 @@ def test_missing_inputs_are_treated_alike_in_training_and_scoring(spark, nothing
     assert boosting.predict(rows, models, SERIES).where("prediction = label").count() == 120
 
 
-def test_a_task_gets_cell_counts_not_rows(spark):
-    rows = spark.range(400_000).selectExpr("id AS open_time", "sin(id) AS a", "cos(id * 7.1) AS b", "int(id % 3) AS label")
-    cells = count_cells(rows, [], ["a", "b"]).first().cells
-    assert len(cells) <= 32 * 32
+@pytest.mark.parametrize(("max_cells", "n_cells"), [(2**20, 32 * 32), (100, 8 * 8)])
+def test_a_task_gets_a_bounded_table_in_which_every_row_counts(spark, max_cells, n_cells):
+    columns = "0 AS key", "id AS open_time", "sin(id) AS a", "cos(id * 7.137) AS b", "int(id % 3) AS label"
+    cells = count_cells(spark.range(400_000).selectExpr(*columns), ["key"], ["a", "b"], max_cells).first().cells
+    assert len(cells) == n_cells
     assert sum(sum(cell.counts) for cell in cells) == 400_000
 
 

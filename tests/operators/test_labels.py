@@ -62,7 +62,8 @@ def test_labelling_adds_or_replaces_only_the_target(features):
 
 def test_the_multipliers_move_the_barriers(spark):
     rows = records(spark, feature_rows("AAA", {1: {"close": 99.0}, 2: {"close": 100.5}}))
-    assert label_candles(rows, BarrierRule(pt_multiplier=0.5, sl_multiplier=1.5)).orderBy("open_time").first().target == 1
+    labelled = label_candles(rows, BarrierRule(pt_multiplier=0.5, sl_multiplier=1.5))
+    assert labelled.orderBy("open_time").first().target == 1
 
 
 @pytest.mark.parametrize("settings", [{"pt_multiplier": -1}, {"fast_horizon": 0}, {"fast_horizon": 17}])

@@ -49,7 +49,8 @@ def test_ranks_count_ties_and_span_ranges(spark):
 
 def test_correlations_use_only_shared_times_across_many_panels(spark):
     random_state = np.random.default_rng(0)
-    table = pd.DataFrame(random_state.normal(size=(1_500, 1)) + random_state.normal(size=(1_500, 14)) * np.linspace(0.2, 2, 14))
+    shared, own = random_state.normal(size=(1_500, 1)), random_state.normal(size=(1_500, 14))
+    table = pd.DataFrame(shared + own * np.linspace(0.2, 2, 14))
     table[12], table.loc[40:, 13] = 0.1, np.nan
     table = table.mask(random_state.random(table.shape) < 0.2).add_prefix("S")
     rows = [{"symbol": symbol, "open_time": at(row), "value": value} for (row, symbol), value in table.stack().items()]

@@ -62,6 +62,6 @@ def test_a_stopped_backfill_is_finished_by_repeating_it(spark, odd_dir):
     assert backfill(older, store, labels).count() == 3
     assert backfill(older, store, labels).count() == 0
 
-    backfilled = statement("backfilled_candles")
-    assert_same_rows(store.read(), run_sql(backfilled, odd_dir))
-    assert_same_rows(labels.read(), run_sql(statement("label_candles", "stored"), odd_dir, stored=store.read().toArrow()))
+    backfilled = run_sql(statement("backfilled_candles"), odd_dir)
+    assert_same_rows(store.read(), backfilled)
+    assert_same_rows(labels.read(), run_sql(statement("label_candles", "stored"), odd_dir, stored=backfilled))

@@ -3,8 +3,11 @@
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
+from wickline.operators.blocks import BLOCK_ROWS
+from wickline.operators.joins import BROADCAST_BYTES
 from wickline.queries import sql
 from wickline.queries.catalog import all_queries
+from wickline.session import configured
 
 QUERIES = {name: query for name, query in all_queries().items() if name in sql.names()}
 # Between them these use every kind of step, running aggregate and lookup.
@@ -26,17 +29,16 @@ def check(spark, name, folder):
     assert_same_rows(QUERIES[name](spark, folder), expected)
 
 
+@pytest.mark.concurrent
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_tables(spark, data_dir, name):
-    check(spark, name, data_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_rows(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+def test_query(spark, folders, name, tables):
+    check(spark, name, folders[tables])
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", WINDOWED)
-@pytest.mark.usefixtures("small_blocks", "nothing_broadcast")
-def test_with_cut_series_and_salted_joins(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+def test_query_with_cut_series_and_salted_joins(spark, odd_dir, name):
+    own_session = spark.newSession()
+    with configured(own_session, {BLOCK_ROWS: 60, BROADCAST_BYTES: -1}):
+        check(own_session, name, odd_dir)

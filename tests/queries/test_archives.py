@@ -75,10 +75,10 @@ EXPECTED = {
 }
 
 
-@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
+@pytest.mark.concurrent
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_matches_unzipping_in_memory(spark, request, query, folder):
-    path = request.getfixturevalue(folder)
-    expected = Archives(path).sql(EXPECTED[query])
+def test_matches_unzipping_in_memory(spark, folders, query, tables):
+    expected = Archives(folders[tables]).sql(EXPECTED[query])
     assert expected.num_rows
-    assert_same_rows(query(spark, path), expected)
+    assert_same_rows(query(spark, folders[tables]), expected)

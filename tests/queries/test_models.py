@@ -149,13 +149,15 @@ def test_logistic_baseline_finds_the_optimum(spark, odd_dir):
         odds = np.exp(x @ weights)
         shares = odds / odds.sum(axis=1, keepdims=True)
         weights -= 0.5 * (x[trains].T @ (shares - classes)[trains] / trains.sum() + 0.01 * weights)
-    np.testing.assert_allclose(by_key(models.logistic_baseline(spark, odd_dir))[PROBABILITIES], shares[~trains], atol=1e-5)
+    result = by_key(models.logistic_baseline(spark, odd_dir))
+    np.testing.assert_allclose(result[PROBABILITIES], shares[~trains], atol=1e-5)
 
 
 def test_regimes_follow_ten_passes_of_k_means(spark, odd_dir):
     rows = matrix_of(odd_dir)
     axes = rows[["feature_dist_ema_200", "feature_rsi"]]
-    points, centres = ((axes - axes.mean()) / axes.std(ddof=0)).to_numpy(), np.array([[-1.0, -1], [-1, 1], [1, -1], [1, 1]])
+    points = ((axes - axes.mean()) / axes.std(ddof=0)).to_numpy()
+    centres = np.array([[-1.0, -1], [-1, 1], [1, -1], [1, 1]])
     for _ in range(10):
         nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
         for regime in set(nearest):

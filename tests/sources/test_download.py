@@ -40,7 +40,8 @@ def test_a_later_download_wins_in_the_ingest(spark, tmp_path):
     published = tmp_path / "mirror/A #?/5m/A #?-5m-2024-01.zip"
     published.parent.mkdir(parents=True)
     watchlist = frame(spark, "watchlist", [{"symbol": "A #?", "timeframe": "5m"}])
-    entries, archives = download.manifest(watchlist, str(tmp_path / "mirror"), JANUARY, FEBRUARY), str(tmp_path / "zips")
+    entries = download.manifest(watchlist, str(tmp_path / "mirror"), JANUARY, FEBRUARY)
+    archives = str(tmp_path / "archives")
     for close in (1, 2):
         published.write_bytes(zipped(line(at(0), close)))
         outcomes = download_archives(entries, archives).select("archive_month", "http_status")

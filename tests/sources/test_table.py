@@ -31,7 +31,8 @@ def fill(spark, tmp_path):
 
 
 def test_keys_survive_being_folder_names(fill):
-    rows = [row for symbol in ("", "007", "7", "a/b=c", " A ", "a", "%41", "_x", "é*") for row in monthly(symbol, [1.0])]
+    symbols = ("", "007", "7", "a/b=c", " A ", "a", "%41", "_x", "é*")
+    rows = [row for symbol in symbols for row in monthly(symbol, [1.0])]
     assert_same_rows(fill(rows).read(), table("candles", rows))
 
 

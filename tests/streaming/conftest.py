@@ -1,38 +1,7 @@
-from collections.abc import Callable, Sequence
-from pathlib import Path
-
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
-
-from wickline.sources.inputs import stream_input
-from wickline.streaming.job import StreamJob
-
-
-class Log:
-    """A folder in which the files of a log land one by one."""
 
-    def __init__(self, spark: SparkSession, folder: Path) -> None:
-        self._spark, self._folder = spark, folder
-        folder.mkdir()
-
-    def land(self, rows: pa.Table) -> None:
-        pq.write_table(rows, self._folder / ".draft")
-        (self._folder / ".draft").rename(self._folder / f"{len(list(self._folder.iterdir()))}.parquet")
-
-    def stream(self, kind: str = "feed_messages") -> DataFrame:
-        return stream_input(self._spark, str(self._folder), kind)
-
-    def replay(self, new_job: Callable[[], StreamJob], pieces: Sequence[pa.Table], kind="feed_messages") -> DataFrame:
-        """Restart the job for each piece. The last micro-batch loses its commit, so Spark runs it twice."""
-        for piece in pieces:
-            self.land(piece)
-            new_job().start(self.stream(kind)).awaitTermination()
-        job = new_job()
-        for commit in Path(job.folder, "checkpoint/commits").glob(f"*{len(pieces) - 1}*"):
-            commit.unlink()
-        return job.catch_up(self.stream(kind))
+from tests.streaming.landing import Log
 
 
 @pytest.fixture
@@ -45,7 +14,7 @@ def folder(tmp_path):
     return str(tmp_path / "job")
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def feed_pieces(odd_dir):
     """The odd feed in arrival order, cut between late, repeated and corrected messages."""
     messages = pq.read_table(f"{odd_dir}/feed_messages.parquet").sort_by("seq")

@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.brute_force import Archives
-from tests.builders import frame, payload, table
+from tests.builders import frame, millis, payload, table
 from tests.comparing import assert_same_rows, run_sql
+from tests.streaming.landing import Log
 from wickline.queries import stages
 from wickline.queries.sql import statement
 from wickline.sources.inputs import load
@@ -30,15 +31,19 @@ JOBS = {
 MIDNIGHT = datetime(2024, 1, 2)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", JOBS)
-def test_a_job_gives_what_one_pass_over_the_whole_log_does(spark, odd_dir, log, folder, feed_pieces, name):
+def test_a_job_gives_what_one_pass_over_the_whole_log_does(spark, odd_dir, tmp_path_factory, feed_pieces, name):
     job, tables = JOBS[name]
+    scratch = tmp_path_factory.mktemp(name)
+    log, folder = Log(spark, scratch / "log"), str(scratch / "job")
     result = log.replay(lambda: job(spark, folder, *(load(spark, odd_dir, table) for table in tables)), feed_pieces)
     assert_same_rows(result, run_sql(statement(name), odd_dir))
 
 
 def test_store_upserts_do_not_depend_on_arrival_order(spark, odd_dir, log, folder, feed_pieces):
-    store, subscriptions = stages.written_store(spark, odd_dir, BY_SERIES_AND_MONTH), load(spark, odd_dir, "subscriptions")
+    store = stages.written_store(spark, odd_dir, BY_SERIES_AND_MONTH)
+    subscriptions = load(spark, odd_dir, "subscriptions")
     result = log.replay(lambda: StoreUpserts(spark, folder, subscriptions, store), feed_pieces[::-1])
     assert_same_rows(result, run_sql(statement("stream_upsert_store"), odd_dir))
 
@@ -54,7 +59,8 @@ def test_archive_ingest_converges_on_the_batch_store(spark, odd_dir, log, folder
 def test_a_late_message_joins_two_sessions_across_midnight(spark, log, folder):
     def received(*minutes):
         times = [MIDNIGHT + timedelta(minutes=minute) for minute in minutes]
-        return table("feed_messages", [{"seq": 0, "received_at": time, "payload": payload("A", time)} for time in times])
+        rows = [{"seq": millis(time), "received_at": time, "payload": payload("A", time)} for time in times]
+        return table("feed_messages", rows)
 
     sessions = log.replay(lambda: FeedSessions(spark, folder), [received(-12, 8, 18.001), received(-2)])
     assert sorted(row.n_messages for row in sessions.collect()) == [1, 3]

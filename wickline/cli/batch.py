@@ -75,7 +75,8 @@ def merge(spark: SparkSession, options: Namespace) -> None:
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Insert older, unpacked months into the store, and relabel the series that gain candles."""
     require_apart(spark, options.store, options.labels)
-    store, labels = Table(spark, options.store, what="candle store"), Table(spark, options.labels, what="labelled dataset")
+    store = Table(spark, options.store, what="candle store")
+    labels = Table(spark, options.labels, what="labelled dataset")
     older = cleaning.clean_csv_months(read_input(spark, options.csv_lines, "csv_lines"))
     _show(backfill_jobs.backfill(older.candles, store, labels, _rule(options)), *SERIES)
     ingest_jobs.report_dropped(older, store)
@@ -113,7 +114,8 @@ def tail(spark: SparkSession, options: Namespace) -> None:
 
 def train(spark: SparkSession, options: Namespace) -> None:
     """Validate a model per series on sliding folds, and save each series' last one."""
-    _show(training.train_walk_forward(spark, options.labels, options.models, options.symbols, _params(options)), *FOLD_KEY)
+    scores = training.train_walk_forward(spark, options.labels, options.models, options.symbols, _params(options))
+    _show(scores, *FOLD_KEY)
 
 
 def score(spark: SparkSession, options: Namespace) -> None:
@@ -171,6 +173,7 @@ def _show_sizes(table: Table) -> None:
     _show(table.read().groupBy(*SERIES).count(), *SERIES)
 
 
+_WANTED = {"watchlist": "table of series", "base_url": "web address or mirror folder"}
 _ARCHIVES = {"archives": "table of downloaded archives"}
 _CSV_LINES = {"csv_lines": "table of the lines of unpacked monthly files"}
 _LOAD = {"candles": "table of new candles"}
@@ -199,7 +202,7 @@ _FETCHING = {
 _UNTIL = {"--until": {"choices": ["labels", "models"], "default": "models", "help": "the last stage to run"}}
 
 COMMANDS = (
-    Command(download, {"watchlist": "table of series", "base_url": "web address or mirror folder"} | _ARCHIVES, _FETCHING),
+    Command(download, _WANTED | _ARCHIVES, _FETCHING),
     Command(validate, _ARCHIVES | _OUTPUT),
     Command(ingest, _ARCHIVES | _STORE, _LAYOUT),
     Command(ingest_csv, _CSV_LINES | _STORE, _LAYOUT),

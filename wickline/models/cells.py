@@ -7,67 +7,61 @@ three inputs and 32 bins that leaves at most 32,768 cells, whether a model has a
 trillion, and boosting needs no further pass over the data.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.folds import class_counts
 from wickline.operators.joins import Lookup
-from wickline.scratch import checkpoint
 
-BIN_BITS = 5
-MAX_BINS = 2**BIN_BITS
+MAX_BINS = 32
+MAX_CELLS = 2**20
 
-_CELL_BITS = 20
+_QUANTILE_ACCURACY = 1_000
 
 
 def input_value(name: str) -> Column:
     """A model input as a double. A missing value sorts below all others."""
-    return F.coalesce(F.nanvl(F.col(name).cast("double"), F.lit(None)), F.lit(float("-inf")))
+    return F.expr(f"coalesce(nanvl(double(`{name}`), NULL), double('-inf'))")
 
 
-def count_cells(rows: DataFrame, keys: Sequence[str], inputs: Sequence[str]) -> DataFrame:
-    """One row per group: the bin ``edges`` of each input, and its ``cells`` with their class counts.
+def count_cells(rows: DataFrame, keys: Sequence[str], inputs: Sequence[str], max_cells: int = MAX_CELLS) -> DataFrame:
+    """One row per group: its ``n_train`` rows, the bin ``edges`` of each input, and its ``cells`` with class counts.
 
-    A model never has more than 2**20 cells. If a group has more rows than that and more than four
-    inputs, neighbouring bins are merged until the bound holds; every row still counts.
+    If a group has so many rows and inputs (by default, five or more) that it could exceed ``max_cells``,
+    neighbouring bins are merged until it cannot. Every row still counts.
     """
-    if len(inputs) > _CELL_BITS:
-        raise ValueError(f"At most {_CELL_BITS} model inputs are supported, not {len(inputs)}.")
+    if 2 ** len(inputs) > max_cells:
+        raise ValueError(f"{len(inputs)} model inputs do not fit {max_cells} cells even with two bins each.")
     quantiles = F.expr(f"array({', '.join(f'{edge / MAX_BINS}D' for edge in range(1, MAX_BINS))})")
-    edges = F.array(*(F.percentile_approx(input_value(name), quantiles, 1_000) for name in inputs))
-    with_edges = _attacher(rows.groupBy(*keys).agg(edges.alias("edges"), F.count("*").alias("n_train")), keys, inputs)
-
+    edges = F.array(*(F.percentile_approx(input_value(name), quantiles, _QUANTILE_ACCURACY) for name in inputs))
+    # A lookup is computed once, so counting and the saved model use the same estimates of the edges.
+    groups = Lookup(
+        rows.groupBy(*keys).agg(edges.alias("edges"), F.count("*").alias("n_train")),
+        keys,
+        row_bytes=64 + 9 * MAX_BINS * len(inputs),
+    )
     bins = [f"_bin_{index}" for index in range(len(inputs))]
-    binned = with_edges(rows, "open_time").withColumns(dict.fromkeys(bins, F.lit(0)))
-    too_many_cells = F.col("n_train") > 2**_CELL_BITS
-    # A binary search, one bit at a time. Leaving a bit set for all rows merges two bins into the upper one.
-    for level, width in enumerate(2**bit for bit in reversed(range(BIN_BITS))):
-        merged = too_many_cells & F.lit((level + 1) * len(inputs) > _CELL_BITS)
-        binned = binned.withColumns(
-            {
-                bin_: F.col(bin_) + width * (merged | (input_value(name) > _edge(index, bin_, width))).cast("int")
-                for index, (name, bin_) in enumerate(zip(inputs, bins, strict=True))
-            }
-        )
-    cells = (
-        binned.groupBy(*keys, *bins)
+    return (
+        _with_bins(groups.join(rows), inputs, bins, max_cells)
+        .groupBy(*keys, *bins)
         .agg(class_counts().alias("counts"))
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct(F.array(*bins).alias("bins"), "counts"))).alias("cells"))
+        .join(groups.table, list(keys))
     )
-    return with_edges(cells, "cells").where("n_train > 0")
-
-
-def _edge(input_index: int, bin_column: str, width: int) -> Column:
-    return F.expr(f"edges[{input_index}][{bin_column} + {width - 1}]")
 
 
-def _attacher(facts: DataFrame, keys: Sequence[str], inputs: Sequence[str]) -> Callable[[DataFrame, str], DataFrame]:
-    """A function that adds each group's facts to its rows. The facts are fixed first, as they are estimates."""
-    if keys:
-        lookup = Lookup(facts, keys, row_bytes=64 + 9 * MAX_BINS * len(inputs))
-        return lambda rows, spread_by: lookup.join(rows, spread_by=spread_by)
-    only = checkpoint(facts)
-    return lambda rows, _: rows.withColumns({name: only.select(name).scalar() for name in only.columns})
+def _with_bins(rows: DataFrame, inputs: Sequence[str], bins: Sequence[str], max_cells: int) -> DataFrame:
+    """A binary search of the edges. Where a halving would allow too many cells, all rows take the upper half."""
+    rows = rows.withColumns(dict.fromkeys(bins, F.lit(0)))
+    half = MAX_BINS // 2
+    while half:
+        too_fine = F.least("n_train", F.lit(float((MAX_BINS // half) ** len(inputs)))) > max_cells
+        narrowed = {}
+        for index, (name, bin_name) in enumerate(zip(inputs, bins, strict=True)):
+            above = input_value(name) > F.expr(f"edges[{index}][{bin_name} + {half - 1}]")
+            narrowed[bin_name] = F.col(bin_name) + F.when(too_fine | above, half).otherwise(0)
+        rows, half = rows.withColumns(narrowed), half // 2
+    return rows

@@ -23,16 +23,19 @@ SEARCH_GRID = tuple(
     for max_depth, learning_rate, n_rounds in product((3, 5), (0.03, 0.1), (50, 150))
 )
 
+# The model key that all rows share.
+_POOL = "pool"
+
 
 def split_rows(labelled: DataFrame, percent_ends: Mapping[str, int] | None = None, rest: str = "test") -> DataFrame:
     """Key, inputs, ``label`` and ``role`` of every row. By default the oldest 80% train and the others test."""
-    rows = checkpoint(labelled.select(*CANDLE_KEY, *folds.input_names(labelled), folds.class_label()))
-    return folds.time_split(rows, percent_ends or {"train": 80}, rest)
+    rows = labelled.select(*CANDLE_KEY, *folds.input_names(labelled), folds.class_label(), F.lit(0).alias(_POOL))
+    return folds.time_split(checkpoint(rows), percent_ends or {"train": 80}, rest)
 
 
 def fit(rows: DataFrame, settings: Sequence[BoostingParams] = (boosting.DEFAULT_PARAMS,)) -> DataFrame:
     """One model per setting, from the training rows of :func:`split_rows`."""
-    return checkpoint(boosting.fit(rows.where("role = 'train'"), [], folds.input_names(rows), settings))
+    return checkpoint(boosting.fit(rows.where("role = 'train'"), [_POOL], folds.input_names(rows), settings))
 
 
 def classify(rows: DataFrame, models: DataFrame) -> DataFrame:

@@ -31,12 +31,8 @@ def market_regimes(
     # A centre that attracts no point stays where it is.
     known = F.array(*(F.struct(F.lit(regime), F.lit(x), F.lit(y)) for regime, (x, y) in centres.items()))
     previous = rows.sparkSession.range(1).select(F.inline(known)).toDF("regime", "x", "y")
-    return (
-        previous.join(_assign(points, centres), "regime", "left")
-        .withColumns({"centre_distance": F.coalesce("centre_distance", "x"), "centre_rsi": F.coalesce("centre_rsi", "y")})
-        .drop("x", "y")
-        .fillna(0)
-    )
+    final = {"centre_distance": F.coalesce("centre_distance", "x"), "centre_rsi": F.coalesce("centre_rsi", "y")}
+    return previous.join(_assign(points, centres), "regime", "left").withColumns(final).drop("x", "y").fillna(0)
 
 
 def _assign(points: DataFrame, centres: dict[int, tuple[float, float]]) -> DataFrame:

@@ -65,7 +65,11 @@ class ResearchRun:
             [source.path, *source.signature()],
             lambda: ingest_archives(archives, Table(spark, self.candles_path)),
         )
-        built = self._stage("features", [ingested], lambda: build_features(spark, self.candles_path, self.features_path))
+        built = self._stage(
+            "features",
+            [ingested],
+            lambda: build_features(spark, self.candles_path, self.features_path),
+        )
         return self._stage(
             "labels",
             [built, repr(self._rule)],

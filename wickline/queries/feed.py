@@ -14,14 +14,8 @@ from wickline.scratch import new_folder
 from wickline.sources.inputs import input_path, load, stream_input
 from wickline.sources.table import BY_SERIES_AND_MONTH, Table
 from wickline.streaming.archives import ArchiveIngest
-from wickline.streaming.candles import (
-    ClosedCandles,
-    LatestCandles,
-    ParsedMessages,
-    RollingOrderFlow,
-    StoreUpserts,
-    SubscribedJob,
-)
+from wickline.streaming.candles import ClosedCandles, LatestCandles, ParsedMessages, RollingOrderFlow, StoreUpserts
+from wickline.streaming.job import SubscribedJob
 from wickline.streaming.live import LiveFeatures, LiveLabels, LiveSignals
 from wickline.streaming.monitoring import FeedHealth, FeedSessions
 

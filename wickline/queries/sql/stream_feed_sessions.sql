@@ -1,7 +1,8 @@
 -- uses: stream_parse_messages
 WITH marked AS (
     SELECT symbol, received_at, kind,
-           received_at > lag(received_at) OVER (PARTITION BY symbol ORDER BY received_at) + INTERVAL 10 MINUTE AS resumes
+           received_at > lag(received_at) OVER (PARTITION BY symbol ORDER BY received_at) + INTERVAL 10 MINUTE
+               AS resumes
     FROM feed_messages JOIN stream_parse_messages USING (seq)
     WHERE kind <> 'invalid'
 )

@@ -9,7 +9,7 @@ from wickline.operators import folds
 from wickline.operators.folds import DEFAULT_SPLIT, WalkForward
 from wickline.operators.joins import Lookup
 from wickline.operators.labels import target_counts
-from wickline.schema import CANDLE_KEY, FOLD_KEY, SERIES
+from wickline.schema import CANDLE_KEY, FOLD_KEY
 from wickline.scratch import checkpoint
 
 _TOLERANCE = 1e-9

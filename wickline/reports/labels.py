@@ -48,8 +48,8 @@ def hit_rates(outcomes: DataFrame) -> DataFrame:
 def non_overlapping_hit_rates(features: DataFrame, rule: BarrierRule = DEFAULT_RULE) -> DataFrame:
     """Hit rates over a chain of labels that share no candle, so that each price move counts once."""
     counts = chains.non_overlapping(timed_outcomes(features, rule=rule), rule.slow_horizon)
-    n_links = F.col("n_take_profit") + F.col("n_stop_loss") + F.col("n_timeout")
-    return counts.select(*SERIES, n_links.alias("n_links"), *counts.drop(*SERIES).columns, _hit_rate().alias("hit_rate"))
+    n_links = F.expr("n_take_profit + n_stop_loss + n_timeout AS n_links")
+    return counts.select(*SERIES, n_links, *counts.drop(*SERIES).columns, _hit_rate().alias("hit_rate"))
 
 
 def balance_by_month(labelled: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from wickline.operators.correlation import strong_correlations
 from wickline.operators.folds import input_names
 from wickline.operators.joins import Lookup
 from wickline.operators.ranks import estimated_percentiles, ranked_values, value_at
-from wickline.operators.series import BY_TIME
 from wickline.schema import LIVE_STEP_SECONDS, LIVE_TIMEFRAME
 from wickline.scratch import checkpoint
 
@@ -109,12 +108,13 @@ def active_symbols(candles: DataFrame, trailing_days: int = 30) -> DataFrame:
 
     Each date is reduced to a HyperLogLog sketch; the trailing count merges sketches, not candles.
     """
+    sketch = F.hll_sketch_agg(F.xxhash64("symbol"), _SKETCH_LOG_BUCKETS)
     days = (
         candles.where("number_of_trades > 0")
         .groupBy(F.col("open_time").cast("date").alias("day"), "symbol")
         .count()
         .groupBy("day")
-        .agg(F.sum("count").alias("n_candles"), F.hll_sketch_agg(F.xxhash64("symbol"), _SKETCH_LOG_BUCKETS).alias("sketch"))
+        .agg(F.sum("count").alias("n_candles"), sketch.alias("sketch"))
     )
     today = F.col("age") == 0
     return (

@@ -80,7 +80,7 @@ def calibrate_take_profit(features: DataFrame, rule: BarrierRule = DEFAULT_RULE,
         )
     )
     so_far = Window.partitionBy(*SERIES).orderBy("step")
-    counts = changes.withColumns({name: F.sum(name).over(so_far) for name in ("n_rows", "n_take_profit", "n_stop_loss")})
+    counts = changes.withColumns({name: F.sum(name).over(so_far) for name in changes.drop(*SERIES, "step").columns})
     result = F.struct(
         (F.col("step") / _STEPS_PER_ATR).alias("pt_multiplier"),
         "n_take_profit",
@@ -107,7 +107,7 @@ def _win_changes(outcomes: DataFrame, reach: int) -> DataFrame:
         .select(*SERIES, "close", "atr", stopped.alias("stopped"), best_close.alias("best_close"))
         .withColumns({"wins_first": wins_at(F.lit(1)), "last_same": F.lit(1)})
     )
-    # A bisection with the labels' own comparison, since solving for the step would round differently.
+    # A bisection with the labels' own comparison, as solving for the step could be off in the last bit.
     for bit in reversed(range(_MAX_STEP.bit_length())):
         further = F.col("last_same") + 2**bit
         same = wins_at(further) == F.col("wins_first")

@@ -57,7 +57,7 @@ def unpack(archives: DataFrame) -> DataFrame:
     return (
         pieces.hint("rebalance")
         .select(*fetches.columns, "first_line", F.posexplode_outer(F.split("text", r"\r?\n")))
-        .select(*fetches.columns, (F.col("first_line") + F.col("pos")).alias("line_no"), F.col("col").alias("line_text"))
+        .selectExpr(*fetches.columns, "first_line + pos AS line_no", "col AS line_text")
     )
 
 

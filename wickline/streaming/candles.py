@@ -12,23 +12,11 @@ from wickline.schema import CANDLE_COLUMNS, CANDLE_KEY, INPUT_SCHEMAS, MEASURES
 from wickline.scratch import checkpoint
 from wickline.sources.snapshots import Snapshots
 from wickline.sources.table import Layout, Table
-from wickline.streaming.job import StreamJob, accumulate
+from wickline.streaming.job import SubscribedJob, accumulate
 
 MESSAGE_COLUMNS = ("seq", "kind", "symbol", "subscribed", "open_time", "event_time", *MEASURES, "number_of_trades")
 
 
-class SubscribedJob(StreamJob):
-    """A job over the feed's messages that knows which symbols are subscribed."""
-
-    def __init__(self, spark: SparkSession, folder: str, subscriptions: DataFrame) -> None:
-        super().__init__(spark, folder)
-        self.subscribed = messages.subscribed_symbols(subscriptions)
-
-    def closing_messages(self, stream: DataFrame) -> DataFrame:
-        """The decoded messages that close a candle of a subscribed symbol."""
-        return messages.closing_messages(messages.decode(stream).drop("payload"), self.subscribed)
-
-
 class ParsedMessages(SubscribedJob):
     """Decodes every message. Invalid ones keep their payload and get a folder of their own."""
 
@@ -157,4 +145,5 @@ class StoreUpserts(SubscribedJob):
             both = new.unionByName(stored, allowMissingColumns=True)
             return keep_first(both, CANDLE_KEY, F.isnull("last_seq"), descending("last_seq"))
 
-        self._store.merge(checkpoint(messages.as_stored(messages.closed_candles(closing), "last_seq")), last_message_wins)
+        candles = messages.as_stored(messages.closed_candles(closing), "last_seq")
+        self._store.merge(checkpoint(candles), last_message_wins)

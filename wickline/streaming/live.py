@@ -4,6 +4,7 @@ A live candle is accepted only if it is later than everything before it, so what
 never revised. The log's files must land in ``seq`` order; within a micro-batch any order will do.
 """
 
+from abc import abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from wickline.scratch import checkpoint
 from wickline.sources.location import Location
 from wickline.sources.snapshots import Snapshot, Snapshots
 from wickline.sources.table import Layout, Table
-from wickline.streaming.candles import SubscribedJob
+from wickline.streaming.job import SubscribedJob
 
 
 def advancing_candles(closing: DataFrame) -> DataFrame:
@@ -34,15 +35,13 @@ def advancing_candles(closing: DataFrame) -> DataFrame:
     return scanned.where("open_time = newest").drop("newest")
 
 
-class LiveFeatures(SubscribedJob):
-    """Emits the indicators of every accepted candle.
+class LiveSeriesJob(SubscribedJob):
+    """A job that turns each micro-batch into the feature rows of its accepted candles, and appends rows of its own.
 
     The tails from which micro-batch ``n`` starts are saved as snapshot ``n``, and its rows go to a
     partition of their own. A repeated micro-batch thus starts from the same tails and replaces its rows.
     """
 
-    COLUMNS = ("symbol", "open_time", "seq", "close", "feature_cvd", "ema_200", "feature_dist_ema_200", "feature_rsi", "atr")
-
     def __init__(self, spark: SparkSession, folder: str, subscriptions: DataFrame, history: DataFrame) -> None:
         super().__init__(spark, folder, subscriptions)
         five_minute = history.where(F.col("timeframe") == LIVE_TIMEFRAME).select(*CANDLE_COLUMNS)
@@ -55,10 +54,10 @@ class LiveFeatures(SubscribedJob):
         return self.closing_messages(stream).writeStream.foreachBatch(self._process)
 
     def read(self) -> DataFrame:
-        return self._output.read().select(*self.COLUMNS)
+        return self._output.read().drop("batch_id")
 
     def prepare(self) -> None:
-        """Reduce the stored history to the first state. It is read only before the very first start."""
+        """Reduce the stored history to the first state, once. Symbols subscribed later warm up on the feed."""
         if self._states.latest() is None:
             self._states.write(self._first_state(BY_TIME.in_blocks(self._history)), 0)
 
@@ -74,16 +73,24 @@ class LiveFeatures(SubscribedJob):
     def _first_state(self, history: DataFrame) -> Mapping[str, DataFrame]:
         return {"candles": continuation.candle_tail(history)}
 
+    @abstractmethod
     def _emit(self, features: DataFrame, state: Snapshot) -> Mapping[str, DataFrame]:
         """Write the output for a micro-batch's feature rows, and return any state beside the candle tail."""
-        self._write(features.select(*self.COLUMNS), state.number)
-        return {}
 
     def _write(self, rows: DataFrame, batch_id: int) -> None:
         self._output.write(rows.withColumn("batch_id", F.lit(batch_id)), clustered=True)
 
 
-class LiveLabels(LiveFeatures):
+class LiveFeatures(LiveSeriesJob):
+    """Emits the indicators of every accepted candle."""
+
+    def _emit(self, features: DataFrame, state: Snapshot) -> Mapping[str, DataFrame]:
+        indicators = ("feature_cvd", "ema_200", "feature_dist_ema_200", "feature_rsi", "atr")
+        self._write(features.select("symbol", "open_time", "seq", "close", *indicators), state.number)
+        return {}
+
+
+class LiveLabels(LiveSeriesJob):
     """Emits each label once the feed has delivered its whole horizon, stored rows that were waiting included."""
 
     COLUMNS = ("symbol", "open_time", "horizon", "target", "emitted_seq")
@@ -101,11 +108,12 @@ class LiveLabels(LiveFeatures):
         return {"features": labels.tail}
 
 
-class LiveSignals(LiveFeatures):
+class LiveSignals(LiveSeriesJob):
     """Classifies every accepted candle with its symbol's saved model, and attaches the barrier prices.
 
     The release that is current at the first start is used from then on, across restarts too. With
-    ``follow_releases`` each micro-batch uses the latest release instead.
+    ``follow_releases`` each micro-batch uses the latest release instead. Every signal keeps its model
+    inputs and the number of its ``release``, so that it can be reproduced.
     """
 
     def __init__(
@@ -122,10 +130,6 @@ class LiveSignals(LiveFeatures):
         self._follow_releases = follow_releases
         self._pin = Location(spark, f"{folder}/release.json")
 
-    def read(self) -> DataFrame:
-        """The signals, each with the model inputs and the ``release`` that it came from."""
-        return self._output.read().drop("batch_id")
-
     def prepare(self) -> None:
         self._pin.write_json(self._release().number)
         super().prepare()
