@@ -72,7 +72,7 @@ def test_no_block_exceeds_the_limit_however_the_rows_clump(ticks, small_blocks):
 
 
 def test_a_series_with_a_third_of_the_rows_is_cut_without_being_asked(spark):
-    rows = spark.range(300_000).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "id AS tick")
+    rows = spark.range(900_000).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "id AS tick")
     sizes = BY_TICK.in_blocks(rows).groupBy("key", BLOCK).count()
     assert sizes.agg(F.max("count")).first()[0] <= 30_000
 

@@ -1,6 +1,8 @@
 """Cutting long series into blocks of bounded size, so that no task has to hold a whole series.
 
-A series is long if it has more rows than one core's share of the table, and always above a million.
+A series is long if it has more rows than one core's share of the table. Above a million rows it
+always is; below a quarter of a million it never is, as cutting would take longer than it saves.
+
 A block is a stretch of the ordering column. Each long series gets its own stretch length, measured
 where its rows lie densest, so bursts and off-grid times cannot overfill a block. A row's block
 then follows from the row itself and one number per long series; nothing is sorted to find it.
@@ -16,16 +18,19 @@ from pyspark.sql import functions as F
 from wickline.functions.times import floor_div, to_micros
 from wickline.operators.joins import Lookup
 from wickline.scratch import checkpoint
+from wickline.session import shuffle_partitions
 
 BLOCK = "series_block"
 # If set, every series with more rows than this is cut into blocks of at most this many.
 BLOCK_ROWS = "spark.wickline.blockRows"
 
 _MIN_BLOCK_ROWS = 30_000
+_MIN_WHOLE_ROWS = 250_000
 _MAX_WHOLE_ROWS = 1_000_000
+_MIN_TASK_ROWS = 5_000
 _MIN_CORES = 8
 _BLOCKS_PER_SHARE = 8
-_SLOTS_PER_BLOCK = 16
+_SLOTS_PER_BLOCK = 64
 _TIME_TO_TICKS = {"timestamp_ntz": to_micros, "timestamp": F.unix_micros, "date": F.unix_date}
 
 
@@ -44,18 +49,20 @@ def blocking_of(rows: DataFrame) -> Blocking | None:
 
 
 def assign_blocks(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Add the block column, which is null in series that stay whole. Runs Spark jobs to measure them."""
+    """Measure the series, add the block column (null in those that stay whole) and partition by both."""
     rows = rows.drop(BLOCK)
     sizes = rows.groupBy(*keys).count()
     total, longest = sizes.selectExpr("zeroifnull(sum(count))", "zeroifnull(max(count))").first()
     whole_rows, block_rows = _row_limits(rows.sparkSession, total)
     metadata = asdict(Blocking([*keys, order], min(longest, whole_rows), any_cut=longest > whole_rows))
+    # Windows cost time per row, not per byte, so the task count is not left to adaptive execution.
+    n_tasks = min(total // _MIN_TASK_ROWS + 1, shuffle_partitions(rows.sparkSession))
     if longest <= whole_rows:
-        return rows.select("*", F.lit(None).cast("long").alias(BLOCK, metadata=metadata))
+        return rows.repartition(n_tasks, *keys).select("*", F.lit(None).cast("long").alias(BLOCK, metadata=metadata))
 
     cutter = _Cutter(rows, keys, order, whole_rows, block_rows, max_long_series=total // whole_rows)
     block = floor_div(cutter.tick(F.col(order)), F.col("_width")).alias(BLOCK, metadata=metadata)
-    return cutter.join(cutter.widths(), "left").select(*rows.columns, block).repartition(*keys, BLOCK)
+    return cutter.join(cutter.widths(), "left").select(*rows.columns, block).repartition(n_tasks, *keys, BLOCK)
 
 
 def _row_limits(spark: SparkSession, total_rows: int) -> tuple[int, int]:
@@ -63,7 +70,7 @@ def _row_limits(spark: SparkSession, total_rows: int) -> tuple[int, int]:
     if configured := spark.conf.get(BLOCK_ROWS, None):
         return int(configured), int(configured)
     share = min(total_rows // max(spark.sparkContext.defaultParallelism, _MIN_CORES), _MAX_WHOLE_ROWS)
-    return max(share, _MIN_BLOCK_ROWS), max(share // _BLOCKS_PER_SHARE, _MIN_BLOCK_ROWS)
+    return max(share, _MIN_WHOLE_ROWS), max(share // _BLOCKS_PER_SHARE, _MIN_BLOCK_ROWS)
 
 
 @dataclass(frozen=True)
@@ -90,7 +97,7 @@ class _Cutter:
 
         Rows are counted in slots much shorter than an average block, and a block is as many slots as
         would fit if all were as full as the fullest. Where a single slot is already too full, that
-        series is counted again with slots at least 16 times shorter.
+        series is counted again with slots at least 64 times shorter.
         """
         ticks_covered = self.tick(F.max(self.order)).cast("decimal(20, 0)") - self.tick(F.min(self.order))
         extent = F.struct(F.count("*").alias("size"), ticks_covered.cast("double").alias("span")).alias("fullest")

@@ -52,18 +52,14 @@ def volume_mean() -> Step:
     return Step([layer], reads=["volume"], behind=VOLUME_WINDOW - 1)
 
 
-def first_touch(reach: int, upper: str | None = "close", lower: str = "close") -> Column:
-    """How many rows ahead ``upper`` first reaches ``take_profit`` or ``lower`` reaches ``stop_loss``.
+def first_touch(reach: int) -> Column:
+    """How many rows ahead the first of ``reach`` closes touches a barrier; null if none does.
 
-    Both name columns whose next ``reach`` values are in ``<name>_ahead``. The result is null without
-    a touch. Unlike an array lambda, the unrolled ``CASE`` is compiled and stops at the first match.
+    Unlike an array lambda, the unrolled ``CASE`` is compiled and stops at the first match.
     """
-
-    def touches(index: int) -> str:
-        stopped = f"get({lower}_ahead, {index}) <= stop_loss"
-        return f"get({upper}_ahead, {index}) >= take_profit OR {stopped}" if upper else stopped
-
-    return F.expr(f"CASE {' '.join(f'WHEN {touches(index)} THEN {index + 1}' for index in range(reach))} END")
+    closes = (f"get(close_ahead, {index})" for index in range(reach))
+    cases = (f"WHEN {close} >= take_profit OR {close} <= stop_loss THEN {row}" for row, close in enumerate(closes, 1))
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def barrier_prices(rule: Column) -> dict[str, Column]:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.times import month_start
 from wickline.operators.cleaning import sound_lines, type_lines
+from wickline.operators.joins import Lookup
 from wickline.schema import CANDLE_KEY, CANDLE_VALUES, MONTH_KEY, SERIES
 from wickline.scratch import checkpoint
 
@@ -12,19 +13,17 @@ from wickline.scratch import checkpoint
 def duplicate_candles(csv_lines: DataFrame) -> DataFrame:
     """Candles on several lines of sound files: how many copies, files and versions, and which line wins."""
     lines = sound_lines(checkpoint(type_lines(csv_lines)), MONTH_KEY)
-    versions = lines.groupBy(*CANDLE_KEY, "archive_month", *CANDLE_VALUES).agg(
-        F.count("*").alias("n_copies"), F.min("line_no").alias("line_no")
-    )
+    repeated = lines.groupBy(*CANDLE_KEY).agg(F.count("*").alias("n_copies")).where("n_copies > 1")
     origin = F.struct(F.col("archive_month").alias("kept_month"), F.col("line_no").alias("kept_line_no"))
     return (
-        versions.groupBy(*CANDLE_KEY)
+        Lookup(repeated, CANDLE_KEY)
+        .join(lines, spread_by="line_no")
+        .groupBy(*CANDLE_KEY, "n_copies")
         .agg(
-            F.sum("n_copies").alias("n_copies"),
             F.count_distinct("archive_month").alias("n_files"),
             F.count_distinct(F.struct(*CANDLE_VALUES)).alias("n_versions"),
             F.min(origin).alias("kept"),
         )
-        .where("n_copies > 1")
         .select(*CANDLE_KEY, "n_copies", "n_files", "n_versions", "kept.*")
     )
 

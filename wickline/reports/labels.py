@@ -15,7 +15,6 @@ from wickline.operators.labels import (
     DEFAULT_RULE,
     BarrierRule,
     barrier_outcomes,
-    first_touch,
     outcome_counts,
     target_counts,
     timed_outcomes,
@@ -119,13 +118,15 @@ def intrabar_touches(features: DataFrame, rule: BarrierRule = DEFAULT_RULE) -> D
     """Counts of each label against the outcome it would have if highs and lows could touch the barriers."""
     reach = rule.slow_horizon
     rows = barrier_outcomes(features, BY_TIME.upcoming("high", reach), BY_TIME.upcoming("low", reach), rule=rule)
-    touch = F.least(first_touch(reach, upper="high", lower="low"), "horizon")
-    upper, lower = F.expr("high_ahead[touch - 1] >= take_profit"), F.expr("low_ahead[touch - 1] <= stop_loss")
-    outcome = F.when(upper & lower, "both").when(upper, "take_profit").when(lower, "stop_loss").otherwise("timeout")
+
+    def touch(high: Column, low: Column) -> Column:
+        upper, lower = high >= F.col("take_profit"), low <= F.col("stop_loss")
+        return F.when(upper & lower, "both").when(upper, "take_profit").when(lower, "stop_loss")
+
+    touches = F.array_compact(F.slice(F.zip_with("high_ahead", "low_ahead", touch), 1, F.col("horizon")))
     return (
         rows.where("full_horizon")
-        .withColumn("touch", touch)
-        .groupBy(*SERIES, "target", outcome.alias("intrabar_outcome"))
+        .groupBy(*SERIES, "target", F.coalesce(F.get(touches, 0), F.lit("timeout")).alias("intrabar_outcome"))
         .agg(F.count("*").alias("n_rows"))
     )
 

@@ -13,7 +13,6 @@ from wickline.operators.labels import (
     BarrierRule,
     apply_barriers,
     barrier_outcomes,
-    first_touch,
     outcome_counts,
     volume_mean,
 )
@@ -71,7 +70,7 @@ def calibrate_take_profit(features: DataFrame, rule: BarrierRule = DEFAULT_RULE,
     """
     wins = F.col("wins")
     changes = (
-        _win_changes(barrier_outcomes(features, rule=rule).where("full_horizon"), rule.slow_horizon)
+        _win_changes(barrier_outcomes(features, rule=rule).where("full_horizon"))
         .groupBy(*SERIES, "step")
         .agg(
             F.sum("rows").alias("n_rows"),
@@ -92,12 +91,12 @@ def calibrate_take_profit(features: DataFrame, rule: BarrierRule = DEFAULT_RULE,
     return least.select(*SERIES, "n_rows", "least.*")
 
 
-def _win_changes(outcomes: DataFrame, reach: int) -> DataFrame:
+def _win_changes(outcomes: DataFrame) -> DataFrame:
     """For each row, whether it wins at the first step, and the step (if any) at which that changes."""
-    stop_row = first_touch(reach, upper=None)
-    stopped = F.coalesce(F.col("stop_row") <= F.col("horizon"), F.lit(False))
+    stop_row = F.array_position(F.transform("close_ahead", lambda close: close <= F.col("stop_loss")), True)
+    stopped = F.col("stop_row").between(1, F.col("horizon"))
     # The upper barrier is tested first, so the close that stops a row can still win it.
-    best_close = F.array_max(F.slice("close_ahead", 1, F.least("stop_row", "horizon")))
+    best_close = F.array_max(F.slice("close_ahead", 1, F.when(stopped, F.col("stop_row")).otherwise(F.col("horizon"))))
 
     def wins_at(step: Column) -> Column:
         return (F.col("best_close") >= wide("close") + F.col("atr") * (step / _STEPS_PER_ATR)).cast("int")
