@@ -80,6 +80,8 @@ def test_a_failed_first_write_is_never_read(spark, tmp_path):
         store.write(rows.where(F.raise_error("no space").isNull()), clustered=True)
     with pytest.raises(FileNotFoundError, match="no finished candle store"):
         store.read()
+    half_committed = frame(spark, "candles", series("B", [1.0]))
+    half_committed.write.mode("append").partitionBy(*SERIES).parquet(str(tmp_path))
     store.write(rows)
     assert_same_rows(store.read(), rows)
 

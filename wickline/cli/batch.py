@@ -19,7 +19,7 @@ from wickline.reports import labels as label_reports
 from wickline.schema import CANDLE_KEY, FOLD_KEY, MONTH_KEY, SERIES
 from wickline.sources import download as downloads
 from wickline.sources.inputs import read_input
-from wickline.sources.location import require_apart
+from wickline.sources.location import Location, require_apart
 from wickline.sources.table import BY_SERIES, BY_SERIES_AND_MONTH, Table
 
 _SHOWN_ROWS = 100
@@ -28,7 +28,9 @@ _SHOWN_ROWS = 100
 def download(spark: SparkSession, options: Namespace) -> None:
     """Fetch the watchlist's monthly archives. Months that already have a sound download are skipped."""
     watchlist = read_input(spark, options.watchlist, "watchlist")
-    entries = downloads.manifest(watchlist, options.base_url, options.first_month, options.last_month)
+    is_web = options.base_url.startswith(downloads.WEB_SCHEMES)
+    base_url = options.base_url if is_web else Location(spark, options.base_url).path
+    entries = downloads.manifest(watchlist, base_url, options.first_month, options.last_month)
     earlier = Table(spark, options.archives)
     if earlier.exists():
         sound = cleaning.validate_archives(earlier.read()).where("verdict = 'ok'")

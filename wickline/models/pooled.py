@@ -86,11 +86,12 @@ def parameter_search(labelled: DataFrame, grid: Sequence[BoostingParams] = SEARC
 
 def ablation(labelled: DataFrame, params: BoostingParams = boosting.DEFAULT_PARAMS) -> DataFrame:
     """Test accuracy with all inputs and without each in turn, and how much is lost by leaving it out."""
-    left_out = ["none", *folds.input_names(labelled)]
-    scores = compare(split_rows(labelled), [replace(params, ignored_inputs=(name,)) for name in left_out])
+    inputs = folds.input_names(labelled)
+    scores = compare(split_rows(labelled), [params, *(replace(params, ignored_inputs=(name,)) for name in inputs)])
+    # This window has one row per input, and one more.
     with_all_inputs = F.first("accuracy").over(Window.orderBy("setting"))
     loss = (with_all_inputs - F.col("accuracy")).alias("accuracy_loss")
-    return scores.select(_per_setting(left_out).alias("left_out"), "*", loss).drop("setting")
+    return scores.select(_per_setting(["none", *inputs]).alias("left_out"), "*", loss).drop("setting")
 
 
 def _per_setting(values: list) -> Column:

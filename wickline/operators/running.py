@@ -82,9 +82,10 @@ class DecayedSum(Running):
     def accumulate(self, value: Column, frame: Frame) -> Column:
         rate = -math.log(self.decay)
         era_rows = int(_MAX_EXPONENT / rate)
-        growth = F.exp(frame.position % era_rows * rate)
+        fits_one_era = frame.max_position < era_rows
+        growth = F.exp((frame.position if fits_one_era else frame.position % era_rows) * rate)
         grown = F.zeroifnull(value) * growth
-        if frame.max_position < era_rows:
+        if fits_one_era:
             return F.sum(grown).over(frame.so_far) / growth
         era = F.floor(frame.position / era_rows)
         this_era = F.sum(grown).over(replace(frame, keys=(*frame.keys, era)).so_far)

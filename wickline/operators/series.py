@@ -64,7 +64,7 @@ class Ordering:
         """Add the block column unless it is there.
 
         Call this before a chain of scans to measure the series only once. The column stays valid
-        under filters and projections.
+        under filters and projections; drop it before adding rows or saving them.
         """
         blocking = blocking_of(rows)
         if blocking and blocking.ordering == [*self.keys, self.order]:

@@ -27,7 +27,6 @@ def append_features(candles: DataFrame, features_path: str) -> DataFrame:
     rows = features.rows.withColumn("load", F.lit(load))
 
     if _begin_load(states, load):
-        dataset.write(rows.limit(0))
         dataset.clear(dataset.spark.range(1).select(F.lit(load).alias("load")))
     dataset.write(rows)
     states.write({"candles": features.tail}, load)

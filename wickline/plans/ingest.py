@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators import cleaning
+from wickline.operators.joins import Lookup
 from wickline.schema import CANDLE_COLUMNS, CANDLE_KEY, CANDLE_VALUES, SERIES
 from wickline.scratch import checkpoint
 from wickline.sources import download
@@ -42,7 +43,8 @@ def quarantine_archives(archives: DataFrame, path: str) -> DataFrame:
     """Save a verdict for every fetch, and the faulty ones with their bytes. Returns the verdicts."""
     verdicts = checkpoint(cleaning.validate_archives(archives))
     faulty = verdicts.where(F.col("verdict").isin(*QUARANTINED_VERDICTS))
-    quarantine = faulty.join(archives.select("fetch_id", "zip_bytes"), "fetch_id")
+    bodies = archives.select("fetch_id", "zip_bytes")
+    quarantine = Lookup(faulty, ["fetch_id"], row_bytes=160).join(bodies, spread_by="fetch_id")
     saved = Snapshots(archives.sparkSession, path).write({"verdicts": verdicts, "quarantine": quarantine})
     return saved.read("verdicts")
 

@@ -26,6 +26,7 @@ FIRST_MONTH = date(2023, 1, 1)
 LAST_MONTH = date(2024, 12, 1)
 
 TIMEOUT_SECONDS = 20.0
+WEB_SCHEMES = ("http://", "https://")
 
 _OUTCOME_FIELDS = [
     pa.field("fetched_at", pa.timestamp("us")),
@@ -107,7 +108,7 @@ def task_file_system(path: str) -> tuple[FileSystem, str]:
 
 
 def _transfer(url: str, timeout: float) -> tuple[int, bytes]:
-    if not url.startswith(("http://", "https://")):
+    if not url.startswith(WEB_SCHEMES):
         file_system, path = task_file_system(url)
         with file_system.open_input_file(path) as file:
             return HTTP_OK, file.read()

@@ -1,7 +1,8 @@
 """Partitioned Parquet tables that jobs replace or update one partition at a time.
 
 Rewrites are Spark's dynamic partition overwrite: new files are staged and swapped in when the job
-commits, and partitions that get no rows are not touched. A table has one writer at a time.
+commits, and partitions that get no rows are not touched. Only a folder that was created as such a
+table is ever written to, and a table has one writer at a time.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -34,18 +35,33 @@ class Layout:
     time: str = "open_time"
     period: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.period not in (None, "month", "day") or not self.partitions:
+            raise ValueError("A layout needs keys or a period, and a period must be 'month' or 'day'.")
+
     @property
     def partitions(self) -> list[str]:
         """The partition columns."""
         return [*self.keys, _PERIOD] if self.period else [*self.keys]
 
     def with_partitions(self, rows: DataFrame) -> DataFrame:
-        """Add the period column, if the layout has one."""
-        if not self.period:
+        """Add the period column, if the layout has one and the rows do not."""
+        if not self.period or _PERIOD in rows.columns:
             return rows
         day = F.col(self.time).cast("date")
         return rows.withColumn(_PERIOD, day if self.period == "day" else F.trunc(day, self.period))
 
+    def arrange(self, rows: DataFrame, clustered: bool) -> DataFrame:
+        """Order rows for writing. Range partitioning lets many tasks write a long series, as consecutive files."""
+        series = [name for name in SERIES if name in rows.columns and name not in self.keys]
+        order = [*self.partitions, *series, self.time]
+        rows = self.with_partitions(rows)
+        if not clustered:
+            # A folder per series costs time per file, however small; Spark would merge tasks by bytes alone.
+            tasks = [shuffle_partitions(rows.sparkSession)] if "symbol" in self.keys else []
+            rows = rows.repartitionByRange(*tasks, *order)
+        return rows.sortWithinPartitions(*order)
+
 
 BY_SERIES = Layout()
 # For tables that are kept up by upserts: a change rewrites a month, not a series' whole history.
@@ -55,21 +71,21 @@ BY_TIMEFRAME = Layout(keys=("timeframe",))
 
 
 class Table:
-    """A table at ``path``. ``layout`` applies when it is created; an existing table keeps its own."""
+    """A table at ``path``, called ``what`` in messages. An existing table keeps the layout it was created with."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = BY_SERIES, what: str = "table") -> None:
         self.spark = spark
         self.location = Location(spark, path)
         self._what = what
-        self._description = self.location / "_table.json"
+        self._layout_file = self.location / "_layout.json"
+        self._schema_file = self.location / "_schema.json"
         self._journal = Snapshots(spark, f"{self.location.path}/_journal")
-        described = self._description.read_json()
-        self.layout = Layout(**described["layout"]) if described else layout
+        saved_layout = self._layout_file.read_json()
+        self.layout = Layout(**saved_layout) if saved_layout else layout
 
     def exists(self) -> bool:
         """Whether a first write has finished."""
-        described = self._description.read_json()
-        return bool(described and described["schema"])
+        return self._schema_file.exists()
 
     def read(self, symbols: Iterable[str] | None = None) -> DataFrame:
         """The rows of the chosen symbols, all by default. Plain Parquet from other tools is read too."""
@@ -87,40 +103,41 @@ class Table:
     def write(self, rows: DataFrame, clustered: bool = False) -> None:
         """Replace the partitions that ``rows`` fall into.
 
-        Rows are range-partitioned, so a long series is written by many tasks, as consecutive files.
-        ``clustered`` skips that shuffle for rows that already lie together in bounded groups.
+        ``clustered`` saves a shuffle for rows that already lie together in bounded groups, as after a scan.
         """
-        is_new = not self._description.exists()
-        if is_new:
+        arranged = self.layout.arrange(rows, clustered)
+        if self.exists():
+            self._write_partitions(arranged)
+        elif self._layout_file.read_json():
+            left_by_failed_write = self._files(rows.schema)
+            self._write_partitions(arranged)
+            self._empty_partitions(self._files(rows.schema).intersect(left_by_failed_write), rows.schema)
+        else:
             self._claim_location()
-        series = [name for name in SERIES if name in rows.columns and name not in self.layout.keys]
-        order = [*self.layout.partitions, *series, self.layout.time]
-        arranged = self.layout.with_partitions(rows)
-        if not clustered:
-            # A folder per series costs time per file, however small; Spark would merge tasks by bytes alone.
-            tasks = [shuffle_partitions(self.spark)] if "symbol" in self.layout.keys else []
-            arranged = arranged.repartitionByRange(*tasks, *order)
-        self._write_partitions(arranged.sortWithinPartitions(*order), "append" if is_new else "overwrite")
-        self._describe(rows.schema.toNullable().jsonValue())
+            self._write_partitions(arranged, "append")
+        if self._schema_file.read_json() != (schema := rows.schema.toNullable().jsonValue()):
+            self._schema_file.write_json(schema)
 
     def replace(self, rows: DataFrame, per: Sequence[str] = (), clustered: bool = False) -> None:
         """Replace the whole content or, with ``per``, only the groups (such as series) found in ``rows``."""
+        if not set(per) <= set(self.layout.keys):
+            raise ValueError(f"The {self._what} at {self.location.path} is not divided by {', '.join(per)}.")
         self.recover()
         if not self.exists() or list(per) == self.layout.partitions:
             self.write(rows, clustered)
             return
-        before = checkpoint(self._files())
+        before = self._files(rows.schema)
         self.write(rows, clustered)
-        after = checkpoint(self._files())
+        after = self._files(rows.schema)
         outdated = after.intersect(before)
         if per:
             outdated = outdated.join(after.subtract(before), list(per), "left_semi")
-        self._empty_partitions(outdated)
+        self._empty_partitions(outdated, rows.schema)
 
     def clear(self, groups: DataFrame) -> None:
         """Empty the partitions named by ``groups``, whose columns are some of the layout's keys."""
-        if condition := _among(groups):
-            self._empty_partitions(self._scan().where(condition))
+        if self.exists() and (condition := _among(groups)):
+            self._empty_partitions(self._scan().where(condition), self._schema())
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``changes`` fall into as ``combine(stored, changes)``.
@@ -132,68 +149,64 @@ class Table:
         if not self.exists():
             self.write(combine(changes.limit(0), changes))
             return
-        entry = self._journal.write({"rows": combine(self.read_partitions_of(changes), changes)})
-        self.write(entry.read("rows"))
-        entry.retire()
-        self._journal.prune(keep=0)
+        self._journal.write({"rows": combine(self.read_partitions_of(changes), changes)})
+        self.recover()
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Insert ``changes``, which are unique by ``key``, in place of stored rows with the same key."""
         self.merge(changes, lambda stored, new: overlay(stored, new, key))
 
     def recover(self) -> None:
-        """Finish a merge that was stopped after its journal entry was written."""
+        """Apply the merge that is waiting in the journal, if there is one."""
         if entry := self._journal.latest():
             self.write(entry.read("rows"))
             entry.retire()
+            self._journal.prune(keep=0)
 
     def _claim_location(self) -> None:
-        foreign = [name for name in self.location.names() if not name.startswith(("_", "."))]
-        if foreign and not self._description.exists():
+        if any(not name.startswith(("_", ".")) for name in self.location.names()):
             raise ValueError(f"{self.location.path} already holds other files; choose an empty location.")
-        self._describe(schema=None)
-
-    def _describe(self, schema: dict | None) -> None:
-        described = self._description.read_json()
-        if not described or described["schema"] != schema:
-            self._description.write_json({"layout": asdict(self.layout), "schema": schema})
+        self._layout_file.write_json(asdict(self.layout))
 
     def _write_partitions(self, rows: DataFrame, mode: str = "overwrite") -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.layout.partitions).parquet(self.location.path)
 
-    def _empty_partitions(self, partitions: DataFrame) -> None:
+    def _empty_partitions(self, partitions: DataFrame, schema: StructType) -> None:
         """Spark cannot write an empty partition, so each gets one row without a time, which reads skip."""
         blanks = checkpoint(partitions.select(*self.layout.partitions).distinct())
-        self._write_partitions(self._scan().limit(0).unionByName(blanks, allowMissingColumns=True))
+        nulls = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in blanks.columns}
+        self._write_partitions(blanks.withColumns(nulls))
 
     def _schema(self) -> StructType:
+        if saved := self._schema_file.read_json():
+            return StructType.fromJson(saved)
         absent = FileNotFoundError(f"There is no finished {self._what} at {self.location.path}.")
-        if self.exists():
-            return StructType.fromJson(self._description.read_json()["schema"])
-        if self._description.exists() or not self.location.exists():
+        if not self.location.exists() or (self._layout_file.exists() and not self.exists()):
             raise absent
         try:
-            inferred = self.spark.read.parquet(self.location.path).schema
+            inferred = self.spark.read.parquet(self.location.path).drop(_PERIOD).schema
         except AnalysisException as error:
             raise absent from error
         # Folder names are text: left to inference, the timeframe "1d" would become the double 1.0.
         return StructType([StructField(f.name, StringType()) if f.name in SERIES else f for f in inferred])
 
-    def _scan(self) -> DataFrame:
-        schema = self._schema()
+    def _scan(self, schema: StructType | None = None) -> DataFrame:
+        schema = schema or self._schema()
         # By default Spark lists a table with one task per folder, which costs more than the listing.
         with configured(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
-            rows = self.spark.read.schema(schema).parquet(self.location.path)
+            rows = self.layout.with_partitions(self.spark.read.schema(schema).parquet(self.location.path))
         # Keys are never null, but an empty string comes back from a folder name as null.
-        keys = {name: F.coalesce(name, F.lit("")) for name in self.layout.keys if schema[name].dataType == StringType()}
-        if _PERIOD not in rows.columns:
-            rows = self.layout.with_partitions(rows)
-        columns = dict.fromkeys([*schema.names, *self.layout.partitions])
-        return rows.where(F.col(self.layout.time).isNotNull()).withColumns(keys).select(*columns)
-
-    def _files(self) -> DataFrame:
-        return self._scan().select(*self.layout.partitions, F.input_file_name().alias("file")).distinct()
+        text_keys = [name for name in self.layout.keys if schema[name].dataType == StringType()]
+        return (
+            rows.where(F.col(self.layout.time).isNotNull())
+            .withColumns({name: F.coalesce(name, F.lit("")) for name in text_keys})
+            .select(*dict.fromkeys([*schema.names, *self.layout.partitions]))
+        )
+
+    def _files(self, schema: StructType) -> DataFrame:
+        files = self._scan(schema).select(*self.layout.partitions, F.input_file_name().alias("file"))
+        return checkpoint(files.distinct())
 
 
 def _among(groups: DataFrame) -> str | None:

@@ -28,7 +28,7 @@ class ArchiveIngest(StreamJob):
         return stream.writeStream.foreachBatch(self._process)
 
     def read(self) -> DataFrame:
-        return self._store.read().select(*CANDLE_COLUMNS, "fetch_id")
+        return self._store.read().drop("archive_month")
 
     def dropped(self) -> DataFrame:
         """The fetches that gave no candles, each with its verdict."""

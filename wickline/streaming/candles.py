@@ -8,7 +8,7 @@ from wickline.functions.formulas import sell_volume
 from wickline.functions.times import HOUR, MINUTE, seconds
 from wickline.operators import messages
 from wickline.operators.dedup import descending, keep_first
-from wickline.schema import CANDLE_COLUMNS, CANDLE_KEY, INPUT_SCHEMAS, MEASURES
+from wickline.schema import CANDLE_KEY, INPUT_SCHEMAS, MEASURES
 from wickline.scratch import checkpoint
 from wickline.sources.snapshots import Snapshots
 from wickline.sources.table import Layout, Table
@@ -138,7 +138,7 @@ class StoreUpserts(SubscribedJob):
         return storable.writeStream.foreachBatch(self._process)
 
     def read(self) -> DataFrame:
-        return self._store.read().select(*CANDLE_COLUMNS, "last_seq")
+        return self._store.read()
 
     def _process(self, closing: DataFrame, _batch_id: int) -> None:
         def last_message_wins(stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -131,7 +131,8 @@ class LiveSignals(LiveSeriesJob):
         self._pin = Location(spark, f"{folder}/release.json")
 
     def prepare(self) -> None:
-        self._pin.write_json(self._release().number)
+        if self._pin.read_json() is None:
+            self._pin.write_json(self._release().number)
         super().prepare()
 
     def _release(self) -> Snapshot:
