@@ -1,4 +1,6 @@
 import pytest
+from pyspark.ml.classification import GBTClassifier, OneVsRest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from tests.builders import at, records
@@ -6,8 +8,9 @@ from tests.comparing import assert_same_rows
 from wickline.models import boosting, pooled
 from wickline.models.cells import count_cells
 from wickline.models.trees import BoostingParams
-from wickline.models.walk_forward import WalkForwardModels, class_report
+from wickline.models.walk_forward import WalkForwardModels
 from wickline.plans import training
+from wickline.reports.predictions import class_report
 from wickline.schema import SERIES
 from wickline.sources.table import Table
 
@@ -67,6 +70,22 @@ def test_a_task_gets_a_bounded_table_in_which_every_row_counts(spark, max_cells,
     assert sum(sum(cell.counts) for cell in cells) == 400_000
 
 
+def test_held_out_accuracy_matches_that_of_mllib_boosted_trees(spark):
+    rows = spark.range(6_000, numPartitions=1).selectExpr(
+        "0 AS key", "id AS open_time", "sin(id) AS a", "cos(id * 7.137) AS b", "abs(hash(id) % 9) AS noise"
+    )
+    rows = rows.selectExpr("*", "if(noise < 3, noise, int(a * b > 0.1) + int(a + b > 0.3)) AS label")
+    train, test = rows.where("open_time < 4000"), rows.where("open_time >= 4000")
+
+    boosted = GBTClassifier(maxIter=QUICK.n_rounds, maxDepth=QUICK.max_depth, stepSize=QUICK.learning_rate, seed=42)
+    vectors = VectorAssembler(inputCols=["a", "b"], outputCol="features")
+    one_per_class = OneVsRest(classifier=boosted, parallelism=3).fit(vectors.transform(train))
+    by_mllib = one_per_class.transform(vectors.transform(test))
+    by_cells = pooled.classify(test, boosting.fit(train, ["key"], ["a", "b"], [QUICK]))
+    ours, theirs = (scored.where("prediction = label").count() / 2_000 for scored in (by_cells, by_mllib))
+    assert ours > max(0.7, theirs - 0.02)
+
+
 def test_accuracies_are_null_without_test_rows(spark):
     rows = pooled.ablation(records(spark, labelled("AAA", 1)), QUICK).collect()
     assert sorted(map(tuple, rows)) == [(name, 1, 0, None, None, None) for name in ("feature_x", "none")]

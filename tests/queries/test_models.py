@@ -1,4 +1,7 @@
-"""The model queries: exact wherever the labels decide the result, and held-out accuracy where the trees do."""
+"""The model queries: exact wherever the labels decide the result, and held-out accuracy where the trees do.
+
+The odd tables are random walks with nothing to learn, so accuracy is judged on the sample tables only.
+"""
 
 import numpy as np
 import pandas as pd
@@ -10,9 +13,12 @@ from wickline.queries import feed, models
 from wickline.queries.sql import statement
 from wickline.schema import CANDLE_KEY, FOLD_KEY, SERIES
 
+pytestmark = [pytest.mark.concurrent, pytest.mark.parametrize("tables", ["sample", "odd"])]
+
 PROBABILITIES = ["p_down", "p_flat", "p_up"]
 INGESTED = "(SELECT * EXCLUDE (fetch_id) FROM ingested)"
 MERGED = f"(FROM {INGESTED} UNION ALL FROM main.candles ANTI JOIN ingested USING (symbol, timeframe, open_time))"
+TEST_ROWS = f"(SELECT * FROM ({statement('walk_forward_folds')}) WHERE fold_role = 'test')"
 
 
 def fold_sizes(candles=None):
@@ -38,53 +44,70 @@ def by_key(rows) -> pd.DataFrame:
     return rows.toArrow().to_pandas().sort_values(list(CANDLE_KEY), ignore_index=True)
 
 
-@pytest.fixture(scope="module")
-def matrix(data_dir):
-    return matrix_of(data_dir)
+def checked(result, expected) -> pd.DataFrame:
+    """The result, once the columns that are known exactly have been compared."""
+    rows = result.toArrow()
+    assert expected.num_rows
+    assert_same_rows(rows.select(expected.column_names), expected)
+    return rows.to_pandas()
 
 
-def test_walk_forward_models_learn_and_hold_up_out_of_sample(spark, data_dir):
-    result = models.walk_forward_validate(spark, data_dir)
-    expected = run_sql(fold_sizes(), data_dir)
-    assert_same_rows(result.select(*expected.column_names), expected)
-    scores = result.toPandas()
+def check_fold_scores(scores: pd.DataFrame, tables: str) -> None:
+    np.testing.assert_allclose(scores.mean_accuracy, scores.groupby(list(SERIES)).accuracy.transform("mean"))
     mean = {name: np.average(scores[name], weights=scores.n_test) for name in scores.columns[5:]}
     assert mean["train_accuracy"] >= mean["train_baseline"] + 0.05
-    assert mean["accuracy"] >= mean["baseline_accuracy"] - 0.15
-    np.testing.assert_allclose(scores.mean_accuracy, scores.groupby(list(SERIES)).accuracy.transform("mean"))
+    if tables == "sample":
+        assert mean["accuracy"] >= mean["baseline_accuracy"] - 0.15
 
 
-def test_models_from_archives_skip_faulty_fetches_and_short_series(spark, odd_dir):
-    expected = Archives(odd_dir).sql(fold_sizes(INGESTED))
-    assert_same_rows(models.archives_to_models(spark, odd_dir).select(*expected.column_names), expected)
+def test_walk_forward_models_learn_and_hold_up_out_of_sample(spark, folders, tables):
+    expected = run_sql(fold_sizes(), folders[tables])
+    check_fold_scores(checked(models.walk_forward_validate(spark, folders[tables]), expected), tables)
 
 
-def test_every_test_row_gets_a_prediction(spark, data_dir):
-    result = models.walk_forward_predictions(spark, data_dir).toArrow()
-    tests = f"""
-    SELECT symbol, timeframe, open_time, fold, (target + 1)::INTEGER AS label
-    FROM ({statement("walk_forward_folds")}) WHERE fold_role = 'test'
-    """
-    assert_same_rows(result.drop_columns("prediction"), run_sql(tests, data_dir))
-    rows = result.to_pandas()
+def test_purging_takes_one_horizon_off_the_training_rows(spark, folders, tables):
+    sizes = f"SELECT symbol, timeframe, fold, n_train - 16 AS n_train, n_test FROM ({fold_sizes()}) WHERE n_test > 4"
+    scores = checked(models.purged_walk_forward_validate(spark, folders[tables]), run_sql(sizes, folders[tables]))
+    check_fold_scores(scores, tables)
+
+
+def test_models_from_archives_skip_faulty_fetches_and_short_series(spark, folders, tables):
+    expected = Archives(folders[tables]).sql(fold_sizes(INGESTED))
+    check_fold_scores(checked(models.archives_to_models(spark, folders[tables]), expected), tables)
+
+
+def test_every_test_row_gets_a_prediction(spark, folders, tables):
+    tests = f"SELECT symbol, timeframe, open_time, fold, (target + 1)::INTEGER AS label FROM {TEST_ROWS}"
+    rows = checked(models.walk_forward_predictions(spark, folders[tables]), run_sql(tests, folders[tables]))
     assert set(rows.prediction) == {0, 1, 2}
     assert (rows.groupby(list(FOLD_KEY)).prediction.nunique() > 1).mean() >= 1 / 3
 
 
-def test_class_report_has_every_class_of_every_series(spark, odd_dir):
-    report = models.walk_forward_class_report(spark, odd_dir).toArrow()
+def test_class_report_has_every_class_of_every_series(spark, folders, tables):
     actual = f"""
     SELECT symbol, timeframe, label, count(*) FILTER (target + 1 = label) AS n_actual
-    FROM (SELECT *, unnest([0, 1, 2]) AS label FROM ({statement("walk_forward_folds")}) WHERE fold_role = 'test')
+    FROM (SELECT *, unnest([0, 1, 2]) AS label FROM {TEST_ROWS})
     GROUP BY ALL
     """
-    assert_same_rows(report.select([*SERIES, "label", "n_actual"]), run_sql(actual, odd_dir))
-    totals = report.to_pandas().groupby(list(SERIES)).sum()
+    report = checked(models.walk_forward_class_report(spark, folders[tables]), run_sql(actual, folders[tables]))
+    totals = report.groupby(list(SERIES)).sum()
     assert totals.n_actual.equals(totals.n_predicted)
 
 
-def test_saved_models_score_later_candles_as_the_unsaved_ones_do(spark, data_dir):
-    result = models.score_with_saved_models(spark, data_dir).toArrow()
+def test_payoffs_add_up_to_the_moves_of_all_test_rows(spark, folders, tables):
+    moves = f"""
+    SELECT symbol, timeframe, count(*) AS n_rows, count(*) FILTER (target = 1) AS n_up,
+           sum((exit_close::DOUBLE - close) / atr) AS total
+    FROM ({statement("judged_rows")}) SEMI JOIN {TEST_ROWS} USING (symbol, timeframe, open_time)
+    WHERE full_horizon AND atr <> 0
+    GROUP BY ALL
+    """
+    payoffs = models.walk_forward_payoff(spark, folders[tables]).selectExpr("*", "n_rows * mean_move_atrs AS total")
+    totals = payoffs.groupBy(*SERIES).sum("n_rows", "n_up", "total").toDF(*SERIES, "n_rows", "n_up", "total")
+    checked(totals, run_sql(moves, folders[tables]))
+
+
+def test_saved_models_score_later_candles_as_the_unsaved_ones_do(spark, folders, tables):
     unseen = f"""
     SELECT symbol, timeframe, open_time, label
     FROM ({statement("training_matrix", MERGED)})
@@ -92,69 +115,77 @@ def test_saved_models_score_later_candles_as_the_unsaved_ones_do(spark, data_dir
     SEMI JOIN ({fold_sizes()}) USING (symbol, timeframe)
     WHERE open_time > stored
     """
-    assert_same_rows(result.select([*CANDLE_KEY, "label"]), Archives(data_dir).sql(unseen))
-    rows = result.to_pandas()
+    rows = checked(models.score_with_saved_models(spark, folders[tables]), Archives(folders[tables]).sql(unseen))
     assert rows.prediction.equals(rows.unsaved_prediction)
-    assert (rows.prediction == rows.label).mean() >= 0.3
+    if tables == "sample":
+        assert (rows.prediction == rows.label).mean() >= 0.3
 
 
-def test_live_signals_agree_with_batch_scoring(spark, odd_dir):
-    result = feed.stream_live_signals(spark, odd_dir).toArrow()
+def test_live_signals_agree_with_batch_scoring(spark, folders, tables):
     expected = f"""
     SELECT symbol, open_time, seq, close + 2 * atr AS take_profit, close - atr AS stop_loss,
            symbol IN (SELECT symbol FROM ({fold_sizes()}) WHERE timeframe = '5m') AS has_model
     FROM ({statement("stream_live_features")})
     """
-    assert_same_rows(result.drop_columns(["prediction", "batch_prediction"]), run_sql(expected, odd_dir))
-    rows = result.to_pandas()
+    rows = checked(feed.stream_live_signals(spark, folders[tables]), run_sql(expected, folders[tables]))
     assert set(rows.has_model) == {True, False}
     assert rows.prediction.equals(rows.batch_prediction)
     assert rows.prediction.notna().equals(rows.has_model)
 
 
-def test_pooled_model_beats_the_commonest_class(spark, data_dir, matrix):
+def test_pooled_model_beats_the_commonest_class(spark, folders, tables):
+    matrix = matrix_of(folders[tables])
     train, test = matrix[oldest(matrix, 80)], matrix[~oldest(matrix, 80)].reset_index(drop=True)
-    rows = by_key(models.pooled_classifier(spark, data_dir))
+    rows = by_key(models.pooled_classifier(spark, folders[tables]))
     pd.testing.assert_frame_equal(rows[[*CANDLE_KEY, "label"]], test[[*CANDLE_KEY, "label"]])
     np.testing.assert_allclose(rows[PROBABILITIES].sum(axis=1), 1)
     assert (rows[PROBABILITIES].to_numpy().argmax(axis=1) == rows.prediction).all()
-    assert (rows.prediction == rows.label).mean() >= baseline(train, test)
+    if tables == "sample":
+        assert (rows.prediction == rows.label).mean() >= baseline(train, test)
 
 
-def test_parameter_search_chooses_the_best_setting(spark, data_dir, matrix):
+def test_parameter_search_chooses_the_best_setting(spark, folders, tables):
+    matrix = matrix_of(folders[tables])
     train, validation = matrix[oldest(matrix, 60)], matrix[oldest(matrix, 80) & ~oldest(matrix, 60)]
-    rows = models.boosting_parameter_search(spark, data_dir).collect()
+    rows = models.boosting_parameter_search(spark, folders[tables]).collect()
     assert len({row[:3] for row in rows}) == 8
     assert {row[3:6] for row in rows} == {(len(train), len(validation), baseline(train, validation))}
     best = min(rows, key=lambda row: (-row.accuracy, *row[:3]))
     assert [row for row in rows if row.chosen] == [best]
-    assert best.accuracy >= best.baseline_accuracy
+    if tables == "sample":
+        assert best.accuracy >= best.baseline_accuracy
 
 
-def test_ablation_compares_with_the_full_model(spark, data_dir, matrix):
-    rows = {row.left_out: row for row in models.feature_ablation(spark, data_dir).collect()}
+def test_ablation_compares_with_the_full_model(spark, folders, tables):
+    matrix = matrix_of(folders[tables])
+    rows = {row.left_out: row for row in models.feature_ablation(spark, folders[tables]).collect()}
     assert set(rows) == {"none", *matrix.filter(like="feature_")}
     full = rows["none"]
-    assert full.accuracy >= full.baseline_accuracy == baseline(matrix[oldest(matrix, 80)], matrix[~oldest(matrix, 80)])
+    assert full.baseline_accuracy == baseline(matrix[oldest(matrix, 80)], matrix[~oldest(matrix, 80)])
     assert all(row.accuracy_loss == full.accuracy - row.accuracy for row in rows.values())
     assert any(row.accuracy_loss for row in rows.values())
+    if tables == "sample":
+        assert full.accuracy >= full.baseline_accuracy
 
 
-def test_logistic_baseline_finds_the_optimum(spark, odd_dir):
-    rows = matrix_of(odd_dir)
-    trains, inputs = oldest(rows, 80), rows.filter(like="feature_")
+def test_logistic_baseline_finds_the_optimum(spark, folders, tables):
+    rows = matrix_of(folders[tables])
+    trains, inputs = oldest(rows, 80).to_numpy(), rows.filter(like="feature_")
     x = np.c_[np.ones(len(rows)), (inputs - inputs[trains].mean()) / inputs[trains].std(ddof=0)]
-    weights, classes = np.zeros((4, 3)), np.eye(3)[rows.label]
-    for _ in range(5_000):
-        odds = np.exp(x @ weights)
-        shares = odds / odds.sum(axis=1, keepdims=True)
-        weights -= 0.5 * (x[trains].T @ (shares - classes)[trains] / trains.sum() + 0.01 * weights)
-    result = by_key(models.logistic_baseline(spark, odd_dir))
-    np.testing.assert_allclose(result[PROBABILITIES], shares[~trains], atol=1e-5)
+
+    def shares(points):
+        odds = np.exp(points @ weights)
+        return odds / odds.sum(axis=1, keepdims=True)
+
+    weights, x_train, classes = np.zeros((4, 3)), x[trains], np.eye(3)[rows.label[trains]]
+    for _ in range(1_000):
+        weights -= 0.8 * (x_train.T @ (shares(x_train) - classes) / len(classes) + 0.01 * weights)
+    result = by_key(models.logistic_baseline(spark, folders[tables]))
+    np.testing.assert_allclose(result[PROBABILITIES], shares(x[~trains]), atol=1e-5)
 
 
-def test_regimes_follow_ten_passes_of_k_means(spark, odd_dir):
-    rows = matrix_of(odd_dir)
+def test_regimes_follow_ten_passes_of_k_means(spark, folders, tables):
+    rows = matrix_of(folders[tables])
     axes = rows[["feature_dist_ema_200", "feature_rsi"]]
     points = ((axes - axes.mean()) / axes.std(ddof=0)).to_numpy()
     centres = np.array([[-1.0, -1], [-1, 1], [1, -1], [1, 1]])
@@ -162,7 +193,7 @@ def test_regimes_follow_ten_passes_of_k_means(spark, odd_dir):
         nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
         for regime in set(nearest):
             centres[regime] = points[nearest == regime].mean(axis=0)
-    result = models.market_regimes(spark, odd_dir).toPandas().sort_values("regime")
+    result = models.market_regimes(spark, folders[tables]).toPandas().sort_values("regime")
     np.testing.assert_allclose(result[["centre_distance", "centre_rsi"]], centres, atol=1e-9)
     counts = [np.bincount(rows.label[nearest == regime], minlength=3) for regime in range(4)]
     np.testing.assert_array_equal(result[["n_down", "n_flat", "n_up"]], counts)

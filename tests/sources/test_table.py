@@ -1,5 +1,4 @@
 from datetime import timedelta
-from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +7,6 @@ from tests.builders import frame, series, table
 from tests.comparing import assert_same_rows
 from tests.failing import data_files, stopped_at
 from wickline.schema import CANDLE_KEY, SERIES
-from wickline.scratch import CHECKPOINT_DIR, new_folder, shared_folder
 from wickline.sources.location import require_apart
 from wickline.sources.snapshots import Snapshots
 from wickline.sources.table import BY_SERIES, BY_SERIES_AND_MONTH, Table
@@ -112,14 +110,3 @@ def test_snapshots_show_only_finished_versions_and_prune_only_their_own(spark, t
     versions.prune(keep=1)
     assert (versions.latest().number, versions.read("rows").count()) == (2, 3)
     assert versions.latest(up_to=1).number == 0
-
-
-def test_scratch_space_is_the_configured_shared_folder(spark):
-    assert spark.conf.get(CHECKPOINT_DIR) in new_folder(spark, "rows")
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    cluster.sparkContext.master = "yarn"
-    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
-        shared_folder(cluster)

@@ -1,5 +1,8 @@
+import re
+
 import pytest
 
+from tests.builders import at, line, zipped
 from tests.comparing import assert_same_rows, run_sql
 from wickline.cli import main
 from wickline.queries.sql import statement
@@ -11,7 +14,9 @@ def run(spark, odd_dir, tmp_path, capsys):
     """Runs a command in which ``IN`` stands for the odd tables and ``OUT`` for a new folder."""
 
     def command(text, status=0):
-        assert main(text.replace("OUT", str(tmp_path)).replace("IN", odd_dir).split(), spark) == status
+        folders = {"IN": odd_dir, "OUT": str(tmp_path)}
+        arguments = [re.sub("^(IN|OUT)", lambda match: folders[match[0]], word) for word in text.split()]
+        assert main(arguments, spark) == status
         return "".join(capsys.readouterr())
 
     return command
@@ -28,6 +33,15 @@ def test_from_archives_to_predictions(spark, run, tmp_path):
     assert Table(spark, str(tmp_path / "scored")).read().count() == 17
 
 
+def test_a_download_resumes_with_the_missing_months(spark, run, tmp_path):
+    (tmp_path / "mirror/AAA/5m").mkdir(parents=True)
+    (tmp_path / "mirror/AAA/5m/AAA-5m-2024-01.zip").write_bytes(zipped(line(at(0))))
+    command = "download OUT/mirror OUT/archives --symbols AAA --first-month 2024-01 --last-month 2024-02"
+    assert "|200 " in run(command)
+    assert "|200 " not in run(command)
+    assert "inserted" in run("merge OUT/archives OUT/store --by-month")
+
+
 def test_a_query_can_be_saved(spark, run, odd_dir, tmp_path):
     run("query candle_gaps IN --output OUT/gaps")
     assert_same_rows(spark.read.parquet(str(tmp_path / "gaps")), run_sql(statement("candle_gaps"), odd_dir))

@@ -16,7 +16,7 @@ from wickline.plans import ingest as ingest_jobs
 from wickline.plans.research import ResearchRun
 from wickline.queries.catalog import all_queries
 from wickline.reports import labels as label_reports
-from wickline.schema import CANDLE_KEY, FOLD_KEY, MONTH_KEY, SERIES
+from wickline.schema import CANDLE_KEY, FOLD_KEY, LIVE_TIMEFRAME, MONTH_KEY, SERIES
 from wickline.sources import download as downloads
 from wickline.sources.inputs import read_input
 from wickline.sources.location import Location, require_apart
@@ -26,8 +26,13 @@ _SHOWN_ROWS = 100
 
 
 def download(spark: SparkSession, options: Namespace) -> None:
-    """Fetch the watchlist's monthly archives. Months that already have a sound download are skipped."""
-    watchlist = read_input(spark, options.watchlist, "watchlist")
+    """Fetch the monthly archives of some series. Months that already have a sound download are skipped."""
+    if bool(options.watchlist) == bool(options.symbols):
+        raise ValueError("Give either --watchlist or --symbols.")
+    if options.watchlist:
+        watchlist = read_input(spark, options.watchlist, "watchlist")
+    else:
+        watchlist = spark.createDataFrame([(symbol, options.timeframe) for symbol in options.symbols], SERIES)
     is_web = options.base_url.startswith(downloads.WEB_SCHEMES)
     base_url = options.base_url if is_web else Location(spark, options.base_url).path
     entries = downloads.manifest(watchlist, base_url, options.first_month, options.last_month)
@@ -175,7 +180,7 @@ def _show_sizes(table: Table) -> None:
     _show(table.read().groupBy(*SERIES).count(), *SERIES)
 
 
-_WANTED = {"watchlist": "table of series", "base_url": "web address or mirror folder"}
+_BASE_URL = {"base_url": "web address or mirror folder"}
 _ARCHIVES = {"archives": "table of downloaded archives"}
 _CSV_LINES = {"csv_lines": "table of the lines of unpacked monthly files"}
 _LOAD = {"candles": "table of new candles"}
@@ -197,6 +202,9 @@ _PARAMS = {
     "--learning-rate": {"type": float, "default": DEFAULT_PARAMS.learning_rate, "help": "weight of each tree"},
 }
 _FETCHING = {
+    "--watchlist": {"help": "table of the series to fetch"},
+    "--symbols": {"nargs": "+", "help": "the symbols to fetch, instead of a watchlist"},
+    "--timeframe": {"default": LIVE_TIMEFRAME, "help": "the candle length for --symbols"},
     "--first-month": {"type": _month, "default": downloads.FIRST_MONTH, "metavar": "YYYY-MM"},
     "--last-month": {"type": _month, "default": downloads.LAST_MONTH, "metavar": "YYYY-MM"},
     "--timeout": {"type": float, "default": downloads.TIMEOUT_SECONDS, "help": "seconds allowed per archive"},
@@ -204,7 +212,7 @@ _FETCHING = {
 _UNTIL = {"--until": {"choices": ["labels", "models"], "default": "models", "help": "the last stage to run"}}
 
 COMMANDS = (
-    Command(download, _WANTED | _ARCHIVES, _FETCHING),
+    Command(download, _BASE_URL | _ARCHIVES, _FETCHING),
     Command(validate, _ARCHIVES | _OUTPUT),
     Command(ingest, _ARCHIVES | _STORE, _LAYOUT),
     Command(ingest_csv, _CSV_LINES | _STORE, _LAYOUT),

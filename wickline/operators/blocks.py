@@ -56,7 +56,7 @@ def assign_blocks(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
     whole_rows, block_rows = _row_limits(rows.sparkSession, total)
     metadata = asdict(Blocking([*keys, order], min(longest, whole_rows), any_cut=longest > whole_rows))
     # Windows cost time per row, not per byte, so the task count is not left to adaptive execution.
-    n_tasks = min(total // _MIN_TASK_ROWS + 1, shuffle_partitions(rows.sparkSession))
+    n_tasks = min(max(total // _MIN_TASK_ROWS, _MIN_CORES), shuffle_partitions(rows.sparkSession))
     if longest <= whole_rows:
         return rows.repartition(n_tasks, *keys).select("*", F.lit(None).cast("long").alias(BLOCK, metadata=metadata))
 

@@ -26,6 +26,10 @@ class WalkForward:
         if self.folds < 1 or self.train_parts < 1:
             raise ValueError("A walk-forward split needs at least one fold and one training part.")
 
+    def rows_to_test(self) -> Column:
+        """For the rows of :func:`walk_forward_folds`: how many rows ahead their fold's first test row lies."""
+        return (F.col("fold") - 1 + self.train_parts) * F.col("part_rows") - F.col("row_index")
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every ``fold`` that uses its ``part``, with its ``fold_role`` there."""
         place = F.col("part") - (F.col("fold") - 1)

@@ -62,9 +62,14 @@ def subscribed_symbols(subscriptions: DataFrame) -> Lookup:
     return Lookup(symbols.distinct(), ["symbol"])
 
 
-def closing_messages(decoded: DataFrame, subscribed: Lookup) -> DataFrame:
-    """The messages that close a candle of a subscribed symbol."""
-    return subscribed.join(decoded.where(F.col("kind") == "closed"), "left_semi", spread_by="seq")
+def decode_closing(messages: DataFrame) -> DataFrame:
+    """The decoded messages that close a candle. Most do not even contain ``true``, and are never parsed."""
+    return decode(messages.where(F.col("payload").contains("true"))).where("kind = 'closed'").drop("payload")
+
+
+def closing_messages(messages: DataFrame, subscribed: Lookup) -> DataFrame:
+    """The decoded messages that close a candle of a subscribed symbol."""
+    return subscribed.join(decode_closing(messages), "left_semi", spread_by="seq")
 
 
 def closed_candles(closing: DataFrame) -> DataFrame:

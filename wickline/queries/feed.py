@@ -87,28 +87,24 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closing messages that repeat, correct or lag behind newer candles, and so can set the live state back."""
-    return feed.late_messages(_decoded(spark, data_dir))
+    return feed.late_messages(load(spark, data_dir, "feed_messages"))
 
 
 def unclosed_live_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live candles whose closing message never came, which jobs that wait for it silently lose."""
-    return feed.unclosed_candles(_decoded(spark, data_dir))
+    return feed.unclosed_candles(load(spark, data_dir, "feed_messages"))
 
 
 def reconcile_feed_with_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's closed candles, checked against the archives that were published later."""
     subscribed = messages.subscribed_symbols(load(spark, data_dir, "subscriptions"))
-    live = messages.closed_candles(messages.closing_messages(_decoded(spark, data_dir), subscribed))
+    live = messages.closed_candles(messages.closing_messages(load(spark, data_dir, "feed_messages"), subscribed))
     return feed.reconcile(live, clean_archives(load(spark, data_dir, "archives")).candles)
 
 
 def feed_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and tail delivery delay of the feed's messages, per hour."""
-    return feed.lag_percentiles(_decoded(spark, data_dir))
-
-
-def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.decode(load(spark, data_dir, "feed_messages"))
+    return feed.lag_percentiles(load(spark, data_dir, "feed_messages"))
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str = "feed_messages") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Audits of the live feed's log. ``decoded`` means rows of :func:`~wickline.operators.messages.decode`."""
+"""Audits of the live feed's log."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.times import HOUR, floor_time
 from wickline.operators.joins import Lookup
-from wickline.operators.messages import LIVE_KEY, as_stored, lag_millis
+from wickline.operators.messages import LIVE_KEY, as_stored, decode, decode_closing, lag_millis
 from wickline.operators.ranks import estimated_percentiles
 from wickline.operators.running import RunningMax
 from wickline.operators.series import Ordering, Step
@@ -17,9 +17,9 @@ from wickline.scratch import checkpoint
 LAG_PERCENTILES = (50, 95, 99)
 
 
-def late_messages(decoded: DataFrame) -> DataFrame:
+def late_messages(messages: DataFrame) -> DataFrame:
     """Closing messages that do not advance their symbol: a late candle, a repeat or a correction."""
-    closing = decoded.where((F.col("kind") == "closed") & F.col("open_time").isNotNull())
+    closing = decode_closing(messages).where(F.col("open_time").isNotNull())
     closing = checkpoint(closing.select("seq", *LIVE_KEY, F.struct(*MEASURES).alias("values")))
     by_candle, by_symbol = Ordering(LIVE_KEY, "seq"), Ordering(("symbol",), "seq")
     compared = by_candle.scan(closing, by_candle.shifted("values", -1, "previous"))
@@ -32,10 +32,10 @@ def late_messages(decoded: DataFrame) -> DataFrame:
     )
 
 
-def unclosed_candles(decoded: DataFrame) -> DataFrame:
+def unclosed_candles(messages: DataFrame) -> DataFrame:
     """Candles that were updated but never closed. One is ``overdue`` once its symbol has moved on."""
     candles = checkpoint(
-        decoded.where(F.col("open_time").isNotNull())
+        decode(messages).where(F.col("open_time").isNotNull())
         .groupBy(*LIVE_KEY)
         .agg(
             F.count("*").alias("n_updates"),
@@ -71,10 +71,9 @@ def reconcile(live_candles: DataFrame, archived: DataFrame) -> DataFrame:
     )
 
 
-def lag_percentiles(decoded: DataFrame, percents: Sequence[int] = LAG_PERCENTILES) -> DataFrame:
+def lag_percentiles(messages: DataFrame, percents: Sequence[int] = LAG_PERCENTILES) -> DataFrame:
     """Estimated percentiles of the delivery delay per hour and kind of message."""
-    lags = decoded.where(F.col("event_time").isNotNull()).select(
-        floor_time(F.col("received_at"), HOUR).alias("hour_start"), "kind", lag_millis().alias("lag")
-    )
+    timed = decode(messages).where(F.col("event_time").isNotNull())
+    lags = timed.select(floor_time(F.col("received_at"), HOUR).alias("hour_start"), "kind", lag_millis().alias("lag"))
     estimates = estimated_percentiles(lags, ["hour_start", "kind"], "lag", percents)
     return estimates.withColumnsRenamed({"n_rows": "n_messages", "estimate": "lag_ms"})

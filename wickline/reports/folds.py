@@ -23,11 +23,9 @@ def calendar_fold_sizes(labelled: DataFrame, first_month: date) -> DataFrame:
 
 def leakage(outcomes: DataFrame, split: WalkForward = DEFAULT_SPLIT) -> DataFrame:
     """Per fold, the training labels whose horizon reaches into the test rows, and those decided there."""
-    first_test_row = (F.col("fold") - 1 + split.train_parts) * F.col("part_rows")
 
     def count_reaching(rows_ahead: str) -> Column:
-        reaches = F.col("row_index") + F.col(rows_ahead) >= first_test_row
-        return F.count_if(_is("train") & F.col("full_horizon") & reaches)
+        return F.count_if(_is("train") & F.col("full_horizon") & (F.col(rows_ahead) >= split.rows_to_test()))
 
     return (
         folds.walk_forward_folds(outcomes, split)

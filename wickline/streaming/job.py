@@ -52,7 +52,7 @@ class SubscribedJob(StreamJob):
 
     def closing_messages(self, stream: DataFrame) -> DataFrame:
         """The decoded messages that close a candle of a subscribed symbol."""
-        return messages.closing_messages(messages.decode(stream).drop("payload"), self.subscribed)
+        return messages.closing_messages(stream, self.subscribed)
 
 
 def accumulate(table: Table, partials: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
