@@ -33,7 +33,6 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.driver.memory": "8g",
     }
     session = build_session("local[*]", settings)

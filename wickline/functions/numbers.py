@@ -36,7 +36,7 @@ def in_float_range(number: Column) -> Column:
 
 
 def millionths(number: Column) -> Column:
-    """A double in whole millionths, with halves away from zero. ``round`` would go through a decimal per row."""
+    """A double in whole millionths, with halves away from zero. It builds no decimal per row."""
     scaled = number * 1e6
     return F.when(F.abs(scaled - F.rint(scaled)) == 0.5, scaled + F.signum(scaled) / 2).otherwise(F.rint(scaled))
 

@@ -1,7 +1,7 @@
 """Decoding the live feed's JSON messages.
 
 A message has the symbol in ``s``, the event time in ``E`` and the candle in ``k``. Some keys differ only
-in case. The JSON parser tells them apart but column references would not, so the parsed fields are
+in case. The JSON parser tells them apart but column names would not, so the parsed fields are
 renamed by position.
 """
 

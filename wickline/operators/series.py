@@ -1,20 +1,16 @@
 """Exact row-counted windows over series of any length.
 
 ``Window.partitionBy(series)`` sends a whole series to one task. :meth:`Ordering.scan` gives the
-same results with windows that are partitioned by series *and block*:
+same results with windows that are partitioned by series *and block*. Long series are cut into blocks
+(:mod:`~wickline.operators.blocks`). Each block borrows the rows next to it and is told the totals of
+those before it (:mod:`~wickline.operators.seams`), is windowed on its own, and drops what it borrowed.
 
-1. Each block of a cut series is summed up in one row: its size, its first and last few rows and the
-   totals of the running aggregates.
-2. A window over those summaries gives every block its *seam*: the neighbouring rows it has to
-   borrow, and what is carried over from all earlier blocks.
-3. The blocks are joined with their seams and windowed independently; borrowed rows are dropped.
-
-The join keeps the partitioning, so a chain of scans shuffles the rows once. If no series had to be
+The partitioning survives a scan, so a chain of scans shuffles the rows once. If no series had to be
 cut there are no seams, and a scan is just its windows.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import zip_longest
@@ -24,8 +20,10 @@ from pyspark.sql import functions as F
 
 from wickline.operators.blocks import BLOCK, assign_blocks, blocking_of
 from wickline.operators.running import Frame, Running
+from wickline.operators.seams import Seams
 from wickline.schema import SERIES
-from wickline.scratch import checkpoint
+
+Layer = Mapping[str, Column]
 
 
 @dataclass(frozen=True)
@@ -41,7 +39,7 @@ class Step:
         ahead: How many rows the layers look ahead, in total.
     """
 
-    layers: Sequence[Mapping[str, Column]] = ()
+    layers: Sequence[Layer] = ()
     running: Mapping[str, Running] = field(default_factory=dict)
     reads: Sequence[str] = ()
     behind: int = 0
@@ -78,10 +76,12 @@ class Ordering:
         frame = Frame((*self.keys, BLOCK), self.order, F.col("_position"), blocking.max_rows)
         running = {name: total for step in steps for name, total in step.running.items()}
         totals = {name: total.accumulate(F.col(f"_value_{name}"), frame) for name, total in running.items()}
-
         values = {f"_value_{name}": total.value for name, total in running.items()}
+
         if blocking.any_cut:
-            scanned = self._join_seams(scanned.withColumns(values), steps, running, totals)
+            lent = list(dict.fromkeys([self.order, *(name for step in steps for name in step.reads)]))
+            behind, ahead = max(step.behind for step in steps), max(step.ahead for step in steps)
+            scanned = Seams(self.keys, frame, lent, behind, ahead, running).attach(scanned.withColumns(values))
             position = F.count_if("_own").over(frame.so_far)
             totals = {name: running[name].combine(F.col(f"_carried_{name}"), totals[name], frame) for name in totals}
         else:
@@ -89,23 +89,20 @@ class Ordering:
             scanned = scanned.withColumns(values | no_seam)
             position = F.row_number().over(self.window).cast("long")
 
-        # Layers of equal depth are added together, so that they share one window operator.
-        stacks = [[{"_position": position}, totals]]
-        stacks += [[{}, {}, *step.layers] if step.running else step.layers for step in steps]
-        for layers in zip_longest(*stacks, fillvalue={}):
-            if columns := {name: column for layer in layers for name, column in layer.items()}:
-                scanned = scanned.withColumns(columns)
-
+        for layer in _fuse_layers([{"_position": position}, totals], steps):
+            scanned = scanned.withColumns(layer)
         helpers = {name for name in scanned.columns if name.startswith("_") or name == BLOCK}
         return scanned.where("_own").drop(*helpers.difference(rows.columns))
 
     def numbering(self) -> Step:
         """Adds ``row_index``, counted from 0, and ``series_rows``, the length of the series."""
         before, after = F.zeroifnull("_rows_before"), F.zeroifnull("_rows_after")
+        whole_block = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         columns = {
             "row_index": before + F.col("_position") - 1,
-            "series_rows": before + F.count_if("_own").over(self._whole_block) + after,
+            "series_rows": before + F.count_if("_own").over(whole_block) + after,
         }
+        # The position is ready after the first layer.
         return Step([{}, columns])
 
     def shifted(self, column: str, offset: int, name: str) -> Step:
@@ -127,72 +124,14 @@ class Ordering:
         has_enough_rows = F.lag(self.order, count - 1).over(self.window).isNotNull()
         return F.when(has_enough_rows, F.nanvl(total / count, F.lit(None)))
 
-    @cached_property
-    def _whole_block(self) -> WindowSpec:
-        return self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def _join_seams(
-        self, rows: DataFrame, steps: Sequence[Step], running: Mapping[str, Running], totals: Mapping[str, Column]
-    ) -> DataFrame:
-        """Attach what each block carries over, and add the rows it borrows with ``_own`` false."""
-        lent = list(dict.fromkeys([self.order, *(name for step in steps for name in step.reads)]))
-        behind, ahead = max(step.behind for step in steps), max(step.ahead for step in steps)
-        summaries = self._summarise_blocks(rows, lent, behind, ahead, totals)
-        seams = checkpoint(self._seams(summaries, behind, ahead, running))
-        joined = rows.join(seams.hint("shuffle_hash"), [*self.keys, BLOCK], "left")
-        joined = joined.select(*rows.columns, *seams.drop(*self.keys, BLOCK).columns)
-        if not behind and not ahead:
-            return joined.withColumn("_own", F.lit(True))
-
-        # A block's first row is repeated once per borrowed row; the null entry stands for itself.
-        copies = F.when(F.col(self.order) == F.col("_first"), F.array_append("_borrowed", F.lit(None)))
-        own = F.col("_copy").isNull()
-        return joined.withColumn("_copy", F.explode_outer(copies)).withColumns(
-            {
-                "_own": own,
-                **{name: F.when(own, F.col(name)).otherwise(F.col("_copy")[name]) for name in lent},
-                **{f"_value_{name}": F.when(own, F.col(f"_value_{name}")) for name in running},
-            }
-        )
-
-    def _summarise_blocks(
-        self, rows: DataFrame, lent: Sequence[str], behind: int, ahead: int, totals: Mapping[str, Column]
-    ) -> DataFrame:
-        position, size, row = F.col("_position"), F.col("_size"), F.struct(*lent)
-        return (
-            rows.where(F.col(BLOCK).isNotNull())
-            .withColumns({"_position": F.row_number().over(self.window), "_size": F.count("*").over(self._whole_block)})
-            .withColumns({f"_total_{name}": total for name, total in totals.items()})
-            .where((position <= max(ahead, 1)) | (position > size - max(behind, 1)))
-            .groupBy(*self.keys, BLOCK, "_size")
-            .agg(
-                F.min(self.order).alias("_first"),
-                F.collect_list(F.when(position <= ahead, row)).alias("_head"),
-                F.collect_list(F.when(position > size - behind, row)).alias("_tail"),
-                *(F.max_by(f"_total_{name}", position).alias(f"_total_{name}") for name in totals),
-            )
-        )
-
-    def _seams(self, summaries: DataFrame, behind: int, ahead: int, running: Mapping[str, Running]) -> DataFrame:
-        frame = Frame(self.keys, BLOCK, F.col("_end"))
-        blocks = Window.partitionBy(*self.keys).orderBy(BLOCK)
-        # No block is empty, so n rows are always found within n blocks.
-        earlier = F.flatten(F.collect_list("_tail").over(blocks.rowsBetween(-max(behind, 1), -1)))
-        later = F.flatten(F.collect_list("_head").over(blocks.rowsBetween(1, max(ahead, 1))))
-        nearest = [F.slice(F.sort_array(earlier, asc=False), 1, behind), F.slice(F.sort_array(later), 1, ahead)]
-        return (
-            summaries.withColumn("_end", F.sum("_size").over(frame.so_far))
-            .withColumns({name: total.accumulate(F.col(f"_total_{name}"), frame) for name, total in running.items()})
-            .select(
-                *self.keys,
-                BLOCK,
-                "_first",
-                F.concat(*nearest).alias("_borrowed"),
-                (F.col("_end") - F.col("_size")).alias("_rows_before"),
-                (F.max("_end").over(Window.partitionBy(*self.keys)) - F.col("_end")).alias("_rows_after"),
-                *(F.lag(name).over(blocks).alias(f"_carried_{name}") for name in running),
-            )
-        )
+
+def _fuse_layers(running_layers: Sequence[Layer], steps: Sequence[Step]) -> Iterator[Layer]:
+    """Merge layers of equal depth, so that they share a window operator. A step waits for its running aggregates."""
+    wait = [{}] * len(running_layers)
+    stacks = ([*wait, *step.layers] if step.running else step.layers for step in steps)
+    for layers in zip_longest(running_layers, *stacks, fillvalue={}):
+        if columns := {name: column for layer in layers for name, column in layer.items()}:
+            yield columns
 
 
 BY_TIME = Ordering(SERIES, "open_time")

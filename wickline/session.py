@@ -12,6 +12,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One micro-batch of a live job generates more classes than the default of 100 would keep for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
