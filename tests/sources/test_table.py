@@ -42,10 +42,10 @@ def test_an_empty_table_keeps_its_columns(fill, layout):
 @LAYOUTS
 def test_replacing_a_series_removes_its_old_rows_and_touches_no_other(spark, fill, tmp_path, layout):
     fill(monthly("A", [1.0, 1.0, 1.0]) + monthly("B", [1.0, 1.0]), layout)
-    untouched, reopened = data_files(tmp_path / "symbol=B"), Table(spark, str(tmp_path))
+    untouched, reopened = data_files(tmp_path / "timeframe=1d/symbol=B"), Table(spark, str(tmp_path))
     reopened.replace(frame(spark, "candles", monthly("A", [2.0])), per=SERIES)
     assert_same_rows(reopened.read(), table("candles", monthly("A", [2.0]) + monthly("B", [1.0, 1.0])))
-    assert data_files(tmp_path / "symbol=B") == untouched
+    assert data_files(tmp_path / "timeframe=1d/symbol=B") == untouched != set()
 
 
 def test_replacing_everything_drops_series_that_are_gone(spark, fill):
@@ -66,8 +66,9 @@ def test_a_merge_that_dies_while_swapping_partitions_loses_nothing(spark, fill,
     store, change = fill(series("A", [1.0, 1.0, 1.0])), frame(spark, "candles", series("A", [2.0]))
     with stopped_at(Table, "write"):
         store.upsert(change, CANDLE_KEY)
-    for file in data_files(tmp_path / "symbol=A"):
+    for file in data_files(tmp_path / "timeframe=5m/symbol=A"):
         file.unlink()
+    assert store.read().isEmpty()
     Table(spark, str(tmp_path)).upsert(change, CANDLE_KEY)
     assert_same_rows(store.read(), table("candles", series("A", [2.0, 1.0, 1.0])))
 
@@ -79,7 +80,7 @@ def test_a_failed_first_write_is_never_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no finished candle store"):
         store.read()
     half_committed = frame(spark, "candles", series("B", [1.0]))
-    half_committed.write.mode("append").partitionBy(*SERIES).parquet(str(tmp_path))
+    half_committed.write.mode("append").partitionBy(*BY_SERIES.keys).parquet(str(tmp_path))
     store.write(rows)
     assert_same_rows(store.read(), rows)
 

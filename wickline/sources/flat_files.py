@@ -4,6 +4,7 @@ The series is known only from the file name, ``{symbol}_{timeframe}_raw.parquet`
 are percent-encoded. The open time is a nanosecond column named ``timestamp``.
 """
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 
 from wickline.functions.times import floor_div, from_micros
 from wickline.schema import CANDLE_VALUES
-from wickline.sources.location import require_present
+from wickline.sources.location import Location, require_present
+
+log = logging.getLogger(__name__)
 
 # Spark has no nanosecond type, so the time is read as the integer behind it.
 _FILE_SCHEMA = (
@@ -23,6 +26,8 @@ _FILE_SCHEMA = (
 def read_flat_files(spark: SparkSession, folder: str, symbols: Iterable[str] | None = None) -> DataFrame:
     """Candles and their ``source_file``, from every ``*.parquet`` file or those of the chosen symbols."""
     require_present(spark, folder, "folder of candle files")
+    if hidden := Location(spark, folder).names("_*.parquet"):
+        log.warning("Spark skips files whose names start with an underscore: %s", ", ".join(hidden))
     files = spark.read.schema(_FILE_SCHEMA).option("pathGlobFilter", "*.parquet").parquet(folder)
     # Spark reports the name as part of a URI, which adds a second layer of percent-encoding.
     name = _percent_decode(F.col("_metadata.file_name"))

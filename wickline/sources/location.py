@@ -23,9 +23,12 @@ class Location:
         """Whether anything lies at this path."""
         return self._fs.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The entries of this folder; none if it is absent."""
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)] if self.exists() else []
+    def names(self, pattern: str = "*") -> list[str]:
+        """The entries of this folder that match a glob; none if it is absent."""
+        if not self.exists():
+            return []
+        matching = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path, matching)]
 
     def signature(self) -> list[int]:
         """File count, total size and modification time: cheap evidence that an input has changed."""

@@ -31,7 +31,7 @@ class Layout:
     Within a folder the rows are in order of series and time.
     """
 
-    keys: Sequence[str] = SERIES
+    keys: Sequence[str]
     time: str = "open_time"
     period: str | None = None
 
@@ -63,9 +63,10 @@ class Layout:
         return rows.sortWithinPartitions(*order)
 
 
-BY_SERIES = Layout()
+# There are few timeframes, so with them on top a series costs one folder, not two.
+BY_SERIES = Layout(keys=("timeframe", "symbol"))
 # For tables that are kept up by upserts: a change rewrites a month, not a series' whole history.
-BY_SERIES_AND_MONTH = Layout(period="month")
+BY_SERIES_AND_MONTH = Layout(BY_SERIES.keys, period="month")
 # For tables that are only ever written whole: short series share files.
 BY_TIMEFRAME = Layout(keys=("timeframe",))
 
@@ -123,7 +124,7 @@ class Table:
         if not set(per) <= set(self.layout.keys):
             raise ValueError(f"The {self._what} at {self.location.path} is not divided by {', '.join(per)}.")
         self.recover()
-        if not self.exists() or list(per) == self.layout.partitions:
+        if not self.exists() or set(per) == set(self.layout.partitions):
             self.write(rows, clustered)
             return
         before = self._files(rows.schema)
@@ -164,7 +165,7 @@ class Table:
             self._journal.prune(keep=0)
 
     def _claim_location(self) -> None:
-        if any(not name.startswith(("_", ".")) for name in self.location.names()):
+        if self.location.names("[!_.]*"):
             raise ValueError(f"{self.location.path} already holds other files; choose an empty location.")
         self._layout_file.write_json(asdict(self.layout))
 
