@@ -4,6 +4,9 @@ import pytest
 
 from tests.comparing import assert_same_rows, run_sql
 from tests.failing import data_files, stopped_at
+from wickline.operators.labels import BarrierRule
+from wickline.plans.backfill import backfill
+from wickline.plans.datasets import build_labels
 from wickline.plans.incremental import append_features, update_labels
 from wickline.queries import stages
 from wickline.queries.sql import statement
@@ -52,6 +55,21 @@ def test_loads_may_be_long_enough_to_be_cut(spark, odd_dir, loads, tmp_path, sma
     assert_same_rows(Table(spark, str(tmp_path)).read(), run_sql(statement("label_candles"), odd_dir))
 
 
+def test_loads_carry_on_from_a_backfill(spark, odd_dir, loads, tmp_path):
+    store, path = Table(spark, str(tmp_path / "store")), str(tmp_path / "labels")
+    first, older = loads[1].union(loads[0].where("symbol = 'FLAT'")), loads[0]
+    store.write(first)
+    update_labels(first, path)
+    backfill(older, store, Table(spark, path))
+    update_labels(loads[2], path)
+    assert_same_rows(Table(spark, path).read(), run_sql(statement("label_candles"), odd_dir))
+
+    with pytest.raises(ValueError, match="other settings"):
+        update_labels(loads[2], path, BarrierRule(pt_multiplier=3))
+    with pytest.raises(ValueError, match="grows load by load"):
+        build_labels(spark, store.location.path, path)
+
+
 def test_a_dataset_without_state_cannot_be_continued(spark, odd_dir, loads):
     with pytest.raises(ValueError, match="no state"):
         update_labels(loads[2], stages.written_labels(spark, odd_dir).location.path)

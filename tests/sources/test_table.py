@@ -54,7 +54,9 @@ def test_replacing_everything_drops_series_that_are_gone(spark, fill):
     assert_same_rows(store.read(), table("candles", monthly("A", [2.0])))
 
 
-def test_an_upsert_rewrites_only_the_months_it_touches(spark, fill, tmp_path):
+@pytest.mark.parametrize("max_filtered", [0, 10], ids=["joined", "filtered"])
+def test_an_upsert_rewrites_only_the_months_it_touches(spark, fill, tmp_path, monkeypatch, max_filtered):
+    monkeypatch.setattr("wickline.sources.table.MAX_FILTERED_GROUPS", max_filtered)
     store = fill(monthly("A", [1.0, 1.0, 1.0]) + monthly("B", [1.0]), BY_SERIES_AND_MONTH)
     before = data_files(tmp_path)
     store.upsert(frame(spark, "candles", monthly("A", [None])), CANDLE_KEY)
@@ -62,6 +64,14 @@ def test_an_upsert_rewrites_only_the_months_it_touches(spark, fill, tmp_path):
     assert len(before - data_files(tmp_path)) == len(data_files(tmp_path) - before) == 1
 
 
+def test_reading_some_partitions_opens_no_other_file(spark, fill, tmp_path):
+    store = fill(monthly("A", [1.0, 2.0]) + monthly("B", [3.0]), BY_SERIES_AND_MONTH)
+    for file in data_files(tmp_path) - data_files(tmp_path / "timeframe=1d/symbol=A/period=2024-01-01"):
+        file.write_text("Made-up damage that would fail any read.")
+    wanted = frame(spark, "candles", monthly("A", [1.0]))
+    assert_same_rows(store.read_partitions_of(wanted), wanted)
+
+
 def test_a_merge_that_dies_while_swapping_partitions_loses_nothing(spark, fill, tmp_path):
     store, change = fill(series("A", [1.0, 1.0, 1.0])), frame(spark, "candles", series("A", [2.0]))
     with stopped_at(Table, "write"):

@@ -1,12 +1,13 @@
 """Connected components by alternating large and small stars (Kiveris et al., 2014).
 
 The number of passes grows with the logarithm of a component's size, however long its chains are,
-and the number of edges never grows.
+and the number of links never grows.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.operators.joins import Lookup
 from wickline.scratch import checkpoint
 
 
@@ -15,35 +16,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The roots themselves are left out.
     """
-    links = checkpoint(_downward(edges.toDF("node", "root")))
+    downward = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
+    links = checkpoint(downward.where("node != root").distinct())
+    max_links = links.count()
     while not _all_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        links = checkpoint(_small_star(_large_star(links, max_links), max_links))
     return links
 
 
-def _downward(edges: DataFrame) -> DataFrame:
-    """Each edge once, pointing from its greater ``node`` to its lesser ``root``."""
-    ordered = edges.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
-    return ordered.where("node != root").distinct()
-
-
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("node").alias("hub")).agg(F.min("root").alias("least"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, max_links: int) -> DataFrame:
     """Hand every node's greater neighbours over to its least neighbour."""
-    joined = links.join(_least_neighbours(links), F.col("root") == F.col("hub"), "left")
+    least = Lookup(_least_neighbours(links).toDF("root", "least"), ["root"], max_rows=max_links)
+    joined = least.join(links, "left", spread_by="node")
     return joined.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, max_links: int) -> DataFrame:
     """Link every node, and its lesser neighbours, to the least of them."""
-    joined = links.join(_least_neighbours(links), F.col("node") == F.col("hub"))
+    joined = Lookup(_least_neighbours(links), ["node"], max_rows=max_links).join(links, spread_by="root")
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("root").alias("least"))
+
+
 def _all_stars(links: DataFrame) -> bool:
     """Whether every node either points to one root or only has nodes pointing to it."""
     ends = links.select(F.expr("stack(2, node, 1, root, 0) AS (name, outgoing)"))

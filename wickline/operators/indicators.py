@@ -7,6 +7,8 @@ Each indicator is a :class:`~wickline.operators.series.Step`, so any mix of them
 Look-backs count rows, not time: a gap in a series is not filled.
 """
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,9 +83,10 @@ def atr(period: int = PERIOD) -> Step:
     )
 
 
-def feature_steps() -> list[Step]:
-    """The indicators of the feature dataset."""
-    return [cvd(), ema(), rsi(), atr()]
+@cache
+def feature_steps() -> tuple[Step, ...]:
+    """The indicators of the feature dataset. Their expressions are built once, not for every micro-batch."""
+    return cvd(), ema(), rsi(), atr()
 
 
 def complete_rows(scanned: DataFrame) -> DataFrame:

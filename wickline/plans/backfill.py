@@ -7,12 +7,14 @@ candle moves every later feature row, and such a series has to be rebuilt whole.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.operators.continuation import candle_tail, feature_tail
 from wickline.operators.indicators import candle_features
 from wickline.operators.joins import Lookup
 from wickline.operators.labels import DEFAULT_RULE, BarrierRule, label_candles
 from wickline.operators.series import BY_TIME
 from wickline.schema import CANDLE_COLUMNS, CANDLE_KEY, LABEL_COLUMNS, SERIES
 from wickline.scratch import checkpoint
+from wickline.sources.load_state import LoadState
 from wickline.sources.table import Table
 
 
@@ -22,7 +24,10 @@ def backfill(older: DataFrame, store: Table, labels: Table, rule: BarrierRule =
     Returns how far each such series' labels and closing volume delta moved. The store is written last:
     until it is, the candles still count as missing, so a stopped backfill is finished by running it again.
     """
+    state = LoadState(labels)
+    state.require_settings(vars(rule))
     store.recover()
+    labels.recover()
     offered = checkpoint(older.select(*CANDLE_COLUMNS))
     stored = store.read_partitions_of(offered, by=SERIES).select(*CANDLE_COLUMNS)
     added = checkpoint(offered.join(stored, list(CANDLE_KEY), "left_anti"))
@@ -33,6 +38,10 @@ def backfill(older: DataFrame, store: Table, labels: Table, rule: BarrierRule =
     report = checkpoint(_restatement(labels.read_partitions_of(added, by=SERIES), after, gained.table))
     labels.replace(after, per=SERIES)
     labels.clear(report.where("n_before > 0 AND n_after = 0").select(*SERIES))
+    if state.next_load:
+        # Later loads have to carry on from the restated totals.
+        tails = {"candles": candle_tail(extended), "features": feature_tail(after.drop("target"), rule)}
+        state.save({name: tail.unionByName(gained.join(state.tail(name), "left_anti")) for name, tail in tails.items()})
     store.upsert(added, CANDLE_KEY)
     return report
 

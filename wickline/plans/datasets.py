@@ -8,23 +8,30 @@ from pyspark.sql import SparkSession
 from wickline.operators.indicators import candle_features
 from wickline.operators.labels import DEFAULT_RULE, BarrierRule, label_candles
 from wickline.schema import CANDLE_COLUMNS
+from wickline.sources.load_state import LoadState
 from wickline.sources.location import require_apart
 from wickline.sources.table import Table
 
 
 def build_features(spark: SparkSession, store_path: str, features_path: str) -> Table:
     """Compute the indicators of every stored series, replacing any earlier feature dataset."""
-    require_apart(spark, store_path, features_path)
+    features = _output(spark, store_path, features_path)
     candles = Table(spark, store_path, what="candle store").read().select(*CANDLE_COLUMNS)
-    features = Table(spark, features_path)
     features.replace(candle_features(candles), clustered=True)
     return features
 
 
 def build_labels(spark: SparkSession, features_path: str, labels_path: str, rule: BarrierRule = DEFAULT_RULE) -> Table:
     """Label every row of the feature dataset, replacing any earlier labelled dataset."""
-    require_apart(spark, features_path, labels_path)
+    labels = _output(spark, features_path, labels_path)
     features = Table(spark, features_path, what="feature dataset").read()
-    labels = Table(spark, labels_path)
     labels.replace(label_candles(features, rule), clustered=True)
     return labels
+
+
+def _output(spark: SparkSession, source_path: str, path: str) -> Table:
+    require_apart(spark, source_path, path)
+    dataset = Table(spark, path)
+    if LoadState(dataset).exists():
+        raise ValueError(f"{path} grows load by load; rebuild the dataset in another location.")
+    return dataset

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wickline.operators.continuation import extend_features, extend_labels
 from wickline.operators.labels import DEFAULT_RULE, BarrierRule
 from wickline.schema import CANDLE_COLUMNS, CANDLE_KEY, LABEL_COLUMNS
-from wickline.sources.snapshots import Snapshot, Snapshots
+from wickline.sources.load_state import LoadState
 from wickline.sources.table import BY_SERIES_AND_MONTH, Layout, Table
 
 
@@ -21,15 +21,14 @@ def append_features(candles: DataFrame, features_path: str) -> DataFrame:
     Each load adds one folder of files sorted by series and time, not a tiny file for every series.
     """
     dataset = Table(candles.sparkSession, features_path, Layout(keys=["load"]))
-    states, state = _state_of(dataset)
-    load = state.number + 1 if state else 0
-    features = extend_features(state and state.read("candles"), candles.select(*CANDLE_COLUMNS))
-    rows = features.rows.withColumn("load", F.lit(load))
-
-    if _begin_load(states, load):
-        dataset.clear(dataset.spark.range(1).select(F.lit(load).alias("load")))
-    dataset.write(rows)
-    states.write({"candles": features.tail}, load)
+    state = LoadState(dataset)
+    load = F.lit(state.next_load).alias("load")
+    if state.begin_load():
+        dataset.clear(dataset.spark.range(1).select(load))
+
+    features = extend_features(state.tail("candles"), candles.select(*CANDLE_COLUMNS))
+    dataset.write(features.rows.select("*", load), clustered=True)
+    state.save({"candles": features.tail})
     return features.rows
 
 
@@ -39,34 +38,18 @@ def update_labels(candles: DataFrame, labels_path: str, rule: BarrierRule = DEFA
     Returns the key, ``action`` (inserted or updated), ``old_target`` and ``target`` of every row written.
     """
     dataset = Table(candles.sparkSession, labels_path, BY_SERIES_AND_MONTH)
-    states, state = _state_of(dataset)
-    load = state.number + 1 if state else 0
-    features = extend_features(state and state.read("candles"), candles.select(*CANDLE_COLUMNS))
-    labels = extend_labels(state and state.read("features"), features.rows, rule=rule)
+    state = LoadState(dataset)
+    state.begin_load(vars(rule))
+
+    features = extend_features(state.tail("candles"), candles.select(*CANDLE_COLUMNS))
+    labels = extend_labels(state.tail("features"), features.rows, rule=rule)
     # A waiting row was written with target 0.
     changed = labels.rows.where("is_new OR target != 0")
-
-    _begin_load(states, load)
     dataset.upsert(changed.select(*LABEL_COLUMNS), CANDLE_KEY)
-    states.write({"candles": features.tail, "features": labels.tail}, load)
+    state.save({"candles": features.tail, "features": labels.tail})
     return changed.select(
         *CANDLE_KEY,
         F.when(F.col("is_new"), "inserted").otherwise("updated").alias("action"),
         F.when(~F.col("is_new"), 0).cast("long").alias("old_target"),
         "target",
     )
-
-
-def _state_of(dataset: Table) -> tuple[Snapshots, Snapshot | None]:
-    states = Snapshots(dataset.spark, f"{dataset.location.path}/_state")
-    if dataset.exists() and not states.location.exists():
-        raise ValueError(f"{dataset.location.path} was built in one go and has no state to continue from.")
-    return states, states.latest()
-
-
-def _begin_load(states: Snapshots, load: int) -> bool:
-    """Note that a load has started writing, and tell whether an earlier attempt at it had too."""
-    marker = states.location / "started.json"
-    is_retry = marker.read_json() == load
-    marker.write_json(load)
-    return is_retry

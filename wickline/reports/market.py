@@ -35,8 +35,8 @@ def latest_screen(features: DataFrame, stale_after_seconds: int = HOUR) -> DataF
     screen = latest.withColumn("stale", F.col("open_time") < newest - seconds(stale_after_seconds)).withColumn(
         "weakness", F.when(~F.col("stale"), -millionths(F.col("feature_dist_ema_200")))
     )
-    ranks = ranked_values(screen.where("NOT stale"), [], "weakness")
-    ranked = screen.join(ranks, "weakness").unionByName(screen.where("stale"), allowMissingColumns=True)
+    ranks = Lookup(ranked_values(screen.where("NOT stale"), [], "weakness"), ["weakness"], max_rows=latest.count())
+    ranked = ranks.join(screen, spread_by="symbol").unionByName(screen.where("stale"), allowMissingColumns=True)
     return ranked.select(
         *latest.drop("atr").columns,
         (F.try_divide("atr", wide("close")) * 100).alias("atr_percent"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wickline.sources.location import Location, OwnFolder
+from wickline.sources.parquet import parquet_writer
 
 _MARKER = "_complete.json"
 _FOLDER_NAME = re.compile(r"v(\d+)-[0-9a-f]{8}")
@@ -65,7 +66,7 @@ class Snapshots:
             number = latest.number + 1 if latest else 0
         folder = OwnFolder(self.location, f"v{number:08d}-{uuid.uuid4().hex[:8]}")
         for name, rows in tables.items():
-            rows.write.parquet(f"{folder.path}/{name}")
+            parquet_writer(rows).parquet(f"{folder.path}/{name}")
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
         (folder / _MARKER).write_json(schemas)
         self._written.append(folder)

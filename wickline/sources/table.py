@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wickline.operators.dedup import overlay
+from wickline.operators.joins import Lookup
 from wickline.schema import SERIES
 from wickline.scratch import checkpoint
 from wickline.session import configured, shuffle_partitions
 from wickline.sources.location import Location
+from wickline.sources.parquet import parquet_writer
 from wickline.sources.snapshots import Snapshots
 
+MAX_FILTERED_GROUPS = 20_000
+
 _PERIOD = "period"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -94,12 +98,9 @@ class Table:
         return rows if symbols is None else rows.where(F.col("symbol").isin(list(symbols)))
 
     def read_partitions_of(self, rows: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows that share a partition with one of ``rows``, or just the layout keys ``by``.
-
-        No other file is opened.
-        """
+        """The stored rows that share a partition with one of ``rows``, or just the layout keys ``by``."""
         groups = rows.select(*by) if by else self.layout.with_partitions(rows).select(*self.layout.partitions)
-        return self._scan().where(_among(groups) or "false").drop(_PERIOD)
+        return self._scan_groups(groups).drop(_PERIOD)
 
     def write(self, rows: DataFrame, clustered: bool = False) -> None:
         """Replace the partitions that ``rows`` fall into.
@@ -137,13 +138,13 @@ class Table:
 
     def clear(self, groups: DataFrame) -> None:
         """Empty the partitions named by ``groups``, whose columns are some of the layout's keys."""
-        if self.exists() and (condition := _among(groups)):
-            self._empty_partitions(self._scan().where(condition), self._schema())
+        if self.exists() and not groups.isEmpty():
+            self._empty_partitions(self._scan_groups(groups), self._schema())
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``changes`` fall into as ``combine(stored, changes)``.
 
-        ``changes`` is evaluated twice, so it should be cheap or checkpointed. The result goes to a
+        ``changes`` is evaluated more than once, so it should be cheap or checkpointed. The result goes to a
         journal first: if the job dies while partitions are being swapped, they are not lost.
         """
         self.recover()
@@ -170,7 +171,7 @@ class Table:
         self._layout_file.write_json(asdict(self.layout))
 
     def _write_partitions(self, rows: DataFrame, mode: str = "overwrite") -> None:
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        writer = parquet_writer(rows).mode(mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.layout.partitions).parquet(self.location.path)
 
     def _empty_partitions(self, partitions: DataFrame, schema: StructType) -> None:
@@ -205,16 +206,16 @@ class Table:
             .select(*dict.fromkeys([*schema.names, *self.layout.partitions]))
         )
 
+    def _scan_groups(self, groups: DataFrame) -> DataFrame:
+        """Few groups become a filter, which Spark applies to the list of files. More are joined."""
+        groups = groups.distinct()
+        digest = f"md5(to_json(struct({', '.join(groups.columns)})))"
+        wanted = [f"'{row[0]}'" for row in groups.selectExpr(digest).take(MAX_FILTERED_GROUPS + 1)]
+        if len(wanted) > MAX_FILTERED_GROUPS:
+            rows = self._scan()
+            return Lookup(groups, groups.columns).join(rows, "left_semi", self.layout.time).select(*rows.columns)
+        return self._scan().where(f"{digest} IN ({', '.join(wanted) or 'NULL'})")
+
     def _files(self, schema: StructType) -> DataFrame:
         files = self._scan(schema).select(*self.layout.partitions, F.input_file_name().alias("file"))
         return checkpoint(files.distinct())
-
-
-def _among(groups: DataFrame) -> str | None:
-    """A filter on partition columns, which Spark applies to the file list; ``None`` if nothing can match.
-
-    It holds one digest per partition: less than the paths that listing the table gathers anyway.
-    """
-    digest = f"md5(to_json(struct({', '.join(groups.columns)})))"
-    wanted = ", ".join(f"'{row[0]}'" for row in groups.distinct().selectExpr(digest).collect())
-    return f"{digest} IN ({wanted})" if wanted else None
