@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.ml.classification import GBTClassifier, OneVsRest
 from pyspark.ml.feature import VectorAssembler
@@ -65,11 +67,20 @@ def test_missing_inputs_are_treated_alike_in_training_and_scoring(spark, nothing
 @pytest.mark.parametrize(("max_cells", "n_cells"), [(2**20, 32 * 32), (100, 8 * 8)])
 def test_a_task_gets_a_bounded_table_in_which_every_row_counts(spark, max_cells, n_cells):
     columns = "0 AS key", "id AS open_time", "sin(id) AS a", "cos(id * 7.137) AS b", "int(id % 3) AS label"
-    cells = count_cells(spark.range(400_000).selectExpr(*columns), ["key"], ["a", "b"], max_cells).first().cells
+    cells = count_cells(spark.range(400_000).selectExpr(*columns), ["key"], ["a", "b"], 32, max_cells).first().cells
     assert len(cells) == n_cells
     assert sum(sum(cell.counts) for cell in cells) == 400_000
 
 
+def test_more_bins_resolve_a_narrower_class(spark):
+    rows = spark.range(25_600).selectExpr("0 AS key", "id AS open_time", "id AS a", "int(id DIV 300 = 30) AS label")
+    found = {}
+    for max_bins in (32, 256):
+        models = boosting.fit(rows, ["key"], ["a"], [replace(QUICK, max_bins=max_bins)])
+        found[max_bins] = pooled.classify(rows, models).where("prediction = 1 AND label = 1").count()
+    assert found[32] == 0 < 250 < found[256]
+
+
 def test_held_out_accuracy_matches_that_of_mllib_boosted_trees(spark):
     rows = spark.range(6_000, numPartitions=1).selectExpr(
         "0 AS key", "id AS open_time", "sin(id) AS a", "cos(id * 7.137) AS b", "abs(hash(id) % 9) AS noise"

@@ -1,7 +1,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import at, fetch, line, table
+from tests.builders import at, fetch, frame, line, table
 from tests.comparing import assert_same_rows, run_sql
 from tests.failing import data_files, stopped_at
 from wickline.operators.cleaning import clean_csv_months
@@ -12,6 +12,7 @@ from wickline.plans.research import ResearchRun
 from wickline.queries import stages
 from wickline.queries.sql import statement
 from wickline.sources.inputs import load
+from wickline.sources.snapshots import Snapshots
 from wickline.sources.table import BY_SERIES_AND_MONTH, Table
 
 
@@ -45,6 +46,23 @@ def test_a_research_run_redoes_only_unfinished_or_outdated_stages(spark, tmp_pat
     assert easier.labels().count() == 0
 
 
+def test_faulty_fetches_are_quarantined_with_their_bytes(spark, tmp_path):
+    # Made-up bodies: a sound archive, a web page, and the answer to a request for an absent month.
+    fetches = [fetch(1, [line(at(0))]), fetch(2, b"<html>"), fetch(3, b"not found", status=404)]
+    assert ingest.quarantine_archives(frame(spark, "archives", fetches), str(tmp_path)).count() == 3
+    quarantine = Snapshots(spark, str(tmp_path)).read("quarantine").select("fetch_id", "verdict", "zip_bytes")
+    assert list(map(tuple, quarantine.collect())) == [(2, "corrupt", b"<html>")]
+
+
+def test_a_long_series_is_stored_as_consecutive_files_in_time_order(spark, tmp_path):
+    newest_first = [line(at(row)) for row in reversed(range(400))]
+    ingest.ingest_archives(frame(spark, "archives", [fetch(1, newest_first)]), Table(spark, str(tmp_path)))
+    files = sorted(data_files(tmp_path / "timeframe=5m/symbol=AAA"))
+    times = [time for file in files for time in pq.read_table(file)["open_time"].to_pylist()]
+    assert len(files) > 1
+    assert times == [at(row) for row in range(400)]
+
+
 def test_merging_the_same_archives_again_writes_nothing(spark, odd_dir, tmp_path):
     store, archives = Table(spark, str(tmp_path)), load(spark, odd_dir, "archives")
     assert {row.action for row in ingest.merge_archives(archives, store).collect()} == {"inserted"}

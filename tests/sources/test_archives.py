@@ -25,5 +25,6 @@ def test_damage_at_the_end_withholds_all_of_a_member():
 @settings(max_examples=1_500, deadline=None, database=None, derandomize=True)
 def test_no_changed_byte_raises_or_changes_the_text(compression, data):
     body = bytearray(zipped("1,2,3\n" * 5, compression=compression))
+    # Made-up corruption of one byte, anywhere in the archive.
     body[data.draw(st.integers(0, len(body) - 1))] = data.draw(st.integers(0, 255))
     assert list(text_pieces(bytes(body))) in ([(None, None)], [(1, "1,2,3\n" * 5)])

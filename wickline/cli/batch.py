@@ -165,7 +165,7 @@ def _rule(options: Namespace) -> BarrierRule:
 
 
 def _params(options: Namespace) -> BoostingParams:
-    return BoostingParams(options.trees, options.max_depth, options.learning_rate)
+    return BoostingParams(options.trees, options.max_depth, options.learning_rate, options.max_bins)
 
 
 def _month(text: str) -> date:
@@ -200,6 +200,7 @@ _PARAMS = {
     "--trees": {"type": int, "default": DEFAULT_PARAMS.n_rounds, "help": "trees per class"},
     "--max-depth": {"type": int, "default": DEFAULT_PARAMS.max_depth, "help": "levels per tree"},
     "--learning-rate": {"type": float, "default": DEFAULT_PARAMS.learning_rate, "help": "weight of each tree"},
+    "--max-bins": {"type": int, "default": DEFAULT_PARAMS.max_bins, "help": "quantile bins per input"},
 }
 _FETCHING = {
     "--watchlist": {"help": "table of the series to fetch"},

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from wickline.operators.folds import class_counts
 from wickline.operators.joins import Lookup
 
-MAX_BINS = 32
 MAX_CELLS = 2**20
 
 _QUANTILE_ACCURACY = 1_000
@@ -26,25 +25,27 @@ def input_value(name: str) -> Column:
     return F.expr(f"coalesce(nanvl(double(`{name}`), NULL), double('-inf'))")
 
 
-def count_cells(rows: DataFrame, keys: Sequence[str], inputs: Sequence[str], max_cells: int = MAX_CELLS) -> DataFrame:
+def count_cells(
+    rows: DataFrame, keys: Sequence[str], inputs: Sequence[str], max_bins: int, max_cells: int = MAX_CELLS
+) -> DataFrame:
     """One row per group: its ``n_train`` rows, the bin ``edges`` of each input, and its ``cells`` with class counts.
 
-    If a group has so many rows and inputs (by default, five or more) that it could exceed ``max_cells``,
+    If a group has so many rows and inputs (at 32 bins, five or more) that it could exceed ``max_cells``,
     neighbouring bins are merged until it cannot. Every row still counts.
     """
     if 2 ** len(inputs) > max_cells:
         raise ValueError(f"{len(inputs)} model inputs do not fit {max_cells} cells even with two bins each.")
-    quantiles = F.expr(f"array({', '.join(f'{edge / MAX_BINS}D' for edge in range(1, MAX_BINS))})")
+    quantiles = F.expr(f"array({', '.join(f'{edge / max_bins}D' for edge in range(1, max_bins))})")
     edges = F.array(*(F.percentile_approx(input_value(name), quantiles, _QUANTILE_ACCURACY) for name in inputs))
     # A lookup is computed once, so counting and the saved model use the same estimates of the edges.
     groups = Lookup(
         rows.groupBy(*keys).agg(edges.alias("edges"), F.count("*").alias("n_train")),
         keys,
-        row_bytes=64 + 9 * MAX_BINS * len(inputs),
+        row_bytes=64 + 9 * max_bins * len(inputs),
     )
     bins = [f"_bin_{index}" for index in range(len(inputs))]
     return (
-        _with_bins(groups.join(rows), inputs, bins, max_cells)
+        _with_bins(groups.join(rows), inputs, bins, max_bins, max_cells)
         .groupBy(*keys, *bins)
         .agg(class_counts().alias("counts"))
         .groupBy(*keys)
@@ -53,12 +54,12 @@ def count_cells(rows: DataFrame, keys: Sequence[str], inputs: Sequence[str], max
     )
 
 
-def _with_bins(rows: DataFrame, inputs: Sequence[str], bins: Sequence[str], max_cells: int) -> DataFrame:
+def _with_bins(rows: DataFrame, inputs: Sequence[str], bins: Sequence[str], max_bins: int, max_cells: int) -> DataFrame:
     """A binary search of the edges. Where a halving would allow too many cells, all rows take the upper half."""
     rows = rows.withColumns(dict.fromkeys(bins, F.lit(0)))
-    half = MAX_BINS // 2
+    half = max_bins // 2
     while half:
-        too_fine = F.least("n_train", F.lit(float((MAX_BINS // half) ** len(inputs)))) > max_cells
+        too_fine = F.least("n_train", F.lit(float((max_bins // half) ** len(inputs)))) > max_cells
         narrowed = {}
         for index, (name, bin_name) in enumerate(zip(inputs, bins, strict=True)):
             above = input_value(name) > F.expr(f"edges[{index}][{bin_name} + {half - 1}]")
