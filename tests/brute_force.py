@@ -7,9 +7,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tests.comparing import run_sql
-from wickline.queries.sql import statement
-from wickline.schema import MEASURES
+from wickline.schema import MEASURES, MONTH_KEY
 
 
 def indicators(candles: Sequence[dict]) -> list[dict]:
@@ -46,53 +44,19 @@ def target(rows: Sequence[dict], index: int) -> int:
     return touches[0] if touches and len(ahead) == horizon else 0
 
 
-class Archives:
-    """A data folder's archives, unzipped in memory and typed by the SQL statement for CSV lines."""
-
-    def __init__(self, data_dir: str) -> None:
-        self._data_dir = data_dir
-        fetches = pq.read_table(f"{data_dir}/archives.parquet").to_pylist()
-        texts = {row["fetch_id"]: _first_member(row["zip_bytes"]) for row in fetches if row["http_status"] == 200}
-        self._corrupt = [fetch_id for fetch_id, text in texts.items() if text is None]
-        self.lines = pa.Table.from_pylist(
-            [
-                {"fetch_id": row["fetch_id"], "line_no": number}
-                | {name: row[name] for name in ("symbol", "timeframe", "archive_month")}
-                | {"line_text": text}
-                for row in fetches
-                for number, text in enumerate((texts.get(row["fetch_id"]) or "").replace("\r\n", "\n").split("\n"), 1)
-                if text.strip(" ")
-            ]
-        )
-
-    def sql(self, query: str) -> pa.Table:
-        """Run SQL that may also use ``verdicts`` and ``ingested``, the winning lines with their ``fetch_id``."""
-        return run_sql(
-            f"""
-            WITH typed AS (
-                WITH csv_lines AS (SELECT * REPLACE ([fetch_id, line_no] AS line_no) FROM unzipped)
-                SELECT * REPLACE (line_no[2] AS line_no), line_no[1] AS fetch_id
-                FROM ({statement("parse_candle_lines")})
-            ), verdicts AS (
-                SELECT fetch_id, symbol, timeframe, archive_month, CASE
-                           WHEN http_status = 404 THEN 'missing' WHEN http_status IS DISTINCT FROM 200 THEN 'failed'
-                           WHEN fetch_id IN {self._corrupt} THEN 'corrupt' WHEN count(line_no) = 0 THEN 'empty'
-                           WHEN count(fault) > 0 THEN 'bad_lines' ELSE 'ok' END AS verdict,
-                       count(line_no) AS n_lines, count(fault) AS n_bad,
-                       min(line_no) FILTER (fault IS NOT NULL) AS first_bad_line, arg_min(fault, line_no) AS first_fault
-                FROM archives LEFT JOIN typed USING (fetch_id, symbol, timeframe, archive_month)
-                GROUP BY fetch_id, symbol, timeframe, archive_month, http_status
-            ), ingested AS (
-                SELECT * EXCLUDE (archive_month, line_no, fault) FROM typed
-                WHERE fetch_id IN (SELECT fetch_id FROM verdicts WHERE verdict = 'ok')
-                QUALIFY row_number() OVER (
-                    PARTITION BY symbol, timeframe, open_time ORDER BY archive_month, fetch_id DESC, line_no) = 1
-            )
-            SELECT * FROM ({query})
-            """,
-            self._data_dir,
-            unzipped=self.lines,
-        )
+def unzip(data_dir: str) -> dict[str, pa.Table]:
+    """The non-blank lines of a data folder's archives (``unzipped``), and the corrupt fetches (``unreadable``)."""
+    lines, unreadable = [], []
+    for fetch in pq.read_table(f"{data_dir}/archives.parquet", filters=[("http_status", "=", 200)]).to_pylist():
+        text = _first_member(fetch["zip_bytes"])
+        if text is None:
+            unreadable.append(fetch["fetch_id"])
+            continue
+        month = {name: fetch[name] for name in MONTH_KEY}
+        for number, line in enumerate(text.replace("\r\n", "\n").split("\n"), start=1):
+            if line.strip(" "):
+                lines.append({"fetch_id": fetch["fetch_id"], "line_no": number, **month, "line_text": line})
+    return {"unzipped": pa.Table.from_pylist(lines), "unreadable": pa.table({"fetch_id": unreadable})}
 
 
 def _first_member(body: bytes | None) -> str | None:

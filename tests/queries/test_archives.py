@@ -1,84 +1,32 @@
-"""The queries that unzip archives, which SQL cannot do, against unzipping them in memory."""
+"""The queries that unzip archives, against unzipping them in memory and doing the rest in SQL."""
 
 import pytest
 
-from tests.brute_force import Archives
-from tests.comparing import assert_same_rows
+from tests.brute_force import unzip
+from tests.comparing import assert_same_rows, run_sql
 from wickline.queries import feed, ingest, labels
 from wickline.queries.sql import statement
 
-INGESTED = "(SELECT * EXCLUDE (fetch_id) FROM ingested)"
-
-REFRESHED_STORE = f"""
-WITH fresh AS {INGESTED}, stored AS (
-    SELECT * FROM fresh UNION ALL SELECT * FROM candles ANTI JOIN fresh USING (symbol, timeframe)
-)
-SELECT symbol, timeframe,
-       if(written, if(n_old > 0, 'replaced', 'created'), if(n_old > 0, 'kept', 'no_data')) AS action,
-       coalesce(n_old, 0) AS n_before, count(open_time) AS n_candles,
-       min(open_time) AS first_time, max(open_time) AS last_time
-FROM (SELECT symbol, timeframe FROM archives UNION SELECT * FROM watchlist)
-FULL JOIN (SELECT symbol, timeframe, count(*) AS n_old FROM candles GROUP BY ALL) USING (symbol, timeframe)
-LEFT JOIN (SELECT DISTINCT symbol, timeframe, true AS written FROM fresh) USING (symbol, timeframe)
-LEFT JOIN stored USING (symbol, timeframe)
-GROUP BY ALL
-"""
-
-MERGED_STORE = f"""
-WITH fresh AS {INGESTED}, same AS (SELECT * FROM fresh INTERSECT SELECT * FROM candles)
-SELECT *, 'kept' AS action FROM candles ANTI JOIN fresh USING (symbol, timeframe, open_time)
-UNION ALL SELECT *, 'inserted' FROM fresh ANTI JOIN candles USING (symbol, timeframe, open_time)
-UNION ALL SELECT *, 'unchanged' FROM same
-UNION ALL SELECT *, 'updated' FROM (FROM fresh EXCEPT FROM same) SEMI JOIN candles USING (symbol, timeframe, open_time)
-"""
-
-MISSING_MONTHS = f"""
-SELECT symbol, timeframe, archive_month, count(verdict) AS n_attempts, arg_max(verdict, fetch_id) AS last_verdict,
-       CASE WHEN n_attempts = 0 THEN 'fetch' WHEN last_verdict = 'missing' THEN 'skip' ELSE 'retry' END AS action
-FROM (
-    SELECT symbol, timeframe, archive_month FROM ({statement("archive_manifest")})
-    EXCEPT SELECT symbol, timeframe, archive_month FROM verdicts WHERE verdict = 'ok'
-    EXCEPT SELECT symbol, timeframe, date_trunc('month', open_time)::DATE FROM candles
-) LEFT JOIN verdicts USING (symbol, timeframe, archive_month)
-GROUP BY symbol, timeframe, archive_month
-"""
+pytestmark = [pytest.mark.concurrent, pytest.mark.parametrize("tables", ["sample", "odd"])]
+
+QUERIES = {
+    "archive_verdicts": ingest.validate_archives,
+    "archived_candles": ingest.ingest_candles,
+    "refreshed_series": ingest.refresh_candle_store,
+    "merged_candles": ingest.merge_archives_into_store,
+    "months_without_data": ingest.missing_months_plan,
+    "archived_labels": labels.archives_to_labels,
+    "winning_archive_lines": feed.stream_archive_ingest,
+    "feed_against_archives": feed.reconcile_feed_with_archives,
+}
 
-FEED_AGAINST_ARCHIVES = f"""
-WITH feed AS (
-    SELECT symbol, open_time, [open, high, low, close, volume, taker_buy_base]::FLOAT[] AS live
-    FROM ({statement("stream_closed_candles")})
-), archive AS (
-    SELECT symbol, open_time, [open, high, low, close, volume, taker_buy_base] AS published
-    FROM ingested JOIN (SELECT symbol, min(open_time) AS t0, max(open_time) AS t1 FROM feed GROUP BY ALL) USING (symbol)
-    WHERE timeframe = '5m' AND open_time BETWEEN t0 AND t1
-)
-SELECT symbol, open_time,
-       CASE WHEN published IS NULL THEN 'feed_only' WHEN live IS NULL THEN 'archive_only'
-            WHEN live = published THEN 'equal' ELSE 'differs' END AS finding,
-       CASE WHEN live IS NOT NULL AND published IS NOT NULL
-            THEN len(list_filter(range(1, 7), lambda i: live[i] IS DISTINCT FROM published[i]))::INTEGER
-       END AS n_differences,
-       live[4] AS feed_close, published[4] AS archive_close
-FROM feed FULL JOIN archive USING (symbol, open_time)
-"""
 
-EXPECTED = {
-    ingest.unzip_archive_lines: "SELECT * FROM unzipped",
-    ingest.validate_archives: "SELECT * FROM verdicts",
-    ingest.ingest_candles: INGESTED,
-    ingest.refresh_candle_store: REFRESHED_STORE,
-    ingest.merge_archives_into_store: MERGED_STORE,
-    ingest.missing_months_plan: MISSING_MONTHS,
-    labels.archives_to_labels: statement("label_candles", candles=INGESTED),
-    feed.stream_archive_ingest: "SELECT * FROM ingested",
-    feed.reconcile_feed_with_archives: FEED_AGAINST_ARCHIVES,
-}
+def test_lines(spark, folders, tables):
+    assert_same_rows(ingest.unzip_archive_lines(spark, folders[tables]), unzip(folders[tables])["unzipped"])
 
 
-@pytest.mark.concurrent
-@pytest.mark.parametrize("tables", ["sample", "odd"])
-@pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_matches_unzipping_in_memory(spark, folders, query, tables):
-    expected = Archives(folders[tables]).sql(EXPECTED[query])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query(spark, folders, name, tables):
+    expected = run_sql(statement(name), folders[tables], **unzip(folders[tables]))
     assert expected.num_rows
-    assert_same_rows(query(spark, folders[tables]), expected)
+    assert_same_rows(QUERIES[name](spark, folders[tables]), expected)

@@ -8,28 +8,6 @@ from tests.comparing import run_sql
 from wickline.queries import feed, market
 from wickline.queries.sql import statement
 
-SORTED_INPUTS = f"""
-SELECT timeframe, feature_name, list(input ORDER BY input) AS sorted
-FROM (UNPIVOT ({statement("candle_features")}) ON COLUMNS('^feature_') INTO NAME feature_name VALUE input)
-GROUP BY ALL
-"""
-
-SORTED_LAGS = f"""
-SELECT date_trunc('hour', received_at) AS hour_start, kind,
-       list_sort(list(floor((epoch_us(received_at) - epoch_us(event_time)) / 1000))) AS sorted
-FROM feed_messages JOIN ({statement("stream_parse_messages")}) USING (seq)
-WHERE event_time IS NOT NULL
-GROUP BY ALL
-"""
-
-ACTIVE_SYMBOLS = """
-WITH active AS (SELECT open_time::DATE AS day, symbol FROM candles WHERE number_of_trades > 0)
-SELECT day, count(*) AS n_candles, count(DISTINCT symbol) AS symbols_day,
-       (SELECT count(DISTINCT symbol) FROM active WHERE day BETWEEN today.day - 29 AND today.day) AS symbols_30_days
-FROM active AS today
-GROUP BY day
-"""
-
 
 @pytest.fixture(params=["data_dir", "odd_dir"])
 def folder(request):
@@ -49,15 +27,17 @@ def check_percentiles(estimates, groups, n_percents):
 
 
 def test_feature_quantiles(spark, folder):
-    check_percentiles(market.feature_quantiles(spark, folder), run_sql(SORTED_INPUTS, folder), n_percents=7)
+    exact = run_sql(statement("sorted_model_inputs"), folder)
+    check_percentiles(market.feature_quantiles(spark, folder), exact, n_percents=7)
 
 
 def test_feed_lag_percentiles(spark, folder):
-    check_percentiles(feed.feed_lag_percentiles(spark, folder), run_sql(SORTED_LAGS, folder), n_percents=3)
+    exact = run_sql(statement("sorted_feed_lags"), folder)
+    check_percentiles(feed.feed_lag_percentiles(spark, folder), exact, n_percents=3)
 
 
 def test_active_symbols(spark, folder):
-    exact = {row["day"]: row for row in run_sql(ACTIVE_SYMBOLS, folder).to_pylist()}
+    exact = {row["day"]: row for row in run_sql(statement("active_symbols_exact"), folder).to_pylist()}
     rows = market.active_symbols_estimate(spark, folder).collect()
     assert sorted(row.active_date for row in rows) == sorted(exact)
     for row in rows:

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.brute_force import Archives
+from tests.brute_force import unzip
 from tests.comparing import assert_same_rows, run_sql
 from wickline.queries import feed, models
 from wickline.queries.sql import statement
@@ -16,16 +16,6 @@ from wickline.schema import CANDLE_KEY, FOLD_KEY, SERIES
 pytestmark = [pytest.mark.concurrent, pytest.mark.parametrize("tables", ["sample", "odd"])]
 
 PROBABILITIES = ["p_down", "p_flat", "p_up"]
-INGESTED = "(SELECT * EXCLUDE (fetch_id) FROM ingested)"
-MERGED = f"(FROM {INGESTED} UNION ALL FROM main.candles ANTI JOIN ingested USING (symbol, timeframe, open_time))"
-TEST_ROWS = f"(SELECT * FROM ({statement('walk_forward_folds')}) WHERE fold_role = 'test')"
-
-
-def fold_sizes(candles=None):
-    return f"""
-    SELECT symbol, timeframe, fold, 4 * n_test AS n_train, n_test, accuracy AS baseline_accuracy
-    FROM ({statement("majority_baseline_accuracy", candles)})
-    """
 
 
 def matrix_of(folder) -> pd.DataFrame:
@@ -44,9 +34,9 @@ def by_key(rows) -> pd.DataFrame:
     return rows.toArrow().to_pandas().sort_values(list(CANDLE_KEY), ignore_index=True)
 
 
-def checked(result, expected) -> pd.DataFrame:
-    """The result, once the columns that are known exactly have been compared."""
-    rows = result.toArrow()
+def checked(result, known_part: str, folder: str) -> pd.DataFrame:
+    """The result, once the columns that SQL can state have been compared."""
+    rows, expected = result.toArrow(), run_sql(statement(known_part), folder, **unzip(folder))
     assert expected.num_rows
     assert_same_rows(rows.select(expected.column_names), expected)
     return rows.to_pandas()
@@ -61,73 +51,47 @@ def check_fold_scores(scores: pd.DataFrame, tables: str) -> None:
 
 
 def test_walk_forward_models_learn_and_hold_up_out_of_sample(spark, folders, tables):
-    expected = run_sql(fold_sizes(), folders[tables])
-    check_fold_scores(checked(models.walk_forward_validate(spark, folders[tables]), expected), tables)
+    scores = models.walk_forward_validate(spark, folders[tables])
+    check_fold_scores(checked(scores, "fold_sizes", folders[tables]), tables)
 
 
 def test_purging_takes_one_horizon_off_the_training_rows(spark, folders, tables):
-    sizes = f"SELECT symbol, timeframe, fold, n_train - 16 AS n_train, n_test FROM ({fold_sizes()}) WHERE n_test > 4"
-    scores = checked(models.purged_walk_forward_validate(spark, folders[tables]), run_sql(sizes, folders[tables]))
-    check_fold_scores(scores, tables)
+    scores = models.purged_walk_forward_validate(spark, folders[tables])
+    check_fold_scores(checked(scores, "purged_fold_sizes", folders[tables]), tables)
 
 
 def test_models_from_archives_skip_faulty_fetches_and_short_series(spark, folders, tables):
-    expected = Archives(folders[tables]).sql(fold_sizes(INGESTED))
-    check_fold_scores(checked(models.archives_to_models(spark, folders[tables]), expected), tables)
+    scores = models.archives_to_models(spark, folders[tables])
+    check_fold_scores(checked(scores, "archived_fold_sizes", folders[tables]), tables)
 
 
 def test_every_test_row_gets_a_prediction(spark, folders, tables):
-    tests = f"SELECT symbol, timeframe, open_time, fold, (target + 1)::INTEGER AS label FROM {TEST_ROWS}"
-    rows = checked(models.walk_forward_predictions(spark, folders[tables]), run_sql(tests, folders[tables]))
+    rows = checked(models.walk_forward_predictions(spark, folders[tables]), "tested_rows", folders[tables])
     assert set(rows.prediction) == {0, 1, 2}
     assert (rows.groupby(list(FOLD_KEY)).prediction.nunique() > 1).mean() >= 1 / 3
 
 
 def test_class_report_has_every_class_of_every_series(spark, folders, tables):
-    actual = f"""
-    SELECT symbol, timeframe, label, count(*) FILTER (target + 1 = label) AS n_actual
-    FROM (SELECT *, unnest([0, 1, 2]) AS label FROM {TEST_ROWS})
-    GROUP BY ALL
-    """
-    report = checked(models.walk_forward_class_report(spark, folders[tables]), run_sql(actual, folders[tables]))
+    report = checked(models.walk_forward_class_report(spark, folders[tables]), "tested_class_counts", folders[tables])
     totals = report.groupby(list(SERIES)).sum()
     assert totals.n_actual.equals(totals.n_predicted)
 
 
 def test_payoffs_add_up_to_the_moves_of_all_test_rows(spark, folders, tables):
-    moves = f"""
-    SELECT symbol, timeframe, count(*) AS n_rows, count(*) FILTER (target = 1) AS n_up,
-           sum((exit_close::DOUBLE - close) / atr) AS total
-    FROM ({statement("judged_rows")}) SEMI JOIN {TEST_ROWS} USING (symbol, timeframe, open_time)
-    WHERE full_horizon AND atr <> 0
-    GROUP BY ALL
-    """
     payoffs = models.walk_forward_payoff(spark, folders[tables]).selectExpr("*", "n_rows * mean_move_atrs AS total")
     totals = payoffs.groupBy(*SERIES).sum("n_rows", "n_up", "total").toDF(*SERIES, "n_rows", "n_up", "total")
-    checked(totals, run_sql(moves, folders[tables]))
+    checked(totals, "tested_moves", folders[tables])
 
 
 def test_saved_models_score_later_candles_as_the_unsaved_ones_do(spark, folders, tables):
-    unseen = f"""
-    SELECT symbol, timeframe, open_time, label
-    FROM ({statement("training_matrix", MERGED)})
-    JOIN (SELECT symbol, timeframe, max(open_time) AS stored FROM candles GROUP BY ALL) USING (symbol, timeframe)
-    SEMI JOIN ({fold_sizes()}) USING (symbol, timeframe)
-    WHERE open_time > stored
-    """
-    rows = checked(models.score_with_saved_models(spark, folders[tables]), Archives(folders[tables]).sql(unseen))
+    rows = checked(models.score_with_saved_models(spark, folders[tables]), "rows_after_training", folders[tables])
     assert rows.prediction.equals(rows.unsaved_prediction)
     if tables == "sample":
         assert (rows.prediction == rows.label).mean() >= 0.3
 
 
 def test_live_signals_agree_with_batch_scoring(spark, folders, tables):
-    expected = f"""
-    SELECT symbol, open_time, seq, close + 2 * atr AS take_profit, close - atr AS stop_loss,
-           symbol IN (SELECT symbol FROM ({fold_sizes()}) WHERE timeframe = '5m') AS has_model
-    FROM ({statement("stream_live_features")})
-    """
-    rows = checked(feed.stream_live_signals(spark, folders[tables]), run_sql(expected, folders[tables]))
+    rows = checked(feed.stream_live_signals(spark, folders[tables]), "live_barrier_prices", folders[tables])
     assert set(rows.has_model) == {True, False}
     assert rows.prediction.equals(rows.batch_prediction)
     assert rows.prediction.notna().equals(rows.has_model)

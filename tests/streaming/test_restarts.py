@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from tests.brute_force import Archives
+from tests.brute_force import unzip
 from tests.builders import frame, millis, payload, table
 from tests.comparing import assert_same_rows, run_sql
 from tests.streaming.landing import Log
@@ -51,9 +51,9 @@ def test_store_upserts_do_not_depend_on_arrival_order(spark, odd_dir, log, folde
 def test_archive_ingest_converges_on_the_batch_store(spark, odd_dir, log, folder, tmp_path):
     fetches = pq.read_table(f"{odd_dir}/archives.parquet").sort_by("fetch_id")
     job = ArchiveIngest(spark, folder, Table(spark, str(tmp_path / "store"), BY_SERIES_AND_MONTH))
-    result, expected = log.replay(lambda: job, [fetches[5:6], fetches[6:], fetches[:5]], "archives"), Archives(odd_dir)
-    assert_same_rows(result, expected.sql("SELECT * FROM ingested"))
-    assert_same_rows(job.dropped(), expected.sql("SELECT * FROM verdicts WHERE verdict <> 'ok'"))
+    result, lines = log.replay(lambda: job, [fetches[5:6], fetches[6:], fetches[:5]], "archives"), unzip(odd_dir)
+    assert_same_rows(result, run_sql(statement("winning_archive_lines"), odd_dir, **lines))
+    assert_same_rows(job.dropped(), run_sql(f"{statement('archive_verdicts')} WHERE verdict <> 'ok'", odd_dir, **lines))
 
 
 def test_a_late_message_joins_two_sessions_across_midnight(spark, log, folder):

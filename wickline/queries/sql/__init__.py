@@ -1,16 +1,20 @@
 """What the queries return, stated independently in DuckDB's SQL over the input tables.
 
+A file named after a query gives that query's whole result. The others give shared steps, or the part of
+a result that does not depend on trees or estimates. SQL cannot unzip, so those about archives also need
+the tables ``unzipped`` (their lines) and ``unreadable`` (the ``fetch_id`` of each corrupt one).
+
 A file may use the results of others as tables by naming them in a ``-- uses:`` line. There,
-``candle_features of hourly_candles as hours`` runs one file on the candles that another gives.
+``candle_features with candles from hourly_candles as hourly`` runs one file on the result of another.
 """
 
 import re
 from importlib.resources import files
 
 
-def statement(name: str, candles: str | None = None) -> str:
-    """The named file's SQL with all that it uses in front, optionally reading another table as ``candles``."""
-    tables = ({"candles": f"SELECT * FROM {candles}\n"} if candles else {}) | _with_dependencies(name)
+def statement(name: str, **replaced: str) -> str:
+    """The named file's SQL with all that it uses in front. Keywords put other tables in place of input tables."""
+    tables = {table: f"SELECT * FROM {source}\n" for table, source in replaced.items()} | _with_dependencies(name)
     definitions = ",\n".join(f"{table} AS (\n{text})" for table, text in tables.items())
     return f"WITH {definitions}\nSELECT * FROM {name}\n"
 
@@ -24,6 +28,8 @@ def _with_dependencies(name: str) -> dict[str, str]:
     text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
     header = " ".join(re.findall(r"^-- uses: (.*)$", text, re.MULTILINE))
     tables: dict[str, str] = {}
-    for used, source, alias in re.findall(r"(\w+)(?: of (\w+) as (\w+))?", header):
-        tables |= _with_dependencies(source) | {alias: statement(used, source)} if source else _with_dependencies(used)
+    for used, table, source, alias in re.findall(r"(\w+)(?: with (\w+) from (\w+) as (\w+))?", header):
+        tables |= _with_dependencies(source or used)
+        if source:
+            tables[alias] = statement(used, **{table: source})
     return tables | {name: text}

@@ -1,4 +1,4 @@
--- uses: label_candles of backfilled_candles as restated, label_candles
+-- uses: label_candles with candles from backfilled_candles as restated, label_candles
 WITH moves AS (
     SELECT symbol, timeframe, count(original.target) AS n_before, count(restated.target) AS n_after,
            count(*) FILTER (original.target <> restated.target) AS n_relabelled,

@@ -1,4 +1,4 @@
--- uses: judged_rows of extended_candles as extended
+-- uses: judged_rows with candles from extended_candles as extended
 SELECT entry.symbol, entry.open_time, entry.horizon, entry.target, live.seq AS emitted_seq
 FROM extended AS entry
 JOIN extended AS final ON final.symbol = entry.symbol AND final.row_index = entry.row_index + entry.horizon
