@@ -82,4 +82,4 @@ def test_a_stopped_backfill_is_finished_by_repeating_it(spark, odd_dir):
 
     backfilled = run_sql(statement("backfilled_candles"), odd_dir)
     assert_same_rows(store.read(), backfilled)
-    assert_same_rows(labels.read(), run_sql(statement("label_candles", "stored"), odd_dir, stored=backfilled))
+    assert_same_rows(labels.read(), run_sql(statement("label_candles", candles="stored"), odd_dir, stored=backfilled))

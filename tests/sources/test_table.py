@@ -48,6 +48,15 @@ def test_replacing_a_series_removes_its_old_rows_and_touches_no_other(spark, fil
     assert data_files(tmp_path / "timeframe=1d/symbol=B") == untouched != set()
 
 
+def test_a_column_lasts_as_long_as_any_row_that_has_it(spark, tmp_path):
+    store, plain = Table(spark, str(tmp_path)), frame(spark, "candles", monthly("A", [1.0]))
+    store.write(frame(spark, "candles", monthly("B", [1.0])).withColumn("last_seq", F.lit(7)))
+    store.replace(plain, per=SERIES)
+    assert dict(store.read().select("symbol", "last_seq").collect()) == {"A": None, "B": 7}
+    store.replace(plain)
+    assert_same_rows(store.read(), plain)
+
+
 def test_replacing_everything_drops_series_that_are_gone(spark, fill):
     store = fill(monthly("A", [1.0]) + monthly("B", [1.0]) + monthly("", [1.0]))
     store.replace(frame(spark, "candles", monthly("A", [2.0])))

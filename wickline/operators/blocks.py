@@ -24,12 +24,14 @@ BLOCK = "series_block"
 # If set, every series with more rows than this is cut into blocks of at most this many.
 BLOCK_ROWS = "spark.wickline.blockRows"
 
-_MIN_BLOCK_ROWS = 30_000
 _MIN_WHOLE_ROWS = 250_000
 _MAX_WHOLE_ROWS = 1_000_000
+# Blocks are hashed to tasks, so it takes several per core to even them out.
+_BLOCKS_PER_SHARE = 8
+_MIN_BLOCK_ROWS = 30_000
 _MIN_TASK_ROWS = 5_000
+# Under dynamic allocation a session can start out with next to no cores.
 _MIN_CORES = 8
-_BLOCKS_PER_SHARE = 8
 _SLOTS_PER_BLOCK = 64
 _TIME_TO_TICKS = {"timestamp_ntz": to_micros, "timestamp": F.unix_micros, "date": F.unix_date}
 

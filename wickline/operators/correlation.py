@@ -4,7 +4,7 @@ Two markets are compared over just the times they share, so no sketch or index c
 But the pairs need never exist as rows. Symbols are dealt into panels of bounded size, and a panel's
 values at one time form one vector. A task streams the vectors of two panels, adds up their moment
 matrices, and returns only the pairs that pass the thresholds. Its memory depends on the panel size
-alone, and panels meet only at times at which both have data.
+alone, and panels meet only at times at which two of their symbols have data.
 """
 
 import math
@@ -51,9 +51,10 @@ def strong_correlations(
         .agg(F.collect_list(F.struct("seat", "value")).alias("vector"))
     )
     panel_pair = F.expr("CAST(panel_b * (panel_b + 1L) DIV 2 + panel_a AS INT)")
+    has_a_pair = F.expr("panel_a < panel_b OR (panel_a = panel_b AND size(vector_a) > 1)")
     found = (
         _suffixed(vectors, "a")
-        .join(_suffixed(vectors, "b"), F.expr("open_time_a = open_time_b AND panel_a <= panel_b"))
+        .join(_suffixed(vectors, "b"), F.expr("open_time_a = open_time_b") & has_a_pair)
         .withColumn("panel_pair", panel_pair)
         .repartitionById(shuffle_partitions(spark), "panel_pair")
         .sortWithinPartitions("panel_pair", "open_time_a")

@@ -122,9 +122,9 @@ def label_candles(features: DataFrame, rule: BarrierRule = DEFAULT_RULE) -> Data
     return judged.select(*(aside.get(name, name) for name in kept), "target").toDF(*kept, "target")
 
 
-def outcome_counts(outcomes: tuple[str, ...] = OUTCOMES) -> list[Column]:
+def outcome_counts() -> list[Column]:
     """Aggregates ``n_take_profit``, ``n_stop_loss`` and so on."""
-    return [F.count_if(F.col("outcome") == outcome).alias(f"n_{outcome}") for outcome in outcomes]
+    return [F.count_if(F.col("outcome") == outcome).alias(f"n_{outcome}") for outcome in OUTCOMES]
 
 
 def target_counts() -> list[Column]:

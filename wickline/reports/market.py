@@ -31,10 +31,10 @@ def latest_screen(features: DataFrame, stale_after_seconds: int = HOUR) -> DataF
         .groupBy("symbol")
         .agg(F.max("open_time").alias("open_time"), *(F.max_by(name, "open_time").alias(name) for name in values))
     )
-    newest = latest.select(F.max("open_time")).scalar()
-    screen = latest.withColumn("stale", F.col("open_time") < newest - seconds(stale_after_seconds)).withColumn(
-        "weakness", F.when(~F.col("stale"), -millionths(F.col("feature_dist_ema_200")))
-    )
+    stale = F.col("open_time") < latest.select(F.max("open_time")).scalar() - seconds(stale_after_seconds)
+    # Ranks count smaller values, so the strongest trend needs the smallest.
+    weakness = F.when(~F.col("stale"), -millionths(F.col("feature_dist_ema_200")))
+    screen = latest.withColumn("stale", stale).withColumn("weakness", weakness)
     ranks = Lookup(ranked_values(screen.where("NOT stale"), [], "weakness"), ["weakness"], max_rows=latest.count())
     ranked = ranks.join(screen, spread_by="symbol").unionByName(screen.where("stale"), allowMissingColumns=True)
     return ranked.select(

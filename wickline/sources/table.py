@@ -103,22 +103,22 @@ class Table:
         return self._scan_groups(groups).drop(_PERIOD)
 
     def write(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Replace the partitions that ``rows`` fall into.
+        """Replace the partitions that ``rows`` fall into. Columns that only one side has are null on the other.
 
         ``clustered`` saves a shuffle for rows that already lie together in bounded groups, as after a scan.
         """
-        arranged = self.layout.arrange(rows, clustered)
+        arranged, schema = self.layout.arrange(rows, clustered), rows.schema
         if self.exists():
+            schema = StructType([*schema, *(field for field in self._schema() if field.name not in schema.names)])
             self._write_partitions(arranged)
         elif self._layout_file.read_json():
-            left_by_failed_write = self._files(rows.schema)
+            left_by_failed_write = self._files(schema)
             self._write_partitions(arranged)
-            self._empty_partitions(self._files(rows.schema).intersect(left_by_failed_write), rows.schema)
+            self._empty_partitions(self._files(schema).intersect(left_by_failed_write), schema)
         else:
             self._claim_location()
             self._write_partitions(arranged, "append")
-        if self._schema_file.read_json() != (schema := rows.schema.toNullable().jsonValue()):
-            self._schema_file.write_json(schema)
+        self._save_schema(schema)
 
     def replace(self, rows: DataFrame, per: Sequence[str] = (), clustered: bool = False) -> None:
         """Replace the whole content or, with ``per``, only the groups (such as series) found in ``rows``."""
@@ -134,6 +134,8 @@ class Table:
         outdated = after.intersect(before)
         if per:
             outdated = outdated.join(after.subtract(before), list(per), "left_semi")
+        else:
+            self._save_schema(rows.schema)
         self._empty_partitions(outdated, rows.schema)
 
     def clear(self, groups: DataFrame) -> None:
@@ -180,6 +182,11 @@ class Table:
         nulls = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in blanks.columns}
         self._write_partitions(blanks.withColumns(nulls))
 
+    def _save_schema(self, schema: StructType) -> None:
+        description = schema.toNullable().jsonValue()
+        if self._schema_file.read_json() != description:
+            self._schema_file.write_json(description)
+
     def _schema(self) -> StructType:
         if saved := self._schema_file.read_json():
             return StructType.fromJson(saved)
