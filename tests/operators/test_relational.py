@@ -13,20 +13,34 @@ from tests.explaining import plan_nodes
 from wickline.operators.as_of import as_of_join
 from wickline.operators.components import connected_components
 from wickline.operators.correlation import strong_correlations
-from wickline.operators.joins import Lookup
+from wickline.operators.joins import BROADCAST_BYTES, Lookup
 from wickline.operators.ranks import ranked_values
 from wickline.session import configured
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_too_large_to_broadcast_is_salted(spark, nothing_broadcast, how):
-    rows = spark.range(300).selectExpr("if(id < 200, 0, id % 7) AS key", "id")
+def test_a_lookup_too_large_to_broadcast_salts_its_hot_keys(spark, nothing_broadcast, how):
+    rows = spark.range(3000).selectExpr("if(id < 2000, 0, id % 7) AS key", "id")
     facts = spark.range(4).selectExpr("id AS key", "id * 10 AS fact")
     joined = Lookup(facts, ["key"]).join(rows, how, spread_by="id")
-    assert "BroadcastExchange" not in plan_nodes(joined)
+    assert "Generate" in plan_nodes(joined)
     assert_same_rows(joined, rows.join(facts, "key", how))
 
 
+def test_a_large_lookup_without_hot_keys_is_not_multiplied(spark, nothing_broadcast):
+    rows = spark.range(3000).selectExpr("id % 100 AS key", "id")
+    facts = spark.range(100).selectExpr("id AS key", "id * 10 AS fact")
+    assert "Generate" not in plan_nodes(Lookup(facts, ["key"]).join(rows, spread_by="id"))
+
+
+@pytest.mark.parametrize(("width", "is_broadcast"), [(10, True), (10_000, False)])
+def test_a_lookup_is_measured_in_bytes(spark, width, is_broadcast):
+    facts = spark.range(5).selectExpr("id", f"array(repeat('x', {width})) AS notes")
+    with configured(spark, {BROADCAST_BYTES: 5_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = Lookup(facts, ["id"]).join(spark.range(9), spread_by=None)
+        assert ("BroadcastExchange" in plan_nodes(joined)) == is_broadcast
+
+
 def test_as_of_join_takes_the_latest_fact_at_or_before(spark):
     rows = records(spark, [{"key": key, "time": at(row)} for key in "ab" for row in (0, 1, 2, 9)])
     facts = records(spark, [{"key": "a", "time": at(row), "level": level} for row, level in ((1, 5), (3, 9), (4, 2))])

@@ -38,11 +38,7 @@ def count_cells(
     quantiles = F.expr(f"array({', '.join(f'{edge / max_bins}D' for edge in range(1, max_bins))})")
     edges = F.array(*(F.percentile_approx(input_value(name), quantiles, _QUANTILE_ACCURACY) for name in inputs))
     # A lookup is computed once, so counting and the saved model use the same estimates of the edges.
-    groups = Lookup(
-        rows.groupBy(*keys).agg(edges.alias("edges"), F.count("*").alias("n_train")),
-        keys,
-        row_bytes=64 + 9 * max_bins * len(inputs),
-    )
+    groups = Lookup(rows.groupBy(*keys).agg(edges.alias("edges"), F.count("*").alias("n_train")), keys)
     bins = [f"_bin_{index}" for index in range(len(inputs))]
     return (
         _with_bins(groups.join(rows), inputs, bins, max_bins, max_cells)

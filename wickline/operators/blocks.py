@@ -62,7 +62,7 @@ def assign_blocks(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
     if longest <= whole_rows:
         return rows.repartition(n_tasks, *keys).select("*", F.lit(None).cast("long").alias(BLOCK, metadata=metadata))
 
-    cutter = _Cutter(rows, keys, order, whole_rows, block_rows, max_long_series=total // whole_rows)
+    cutter = _Cutter(rows, keys, order, whole_rows, block_rows)
     block = floor_div(cutter.tick(F.col(order)), F.col("_width")).alias(BLOCK, metadata=metadata)
     return cutter.join(cutter.widths(), "left").select(*rows.columns, block).repartition(n_tasks, *keys, BLOCK)
 
@@ -82,7 +82,6 @@ class _Cutter:
     order: str
     whole_rows: int
     block_rows: int
-    max_long_series: int
 
     def tick(self, position: Column) -> Column:
         """A value of the ordering column as an integer."""
@@ -91,8 +90,7 @@ class _Cutter:
 
     def join(self, per_long_series: DataFrame, how: str) -> DataFrame:
         """The rows with facts about their series."""
-        lookup = Lookup(per_long_series, self.keys, max_rows=self.max_long_series)
-        return lookup.join(self.rows, how, spread_by=self.order)
+        return Lookup(per_long_series, self.keys, stored=True).join(self.rows, how, spread_by=self.order)
 
     def widths(self) -> DataFrame:
         """For each long series, a ``_width`` in ticks at which no block has more than ``block_rows`` rows.
@@ -108,7 +106,8 @@ class _Cutter:
         width = F.col("_slot") * F.greatest(F.floor(self.block_rows / size), F.lit(1))
         too_full = (size > self.block_rows) & (span > 0)
 
-        unsettled, settled = self.rows.groupBy(*self.keys).agg(extent).where(size > self.whole_rows), []
+        unsettled = checkpoint(self.rows.groupBy(*self.keys).agg(extent).where(size > self.whole_rows))
+        settled = []
         while not settled or not unsettled.isEmpty():
             measured = checkpoint(
                 self.join(unsettled.select(*self.keys, slot.alias("_slot")), "inner")

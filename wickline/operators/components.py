@@ -18,22 +18,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     downward = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
     links = checkpoint(downward.where("node != root").distinct())
-    max_links = links.count()
     while not _all_stars(links):
-        links = checkpoint(_small_star(_large_star(links, max_links), max_links))
+        links = checkpoint(_small_star(_large_star(links)))
     return links
 
 
-def _large_star(links: DataFrame, max_links: int) -> DataFrame:
+def _large_star(links: DataFrame) -> DataFrame:
     """Hand every node's greater neighbours over to its least neighbour."""
-    least = Lookup(_least_neighbours(links).toDF("root", "least"), ["root"], max_rows=max_links)
+    least = Lookup(_least_neighbours(links).toDF("root", "least"), ["root"], stored=True)
     joined = least.join(links, "left", spread_by="node")
     return joined.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
-def _small_star(links: DataFrame, max_links: int) -> DataFrame:
+def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and its lesser neighbours, to the least of them."""
-    joined = Lookup(_least_neighbours(links), ["node"], max_rows=max_links).join(links, spread_by="root")
+    joined = Lookup(_least_neighbours(links), ["node"], stored=True).join(links, spread_by="root")
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 

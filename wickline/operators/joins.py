@@ -2,35 +2,69 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wickline.scratch import checkpoint
+from wickline.session import shuffle_partitions
 
 BROADCAST_BYTES = "spark.wickline.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
-_SALTS = 64
+_LEAST_ROWS_PER_SALT = 256
 
 
 class Lookup:
-    """A table with one row per key and a known bound on its size.
+    """A table with one row per key, whose size decides how it is joined.
 
-    Unless the caller can prove a bound (``max_rows``), the table is computed once and counted. If it
-    fits ``spark.wickline.broadcastBytes`` it is broadcast, and the large side is not shuffled.
-    Otherwise the join is salted, which spreads a hot key over many tasks.
+    The table is computed once, unless it comes straight from ``stored`` rows, and its rows and bytes are
+    measured. If it fits ``spark.wickline.broadcastBytes`` it is broadcast, and the large side is not
+    shuffled. Otherwise both sides are, and only the keys that outweigh a task's share are salted.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], row_bytes: int = 64, max_rows: int | None = None) -> None:
-        self.table = checkpoint(table) if max_rows is None else table
+    def __init__(self, table: DataFrame, keys: Sequence[str], stored: bool = False) -> None:
+        self.table = table if stored else checkpoint(table)
         self.keys = list(keys)
-        self.size = self.table.count() if max_rows is None else max_rows
+        row_bytes = _bytes_in_memory(F.struct(*self.table.columns), self.table.schema)
+        self.size, n_bytes = self.table.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
         budget = int(table.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
-        self._fits_broadcast = self.size * row_bytes <= budget
+        self._fits_broadcast = n_bytes <= budget
 
-    def join(self, rows: DataFrame, how: str = "inner", spread_by: str = "open_time") -> DataFrame:
-        """Join ``rows`` (the left side) with the table. ``spread_by`` must vary within a hot key."""
+    def join(self, rows: DataFrame, how: str = "inner", spread_by: str | None = "open_time") -> DataFrame:
+        """Join ``rows`` (the left side) with the table.
+
+        ``spread_by`` must vary within a hot key; ``None`` says that no key can be hot.
+        """
         if self._fits_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), _SALTS))
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        hot = None if spread_by is None or rows.isStreaming else self._hot_keys(rows)
+        if hot is None or hot.isEmpty():
+            return rows.join(self.table, self.keys, how)
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            return side.join(F.broadcast(hot), self.keys, "left").withColumn("_salt", salt).drop("_salts")
+
+        salts = F.coalesce("_salts", F.lit(1))
+        copies = salted(self.table, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted(rows, F.pmod(F.hash(spread_by), salts)).join(copies, [*self.keys, "_salt"], how).drop("_salt")
+
+    def _hot_keys(self, rows: DataFrame) -> DataFrame:
+        """The keys above a task's share of the rows, so fewer than there are tasks, and the salts each needs."""
+        counts = checkpoint(rows.groupBy(*self.keys).agg(F.count("*").alias("_rows")))
+        total = counts.agg(F.zeroifnull(F.sum("_rows"))).first()[0]
+        share = max(_LEAST_ROWS_PER_SALT, total / shuffle_partitions(rows.sparkSession))
+        salts = F.ceil(F.col("_rows") / share).cast("int")
+        return counts.where(F.col("_rows") > share).select(*self.keys, salts.alias("_salts"))
+
+
+def _bytes_in_memory(value: Column, data_type: T.DataType) -> Column:
+    """A slot of eight bytes for every value, plus the content of those that vary in length."""
+    slot = F.lit(8).cast("long")
+    if isinstance(data_type, T.StringType | T.BinaryType):
+        return slot + F.zeroifnull(F.octet_length(value))
+    if isinstance(data_type, T.StructType):
+        return sum((_bytes_in_memory(value[field.name], field.dataType) for field in data_type), slot)
+    if isinstance(data_type, T.ArrayType):
+        items = F.aggregate(value, slot, lambda total, item: total + _bytes_in_memory(item, data_type.elementType))
+        return F.coalesce(items, slot)
+    return slot

@@ -15,7 +15,7 @@ HOURLY_AND_DAILY = {**HOURLY, "1d": DAY}
 
 def with_step(rows: DataFrame, timeframes: DataFrame, how: str = "inner") -> DataFrame:
     """Add each row's candle length, ``step_seconds``. By default rows of an unknown timeframe are left out."""
-    return Lookup(timeframes, ["timeframe"], max_rows=timeframes.count()).join(rows, how)
+    return Lookup(timeframes, ["timeframe"], stored=True).join(rows, how)
 
 
 def resample(candles: DataFrame, timeframes: DataFrame, lengths: Mapping[str, int] = HOURLY_AND_DAILY) -> DataFrame:

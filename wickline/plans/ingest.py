@@ -44,7 +44,7 @@ def quarantine_archives(archives: DataFrame, path: str) -> DataFrame:
     verdicts = checkpoint(cleaning.validate_archives(archives))
     faulty = verdicts.where(F.col("verdict").isin(*QUARANTINED_VERDICTS))
     bodies = archives.select("fetch_id", "zip_bytes")
-    quarantine = Lookup(faulty, ["fetch_id"], row_bytes=160).join(bodies, spread_by="fetch_id")
+    quarantine = Lookup(faulty, ["fetch_id"]).join(bodies, spread_by=None)
     saved = Snapshots(archives.sparkSession, path).write({"verdicts": verdicts, "quarantine": quarantine})
     return saved.read("verdicts")
 

@@ -72,7 +72,7 @@ def feature_drift(labelled: DataFrame, split: WalkForward = DEFAULT_SPLIT) -> Da
     margin = _TOLERANCE * F.greatest(F.lit(1.0), F.abs("train_min"), F.abs("train_max"))
     outside = F.greatest(F.col("train_min") - F.col("value"), F.col("value") - F.col("train_max")) > margin
     return (
-        Lookup(trained, key, row_bytes=160)
+        Lookup(trained, key)
         .join(values.where(_is("test")))
         .groupBy(*trained.columns)
         .agg(F.avg("value").alias("test_mean"), F.count("*").alias("n_test"), F.count_if(outside).alias("n_outside"))

@@ -35,7 +35,7 @@ def latest_screen(features: DataFrame, stale_after_seconds: int = HOUR) -> DataF
     # Ranks count smaller values, so the strongest trend needs the smallest.
     weakness = F.when(~F.col("stale"), -millionths(F.col("feature_dist_ema_200")))
     screen = latest.withColumn("stale", stale).withColumn("weakness", weakness)
-    ranks = Lookup(ranked_values(screen.where("NOT stale"), [], "weakness"), ["weakness"], max_rows=latest.count())
+    ranks = Lookup(ranked_values(screen.where("NOT stale"), [], "weakness"), ["weakness"])
     ranked = ranks.join(screen, spread_by="symbol").unionByName(screen.where("stale"), allowMissingColumns=True)
     return ranked.select(
         *latest.drop("atr").columns,

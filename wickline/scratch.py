@@ -5,7 +5,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline.session import configured
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Small row groups, checked from the first row on, keep writers and readers small even when single rows are large.
+_TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,3 +36,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, for large results: they are compressed, and can be read column by column.
+
+    The shuffle files that led to them are released at once, since nothing will read them again.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "rows")
+    with configured(spark, {_RELEASE_SHUFFLES: True}):
+        rows.write.options(**_TABLE_OPTIONS).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
