@@ -1,3 +1,4 @@
+from array import array
 from dataclasses import replace
 
 import pytest
@@ -7,13 +8,13 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, records
 from tests.comparing import assert_same_rows
-from wickline.models import boosting, pooled
-from wickline.models.cells import count_cells
+from wickline.models import boosting, distributed, pooled
 from wickline.models.trees import BoostingParams
 from wickline.models.walk_forward import WalkForwardModels
 from wickline.plans import training
 from wickline.reports.predictions import class_report
 from wickline.schema import SERIES
+from wickline.session import configured
 from wickline.sources.table import Table
 
 QUICK = BoostingParams(n_rounds=10, learning_rate=0.3)
@@ -60,25 +61,54 @@ def test_missing_inputs_are_treated_alike_in_training_and_scoring(spark, nothing
         "CASE target WHEN 1 THEN if(minute(open_time) < 30, NULL, double('NaN')) ELSE feature_x END AS feature_x",
         "int(target + 1) AS label",
     )
-    models = boosting.fit(rows, SERIES, ["feature_x"], [QUICK])
+    models = boosting.fit(rows, SERIES, ["feature_x"], QUICK)
     assert boosting.predict(rows, models, SERIES).where("prediction = label").count() == 120
 
 
-@pytest.mark.parametrize(("max_cells", "n_cells"), [(2**20, 32 * 32), (100, 8 * 8)])
-def test_a_task_gets_a_bounded_table_in_which_every_row_counts(spark, max_cells, n_cells):
-    columns = "0 AS key", "id AS open_time", "sin(id) AS a", "cos(id * 7.137) AS b", "int(id % 3) AS label"
-    cells = count_cells(spark.range(400_000).selectExpr(*columns), ["key"], ["a", "b"], 32, max_cells).first().cells
-    assert len(cells) == n_cells
-    assert sum(sum(cell.counts) for cell in cells) == 400_000
+def fit_per_key(rows, inputs, params=QUICK):
+    return boosting.fit(rows, ["key"], inputs, params).withColumn("setting", F.lit(0))
 
 
-def test_more_bins_resolve_a_narrower_class(spark):
-    rows = spark.range(25_600).selectExpr("0 AS key", "id AS open_time", "id AS a", "int(id DIV 300 = 30) AS label")
-    found = {}
-    for max_bins in (32, 256):
-        models = boosting.fit(rows, ["key"], ["a"], [replace(QUICK, max_bins=max_bins)])
-        found[max_bins] = pooled.classify(rows, models).where("prediction = 1 AND label = 1").count()
-    assert found[32] == 0 < 250 < found[256]
+def fit_pooled(rows, inputs, params=QUICK):
+    return distributed.fit(rows, inputs, [params])
+
+
+BOTH_FITS = pytest.mark.parametrize("fit", [fit_per_key, fit_pooled])
+
+
+@BOTH_FITS
+def test_a_narrow_class_is_resolved_in_over_a_million_rows(spark, fit):
+    columns = "0 AS key", "id AS open_time", "id AS a", "sin(id) AS b", "cos(id) AS c"
+    rows = spark.range(1_100_000).selectExpr(*columns, "int(id DIV 13000 = 30) AS label")
+    models = fit(rows, ["a", "b", "c"], replace(QUICK, n_rounds=2, max_depth=2)).cache()
+    assert [len(set(edges)) for edges in models.first().model.edges] == [255] * 3
+    assert pooled.classify(rows.where("label = 1"), models).where("prediction = 1").count() > 10_000
+
+
+@BOTH_FITS
+def test_the_last_of_many_inputs_is_found(spark, fit):
+    inputs = {f"x{number}": F.hash("id", F.lit(number)) for number in range(25)}
+    rows = spark.range(600).withColumns(inputs).selectExpr("*", "0 AS key", "id AS open_time", "int(x24 > 0) AS label")
+    assert pooled.classify(rows, fit(rows, list(inputs))).where("prediction = label").count() > 590
+
+
+def test_a_bound_on_training_rows_leaves_the_scores_about_all_rows(spark):
+    rows = records(spark, labelled("AAA", 2400, lambda row: row % 3 - 1 if row % 10 else (row + 1) % 3 - 1))
+    scores = WalkForwardModels(rows, replace(QUICK, max_train_rows=100)).scores().collect()
+    assert {(row.n_train, row.train_accuracy, row.n_test, row.accuracy) for row in scores} == {(1200, 0.9, 300, 0.9)}
+
+
+def test_pooled_models_depend_neither_on_partitions_nor_on_each_other(spark, monkeypatch):
+    monkeypatch.setattr(distributed, "_MIN_TASK_ROWS", 100)
+    rows = spark.range(5_000).selectExpr("sin(id) AS a", "id % 11 AS b", "int(abs(hash(id) % 2) + b DIV 6) AS label")
+    short, other = replace(QUICK, n_rounds=4), replace(QUICK, max_depth=2, ignored_inputs=("b",))
+    with configured(spark, {"spark.sql.shuffle.partitions": 4}):
+        alone = distributed.fit(rows.repartition(4), ["a", "b"], [short]).first().model
+    monkeypatch.setattr(distributed, "_PASSES_PER_CHECKPOINT", 6)
+    with configured(spark, {"spark.sql.shuffle.partitions": 7}):
+        together = dict(distributed.fit(rows.repartition(7), ["a", "b"], [QUICK, short, other]).collect())
+    assert together[1] == alone != together[0]
+    assert max(array("H", together[2].splits)) < QUICK.max_bins
 
 
 def test_held_out_accuracy_matches_that_of_mllib_boosted_trees(spark):
@@ -92,9 +122,10 @@ def test_held_out_accuracy_matches_that_of_mllib_boosted_trees(spark):
     vectors = VectorAssembler(inputCols=["a", "b"], outputCol="features")
     one_per_class = OneVsRest(classifier=boosted, parallelism=3).fit(vectors.transform(train))
     by_mllib = one_per_class.transform(vectors.transform(test))
-    by_cells = pooled.classify(test, boosting.fit(train, ["key"], ["a", "b"], [QUICK]))
-    ours, theirs = (scored.where("prediction = label").count() / 2_000 for scored in (by_cells, by_mllib))
-    assert ours > max(0.7, theirs - 0.02)
+    theirs = by_mllib.where("prediction = label").count() / 2_000
+    for fit in (fit_per_key, fit_pooled):
+        ours = pooled.classify(test, fit(train, ["a", "b"])).where("prediction = label").count() / 2_000
+        assert ours > max(0.7, theirs - 0.02)
 
 
 def test_accuracies_are_null_without_test_rows(spark):

@@ -11,7 +11,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.models import boosting
+from wickline.models import boosting, distributed
 from wickline.models.trees import BoostingParams
 from wickline.operators import folds
 from wickline.schema import CANDLE_KEY
@@ -23,19 +23,16 @@ SEARCH_GRID = tuple(
     for max_depth, learning_rate, n_rounds in product((3, 5), (0.03, 0.1), (50, 150))
 )
 
-# The model key that all rows share.
-_POOL = "pool"
-
 
 def split_rows(labelled: DataFrame, percent_ends: Mapping[str, int] | None = None, rest: str = "test") -> DataFrame:
     """Key, inputs, ``label`` and ``role`` of every row. By default the oldest 80% train and the others test."""
-    rows = labelled.select(*CANDLE_KEY, *folds.input_names(labelled), folds.class_label(), F.lit(0).alias(_POOL))
+    rows = labelled.select(*CANDLE_KEY, *folds.input_names(labelled), folds.class_label())
     return folds.time_split(checkpoint(rows), percent_ends or {"train": 80}, rest)
 
 
 def fit(rows: DataFrame, settings: Sequence[BoostingParams] = (boosting.DEFAULT_PARAMS,)) -> DataFrame:
     """One model per setting, from the training rows of :func:`split_rows`."""
-    return checkpoint(boosting.fit(rows.where("role = 'train'"), [_POOL], folds.input_names(rows), settings))
+    return distributed.fit(rows.where("role = 'train'"), folds.input_names(rows), settings)
 
 
 def classify(rows: DataFrame, models: DataFrame) -> DataFrame:
@@ -51,6 +48,7 @@ def classify(rows: DataFrame, models: DataFrame) -> DataFrame:
 def compare(rows: DataFrame, settings: Sequence[BoostingParams]) -> DataFrame:
     """Test accuracy per ``setting`` and that of the commonest training class; null without test rows."""
     models = fit(rows, settings)
+    train_counts = rows.where("role = 'train'").agg(folds.class_counts()).first()[0]
     tested = (
         rows.where("role = 'test'")
         .select("label", F.posexplode(_probabilities(models)).alias("setting", "by_class"))
@@ -60,9 +58,9 @@ def compare(rows: DataFrame, settings: Sequence[BoostingParams]) -> DataFrame:
     )
     return models.drop("model").join(tested, "setting", "left").select(
         "setting",
-        "n_train",
+        F.lit(sum(train_counts)).cast("long").alias("n_train"),
         F.zeroifnull("n_test").alias("n_test"),
-        (F.get("test_counts", folds.top_class(F.col("train_counts"))) / F.col("n_test")).alias("baseline_accuracy"),
+        (F.get("test_counts", train_counts.index(max(train_counts))) / F.col("n_test")).alias("baseline_accuracy"),
         (F.col("test_correct") / F.col("n_test")).alias("accuracy"),
     )
 
@@ -100,6 +98,4 @@ def _per_setting(values: list) -> Column:
 
 def _probabilities(models: DataFrame) -> Column:
     fitted = sorted(models.select("setting", "model").collect(), key=lambda row: row.setting)
-    if not fitted:
-        raise ValueError("There are no labelled rows to train on.")
     return boosting.probabilities([row.model.asDict() for row in fitted])

@@ -87,7 +87,7 @@ class ModelRefresh(LiveLabels):
         if due.size or previous is None:
             recent = F.col("open_time") > F.col("trained_until") - seconds(self._policy.train_days * DAY)
             rows = due.join(self._output.read()).where(recent).select("*", class_label())
-            models = boosting.fit(rows, [*SERIES, "trained_until"], _INPUTS, [self._policy.params])
+            models = boosting.fit(rows, [*SERIES, "trained_until"], _INPUTS, self._policy.params)
             models = models.select(*SERIES, "model", F.lit(release).alias("fitted_in"), "n_train", "trained_until")
             if previous:
                 models = models.unionByName(previous.read("models").join(due.table, list(SERIES), "left_anti"))
