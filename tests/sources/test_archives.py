@@ -15,6 +15,12 @@ def test_a_large_member_is_numbered_through_its_pieces(spark):
     assert sorted(map(tuple, lines.collect())) == [(number, text) for number, text in enumerate(texts, 1) if text]
 
 
+def test_a_very_long_line_leaves_an_archive_sound():
+    length = 2**28 + 2**21
+    pieces = text_pieces(zipped(b"x" * length + b"\nlast", compression=zipfile.ZIP_STORED))
+    assert [(first_line, len(text)) for first_line, text in pieces] == [(1, length + 1), (2, 4)]
+
+
 def test_damage_at_the_end_withholds_all_of_a_member():
     # Made-up corruption: the last bytes no longer match the checksum.
     body = zipped("sound\n" * 500_000 + "tail", compression=zipfile.ZIP_STORED).replace(b"tail", b"fail")

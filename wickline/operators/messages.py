@@ -23,6 +23,13 @@ _RENAMED = """array<struct<symbol: variant, event_time: bigint, candle: struct<
     open: string, high: string, low: string, close: string, volume: string, taker_buy_base: string>>>"""
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The parser refuses a whole message over a bare number of a thousand digits, so such numbers are quoted first.
+_LONG_NUMBER = 900
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SHORT_NUMBER = rf"[-0-9][-+.eE0-9]{{0,{_LONG_NUMBER}}}+(?![-+.eE0-9])"
+_UP_TO_LONG_NUMBER = rf'\G((?:{_STRING}|{_SHORT_NUMBER}|[^-"0-9]++)*+)({_NUMBER})(?!\s*+:)'
+
 LIVE_KEY = ("symbol", "open_time")
 
 
@@ -32,9 +39,8 @@ def decode(messages: DataFrame) -> DataFrame:
     A valid message has a string symbol, a boolean closed flag and six decimals, quoted or not, in
     32-bit float range. Its times and trade count are null unless they are plain integers in range.
     """
-    symbol = F.col("_message.symbol")
     fields = {
-        "symbol": F.when(F.schema_of_variant(symbol) == "STRING", symbol.cast("string")),
+        "symbol": _symbol(F.col("_message.symbol")),
         "open_time": _epoch("_message.candle.open_time"),
         "event_time": _epoch("_message.event_time"),
         **{name: parse_decimal(F.col(f"_message.candle.{name}"), "double") for name in MEASURES},
@@ -43,9 +49,12 @@ def decode(messages: DataFrame) -> DataFrame:
     closed = F.col("_message.candle.closed")
     unusable = F.isnull("symbol") | closed.isNull() | any_of(~in_float_range(F.col(name)) for name in MEASURES)
     valid_fields = (f"if(kind = 'invalid', NULL, {name}) AS {name}" for name in fields)
-    # The parser stops after the first value. Inside an array, text after it is an error or a second element.
-    values = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), _AS_SENT, _STRICT_JSON).cast(_RENAMED)
-    is_one_object = (F.size("_values") == 1) & F.rtrim("payload", F.lit(" \t\r\n")).endswith("}")
+    # The parser stops after the first value. So the payload is put in an array, and must be followed there
+    # by a seal that it cannot forge: its own hash.
+    seal = F.xxhash64("payload")
+    sealed = F.concat(F.lit("["), _quote_long_numbers(F.col("payload")), F.lit(',{"E":'), seal, F.lit("}]"))
+    values = F.from_json(sealed, _AS_SENT, _STRICT_JSON).cast(_RENAMED)
+    is_one_object = (F.size("_values") == 2) & (F.get("_values", 1)["event_time"] == seal)
     return (
         messages.withColumn("_values", values)
         .withColumn("_message", F.when(is_one_object, F.get("_values", 0)))
@@ -96,5 +105,18 @@ def lag_millis() -> Column:
     return floor_div(micros_between(F.col("event_time"), F.col("received_at")), 1_000)
 
 
+def _quote_long_numbers(payload: Column) -> Column:
+    quoted = F.regexp_replace(payload, _UP_TO_LONG_NUMBER, '$1"$2"')
+    return F.when(F.octet_length(payload) > _LONG_NUMBER, quoted).otherwise(payload)
+
+
+def _symbol(sent: Column) -> Column:
+    """The symbol, if it was sent as a string and is not a number that :func:`_quote_long_numbers` made one."""
+    text = sent.cast("string")
+    is_long_number = (F.octet_length(text) > _LONG_NUMBER) & text.rlike(rf"\A{_NUMBER}\z")
+    was_bare = is_long_number & ~F.col("payload").contains(F.concat(F.lit('"'), text))
+    return F.when((F.schema_of_variant(sent) == "STRING") & ~was_bare, text)
+
+
 def _epoch(field: str) -> Column:
     return F.when(F.col(field).between(0, MAX_EPOCH_MILLIS), from_millis(F.col(field)))

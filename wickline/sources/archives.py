@@ -1,7 +1,8 @@
 """Unpacking downloaded ZIP archives into numbered text lines.
 
-Spark has no ZIP codec, so inflating is done in Python tasks. They hand on pieces of text of bounded
-size; Spark spreads the pieces evenly and splits them into lines.
+Spark has no ZIP codec, so inflating is done in Python tasks. They hand on pieces of text of about a
+megabyte; Spark spreads the pieces evenly and splits them into lines. A longer line is handed on whole.
+One that Spark cannot hold stops the job, since it says nothing about whether the archive is sound.
 """
 
 import io
@@ -22,8 +23,8 @@ HTTP_OK = 200
 HTTP_NOT_FOUND = 404
 
 _PIECE_BYTES = 2**20
-# Text that runs on like this is no CSV file. Reading it whole would only exhaust the task's memory.
-_MAX_LINE_BYTES = 2**28
+# Neither Arrow nor Spark can hold a value of 2 GiB.
+_MAX_LINE_BYTES = 2**31 - 4 * _PIECE_BYTES
 _PIECE_FIELDS = [pa.field("first_line", pa.int64()), pa.field("text", pa.string())]
 # What a damaged, encrypted or exotically packed archive, or one that is not UTF-8, can raise.
 _UNREADABLE = (
@@ -101,7 +102,7 @@ def _pieces(body: bytes) -> Iterator[tuple[int, str]]:
         while True:
             piece = member.read(_PIECE_BYTES) + member.readline(_MAX_LINE_BYTES)
             if len(piece) == _PIECE_BYTES + _MAX_LINE_BYTES:
-                raise ValueError("The member has no line ends.")
+                raise MemoryError(f"{member.name} has a line that is too long for Spark to hold.")
             yield first_line, piece.decode("utf-8")
             if len(piece) < _PIECE_BYTES:
                 return
