@@ -1,8 +1,10 @@
 """Scans over cut series equal plain windows, and no block outgrows its bound."""
 
 import random
+import re
 from datetime import timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -11,10 +13,14 @@ from tests.builders import START, frame, records, series
 from tests.comparing import assert_same_rows
 from tests.explaining import plan_nodes, plan_text
 from wickline.operators.blocks import BLOCK, BLOCK_ROWS, blocking_of
+from wickline.operators.folds import walk_forward_folds
+from wickline.operators.indicators import candle_features
+from wickline.operators.labels import label_candles
 from wickline.operators.running import DecayedSum, RunningMax, RunningSum
 from wickline.operators.series import BY_TIME, Ordering, Step
 from wickline.queries import features, stages
 from wickline.session import configured
+from wickline.sources.inputs import load
 
 BY_TICK = Ordering(("key",), "tick")
 
@@ -94,10 +100,22 @@ def test_features_and_labels_share_one_shuffle_and_one_sort(spark, data_dir):
     assert not [node for node in nodes if "Python" in node or "Arrow" in node]
 
 
-def test_cut_series_are_still_read_and_shuffled_once(spark, odd_dir, small_blocks):
-    plan = plan_text(stages.labelled(spark, odd_dir))
-    assert plan.count("ReadSchema") == plan.count("REPARTITION") == 1
-    assert "SinglePartition" not in plan
+def test_the_values_of_cut_series_are_read_and_shuffled_once_over_all_jobs(spark, odd_dir, small_blocks):
+    n_read = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("float")
+    def counted(values: pa.Array) -> pa.Array:
+        n_read.add(len(values))
+        return values
+
+    candles = load(spark, odd_dir, "candles")
+    blocked = BY_TIME.in_blocks(candles.withColumn("close", counted("close")))
+    in_folds = walk_forward_folds(label_candles(candle_features(blocked)))
+    plan = plan_text(in_folds)
+    assert "REPARTITION" not in plan and "SinglePartition" not in plan
+    assert not [shuffled for shuffled in re.findall(r"Exchange\nInput .*", plan) if "volume#" in shuffled]
+    assert in_folds.collect()
+    assert n_read.value == candles.count()
 
 
 def test_an_indicator_reads_only_its_own_columns(spark, data_dir):

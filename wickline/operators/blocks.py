@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wickline.functions.times import floor_div, to_micros
 from wickline.operators.joins import Lookup
 from wickline.scratch import checkpoint
-from wickline.session import shuffle_partitions
+from wickline.session import configured, shuffle_partitions
 
 BLOCK = "series_block"
 # If set, every series with more rows than this is cut into blocks of at most this many.
@@ -51,7 +51,10 @@ def blocking_of(rows: DataFrame) -> Blocking | None:
 
 
 def assign_blocks(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Measure the series, add the block column (null in those that stay whole) and partition by both."""
+    """Measure the series, add the block column (null in those that stay whole) and partition by both.
+
+    If any series is cut, the blocks are computed here, once, into the shared folder.
+    """
     rows = rows.drop(BLOCK)
     sizes = rows.groupBy(*keys).count()
     total, longest = sizes.selectExpr("zeroifnull(sum(count))", "zeroifnull(max(count))").first()
@@ -64,13 +67,17 @@ def assign_blocks(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
 
     cutter = _Cutter(rows, keys, order, whole_rows, block_rows)
     block = floor_div(cutter.tick(F.col(order)), F.col("_width")).alias(BLOCK, metadata=metadata)
-    return cutter.join(cutter.widths(), "left").select(*rows.columns, block).repartition(n_tasks, *keys, BLOCK)
+    blocked = cutter.join(cutter.widths(), "left").select(*rows.columns, block).repartition(n_tasks, *keys, BLOCK)
+    # Every scan goes over the blocks twice, once for its seams. Only a plan that is not adaptive tells the
+    # checkpoint how its rows are partitioned and sorted.
+    with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        return checkpoint(blocked.sortWithinPartitions(*keys, BLOCK, order))
 
 
 def _row_limits(spark: SparkSession, total_rows: int) -> tuple[int, int]:
     """The most rows of a series that stays whole, and of a block of one that does not."""
-    if configured := spark.conf.get(BLOCK_ROWS, None):
-        return int(configured), int(configured)
+    if limit := spark.conf.get(BLOCK_ROWS, None):
+        return int(limit), int(limit)
     share = min(total_rows // max(spark.sparkContext.defaultParallelism, _MIN_CORES), _MAX_WHOLE_ROWS)
     return max(share, _MIN_WHOLE_ROWS), max(share // _BLOCKS_PER_SHARE, _MIN_BLOCK_ROWS)
 

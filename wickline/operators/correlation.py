@@ -4,7 +4,8 @@ Two markets are compared over just the times they share, so no sketch or index c
 But the pairs need never exist as rows. Symbols are dealt into panels of bounded size, and a panel's
 values at one time form one vector. A task streams the vectors of two panels, adds up their moment
 matrices, and returns only the pairs that pass the thresholds. Its memory depends on the panel size
-alone, and panels meet only at times at which two of their symbols have data.
+alone. Symbols are dealt in order of their active periods, and panels meet only at times at which two of
+their symbols have data, and only if there are enough such times.
 """
 
 import math
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.operators.joins import Lookup
+from wickline.operators.ranks import ranked_values
 from wickline.scratch import checkpoint
 from wickline.session import shuffle_partitions
 
@@ -37,10 +39,12 @@ def strong_correlations(
     """
     spark = values.sparkSession
     values = checkpoint(values)
-    symbols = checkpoint(values.groupBy("symbol").count().where(F.col("count") >= min_common))
+    activity = F.struct(F.min("open_time"), F.max("open_time"), "symbol").alias("activity")
+    symbols = checkpoint(values.groupBy("symbol").agg(activity, F.count("*").alias("n")).where(f"n >= {min_common:d}"))
     enough_for_all_cores = math.isqrt(2 * spark.sparkContext.defaultParallelism)
     n_panels = max(math.ceil(symbols.count() / panel_symbols), enough_for_all_cores)
-    dealt = symbols.select("symbol", F.pmod(F.hash("symbol"), n_panels).alias("panel"))
+    ranked = ranked_values(symbols, [], "activity")
+    dealt = ranked.selectExpr("activity.symbol", f"n_below * {n_panels:d} DIV n_group AS panel")
     panel = Window.partitionBy("panel")
     numbering = {"seat": F.row_number().over(panel.orderBy("symbol")) - 1, "seats": F.count("*").over(panel)}
     seats = Lookup(dealt.withColumns(numbering), ["symbol"])
@@ -48,13 +52,16 @@ def strong_correlations(
     vectors = (
         seats.join(values)
         .groupBy("open_time", "panel", "seats")
-        .agg(F.collect_list(F.struct("seat", "value")).alias("vector"))
+        .agg(F.collect_list(F.struct("seat", "value")).alias("vector"), F.count("*").alias("present"))
     )
     panel_pair = F.expr("CAST(panel_b * (panel_b + 1L) DIV 2 + panel_a AS INT)")
-    has_a_pair = F.expr("panel_a < panel_b OR (panel_a = panel_b AND size(vector_a) > 1)")
+    has_a_pair = F.expr("panel_a < panel_b OR (panel_a = panel_b AND present_a > 1)")
+    meetings = _suffixed(vectors, "a").join(_suffixed(vectors, "b"), F.expr("open_time_a = open_time_b") & has_a_pair)
+    panels = ["panel_a", "panel_b"]
+    often_together = meetings.groupBy(*panels).count().where(F.col("count") >= min_common).drop("count")
     found = (
-        _suffixed(vectors, "a")
-        .join(_suffixed(vectors, "b"), F.expr("open_time_a = open_time_b") & has_a_pair)
+        Lookup(often_together, panels)
+        .join(meetings, "left_semi", spread_by="open_time_a")
         .withColumn("panel_pair", panel_pair)
         .repartitionById(shuffle_partitions(spark), "panel_pair")
         .sortWithinPartitions("panel_pair", "open_time_a")
