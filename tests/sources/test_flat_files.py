@@ -4,16 +4,21 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import series, table
+from tests.builders import frame, series, table
 from tests.comparing import assert_same_rows
+from wickline.models.trees import BoostingParams
+from wickline.operators.indicators import candle_features
+from wickline.plans.datasets import build_labels
 from wickline.plans.ingest import import_flat_files
-from wickline.schema import CANDLE_VALUES
+from wickline.plans.training import train_walk_forward
+from wickline.schema import CANDLE_VALUES, INDICATORS
 from wickline.sources.flat_files import read_flat_files
 from wickline.sources.table import Table
 
 FILES = {
     "AAA_5m_raw.parquet": series("AAA", [1.0, None], start=datetime(2024, 3, 10, 2, 30, 0, 1)),
     "A_B+%2F%C3%89_1d_raw.parquet": series("A_B+/É", [2.0], "1d", datetime(1969, 1, 1)),
+    "_5m_raw.parquet": series("", [3.0, None]),
 }
 
 
@@ -35,6 +40,24 @@ def test_keys_come_back_from_the_file_names(spark, folder, tmp_path):
     assert {row.source_file for row in store.read().collect()} == set(FILES)
 
 
+def test_processed_files_can_be_labelled_and_trained_on(spark, tmp_path):
+    closes = [100.0 + row % 9 for row in range(80)]
+    features = candle_features(frame(spark, "candles", series("", closes))).toArrow()
+    times = features["open_time"].cast(pa.timestamp("ns"))
+    as_floats = {name: features[name].cast(pa.float32()) for name in INDICATORS}
+    processed = pa.table({"timestamp": times, **{name: features[name] for name in CANDLE_VALUES}, **as_floats})
+    (tmp_path / "flat").mkdir()
+    pq.write_table(processed, tmp_path / "flat/_5m_processed.parquet")
+    pq.write_table(processed.append_column("target", pa.repeat(1, 67)), tmp_path / "flat/X_5m_processed.parquet")
+
+    dataset, labels_path = Table(spark, str(tmp_path / "features")), str(tmp_path / "labels")
+    import_flat_files(str(tmp_path / "flat"), dataset)
+    assert dict(dataset.read().select("symbol", "target").collect()) == {"": None, "X": 1}
+    assert build_labels(spark, dataset.location.path, labels_path).read().where("target IS NOT NULL").count() == 134
+    scores = train_walk_forward(spark, labels_path, str(tmp_path / "models"), params=BoostingParams(n_rounds=2))
+    assert {(row.symbol, row.timeframe, row.n_train) for row in scores.collect()} == {("", "5m", 32), ("X", "5m", 32)}
+
+
 def test_absent_symbols_are_skipped(spark, folder):
     assert {row.symbol for row in read_flat_files(spark, folder, ["AAA", "ZZZ"]).collect()} == {"AAA"}
 

@@ -1,45 +1,85 @@
 """A flat folder with one Parquet file per series, as single-machine tools write it.
 
-The series is known only from the file name, ``{symbol}_{timeframe}_raw.parquet``, in which both keys
-are percent-encoded. The open time is a nanosecond column named ``timestamp``.
+The series is known only from the file name, in which both keys are percent-encoded. Candles are in
+``{symbol}_{timeframe}_raw.parquet``; ``..._processed.parquet`` has indicators, and maybe labels, too. The
+open time is a nanosecond column named ``timestamp``.
 """
 
-import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import FloatType, StructType
 
 from wickline.functions.times import floor_div, from_micros
-from wickline.schema import CANDLE_VALUES
+from wickline.schema import CANDLE_KEY, CANDLE_VALUES
+from wickline.session import configured
+from wickline.sources.download import task_file_system
 from wickline.sources.location import Location, require_present
 
-log = logging.getLogger(__name__)
-
 # Spark has no nanosecond type, so the time is read as the integer behind it.
-_FILE_SCHEMA = (
+_CANDLE_FIELDS = (
     "timestamp bigint, open float, high float, low float, close float, volume float, "
     "number_of_trades int, taker_buy_base float"
 )
 
 
 def read_flat_files(spark: SparkSession, folder: str, symbols: Iterable[str] | None = None) -> DataFrame:
-    """Candles and their ``source_file``, from every ``*.parquet`` file or those of the chosen symbols."""
+    """The rows and their ``source_file``, from every ``*.parquet`` file or those of the chosen symbols.
+
+    The further columns of processed files follow those of the candles, with floats widened to doubles.
+    """
     require_present(spark, folder, "folder of candle files")
-    if hidden := Location(spark, folder).names("_*.parquet"):
-        log.warning("Spark skips files whose names start with an underscore: %s", ", ".join(hidden))
-    files = spark.read.schema(_FILE_SCHEMA).option("pathGlobFilter", "*.parquet").parquet(folder)
+    location = Location(spark, folder)
+    # Spark's readers skip these names, which an empty symbol has.
+    hidden = location.names("[_.]*.parquet")
+    further = _further_fields(location, hidden)
+    schema = StructType([*StructType.fromDDL(_CANDLE_FIELDS), *further])
+    files = spark.read.schema(schema).option("pathGlobFilter", "*.parquet").parquet(folder)
     # Spark reports the name as part of a URI, which adds a second layer of percent-encoding.
-    name = _percent_decode(F.col("_metadata.file_name"))
-    stem = F.regexp_replace(name, r"(_raw)?\.parquet\z", "")
-    candles = files.select(
+    rows = files.withColumn("source_file", _percent_decode(F.col("_metadata.file_name")))
+    if hidden:
+        names = spark.createDataFrame([(name,) for name in hidden], "name string")
+        rows = rows.union(names.mapInArrow(partial(_read_named, location.path, to_arrow_schema(schema)), rows.schema))
+
+    stem = F.regexp_replace("source_file", r"(_raw|_processed)?\.parquet\z", "")
+    floats = (field.name for field in further if field.dataType == FloatType())
+    keyed = rows.withColumns({name: F.col(f"`{name}`").cast("double") for name in floats}).select(
         _percent_decode(F.regexp_replace(stem, r"_[^_]*\z", "")).alias("symbol"),
         _percent_decode(F.substring_index(stem, "_", -1)).alias("timeframe"),
         from_micros(floor_div(F.col("timestamp"), 1_000)).alias("open_time"),
-        *CANDLE_VALUES,
-        name.alias("source_file"),
+        "*",
     )
-    return candles if symbols is None else candles.where(F.col("symbol").isin(list(symbols)))
+    return (keyed if symbols is None else keyed.where(F.col("symbol").isin(list(symbols)))).drop("timestamp")
+
+
+def _further_fields(folder: Location, hidden: Iterable[str]) -> StructType:
+    """The columns that any processed file has beyond those of a candle."""
+    fields = []
+    if folder.names("[!_.]*_processed.parquet"):
+        with configured(folder.spark, {"spark.sql.legacy.parquet.nanosAsLong": True}):
+            reader = folder.spark.read.options(pathGlobFilter="*_processed.parquet", mergeSchema=True)
+            fields += reader.parquet(folder.path).schema
+    for name in hidden:
+        if name.endswith("_processed.parquet"):
+            file_system, path = task_file_system(f"{folder.path}/{name}")
+            fields += from_arrow_schema(pq.read_schema(path, filesystem=file_system))
+    known = {"timestamp", "source_file", *CANDLE_KEY, *CANDLE_VALUES}
+    return StructType(list({field.name: field for field in fields if field.name not in known}.values()))
+
+
+def _read_named(folder: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for name in (name for batch in batches for name in batch["name"]):
+        file_system, path = task_file_system(f"{folder}/{name}")
+        with pq.ParquetFile(path, filesystem=file_system) as file:
+            for rows in file.iter_batches():
+                present, absent = dict(zip(rows.schema.names, rows.columns, strict=True)), pa.nulls(len(rows))
+                typed = pa.record_batch({column: present.get(column, absent) for column in schema.names}).cast(schema)
+                yield typed.append_column("source_file", pa.repeat(name, len(rows)))
 
 
 def _percent_decode(text: Column) -> Column:
