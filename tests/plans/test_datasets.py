@@ -11,9 +11,10 @@ from wickline.plans.backfill import backfill
 from wickline.plans.research import ResearchRun
 from wickline.queries import stages
 from wickline.queries.sql import statement
+from wickline.session import configured
 from wickline.sources.inputs import load
 from wickline.sources.snapshots import Snapshots
-from wickline.sources.table import BY_SERIES_AND_MONTH, Table
+from wickline.sources.table import Table
 
 
 def test_labelling_needs_the_feature_dataset(spark, tmp_path):
@@ -56,8 +57,9 @@ def test_faulty_fetches_are_quarantined_with_their_bytes(spark, tmp_path):
 
 def test_a_long_series_is_stored_as_consecutive_files_in_time_order(spark, tmp_path):
     newest_first = [line(at(row)) for row in reversed(range(400))]
-    ingest.ingest_archives(frame(spark, "archives", [fetch(1, newest_first)]), Table(spark, str(tmp_path)))
-    files = sorted(data_files(tmp_path / "timeframe=5m/symbol=AAA"))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        ingest.ingest_archives(frame(spark, "archives", [fetch(1, newest_first)]), Table(spark, str(tmp_path)))
+    files = sorted(data_files(tmp_path / "timeframe=5m"))
     times = [time for file in files for time in pq.read_table(file)["open_time"].to_pylist()]
     assert len(files) > 1
     assert times == [at(row) for row in range(400)]
@@ -72,8 +74,8 @@ def test_merging_the_same_archives_again_writes_nothing(spark, odd_dir, tmp_path
 
 
 def test_a_stopped_backfill_is_finished_by_repeating_it(spark, odd_dir):
-    store = stages.written_store(spark, odd_dir, BY_SERIES_AND_MONTH)
-    labels = stages.written_labels(spark, odd_dir, BY_SERIES_AND_MONTH)
+    store = stages.written_store(spark, odd_dir)
+    labels = stages.written_labels(spark, odd_dir)
     older = clean_csv_months(load(spark, odd_dir, "csv_lines")).candles
     with stopped_at(Table, "upsert"):
         backfill(older, store, labels)

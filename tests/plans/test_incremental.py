@@ -6,10 +6,11 @@ from tests.comparing import assert_same_rows, run_sql
 from tests.failing import data_files, stopped_at
 from wickline.operators.labels import BarrierRule
 from wickline.plans.backfill import backfill
-from wickline.plans.datasets import build_labels
+from wickline.plans.datasets import build_features, build_labels
 from wickline.plans.incremental import append_features, update_labels
 from wickline.queries import stages
 from wickline.queries.sql import statement
+from wickline.schema import CANDLE_KEY
 from wickline.sources.inputs import load
 from wickline.sources.snapshots import Snapshots
 from wickline.sources.table import Table
@@ -70,6 +71,22 @@ def test_loads_carry_on_from_a_backfill(spark, odd_dir, loads, tmp_path):
         build_labels(spark, store.location.path, path)
 
 
+def test_datasets_built_in_one_go_are_carried_on_though_their_store_has_grown(spark, odd_dir, loads, tmp_path):
+    store = Table(spark, str(tmp_path / "store"))
+    store.write(loads[0])
+    features = build_features(spark, store.location.path, str(tmp_path / "features"))
+    labels = build_labels(spark, features.location.path, str(tmp_path / "labels"))
+    later = loads[1].union(loads[2])
+    store.upsert(later, CANDLE_KEY)
+
+    append_features(later, features.location.path)
+    assert_same_rows(features.read(), run_sql(statement("candle_features"), odd_dir))
+    with pytest.raises(ValueError, match="other settings"):
+        update_labels(later, labels.location.path, BarrierRule(pt_multiplier=3))
+    update_labels(later, labels.location.path)
+    assert_same_rows(labels.read(), run_sql(statement("label_candles"), odd_dir))
+
+
 def test_a_dataset_without_state_cannot_be_continued(spark, odd_dir, loads):
     with pytest.raises(ValueError, match="no state"):
         update_labels(loads[2], stages.written_labels(spark, odd_dir).location.path)

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -7,11 +8,15 @@ from tests.builders import frame, series, table
 from tests.comparing import assert_same_rows
 from tests.failing import data_files, stopped_at
 from wickline.schema import CANDLE_KEY, SERIES
-from wickline.sources.location import require_apart
+from wickline.sources.changes import ChangeLog, Precedence
+from wickline.sources.layout import BY_SERIES, Layout
+from wickline.sources.location import Location, require_apart
 from wickline.sources.snapshots import Snapshots
-from wickline.sources.table import BY_SERIES, BY_SERIES_AND_MONTH, Table
+from wickline.sources.table import Table
 
-LAYOUTS = pytest.mark.parametrize("layout", [BY_SERIES, BY_SERIES_AND_MONTH], ids=["series", "month"])
+ONE_BUCKET, MANY_BUCKETS = (replace(BY_SERIES, buckets=count) for count in (1, 1000))
+FOLDER_PER_SERIES = Layout(keys=("timeframe", "symbol"))
+LAYOUTS = pytest.mark.parametrize("layout", [MANY_BUCKETS, FOLDER_PER_SERIES], ids=["buckets", "folders"])
 
 
 def monthly(symbol, closes):
@@ -28,10 +33,13 @@ def fill(spark, tmp_path):
     return filled
 
 
-def test_keys_survive_being_folder_names(fill):
-    symbols = ("", "007", "7", "a/b=c", " A ", "a", "%41", "_x", "é*")
-    rows = [row for symbol in symbols for row in monthly(symbol, [1.0])]
-    assert_same_rows(fill(rows).read(), table("candles", rows))
+@LAYOUTS
+def test_keys_survive_being_folder_names(spark, fill, layout):
+    symbols = ("", "007", "7", "a/b=c", " A ", "a", "%41", "_x", "é*", "{a}")
+    rows = [row for symbol in symbols for row in series(symbol, [1.0], timeframe=symbol)]
+    store = fill(rows, layout)
+    for found in (store.read(), store.read(symbols), store.read_partitions_of(frame(spark, "candles", rows))):
+        assert_same_rows(found, table("candles", rows))
 
 
 @LAYOUTS
@@ -41,11 +49,20 @@ def test_an_empty_table_keeps_its_columns(fill, layout):
 
 @LAYOUTS
 def test_replacing_a_series_removes_its_old_rows_and_touches_no_other(spark, fill, tmp_path, layout):
-    fill(monthly("A", [1.0, 1.0, 1.0]) + monthly("B", [1.0, 1.0]), layout)
-    untouched, reopened = data_files(tmp_path / "timeframe=1d/symbol=B"), Table(spark, str(tmp_path))
+    fill(monthly("B", [1.0, 1.0]), layout)
+    untouched, reopened = data_files(tmp_path), fill(monthly("A", [1.0, 1.0, 1.0]))
     reopened.replace(frame(spark, "candles", monthly("A", [2.0])), per=SERIES)
     assert_same_rows(reopened.read(), table("candles", monthly("A", [2.0]) + monthly("B", [1.0, 1.0])))
-    assert data_files(tmp_path / "timeframe=1d/symbol=B") == untouched != set()
+    assert data_files(tmp_path) > untouched != set()
+
+
+def test_replacing_or_clearing_a_series_keeps_the_others_in_its_bucket(spark, fill):
+    others = monthly("B", [1.0] * 4) + series("A", [7.0])
+    store = fill(monthly("A", [1.0] * 5)[1:] + others, ONE_BUCKET)
+    store.replace(frame(spark, "candles", monthly("A", [2.0])), per=SERIES)
+    assert_same_rows(store.read(), table("candles", monthly("A", [2.0]) + others))
+    store.clear(frame(spark, "candles", monthly("A", [2.0])).select(*SERIES))
+    assert_same_rows(store.read(), table("candles", others))
 
 
 def test_a_column_lasts_as_long_as_any_row_that_has_it(spark, tmp_path):
@@ -63,33 +80,81 @@ def test_replacing_everything_drops_series_that_are_gone(spark, fill):
     assert_same_rows(store.read(), table("candles", monthly("A", [2.0])))
 
 
-@pytest.mark.parametrize("max_filtered", [0, 10], ids=["joined", "filtered"])
-def test_an_upsert_rewrites_only_the_months_it_touches(spark, fill, tmp_path, monkeypatch, max_filtered):
-    monkeypatch.setattr("wickline.sources.table.MAX_FILTERED_GROUPS", max_filtered)
-    store = fill(monthly("A", [1.0, 1.0, 1.0]) + monthly("B", [1.0]), BY_SERIES_AND_MONTH)
+@pytest.mark.parametrize("max_named", [0, 10], ids=["joined", "named"])
+def test_an_upsert_rewrites_only_the_months_it_touches(spark, fill, tmp_path, monkeypatch, max_named):
+    monkeypatch.setattr("wickline.sources.table.MAX_NAMED_PARTITIONS", max_named)
+    store = fill(monthly("A", [1.0, 1.0, 1.0]) + monthly("B", [1.0]), ONE_BUCKET)
     before = data_files(tmp_path)
     store.upsert(frame(spark, "candles", monthly("A", [None])), CANDLE_KEY)
     assert_same_rows(store.read(), table("candles", monthly("A", [None, 1.0, 1.0]) + monthly("B", [1.0])))
     assert len(before - data_files(tmp_path)) == len(data_files(tmp_path) - before) == 1
 
 
-def test_reading_some_partitions_opens_no_other_file(spark, fill, tmp_path):
-    store = fill(monthly("A", [1.0, 2.0]) + monthly("B", [3.0]), BY_SERIES_AND_MONTH)
-    for file in data_files(tmp_path) - data_files(tmp_path / "timeframe=1d/symbol=A/period=2024-01-01"):
-        file.write_text("Made-up damage that would fail any read.")
+def test_reading_some_partitions_lists_no_other_folder(spark, fill, monkeypatch):
+    store = fill(monthly("A", [1.0, 2.0]) + monthly("B", [3.0]), MANY_BUCKETS)
+    listed, names = [], Location.names
+    monkeypatch.setattr(Location, "names", lambda folder, *glob: listed.append(folder.path) or names(folder, *glob))
     wanted = frame(spark, "candles", monthly("A", [1.0]))
-    assert_same_rows(store.read_partitions_of(wanted), wanted)
+    month, symbol = store.read_partitions_of(wanted), store.read(["A"])
+    assert_same_rows(month, wanted)
+    assert (len(month.inputFiles()), len(symbol.inputFiles())) == (1, 2)
+    assert len({path for path in listed if "bucket=" in path}) == 1
+    assert store.read(["absent"]).isEmpty()
 
 
 def test_a_merge_that_dies_while_swapping_partitions_loses_nothing(spark, fill, tmp_path):
-    store, change = fill(series("A", [1.0, 1.0, 1.0])), frame(spark, "candles", series("A", [2.0]))
-    with stopped_at(Table, "write"):
+    store, change = fill(series("A", [1.0] * 3) + monthly("B", [1.0])), frame(spark, "candles", series("A", [2.0]))
+    with stopped_at(Table, "_write_partitions"):
         store.upsert(change, CANDLE_KEY)
-    for file in data_files(tmp_path / "timeframe=5m/symbol=A"):
+    for file in data_files(tmp_path / "timeframe=5m"):
         file.unlink()
-    assert store.read().isEmpty()
+    expected = table("candles", series("A", [2.0, 1.0, 1.0]) + monthly("B", [1.0]))
+    assert_same_rows(store.read(), expected)
     Table(spark, str(tmp_path)).upsert(change, CANDLE_KEY)
-    assert_same_rows(store.read(), table("candles", series("A", [2.0, 1.0, 1.0])))
+    assert_same_rows(store.read(), expected)
+
+
+def test_a_half_replaced_table_is_not_read(spark, fill):
+    store, rows = fill(monthly("A", [1.0, 1.0])), frame(spark, "candles", monthly("A", [2.0]))
+    with stopped_at(Table, "_empty_partitions"):
+        store.replace(rows)
+    with pytest.raises(RuntimeError, match="half replaced"):
+        store.read()
+    store.replace(rows)
+    assert_same_rows(store.read(), rows)
+
+
+def test_appended_batches_count_once_through_condensing_merging_and_stops(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wickline.sources.table.MAX_WAITING_ENTRIES", 1)
+
+    def add_up(rows):
+        return rows.groupBy("open_time").agg(F.sum("n").alias("n"))
+
+    def counter():
+        return Table(spark, str(tmp_path), Layout(keys=(), period="day"), combine=add_up)
+
+    def ones(count):
+        return frame(spark, "candles", series("A", [1.0] * count)).selectExpr("open_time", "1L AS n")
+
+    counter().append(ones(50), 0)
+    with stopped_at(ChangeLog, "mark_merged"):
+        counter().append(ones(1), 1)
+    assert counter().read().agg(F.sum("n")).first()[0] == 51
+    for batch in (1, 2, 2, 3, 3):
+        counter().append(ones(1), batch)
+    assert sorted(row.n for row in counter().read().collect()) == [1] * 49 + [4]
+    assert spark.read.parquet(str(tmp_path)).agg(F.sum("n")).first()[0] == 51
+    counter().settle()
+    assert spark.read.parquet(str(tmp_path)).agg(F.sum("n")).first()[0] == 53
+
+
+def test_any_reader_sees_changes_appended_under_a_precedence(spark, fill, tmp_path):
+    store = fill(series("A", [1.0, 1.0]))
+    for name, close, rank in (("last_seq", 2.0, 9), ("last_seq", 3.0, 8), ("fetch_id", 4.0, 1)):
+        change = frame(spark, "candles", series("A", [close])).withColumn(name, F.lit(rank))
+        store.combining(Precedence(CANDLE_KEY, {name: "desc"})).append(change)
+        closes = [row.close for row in Table(spark, str(tmp_path)).read(["A"]).orderBy("open_time").collect()]
+        assert closes == [4.0 if name == "fetch_id" else 2.0, 1.0]
 
 
 def test_a_failed_first_write_is_never_read(spark, tmp_path):
@@ -98,8 +163,8 @@ def test_a_failed_first_write_is_never_read(spark, tmp_path):
         store.write(rows.where(F.raise_error("no space").isNull()), clustered=True)
     with pytest.raises(FileNotFoundError, match="no finished candle store"):
         store.read()
-    half_committed = frame(spark, "candles", series("B", [1.0]))
-    half_committed.write.mode("append").partitionBy(*BY_SERIES.keys).parquet(str(tmp_path))
+    half_committed = store.layout.with_partitions(frame(spark, "candles", monthly("B", [1.0])))
+    half_committed.write.mode("append").partitionBy(*BY_SERIES.partitions).parquet(str(tmp_path))
     store.write(rows)
     assert_same_rows(store.read(), rows)
 

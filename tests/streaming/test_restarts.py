@@ -5,14 +5,17 @@ from datetime import datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from tests import builders
 from tests.brute_force import unzip
-from tests.builders import frame, millis, payload, table
+from tests.builders import at, fetch, frame, line, millis, payload, table
 from tests.comparing import assert_same_rows, run_sql
+from tests.failing import data_files
 from tests.streaming.landing import Log
+from wickline.plans.ingest import ingest_archives
 from wickline.queries import stages
 from wickline.queries.sql import statement
 from wickline.sources.inputs import load
-from wickline.sources.table import BY_SERIES_AND_MONTH, Table
+from wickline.sources.table import Table
 from wickline.streaming.archives import ArchiveIngest
 from wickline.streaming.candles import ClosedCandles, LatestCandles, ParsedMessages, RollingOrderFlow, StoreUpserts
 from wickline.streaming.live import LiveFeatures, LiveLabels
@@ -42,15 +45,38 @@ def test_a_job_gives_what_one_pass_over_the_whole_log_does(spark, odd_dir, tmp_p
 
 
 def test_store_upserts_do_not_depend_on_arrival_order(spark, odd_dir, log, folder, feed_pieces):
-    store = stages.written_store(spark, odd_dir, BY_SERIES_AND_MONTH)
+    store = stages.written_store(spark, odd_dir)
     subscriptions = load(spark, odd_dir, "subscriptions")
     result = log.replay(lambda: StoreUpserts(spark, folder, subscriptions, store), feed_pieces[::-1])
     assert_same_rows(result, run_sql(statement("stream_upsert_store"), odd_dir))
 
 
+def test_a_job_that_depends_on_order_stops_if_the_log_lands_out_of_order(spark, odd_dir, log, folder, feed_pieces):
+    job = LiveFeatures(spark, folder, load(spark, odd_dir, "subscriptions"), load(spark, odd_dir, "candles"))
+    with pytest.raises(Exception, match="landed out of order"):
+        log.replay(lambda: job, feed_pieces[:0:-1])
+
+
+def test_what_a_micro_batch_writes_does_not_grow_with_the_store(spark, log, folder, tmp_path):
+    history = [line(at(row)) for row in range(500)]
+    store = Table(spark, str(tmp_path / "store"))
+    ingest_archives(frame(spark, "archives", [fetch(1, history)]), store)
+    job = StoreUpserts(spark, folder, frame(spark, "subscriptions", [{"symbol": "aaa"}]), store)
+    query = job.start(log.stream(), every="10 milliseconds")
+    try:
+        for seq in range(20):
+            before = data_files(tmp_path / "store")
+            log.land(table("feed_messages", builders.log([payload("AAA", at(490 + seq))], seq)))
+            query.processAllAvailable()
+            assert sum(pq.read_metadata(file).num_rows for file in data_files(tmp_path / "store") - before) == 1
+    finally:
+        query.stop()
+    assert tuple(store.read().selectExpr("count(*)", "count(last_seq)").first()) == (510, 20)
+
+
 def test_archive_ingest_converges_on_the_batch_store(spark, odd_dir, log, folder, tmp_path):
     fetches = pq.read_table(f"{odd_dir}/archives.parquet").sort_by("fetch_id")
-    job = ArchiveIngest(spark, folder, Table(spark, str(tmp_path / "store"), BY_SERIES_AND_MONTH))
+    job = ArchiveIngest(spark, folder, Table(spark, str(tmp_path / "store")))
     result, lines = log.replay(lambda: job, [fetches[5:6], fetches[6:], fetches[:5]], "archives"), unzip(odd_dir)
     assert_same_rows(result, run_sql(statement("winning_archive_lines"), odd_dir, **lines))
     assert_same_rows(job.dropped(), run_sql(f"{statement('archive_verdicts')} WHERE verdict <> 'ok'", odd_dir, **lines))

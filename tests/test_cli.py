@@ -39,7 +39,8 @@ def test_a_download_resumes_with_the_missing_months(spark, run, tmp_path):
     command = "download OUT/mirror OUT/archives --symbols AAA --first-month 2024-01 --last-month 2024-02"
     assert "|200 " in run(command)
     assert "|200 " not in run(command)
-    assert "inserted" in run("merge OUT/archives OUT/store --by-month")
+    assert "inserted" in run("merge OUT/archives OUT/store")
+    assert "AAA" in run("compact OUT/store")
 
 
 def test_a_query_can_be_saved(spark, run, odd_dir, tmp_path):

@@ -20,7 +20,7 @@ from wickline.schema import CANDLE_KEY, FOLD_KEY, LIVE_TIMEFRAME, MONTH_KEY, SER
 from wickline.sources import download as downloads
 from wickline.sources.inputs import read_input
 from wickline.sources.location import Location, require_apart
-from wickline.sources.table import BY_SERIES, BY_SERIES_AND_MONTH, Table
+from wickline.sources.table import Table
 
 _SHOWN_ROWS = 100
 
@@ -66,7 +66,7 @@ def ingest_csv(spark: SparkSession, options: Namespace) -> None:
 
 
 def import_files(spark: SparkSession, options: Namespace) -> None:
-    """Store the candles of a flat folder with one Parquet file per series."""
+    """Store the candles, features or labels of a flat folder with one Parquet file per series."""
     store = _store(spark, options, options.folder)
     ingest_jobs.import_flat_files(options.folder, store, options.symbols)
     _show_sizes(store)
@@ -89,6 +89,13 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
     ingest_jobs.report_dropped(older, store)
 
 
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge what streams have appended to a store into its plain Parquet files. Stop those streams first."""
+    store = Table(spark, options.store, what="candle store")
+    store.settle()
+    _show_sizes(store)
+
+
 def features(spark: SparkSession, options: Namespace) -> None:
     """Build the feature dataset from the candle store."""
     _show_sizes(datasets.build_features(spark, options.store, options.features))
@@ -100,14 +107,14 @@ def label(spark: SparkSession, options: Namespace) -> None:
 
 
 def append_features(spark: SparkSession, options: Namespace) -> None:
-    """Extend an incremental feature dataset by a load of new candles."""
+    """Extend a feature dataset by a load of new candles."""
     require_apart(spark, options.candles, options.features)
     added = incremental.append_features(Table(spark, options.candles, what="load").read(), options.features)
     _show(added.groupBy(*SERIES).count(), *SERIES)
 
 
 def update_labels(spark: SparkSession, options: Namespace) -> None:
-    """Extend an incremental labelled dataset by a load of new candles."""
+    """Extend a labelled dataset by a load of new candles."""
     require_apart(spark, options.candles, options.labels)
     candles = Table(spark, options.candles, what="load").read()
     _show(incremental.update_labels(candles, options.labels, _rule(options)).groupBy("action").count(), "action")
@@ -157,7 +164,7 @@ def query(spark: SparkSession, options: Namespace) -> None:
 
 def _store(spark: SparkSession, options: Namespace, source: str) -> Table:
     require_apart(spark, source, options.store)
-    return Table(spark, options.store, BY_SERIES_AND_MONTH if options.by_month else BY_SERIES, "candle store")
+    return Table(spark, options.store, what="candle store")
 
 
 def _rule(options: Namespace) -> BarrierRule:
@@ -165,7 +172,8 @@ def _rule(options: Namespace) -> BarrierRule:
 
 
 def _params(options: Namespace) -> BoostingParams:
-    return BoostingParams(options.trees, options.max_depth, options.learning_rate, options.max_bins)
+    shape = options.trees, options.max_depth, options.learning_rate, options.max_bins
+    return BoostingParams(*shape, max_train_rows=options.max_train_rows)
 
 
 def _month(text: str) -> date:
@@ -191,7 +199,6 @@ _MODELS = {"models": "folder of model releases"}
 _OUTPUT = {"output": "where to write the result"}
 
 _SYMBOLS = {"--symbols": {"nargs": "+", "help": "only these symbols; absent ones are skipped"}}
-_LAYOUT = {"--by-month": {"action": "store_true", "help": "also divide a new store by month, for cheaper upserts"}}
 _RULE = {
     "--pt-multiplier": {"type": float, "default": DEFAULT_RULE.pt_multiplier, "help": "take-profit distance in ATRs"},
     "--sl-multiplier": {"type": float, "default": DEFAULT_RULE.sl_multiplier, "help": "stop-loss distance in ATRs"},
@@ -201,6 +208,7 @@ _PARAMS = {
     "--max-depth": {"type": int, "default": DEFAULT_PARAMS.max_depth, "help": "levels per tree"},
     "--learning-rate": {"type": float, "default": DEFAULT_PARAMS.learning_rate, "help": "weight of each tree"},
     "--max-bins": {"type": int, "default": DEFAULT_PARAMS.max_bins, "help": "quantile bins per input"},
+    "--max-train-rows": {"type": int, "default": DEFAULT_PARAMS.max_train_rows, "help": "most rows fitted per model"},
 }
 _FETCHING = {
     "--watchlist": {"help": "table of the series to fetch"},
@@ -215,11 +223,12 @@ _UNTIL = {"--until": {"choices": ["labels", "models"], "default": "models", "hel
 COMMANDS = (
     Command(download, _BASE_URL | _ARCHIVES, _FETCHING),
     Command(validate, _ARCHIVES | _OUTPUT),
-    Command(ingest, _ARCHIVES | _STORE, _LAYOUT),
-    Command(ingest_csv, _CSV_LINES | _STORE, _LAYOUT),
-    Command(import_files, {"folder": "folder of SYMBOL_TIMEFRAME_raw.parquet files"} | _STORE, _LAYOUT | _SYMBOLS),
-    Command(merge, _ARCHIVES | _STORE, _LAYOUT),
+    Command(ingest, _ARCHIVES | _STORE),
+    Command(ingest_csv, _CSV_LINES | _STORE),
+    Command(import_files, {"folder": "folder of SYMBOL_TIMEFRAME_{raw,processed}.parquet files"} | _STORE, _SYMBOLS),
+    Command(merge, _ARCHIVES | _STORE),
     Command(backfill, _CSV_LINES | _STORE | _LABELS, _RULE),
+    Command(compact, _STORE),
     Command(features, _STORE | _FEATURES),
     Command(label, _FEATURES | _LABELS, _RULE),
     Command(append_features, _LOAD | _FEATURES),

@@ -7,15 +7,17 @@ from pyspark.sql import SparkSession
 
 from wickline.cli.command import Command
 from wickline.sources.inputs import read_input, stream_input
-from wickline.sources.table import BY_SERIES_AND_MONTH, Table
+from wickline.sources.table import Table
 from wickline.streaming.archives import ArchiveIngest
 from wickline.streaming.candles import ClosedCandles, LatestCandles, ParsedMessages, RollingOrderFlow, StoreUpserts
 from wickline.streaming.control import StreamControl
 from wickline.streaming.job import StreamJob
-from wickline.streaming.live import LiveFeatures, LiveLabels, LiveSignals
+from wickline.streaming.live import LiveFeatures, LiveLabels, LiveSeriesJob, LiveSignals
 from wickline.streaming.monitoring import FeedHealth, FeedSessions
 from wickline.streaming.retraining import ModelRefresh
 
+_MAX_BYTES_PER_BATCH = 2**33
+
 # Each job with the options that its constructor takes after the session and the folder.
 _JOBS: dict[str, tuple[type[StreamJob], tuple[str, ...]]] = {
     "messages": (ParsedMessages, ("subscriptions",)),
@@ -36,8 +38,11 @@ _JOBS: dict[str, tuple[type[StreamJob], tuple[str, ...]]] = {
 def stream_start(spark: SparkSession, options: Namespace) -> None:
     """Start or resume a streaming job, and run until it is stopped."""
     kind = "archives" if options.job == "archives" else "feed_messages"
-    stream = stream_input(spark, options.log, kind, options.max_bytes_per_batch)
-    query = _job(spark, options).start(stream, None if options.once else options.every)
+    job = _job(spark, options)
+    # A micro-batch is put in order as a whole, so a job that depends on order takes a backlog in one.
+    default_bytes = None if isinstance(job, LiveSeriesJob) else _MAX_BYTES_PER_BATCH
+    stream = stream_input(spark, options.log, kind, options.max_bytes_per_batch or default_bytes)
+    query = job.start(stream, None if options.once else options.every)
     StreamControl(spark, options.folder).supervise(query)
 
 
@@ -65,7 +70,7 @@ def _job(spark: SparkSession, options: Namespace) -> StreamJob:
     openers = {
         "subscriptions": lambda path: read_input(spark, path, "subscriptions"),
         "history": lambda path: Table(spark, path, what="candle store").read(),
-        "store": lambda path: Table(spark, path, BY_SERIES_AND_MONTH, "candle store"),
+        "store": lambda path: Table(spark, path, what="candle store"),
         "models": str,
         "follow_releases": bool,
     }
@@ -84,7 +89,7 @@ _INPUTS = {
 _PACE = {
     "--every": {"default": "10 seconds", "help": "time between micro-batches"},
     "--once": {"action": "store_true", "help": "stop at the present end of the log"},
-    "--max-bytes-per-batch": {"type": int, "default": 2**33, "help": "bounds a micro-batch while catching up"},
+    "--max-bytes-per-batch": {"type": int, "help": "bounds a micro-batch while catching up"},
 }
 
 COMMANDS = (

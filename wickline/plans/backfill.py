@@ -26,16 +26,15 @@ def backfill(older: DataFrame, store: Table, labels: Table, rule: BarrierRule =
     """
     state = LoadState(labels)
     state.require_settings(vars(rule))
-    store.recover()
-    labels.recover()
     offered = checkpoint(older.select(*CANDLE_COLUMNS))
-    stored = store.read_partitions_of(offered, by=SERIES).select(*CANDLE_COLUMNS)
+    stored = store.read_partitions_of(offered.select(*SERIES)).select(*CANDLE_COLUMNS)
     added = checkpoint(offered.join(stored, list(CANDLE_KEY), "left_anti"))
     gained = Lookup(added.groupBy(*SERIES).agg(F.count("*").alias("n_added")), SERIES)
 
     extended = BY_TIME.in_blocks(gained.join(stored, "left_semi").unionByName(added))
     after = checkpoint(label_candles(candle_features(extended), rule).select(*LABEL_COLUMNS))
-    report = checkpoint(_restatement(labels.read_partitions_of(added, by=SERIES), after, gained.table))
+    before = gained.join(labels.read_partitions_of(gained.table), "left_semi")
+    report = checkpoint(_restatement(before, after, gained.table))
     labels.replace(after, per=SERIES)
     labels.clear(report.where("n_before > 0 AND n_after = 0").select(*SERIES))
     if state.next_load:

@@ -10,22 +10,26 @@ from wickline.operators.labels import DEFAULT_RULE, BarrierRule, label_candles
 from wickline.schema import CANDLE_COLUMNS
 from wickline.sources.load_state import LoadState
 from wickline.sources.location import require_apart
+from wickline.sources.origin import Origin
 from wickline.sources.table import Table
 
 
 def build_features(spark: SparkSession, store_path: str, features_path: str) -> Table:
     """Compute the indicators of every stored series, replacing any earlier feature dataset."""
     features = _output(spark, store_path, features_path)
-    candles = Table(spark, store_path, what="candle store").read().select(*CANDLE_COLUMNS)
+    store = Table(spark, store_path, what="candle store")
+    candles = store.read().select(*CANDLE_COLUMNS)
     features.replace(candle_features(candles), clustered=True)
+    Origin(features).note_store(store, candles)
     return features
 
 
 def build_labels(spark: SparkSession, features_path: str, labels_path: str, rule: BarrierRule = DEFAULT_RULE) -> Table:
     """Label every row of the feature dataset, replacing any earlier labelled dataset."""
     labels = _output(spark, features_path, labels_path)
-    features = Table(spark, features_path, what="feature dataset").read()
-    labels.replace(label_candles(features, rule), clustered=True)
+    features = Table(spark, features_path, what="feature dataset")
+    labels.replace(label_candles(features.read(), rule), clustered=True)
+    Origin(labels).note_dataset(features, vars(rule))
     return labels
 
 

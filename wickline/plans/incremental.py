@@ -2,32 +2,43 @@
 
 Each dataset keeps the tails of its series in a ``_state`` folder. The state moves on only after the
 dataset has been written, so a load that was stopped can simply be delivered again. Loads must come in
-time order per series: older candles are ignored here, and belong to :mod:`wickline.plans.backfill`.
+time order per series: older candles are ignored here, and belong to :mod:`wickline.plans.backfill`. A dataset
+that was built in one go gets its tails at its first load, from the store that it was built from.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.operators.continuation import extend_features, extend_labels
+from wickline.operators.continuation import candle_tail, extend_features, extend_labels, feature_tail
+from wickline.operators.indicators import candle_features
 from wickline.operators.labels import DEFAULT_RULE, BarrierRule
+from wickline.operators.series import BY_TIME
 from wickline.schema import CANDLE_COLUMNS, CANDLE_KEY, LABEL_COLUMNS
+from wickline.sources.layout import Layout
 from wickline.sources.load_state import LoadState
-from wickline.sources.table import BY_SERIES_AND_MONTH, Layout, Table
+from wickline.sources.origin import Origin
+from wickline.sources.table import Table
 
 
 def append_features(candles: DataFrame, features_path: str) -> DataFrame:
     """Append the feature rows of a load of candles, and return them.
 
-    Each load adds one folder of files sorted by series and time, not a tiny file for every series.
+    In a new dataset each load adds one folder of files sorted by series and time. A dataset that was built
+    in one go keeps its layout, and has the months that a load touches rewritten.
     """
     dataset = Table(candles.sparkSession, features_path, Layout(keys=["load"]))
     state = LoadState(dataset)
-    load = F.lit(state.next_load).alias("load")
-    if state.begin_load():
+    if state.is_missing():
+        state.save({"candles": candle_tail(Origin(dataset).candles())})
+    load, is_by_load = F.lit(state.next_load).alias("load"), "load" in dataset.layout.keys
+    if state.begin_load() and is_by_load:
         dataset.clear(dataset.spark.range(1).select(load))
 
     features = extend_features(state.tail("candles"), candles.select(*CANDLE_COLUMNS))
-    dataset.write(features.rows.select("*", load), clustered=True)
+    if is_by_load:
+        dataset.write(features.rows.select("*", load), clustered=True)
+    else:
+        dataset.upsert(features.rows, CANDLE_KEY)
     state.save({"candles": features.tail})
     return features.rows
 
@@ -37,8 +48,11 @@ def update_labels(candles: DataFrame, labels_path: str, rule: BarrierRule = DEFA
 
     Returns the key, ``action`` (inserted or updated), ``old_target`` and ``target`` of every row written.
     """
-    dataset = Table(candles.sparkSession, labels_path, BY_SERIES_AND_MONTH)
+    dataset = Table(candles.sparkSession, labels_path)
     state = LoadState(dataset)
+    if state.is_missing():
+        history = BY_TIME.in_blocks(Origin(dataset).candles(vars(rule)))
+        state.save({"candles": candle_tail(history), "features": feature_tail(candle_features(history), rule)})
     state.begin_load(vars(rule))
 
     features = extend_features(state.tail("candles"), candles.select(*CANDLE_COLUMNS))

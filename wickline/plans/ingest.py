@@ -16,9 +16,10 @@ from wickline.schema import CANDLE_COLUMNS, CANDLE_KEY, CANDLE_VALUES, SERIES
 from wickline.scratch import checkpoint
 from wickline.sources import download
 from wickline.sources.flat_files import read_flat_files
+from wickline.sources.layout import Layout
 from wickline.sources.location import require_apart
 from wickline.sources.snapshots import Snapshots
-from wickline.sources.table import Layout, Table
+from wickline.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -84,9 +85,12 @@ def ingest_csv_months(csv_lines: DataFrame, store: Table) -> None:
 
 
 def import_flat_files(folder: str, store: Table, symbols: Iterable[str] | None = None) -> None:
-    """Replace every series of the store that has a file in a flat folder."""
+    """Replace every series of the table that has a file in a flat folder.
+
+    Raw files give a candle store; processed ones give a dataset that can be labelled or trained on.
+    """
     require_apart(store.spark, folder, store.location.path)
-    store.replace(read_flat_files(store.spark, folder, symbols), per=SERIES, clustered=True)
+    store.replace(read_flat_files(store.spark, folder, symbols), per=SERIES)
 
 
 def merge_archives(archives: DataFrame, store: Table) -> DataFrame:
@@ -98,7 +102,6 @@ def merge_archives(archives: DataFrame, store: Table) -> DataFrame:
     cleaned = cleaning.clean_archives(archives)
     report_dropped(cleaned, store)
     incoming = checkpoint(cleaned.candles.select(*CANDLE_COLUMNS))
-    store.recover()
     values = F.struct(*CANDLE_VALUES)
     stored = store.read_partitions_of(incoming) if store.exists() else incoming.limit(0)
     action = F.when(F.isnull("stored"), "inserted").when(F.col("stored") == values, "unchanged").otherwise("updated")

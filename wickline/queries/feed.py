@@ -12,7 +12,7 @@ from wickline.reports import feed
 from wickline.schema import LIVE_TIMEFRAME, SERIES
 from wickline.scratch import new_folder
 from wickline.sources.inputs import input_path, load, stream_input
-from wickline.sources.table import BY_SERIES_AND_MONTH, Table
+from wickline.sources.table import Table
 from wickline.streaming.archives import ArchiveIngest
 from wickline.streaming.candles import ClosedCandles, LatestCandles, ParsedMessages, RollingOrderFlow, StoreUpserts
 from wickline.streaming.job import SubscribedJob
@@ -42,7 +42,7 @@ def stream_rolling_order_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upsert_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candle store after the feed's closed candles have been upserted into it."""
-    return _run(StoreUpserts, spark, data_dir, stages.written_store(spark, data_dir, BY_SERIES_AND_MONTH))
+    return _run(StoreUpserts, spark, data_dir, stages.written_store(spark, data_dir))
 
 
 def stream_live_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store that ingesting downloads as they land converges on, with each candle's fetch."""
-    store = Table(spark, new_folder(spark, "candles"), BY_SERIES_AND_MONTH)
+    store = Table(spark, new_folder(spark, "candles"))
     return ArchiveIngest(spark, new_folder(spark, "stream"), store).catch_up(_stream(spark, data_dir, "archives"))
 
 

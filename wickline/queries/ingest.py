@@ -11,7 +11,7 @@ from wickline.schema import CANDLE_KEY
 from wickline.scratch import new_folder
 from wickline.sources import archives, download
 from wickline.sources.inputs import load
-from wickline.sources.table import BY_SERIES_AND_MONTH, Table
+from wickline.sources.table import Table
 
 
 def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def refresh_candle_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_archives_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after the archives have been upserted into it, with what happened to each candle."""
-    store = stages.written_store(spark, data_dir, BY_SERIES_AND_MONTH)
+    store = stages.written_store(spark, data_dir)
     actions = ingest.merge_archives(load(spark, data_dir, "archives"), store)
     return store.read().join(actions, list(CANDLE_KEY), "left").fillna("kept", "action")
 

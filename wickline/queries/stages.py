@@ -13,7 +13,7 @@ from wickline.operators.series import BY_TIME
 from wickline.schema import LABEL_COLUMNS
 from wickline.scratch import new_folder
 from wickline.sources.inputs import load
-from wickline.sources.table import BY_SERIES, Layout, Table
+from wickline.sources.table import Table
 
 
 def features(spark: SparkSession, data_dir: str, timeframe: str | None = None) -> DataFrame:
@@ -34,15 +34,15 @@ def labelled(spark: SparkSession, data_dir: str, timeframe: str | None = None) -
     return label_candles(features(spark, data_dir, timeframe))
 
 
-def written_store(spark: SparkSession, data_dir: str, layout: Layout = BY_SERIES) -> Table:
+def written_store(spark: SparkSession, data_dir: str) -> Table:
     """A new candle store that holds the data folder's candles."""
-    store = Table(spark, new_folder(spark, "candles"), layout)
+    store = Table(spark, new_folder(spark, "candles"))
     store.write(load(spark, data_dir, "candles"))
     return store
 
 
-def written_labels(spark: SparkSession, data_dir: str, layout: Layout = BY_SERIES) -> Table:
+def written_labels(spark: SparkSession, data_dir: str) -> Table:
     """A new labelled dataset, built from the candles in one pass."""
-    dataset = Table(spark, new_folder(spark, "labels"), layout)
+    dataset = Table(spark, new_folder(spark, "labels"))
     dataset.write(labelled(spark, data_dir).select(*LABEL_COLUMNS), clustered=True)
     return dataset

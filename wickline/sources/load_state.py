@@ -22,6 +22,10 @@ class LoadState:
         """Whether the dataset is one that grows by loads."""
         return self._snapshots.location.exists()
 
+    def is_missing(self) -> bool:
+        """Whether the dataset has rows that no load brought, and no tails yet to go with them."""
+        return self._dataset.exists() and self._latest is None and not self._started.exists()
+
     def tail(self, name: str) -> DataFrame | None:
         """A saved tail; ``None`` before the first load has finished."""
         return self._latest.read(name) if self._latest else None
@@ -34,8 +38,6 @@ class LoadState:
 
     def begin_load(self, settings: Mapping | None = None) -> bool:
         """Note that the next load has started, and tell whether an earlier attempt at it had too."""
-        if self._dataset.exists() and not self.exists():
-            raise ValueError(f"{self._dataset.location.path} was built in one go and has no state to continue from.")
         self.require_settings(settings)
         this_load = {"load": self.next_load, "settings": settings}
         is_retry = self._started.read_json() == this_load
@@ -45,4 +47,5 @@ class LoadState:
 
     def save(self, tails: Mapping[str, DataFrame]) -> None:
         """Finish the load."""
-        self._snapshots.write(tails, self.next_load)
+        self._latest = self._snapshots.write(tails, self.next_load)
+        self.next_load += 1

@@ -6,7 +6,7 @@ overwritten, so a reader always sees a whole version, and a failed write leaves
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,11 +46,14 @@ class Snapshots:
 
     def latest(self, up_to: float = float("inf")) -> Snapshot | None:
         """The finished version with the greatest number that does not exceed ``up_to``."""
+        return next(self.versions(up_to), None)
+
+    def versions(self, up_to: float = float("inf")) -> Iterator[Snapshot]:
+        """The finished versions whose number does not exceed ``up_to``, newest first."""
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self.location.names()))
         for number, name in sorted(((int(match[1]), match[0]) for match in matches), reverse=True):
             if number <= up_to and (schemas := (self.location / f"{name}/{_MARKER}").read_json()):
-                return Snapshot(number, self.location / name, schemas)
-        return None
+                yield Snapshot(number, self.location / name, schemas)
 
     def read(self, name: str) -> DataFrame:
         """A table of the latest version."""

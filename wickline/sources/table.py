@@ -1,12 +1,15 @@
-"""Partitioned Parquet tables that jobs replace or update one partition at a time.
+"""Partitioned Parquet tables that jobs replace, merge into or append changes to.
 
 Rewrites are Spark's dynamic partition overwrite: new files are staged and swapped in when the job
-commits, and partitions that get no rows are not touched. Only a folder that was created as such a
-table is ever written to, and a table has one writer at a time.
+commits, and partitions that get no rows are not touched. A swap can stop halfway, so a merge goes through
+a journal, which reads consult, and a replacement leaves a marker, which makes them fail. Only a folder that
+was created as such a table is ever written to, and a table has one writer at a time.
 """
 
+import re
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
+from itertools import product
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,156 +20,211 @@ from wickline.operators.dedup import overlay
 from wickline.operators.joins import Lookup
 from wickline.schema import SERIES
 from wickline.scratch import checkpoint
-from wickline.session import configured, shuffle_partitions
+from wickline.session import configured
+from wickline.sources.changes import ChangeLog, Precedence
+from wickline.sources.layout import BY_SERIES, Layout, values_in
 from wickline.sources.location import Location
 from wickline.sources.parquet import parquet_writer
 from wickline.sources.snapshots import Snapshots
 
-MAX_FILTERED_GROUPS = 20_000
+MAX_NAMED_PARTITIONS = 20_000
+MAX_WAITING_ENTRIES = 32
 
-_PERIOD = "period"
+# Waiting changes are merged once that rewrites no more than this many stored rows for each of them.
+_MAX_REWRITE_FACTOR = 4
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-@dataclass(frozen=True)
-class Layout:
-    """Folders by ``keys`` and, optionally, by the ``"month"`` or ``"day"`` of ``time``.
+class Table:
+    """A table at ``path``, called ``what`` in messages. An existing table keeps the layout it was created with.
 
-    Within a folder the rows are in order of series and time.
+    ``combine`` is needed only to :meth:`append`. It reduces stored and appended rows together to the rows
+    that count, in whatever portions it meets them, and leaves each row in its partition. If it is a
+    :class:`Precedence` it is saved with the table; any other has to be given by every reader too.
     """
 
-    keys: Sequence[str]
-    time: str = "open_time"
-    period: str | None = None
-
-    def __post_init__(self) -> None:
-        if self.period not in (None, "month", "day") or not self.partitions:
-            raise ValueError("A layout needs keys or a period, and a period must be 'month' or 'day'.")
-
-    @property
-    def partitions(self) -> list[str]:
-        """The partition columns."""
-        return [*self.keys, _PERIOD] if self.period else [*self.keys]
-
-    def with_partitions(self, rows: DataFrame) -> DataFrame:
-        """Add the period column, if the layout has one and the rows do not."""
-        if not self.period or _PERIOD in rows.columns:
-            return rows
-        day = F.col(self.time).cast("date")
-        return rows.withColumn(_PERIOD, day if self.period == "day" else F.trunc(day, self.period))
-
-    def arrange(self, rows: DataFrame, clustered: bool) -> DataFrame:
-        """Order rows for writing. Range partitioning lets many tasks write a long series, as consecutive files."""
-        series = [name for name in SERIES if name in rows.columns and name not in self.keys]
-        order = [*self.partitions, *series, self.time]
-        rows = self.with_partitions(rows)
-        if not clustered:
-            # A folder per series costs time per file, however small; Spark would merge tasks by bytes alone.
-            tasks = [shuffle_partitions(rows.sparkSession)] if "symbol" in self.keys else []
-            rows = rows.repartitionByRange(*tasks, *order)
-        return rows.sortWithinPartitions(*order)
-
-
-# There are few timeframes, so with them on top a series costs one folder, not two.
-BY_SERIES = Layout(keys=("timeframe", "symbol"))
-# For tables that are kept up by upserts: a change rewrites a month, not a series' whole history.
-BY_SERIES_AND_MONTH = Layout(BY_SERIES.keys, period="month")
-# For tables that are only ever written whole: short series share files.
-BY_TIMEFRAME = Layout(keys=("timeframe",))
-
-
-class Table:
-    """A table at ``path``, called ``what`` in messages. An existing table keeps the layout it was created with."""
-
-    def __init__(self, spark: SparkSession, path: str, layout: Layout = BY_SERIES, what: str = "table") -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout = BY_SERIES,
+        what: str = "table",
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
         self.spark = spark
         self.location = Location(spark, path)
-        self._what = what
+        self._what, self._own_combine = what, combine
         self._layout_file = self.location / "_layout.json"
         self._schema_file = self.location / "_schema.json"
+        self._precedence_file = self.location / "_precedence.json"
+        self._replacing_file = self.location / "_replacing.json"
         self._journal = Snapshots(spark, f"{self.location.path}/_journal")
+        self._changes = ChangeLog(spark, f"{self.location.path}/_changes")
         saved_layout = self._layout_file.read_json()
-        self.layout = Layout(**saved_layout) if saved_layout else layout
+        self.layout = Layout(**saved_layout) if saved_layout else layout.for_new_table(spark)
 
     def exists(self) -> bool:
         """Whether a first write has finished."""
         return self._schema_file.exists()
 
+    def combining(self, combine: Callable[[DataFrame], DataFrame]) -> "Table":
+        """The same table, opened with a way to combine appended rows."""
+        return Table(self.spark, self.location.path, self.layout, self._what, combine)
+
     def read(self, symbols: Iterable[str] | None = None) -> DataFrame:
         """The rows of the chosen symbols, all by default. Plain Parquet from other tools is read too."""
-        rows = self._scan().drop(_PERIOD)
-        return rows if symbols is None else rows.where(F.col("symbol").isin(list(symbols)))
-
-    def read_partitions_of(self, rows: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows that share a partition with one of ``rows``, or just the layout keys ``by``."""
-        groups = rows.select(*by) if by else self.layout.with_partitions(rows).select(*self.layout.partitions)
-        return self._scan_groups(groups).drop(_PERIOD)
+        if symbols is None:
+            return self._current(None)
+        symbols, partitions = list(symbols), None
+        if self.exists() and self.layout.buckets:
+            series = product(symbols, values_in(self.location, "timeframe").values())
+            possible = self.spark.createDataFrame(series, "symbol string, timeframe string")
+            partitions = self.layout.partitions_of(possible)
+        return self._current(partitions).where(F.col("symbol").isin(symbols))
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The rows of the partitions that ``rows`` fall into, of all periods if they have no time."""
+        return self._current(self.layout.partitions_of(rows) if self.exists() else None)
 
     def write(self, rows: DataFrame, clustered: bool = False) -> None:
         """Replace the partitions that ``rows`` fall into. Columns that only one side has are null on the other.
 
         ``clustered`` saves a shuffle for rows that already lie together in bounded groups, as after a scan.
         """
-        arranged, schema = self.layout.arrange(rows, clustered), rows.schema
-        if self.exists():
-            schema = StructType([*schema, *(field for field in self._schema() if field.name not in schema.names)])
-            self._write_partitions(arranged)
-        elif self._layout_file.read_json():
-            left_by_failed_write = self._files(schema)
-            self._write_partitions(arranged)
-            self._empty_partitions(self._files(schema).intersect(left_by_failed_write), schema)
-        else:
-            self._claim_location()
-            self._write_partitions(arranged, "append")
-        self._save_schema(schema)
+        self.settle()
+        self._write(rows, clustered)
 
     def replace(self, rows: DataFrame, per: Sequence[str] = (), clustered: bool = False) -> None:
         """Replace the whole content or, with ``per``, only the groups (such as series) found in ``rows``."""
-        if not set(per) <= set(self.layout.keys):
-            raise ValueError(f"The {self._what} at {self.location.path} is not divided by {', '.join(per)}.")
-        self.recover()
-        if not self.exists() or set(per) == set(self.layout.partitions):
-            self.write(rows, clustered)
-            return
-        before = self._files(rows.schema)
-        self.write(rows, clustered)
-        after = self._files(rows.schema)
-        outdated = after.intersect(before)
-        if per:
-            outdated = outdated.join(after.subtract(before), list(per), "left_semi")
+        if not self.exists():
+            self._write(rows, clustered)
+        elif per:
+            rows = checkpoint(rows)
+            self._replace_groups(rows.select(*per), rows)
         else:
+            self.settle()
+            before = self._files(rows.schema)
+            self._replacing_file.write_json(True)
+            self._write(rows, clustered)
             self._save_schema(rows.schema)
-        self._empty_partitions(outdated, rows.schema)
+            self._empty_partitions(self._files(rows.schema).intersect(before), rows.schema)
+            self._replacing_file.write_json(False)
 
     def clear(self, groups: DataFrame) -> None:
-        """Empty the partitions named by ``groups``, whose columns are some of the layout's keys."""
+        """Remove the rows that agree with a row of ``groups`` in all its columns."""
         if self.exists() and not groups.isEmpty():
-            self._empty_partitions(self._scan_groups(groups), self._schema())
+            self._replace_groups(groups, self.spark.createDataFrame([], self._schema()))
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that ``changes`` fall into as ``combine(stored, changes)``.
+    def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
+        """Insert ``changes``, which are unique by ``key``, in place of stored rows with the same key.
 
-        ``changes`` is evaluated more than once, so it should be cheap or checkpointed. The result goes to a
-        journal first: if the job dies while partitions are being swapped, they are not lost.
+        Their partitions are rewritten. ``changes`` is evaluated more than once, so it should be cheap.
         """
-        self.recover()
-        if not self.exists():
-            self.write(combine(changes.limit(0), changes))
-            return
-        self._journal.write({"rows": combine(self.read_partitions_of(changes), changes)})
-        self.recover()
+        self.settle()
+        if self.exists():
+            self._swap_in(rows=overlay(self.read_partitions_of(changes), changes, key))
+        else:
+            self._write(changes)
 
-    def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
-        """Insert ``changes``, which are unique by ``key``, in place of stored rows with the same key."""
-        self.merge(changes, lambda stored, new: overlay(stored, new, key))
-
-    def recover(self) -> None:
-        """Apply the merge that is waiting in the journal, if there is one."""
-        if entry := self._journal.latest():
-            self.write(entry.read("rows"))
-            entry.retire()
+    def append(self, changes: DataFrame, batch: int | None = None) -> None:
+        """Add changes at a cost that does not depend on what is stored. A repeated ``batch`` counts once.
+
+        Reads combine them with the stored rows. When many entries wait they are condensed into one, or
+        merged into their partitions if they are numerous enough to be worth the rewrite.
+        """
+        self._recover()
+        if not self.exists():
+            self._write(changes.limit(0), clustered=True)
+        if isinstance(self._own_combine, Precedence) and self._combine().order != self._own_combine.order:
+            self.settle()
+        if isinstance(self._own_combine, Precedence) and not self._changes.waiting():
+            self._precedence_file.write_json(asdict(self._own_combine))
+        self._changes.add(changes, batch)
+
+        if len(entries := self._changes.waiting()) > MAX_WAITING_ENTRIES:
+            waiting = self._changes.rows(entries)
+            if self._stored(self.layout.partitions_of(waiting)).count() <= _MAX_REWRITE_FACTOR * waiting.count():
+                self.settle()
+            else:
+                self._changes.condense(self._combine()(waiting), len(entries))
+
+    def settle(self) -> None:
+        """Finish a merge that was stopped, and merge all appended changes, so that the plain files hold every row."""
+        self._recover()
+        if entries := self._changes.waiting():
+            self._swap_in(rows=self._combined_with(self._changes.rows(entries)))
+
+    def _current(self, partitions: DataFrame | None) -> DataFrame:
+        """The rows of some or all partitions, as a stopped merge or the waiting changes will leave them."""
+        if self._replacing_file.read_json():
+            raise RuntimeError(f"The {self._what} at {self.location.path} is half replaced; finish or rerun that job.")
+
+        def within(rows: DataFrame, chosen: DataFrame | None, how: str = "left_semi") -> DataFrame:
+            if chosen is None:
+                return rows
+            placed = self.layout.with_partitions(rows)
+            return Lookup(chosen, chosen.columns).join(placed, how, self.layout.time).select(*rows.columns)
+
+        if merge := self._journal.latest():
+            newer = within(merge.read("rows"), partitions)
+            outdated = self.layout.partitions_of(newer)
+            outdated = outdated.union(merge.read("emptied")).distinct() if "emptied" in merge.schemas else outdated
+        elif entries := self._changes.waiting():
+            changes = within(self._changes.rows(entries), partitions)
+            newer, outdated = self._combined_with(changes), self.layout.partitions_of(changes)
+        else:
+            return self._stored(partitions)
+        return newer.unionByName(within(self._stored(partitions), outdated, "left_anti"), allowMissingColumns=True)
+
+    def _combine(self) -> Callable[[DataFrame], DataFrame]:
+        if saved := self._precedence_file.read_json():
+            return Precedence(**saved)
+        if self._own_combine is None:
+            raise ValueError(f"The {self._what} at {self.location.path} can be read only by the job that keeps it.")
+        return self._own_combine
+
+    def _combined_with(self, changes: DataFrame) -> DataFrame:
+        stored = self._stored(self.layout.partitions_of(changes))
+        return self._combine()(changes.unionByName(stored, allowMissingColumns=True))
+
+    def _replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
+        """Rewrite the partitions in which the groups have old or new rows."""
+        self.settle()
+        layout, named = self.layout, Lookup(groups.distinct(), groups.columns)
+        old = named.join(self.read_partitions_of(named.table), "left_semi", layout.time)
+        emptied = checkpoint(layout.partitions_of(old))
+        neighbours = named.join(self._stored(emptied.union(layout.partitions_of(rows))), "left_anti", layout.time)
+        self._swap_in(rows=rows.unionByName(neighbours, allowMissingColumns=True), emptied=emptied)
+
+    def _swap_in(self, **tables: DataFrame) -> None:
+        """Journal the new ``rows`` of some partitions, and any that are ``emptied`` unless they get some."""
+        self._journal.write(tables)
+        self._recover()
+
+    def _recover(self) -> None:
+        if merge := self._journal.latest():
+            rows = merge.read("rows")
+            self._write(rows)
+            if "emptied" in merge.schemas:
+                self._empty_partitions(merge.read("emptied").subtract(self.layout.partitions_of(rows)), rows.schema)
+            self._changes.mark_merged()
+            merge.retire()
             self._journal.prune(keep=0)
 
+    def _write(self, rows: DataFrame, clustered: bool = False) -> None:
+        arranged, schema = self.layout.arrange(rows, clustered), rows.schema
+        if self.exists():
+            schema = StructType([*schema, *(field for field in self._schema() if field.name not in schema.names)])
+            self._write_partitions(arranged)
+        elif self._layout_file.read_json():
+            left_by_failed_write = self._files(schema)
+            self._write_partitions(arranged)
+            self._empty_partitions(self._files(schema).intersect(left_by_failed_write), schema)
+        else:
+            self._claim_location()
+            self._write_partitions(arranged, "append")
+        self._save_schema(schema)
+
     def _claim_location(self) -> None:
         if self.location.names("[!_.]*"):
             raise ValueError(f"{self.location.path} already holds other files; choose an empty location.")
@@ -194,34 +252,39 @@ class Table:
         if not self.location.exists() or (self._layout_file.exists() and not self.exists()):
             raise absent
         try:
-            inferred = self.spark.read.parquet(self.location.path).drop(_PERIOD).schema
+            inferred = self.spark.read.parquet(self.location.path).drop(*self.layout.derived).schema
         except AnalysisException as error:
             raise absent from error
         # Folder names are text: left to inference, the timeframe "1d" would become the double 1.0.
         return StructType([StructField(f.name, StringType()) if f.name in SERIES else f for f in inferred])
 
-    def _scan(self, schema: StructType | None = None) -> DataFrame:
-        schema = schema or self._schema()
+    def _stored(self, partitions: DataFrame | None) -> DataFrame:
+        """The rows in the files. Few partitions are opened by name, without listing others; more are joined."""
+        layout, schema = self.layout, self._schema()
+        if partitions is None:
+            return self._scan(schema).select(*schema.names)
+        partitions = partitions.distinct()
+        as_text = partitions.select([F.col(name).cast("string") for name in partitions.columns])
+        wanted = as_text.take(MAX_NAMED_PARTITIONS + 1)
+        if len(wanted) > MAX_NAMED_PARTITIONS:
+            rows = Lookup(partitions, partitions.columns).join(self._scan(schema), "left_semi", layout.time)
+        else:
+            rows = self._scan(schema, layout.folders(self.location, partitions.columns, set(map(tuple, wanted))))
+        return rows.select(*schema.names)
+
+    def _scan(self, schema: StructType, folders: Sequence[str] | None = None) -> DataFrame:
+        layout, root = self.layout, self.location.path
+        with_partitions = StructType(list(schema))
+        for name, data_type in layout.derived.items():
+            with_partitions.add(name, data_type)
+        literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in ([root] if folders is None else folders)]
+        reader = self.spark.read.schema(with_partitions).options(**({"basePath": root} if folders else {}))
         # By default Spark lists a table with one task per folder, which costs more than the listing.
         with configured(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
-            rows = self.layout.with_partitions(self.spark.read.schema(schema).parquet(self.location.path))
+            rows = reader.parquet(*literal_paths)
         # Keys are never null, but an empty string comes back from a folder name as null.
-        text_keys = [name for name in self.layout.keys if schema[name].dataType == StringType()]
-        return (
-            rows.where(F.col(self.layout.time).isNotNull())
-            .withColumns({name: F.coalesce(name, F.lit("")) for name in text_keys})
-            .select(*dict.fromkeys([*schema.names, *self.layout.partitions]))
-        )
-
-    def _scan_groups(self, groups: DataFrame) -> DataFrame:
-        """Few groups become a filter, which Spark applies to the list of files. More are joined."""
-        groups = groups.distinct()
-        digest = f"md5(to_json(struct({', '.join(groups.columns)})))"
-        wanted = [f"'{row[0]}'" for row in groups.selectExpr(digest).take(MAX_FILTERED_GROUPS + 1)]
-        if len(wanted) > MAX_FILTERED_GROUPS:
-            rows = self._scan()
-            return Lookup(groups, groups.columns).join(rows, "left_semi", self.layout.time).select(*rows.columns)
-        return self._scan().where(f"{digest} IN ({', '.join(wanted) or 'NULL'})")
+        text_keys = {name: F.coalesce(name, F.lit("")) for name in layout.keys if schema[name].dataType == StringType()}
+        return rows.where(F.col(layout.time).isNotNull()).withColumns(text_keys)
 
     def _files(self, schema: StructType) -> DataFrame:
         files = self._scan(schema).select(*self.layout.partitions, F.input_file_name().alias("file"))

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wickline.operators.cleaning import clean_archives, fetch_precedence
-from wickline.operators.dedup import keep_first
+from wickline.operators.cleaning import clean_archives
 from wickline.schema import CANDLE_COLUMNS, CANDLE_KEY
-from wickline.scratch import checkpoint
-from wickline.sources.table import Layout, Table
+from wickline.sources.changes import Precedence
+from wickline.sources.layout import Layout
+from wickline.sources.table import Table
 from wickline.streaming.job import StreamJob
 
 
@@ -21,7 +21,7 @@ class ArchiveIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, store: Table) -> None:
         super().__init__(spark, folder)
-        self._store = store
+        self._store = store.combining(Precedence(CANDLE_KEY, {"archive_month": "asc", "fetch_id": "desc"}))
         self._dropped = Table(spark, f"{folder}/dropped", Layout(keys=["batch_id"], time="archive_month"))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -35,10 +35,6 @@ class ArchiveIngest(StreamJob):
         return self._dropped.read().drop("batch_id")
 
     def _process(self, archives: DataFrame, batch_id: int) -> None:
-        def best_copy(stored: DataFrame, new: DataFrame) -> DataFrame:
-            both = new.unionByName(stored, allowMissingColumns=True)
-            return keep_first(both, CANDLE_KEY, F.isnull("fetch_id"), *fetch_precedence())
-
         cleaned = clean_archives(archives)
         self._dropped.write(cleaned.dropped.withColumn("batch_id", F.lit(batch_id)), clustered=True)
-        self._store.merge(checkpoint(cleaned.candles.select(*CANDLE_COLUMNS, "fetch_id", "archive_month")), best_copy)
+        self._store.append(cleaned.candles.select(*CANDLE_COLUMNS, "fetch_id", "archive_month"))

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wickline.functions.formulas import sell_volume
-from wickline.functions.times import HOUR, MINUTE, seconds
+from wickline.functions.times import HOUR, MINUTE, seconds, to_micros
 from wickline.operators import messages
-from wickline.operators.dedup import descending, keep_first
 from wickline.schema import CANDLE_KEY, INPUT_SCHEMAS, MEASURES
 from wickline.scratch import checkpoint
+from wickline.sources.changes import Precedence
+from wickline.sources.layout import Layout
 from wickline.sources.snapshots import Snapshots
-from wickline.sources.table import Layout, Table
-from wickline.streaming.job import SubscribedJob, accumulate
+from wickline.sources.table import Table
+from wickline.streaming.job import SubscribedJob
 
 MESSAGE_COLUMNS = ("seq", "kind", "symbol", "subscribed", "open_time", "event_time", *MEASURES, "number_of_trades")
 
@@ -74,16 +75,17 @@ class ClosedCandles(SubscribedJob):
 
     def __init__(self, spark: SparkSession, folder: str, subscriptions: DataFrame) -> None:
         super().__init__(spark, folder, subscriptions)
-        self.candles = Table(spark, f"{folder}/candles", Layout(keys=(), period="day"))
+        by_day = Layout(keys=(), period="day")
+        self.candles = Table(spark, f"{folder}/candles", by_day, combine=messages.latest_versions)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return self.closing_messages(stream).writeStream.foreachBatch(self._process)
 
     def read(self) -> DataFrame:
-        return self.candles.read().drop("batch_id")
+        return self.candles.read()
 
     def _process(self, closing: DataFrame, batch_id: int) -> None:
-        accumulate(self.candles, messages.closed_candles(closing), batch_id, messages.latest_versions)
+        self.candles.append(messages.closed_candles(closing), batch_id)
 
 
 class RollingOrderFlow(ClosedCandles):
@@ -95,24 +97,27 @@ class RollingOrderFlow(ClosedCandles):
 
     WINDOW_SECONDS = HOUR
     SLIDE_SECONDS = 15 * MINUTE
+    _KEY = ("symbol", "window_start")
 
     def __init__(self, spark: SparkSession, folder: str, subscriptions: DataFrame) -> None:
         super().__init__(spark, folder, subscriptions)
-        self._windows = Table(spark, f"{folder}/windows", Layout(keys=(), time="window_start", period="day"))
+        by_day = Layout(keys=(), time="window_start", period="day")
+        self._windows = Table(spark, f"{folder}/windows", by_day, combine=Precedence(self._KEY, {"batch_id": "desc"}))
 
     def read(self) -> DataFrame:
-        return self._windows.read()
+        return self._windows.read().drop("batch_id")
 
     def _process(self, closing: DataFrame, batch_id: int) -> None:
-        closing = checkpoint(closing)
+        closing = checkpoint(closing.where(F.col("open_time").isNotNull()))
         super()._process(closing, batch_id)
         time, reach = F.col("open_time"), seconds(self.WINDOW_SECONDS)
         nearby = closing.select(F.explode(F.array(time - reach, time + reach)).alias("open_time"))
+        first, last = nearby.agg(F.min(to_micros(time)), F.max(to_micros(time))).first()
         window = F.window(time, f"{self.WINDOW_SECONDS} seconds", f"{self.SLIDE_SECONDS} seconds")
-        key = ["symbol", "window_start"]
         touched = closing.select("symbol", window["start"].alias("window_start")).distinct()
         flows = (
             self.candles.read_partitions_of(nearby)
+            .where(to_micros(time).between(first, last))
             .groupBy("symbol", window["start"].alias("window_start"))
             .agg(
                 F.count("*").alias("n_candles"),
@@ -122,8 +127,9 @@ class RollingOrderFlow(ClosedCandles):
                 F.min("low").alias("low"),
                 F.max_by("close", time).alias("close"),
             )
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
         )
-        self._windows.upsert(checkpoint(flows.join(touched, key, "left_semi")), key)
+        self._windows.append(flows.join(touched, list(self._KEY), "left_semi"), batch_id)
 
 
 class StoreUpserts(SubscribedJob):
@@ -131,7 +137,7 @@ class StoreUpserts(SubscribedJob):
 
     def __init__(self, spark: SparkSession, folder: str, subscriptions: DataFrame, store: Table) -> None:
         super().__init__(spark, folder, subscriptions)
-        self._store = store
+        self._store = store.combining(Precedence(CANDLE_KEY, {"last_seq": "desc"}))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         storable = self.closing_messages(stream).where(F.col("number_of_trades").isNotNull())
@@ -141,9 +147,4 @@ class StoreUpserts(SubscribedJob):
         return self._store.read()
 
     def _process(self, closing: DataFrame, _batch_id: int) -> None:
-        def last_message_wins(stored: DataFrame, new: DataFrame) -> DataFrame:
-            both = new.unionByName(stored, allowMissingColumns=True)
-            return keep_first(both, CANDLE_KEY, F.isnull("last_seq"), descending("last_seq"))
-
-        candles = messages.as_stored(messages.closed_candles(closing), "last_seq")
-        self._store.merge(checkpoint(candles), last_message_wins)
+        self._store.append(messages.as_stored(messages.closed_candles(closing), "last_seq"))

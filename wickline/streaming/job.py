@@ -1,20 +1,16 @@
 """What all streaming jobs share: a folder, a checkpoint, and ways to run them.
 
 No message is too late to count, so none of the jobs sets a watermark. State that would then grow
-without end is not held in Spark's state store. It lives in the job's own partitioned table, of which
-a micro-batch rewrites only the partitions it touches.
+without end is not held in Spark's state store. It lives in the job's own partitioned table, to which
+a micro-batch appends only its own changes.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wickline.operators import messages
-from wickline.scratch import checkpoint
-from wickline.sources.table import Table
 
 
 class StreamJob(ABC):
@@ -53,19 +49,3 @@ class SubscribedJob(StreamJob):
     def closing_messages(self, stream: DataFrame) -> DataFrame:
         """The decoded messages that close a candle of a subscribed symbol."""
         return messages.closing_messages(stream, self.subscribed)
-
-
-def accumulate(table: Table, partials: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-    """Fold a micro-batch's partial aggregates into a table, exactly once.
-
-    Spark repeats the last micro-batch after a stop. Rewritten rows are stamped with their batch, and a
-    merge takes effect whole or not at all, so finding the stamp means that the batch is already counted.
-    """
-    stamp = F.lit(batch_id).cast("long")
-
-    def add_once(stored: DataFrame, new: DataFrame) -> DataFrame:
-        if not stored.where(F.col("batch_id") == stamp).isEmpty():
-            return stored
-        return combine(stored.unionByName(new)).withColumn("batch_id", stamp)
-
-    table.merge(checkpoint(partials.withColumn("batch_id", stamp)), add_once)

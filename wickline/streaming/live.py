@@ -1,7 +1,8 @@
 """Jobs that carry each symbol's stored history on with live candles: indicators, labels and signals.
 
 A live candle is accepted only if it is later than everything before it, so what has been emitted is
-never revised. The log's files must land in ``seq`` order; within a micro-batch any order will do.
+never revised. Within a micro-batch messages may come in any order. If a symbol's message comes in a later
+micro-batch than one that follows it in the log, the job stops rather than give other rows.
 """
 
 from abc import abstractmethod
@@ -21,9 +22,10 @@ from wickline.operators.running import RunningMax
 from wickline.operators.series import BY_TIME, Ordering, Step
 from wickline.schema import CANDLE_COLUMNS, CANDLE_KEY, LIVE_TIMEFRAME, SERIES
 from wickline.scratch import checkpoint
+from wickline.sources.layout import Layout
 from wickline.sources.location import Location
 from wickline.sources.snapshots import Snapshot, Snapshots
-from wickline.sources.table import Layout, Table
+from wickline.sources.table import Table
 from wickline.streaming.job import SubscribedJob
 
 
@@ -65,11 +67,26 @@ class LiveSeriesJob(SubscribedJob):
         state = self._states.latest(up_to=batch_id)
         if state is None or state.number != batch_id:
             raise RuntimeError(f"The state in {self.folder} does not match its checkpoint at batch {batch_id}.")
+        closing = checkpoint(closing)
+        positions = self._advance_positions(closing, state)
         features = continuation.extend_features(state.read("candles"), advancing_candles(closing))
         further_state = self._emit(features.rows, state)
-        self._states.write({"candles": features.tail, **further_state}, batch_id + 1)
+        self._states.write({"candles": features.tail, "positions": positions, **further_state}, batch_id + 1)
         self._states.prune(keep=2)
 
+    def _advance_positions(self, closing: DataFrame, state: Snapshot) -> DataFrame:
+        """Each symbol's ``last_seq`` after this micro-batch, none of whose messages may lie before the present one."""
+        arrived = closing.groupBy("symbol").agg(F.min("seq").alias("first"), F.max("seq").alias("last_seq"))
+        if "positions" not in state.schemas:
+            return arrived.drop("first")
+        both = arrived.join(state.read("positions").withColumnRenamed("last_seq", "reached"), "symbol", "full")
+        if late := both.where("first < reached").first():
+            raise RuntimeError(
+                f"The log's files landed out of order: message {late['first']} of {late.symbol} came after message "
+                f"{late.reached}. Start the job in a new folder, without a bound on the first micro-batch."
+            )
+        return both.select("symbol", F.greatest("last_seq", "reached").alias("last_seq"))
+
     def _first_state(self, history: DataFrame) -> Mapping[str, DataFrame]:
         return {"candles": continuation.candle_tail(history)}
 

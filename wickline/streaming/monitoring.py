@@ -6,8 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wickline.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, floor_div, floor_time, to_micros
 from wickline.operators.messages import decode, lag_millis
-from wickline.sources.table import Layout, Table
-from wickline.streaming.job import StreamJob, accumulate
+from wickline.sources.layout import Layout
+from wickline.sources.table import Table
+from wickline.streaming.job import StreamJob
 
 _KINDS = ("closed", "forming", "invalid")
 
@@ -20,7 +21,8 @@ class FeedHealth(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._minutes = Table(spark, f"{folder}/minutes", Layout(keys=["epoch_hour"], time="minute_start"))
+        by_hour = Layout(keys=["epoch_hour"], time="minute_start")
+        self._minutes = Table(spark, f"{folder}/minutes", by_hour, combine=self._combine)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         received = F.col("received_at")
@@ -40,7 +42,7 @@ class FeedHealth(StreamJob):
         return minutes.agg(n_messages, *by_kind, F.count("symbol").alias("n_symbols"), worst_lag)
 
     def _process(self, counted: DataFrame, batch_id: int) -> None:
-        accumulate(self._minutes, self._combine(counted), batch_id, self._combine)
+        self._minutes.append(self._combine(counted), batch_id)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("epoch_hour", "minute_start", "symbol").agg(*self._totals())
@@ -53,7 +55,7 @@ class FeedHealth(StreamJob):
 class FeedSessions(StreamJob):
     """Splits each symbol's valid messages into sessions wherever it is silent for more than ten minutes.
 
-    The table keeps each session in one piece per day, so a micro-batch rewrites only its own days.
+    The table keeps each session in one piece per day, so merging changes rewrites only their own days.
     Reading joins the pieces across midnight.
     """
 
@@ -61,7 +63,8 @@ class FeedSessions(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._pieces = Table(spark, f"{folder}/sessions", Layout(keys=(), time="first_received", period="day"))
+        by_day = Layout(keys=(), time="first_received", period="day")
+        self._pieces = Table(spark, f"{folder}/sessions", by_day, combine=self._fuse_within_days)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         valid = decode(stream).where("kind != 'invalid'")
@@ -80,8 +83,10 @@ class FeedSessions(StreamJob):
     def _process(self, moments: DataFrame, batch_id: int) -> None:
         # No gap fits inside a slot as long as the gap, so however busy a symbol is, few rows are sorted.
         slots = self._fuse(moments, floor_time(F.col("first_received"), self.GAP_SECONDS))
-        day = F.col("first_received").cast("date").alias("day")
-        accumulate(self._pieces, slots, batch_id, lambda pieces: self._fuse(pieces, day, self._session()))
+        self._pieces.append(slots, batch_id)
+
+    def _fuse_within_days(self, pieces: DataFrame) -> DataFrame:
+        return self._fuse(pieces, F.col("first_received").cast("date").alias("day"), self._session())
 
     def _session(self) -> Column:
         length = (F.col("last_received") - F.col("first_received")).cast("decimal(17, 6)")
