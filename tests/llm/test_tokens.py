@@ -54,9 +54,9 @@ def test_a_tokenizer_of_another_kind_is_refused():
         load_byte_bpe(WORDS)
 
 
-@pytest.mark.parametrize(("path", "broadcast_words"), [(WORDS, 0), (WORDS, 5_000), (BYTES, 5_000), (BYTES, 500_000)])
-def test_ids_do_not_depend_on_how_many_words_are_broadcast(spark, path, broadcast_words):
-    encoded = bpe.encode(documents(spark, ROWS), path, broadcast_words=broadcast_words)
+@pytest.mark.parametrize(("path", "broadcast_bytes"), [(WORDS, 0), (WORDS, 2**18), (BYTES, 2**18), (BYTES, 2**25)])
+def test_ids_do_not_depend_on_how_many_words_are_broadcast(spark, path, broadcast_bytes):
+    encoded = bpe.encode(documents(spark, ROWS), path, broadcast_bytes=broadcast_bytes)
     assert by_id(encoded) == in_order((key, ids_of(path, text)) for key, text in ROWS)
 
 

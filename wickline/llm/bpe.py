@@ -23,7 +23,7 @@ from wickline.llm.vocabularies import byte_alphabet, id_type
 from wickline.llm.words import SPACE, whole_text
 from wickline.scratch import materialize
 
-_MAX_BROADCAST_WORD_BYTES = 32
+_BYTES_PER_ENTRY = 48
 # Where white space is part of the tokens, a word takes the white space before it along.
 _BEFORE_SPACE = rf"(?<=[\p{{L}}\p{{N}}\p{{P}}])(?={SPACE})"
 _SPACING_SAMPLE = ["It's", " a", "  well-spaced", "\n\ttext,", " 42", " \n"]
@@ -34,14 +34,14 @@ def encode(
     tokenizer: str | Path,
     id_col: str = "doc_id",
     text_col: str = "text",
-    broadcast_words: int = 500_000,
+    broadcast_bytes: int = 32 * 2**20,
 ) -> DataFrame:
     """One row per input row: ``doc_id`` and the token ``ids`` of its whole text.
 
     ``tokenizer`` is a JSON file of the tokenizers library, either byte-level or one that drops white space.
-    No token is added, cut off or padded. At most ``broadcast_words`` words of at most 32 bytes are
-    broadcast; the result does not depend on that number. A null text is empty and has no ids. Ids are
-    passed through, null or repeated. An empty table gives no rows.
+    No token is added, cut off or padded. At most ``broadcast_bytes`` of the word table are broadcast; the
+    result does not depend on that number. A null text is empty and has no ids. Ids are passed through,
+    null or repeated. An empty table gives no rows.
     """
     model = _load(tokenizer)
     dtype = id_type(max(model.get_vocab().values()))
@@ -52,7 +52,7 @@ def encode(
     words = split.select("head", F.posexplode_outer("words").alias("position", "word"))
 
     table = _word_table(words, model, dtype)
-    is_common = _is_common(table, broadcast_words)
+    is_common = _is_common(table, broadcast_bytes)
     looked_up = words.join(F.broadcast(table.where(is_common).select("word", "part")), "word", "left")
     rare = materialize(
         looked_up.where(F.col("part").isNull())
@@ -123,19 +123,18 @@ def _encode_words(spec: str, dtype: np.dtype, batches: Iterator[pa.RecordBatch])
         yield batch.append_column("part", parts.to_binary())
 
 
-def _is_common(table: DataFrame, limit: int) -> Column:
-    """Selects at most ``limit`` short words, the most frequent first.
+def _is_common(table: DataFrame, max_bytes: int) -> Column:
+    """Selects the most frequent words that fit ``max_bytes``.
 
-    Words are ranked in a few thousand grades: by the logarithm of their count, then by hash.
+    Words are ranked in a few thousand grades: by the logarithm of their count per byte, then by hash.
     """
-    is_short = F.octet_length("word") <= _MAX_BROADCAST_WORD_BYTES
-    grade = 16 * F.floor(4 * F.log2("count")) + F.pmod(F.hash("word"), 16)
-    n_words = 0
-    for value, count in sorted(table.where(is_short).groupBy(grade).agg(F.count("*")).collect(), reverse=True):
-        n_words += count
-        if n_words > limit:
-            return is_short & (grade > value)
-    return is_short
+    size = F.octet_length("word") + F.octet_length("part") + _BYTES_PER_ENTRY
+    grade = 16 * F.floor(4 * F.log2(F.col("count") / size)) + F.pmod(F.hash("word"), 16)
+    for value, n_bytes in sorted(table.groupBy(grade).agg(F.sum(size)).collect(), reverse=True):
+        max_bytes -= n_bytes
+        if max_bytes < 0:
+            return grade > value
+    return F.lit(True)
 
 
 def _fill_gaps(dtype: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
