@@ -9,7 +9,7 @@ Any ``window`` words contain a whole block of half that length, wherever a docum
 3. The extensions that matched an earlier document chain into maximal repeats.
 
 Documents travel as compressed *bundles* of a few megabytes, and what a bundle has to say to a bucket is one
-packed row. A bundle mentions a passage once however many of its documents hold it, which keeps frequent
+packed row. A bundle asks about a passage once however often it holds it, which keeps frequent
 passages from piling up in a bucket. Anchors are matched by a short hash, whose collisions only add
 extensions. Windows are compared by a 128-bit fingerprint.
 """
@@ -31,8 +31,10 @@ from wickline.session import shuffle_partitions
 _TEXT_BYTES_PER_BUCKET = 4 * 2**20
 _TAG_BITS = np.uint64(32)
 _LAST_ID = np.iinfo(np.int64).max
-# ``settled`` marks a window that an earlier document of its own bundle is known to hold.
-_EXTENSION = np.dtype([("high", "<u8"), ("low", "<u8"), ("doc_id", "<i8"), ("start", "<u4"), ("settled", "?")])
+# A window is still open, is known to be repeated, or follows the equal one that starts at a given word of its bundle.
+_OPEN, _REPEATED = -1, -2
+_FINDING = np.dtype([("follows", "<i4"), ("start", "<i4")])
+_EXTENSION = np.dtype([("high", "<u8"), ("low", "<u8"), ("doc_id", "<i8"), ("finding", _FINDING)])
 _RESULT = "doc_id long, n_words long, n_removed long, repeats array<struct<start: long, end: long>>, kept_text string"
 
 
@@ -62,7 +64,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
         .cogroup(hits.groupBy("bundle"))
         .applyInArrow(lambda bundle, found: search.extend(bundle, found), "bucket long, bundle long, windows binary")
     )
-    matches = materialize(extensions.groupBy("bucket").applyInArrow(_match, "bundle long, starts binary"))
+    matches = materialize(extensions.groupBy("bucket").applyInArrow(_match, "bundle long, findings binary"))
     return (
         bundles.groupBy("bundle")
         .cogroup(matches.groupBy("bundle"))
@@ -137,18 +139,22 @@ class _Search:
         windows = np.zeros(len(starts), _EXTENSION)
         windows["high"], windows["low"] = (rolling_hashes(lane, self.window)[starts] for lane in hashes)
         windows["doc_id"] = bundle.ids.fill_null(_LAST_ID).to_numpy()[bundle.owners[starts]]
-        windows["start"] = starts
-        windows["settled"] = _has_earlier_twin(windows)
-        # A settled window needs no particular bucket, so the copies of a frequent passage are dealt evenly.
-        route = np.where(windows["settled"], starts.astype(np.uint64), windows["high"]) % np.uint64(self.n_buckets)
+        twins, ids, findings = _earliest_twins(windows), windows["doc_id"], windows["finding"]
+        is_first = starts[twins] == starts
+        findings["start"] = starts
+        findings["follows"] = np.select([is_first, ids > ids[twins]], [_OPEN, _REPEATED], starts[twins])
+        # Only the first of equal windows needs a particular bucket, so a frequent passage's copies are dealt evenly.
+        route = np.where(is_first, windows["high"], starts.astype(np.uint64)) % np.uint64(self.n_buckets)
         buckets, packets = _packets(route, windows)
         return pa.table({"bucket": buckets, "bundle": pa.repeat(stored["bundle"][0], len(buckets)), "windows": packets})
 
     def remove(self, stored: pa.Table, matches: pa.Table) -> pa.Table:
         """Chain the matched windows into maximal repeats, and leave those out."""
         bundle = _Bundle(stored["documents"][0])
-        starts = Ragged.from_binary(matches["starts"], np.uint32).values.astype(np.int64)
-        removed = bundle.within(starts, 0, self.window - 1)
+        findings = Ragged.from_binary(matches["findings"], _FINDING).values
+        starts, is_repeated = findings["start"], findings["follows"] == _REPEATED
+        is_repeated |= np.isin(findings["follows"], starts[is_repeated])
+        removed = bundle.within(starts[is_repeated], 0, self.window - 1)
         kept_offsets = offsets_of(~removed)[bundle.offsets]
         kept = pa.LargeListArray.from_arrays(kept_offsets, bundle.words.filter(~removed))
 
@@ -186,19 +192,21 @@ def _probe(bucket: pa.Table) -> pa.Table:
 
 
 def _match(bucket: pa.Table) -> pa.Table:
-    """Tell each bundle where those of its windows start that an earlier document holds too."""
+    """Tell each bundle which of its windows an earlier document holds too, and hand back those that follow others."""
     windows = Ragged.from_binary(bucket["windows"], _EXTENSION)
-    repeated = windows.values["settled"] | _has_earlier_twin(windows.values)
-    senders = bucket["bundle"].to_numpy()[windows.owners()[repeated]]
-    return pa.table(_packets(senders, windows.values["start"][repeated]), ["bundle", "starts"])
+    findings, ids = windows.values["finding"].copy(), windows.values["doc_id"]
+    findings["follows"][ids > ids[_earliest_twins(windows.values)]] = _REPEATED
+    is_news = findings["follows"] != _OPEN
+    senders = bucket["bundle"].to_numpy()[windows.owners()[is_news]]
+    return pa.table(_packets(senders, findings[is_news]), ["bundle", "findings"])
 
 
-def _has_earlier_twin(windows: np.ndarray) -> np.ndarray:
+def _earliest_twins(windows: np.ndarray) -> np.ndarray:
+    """For each window, the place of the first equal one in the earliest document; maybe its own."""
     order = np.lexsort((windows["doc_id"], windows["low"], windows["high"]))
-    ids = windows["doc_id"][order]
-    result = np.empty(len(windows), bool)
-    result[order] = ids > ids[first_of_run(windows["high"][order], windows["low"][order])]
-    return result
+    twins = np.empty_like(order)
+    twins[order] = order[first_of_run(windows["high"][order], windows["low"][order])]
+    return twins
 
 
 def _at_most(times: int, keys: np.ndarray) -> np.ndarray:
