@@ -59,7 +59,8 @@ def test_an_alignment_far_off_the_diagonal():
 
 def test_sketches_feel_order_and_repetition():
     passages = [prose(200, seed) for seed in range(12)]
-    texts = [" ".join(passages), edited(" ".join(passages), 200, "x"), " ".join(reversed(passages)), "la " * 30, "la " * 900]
+    forwards, backwards = " ".join(passages), " ".join(reversed(passages))
+    texts = [forwards, edited(forwards, 200, "x"), backwards, "la " * 30, "la " * 900]
     original, retouched, reordered, few, many = OrderMinHash(tables=200).buckets(pa.array(texts))
     assert (original == retouched).mean() > 0.7
     assert (original == reordered).mean() < 0.05

@@ -41,9 +41,9 @@ def test_ties_incomplete_rules_and_listed_urls(spark):
     rules = [("allow", "a.org", "/"), ("block", "A.org", "/"), ("block", "b.org", "/xy"), ("allow", "w.b.org", "/")]
     rules += [("allow", "c.org", None), ("block", None, "/"), ("block", "", "/")]
     listed = [("ftp://D.org?q=1#top",), ("http://c.org/",), (None,), ("no scheme",)]
-    urls = ["http://a.org/", "http://w.b.org/xy", "http://c.org/", "http://d.org/?q=1", "http://d.org/?q=12", "no scheme"]
+    urls = ["http://a.org/", "http://w.b.org/xy", "http://c.org/", "http://d.org/?q=1", "http://d.org/?q=12"]
     verdicts = judge_urls(
-        documents(spark, list(enumerate(urls)), PAGES),
+        documents(spark, list(enumerate([*urls, "no scheme"])), PAGES),
         spark.createDataFrame(rules, RULE_SCHEMA),
         spark.createDataFrame(listed, "url string"),
     )

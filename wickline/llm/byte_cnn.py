@@ -1,4 +1,4 @@
-"""A small convolutional classifier over bytes (Kim, 2014): embedding, filters of several widths, max pooling, softmax."""
+"""A convolutional classifier over bytes (Kim, 2014): embedding, filters of several widths, max pooling, softmax."""
 
 from dataclasses import dataclass
 

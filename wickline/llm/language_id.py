@@ -27,7 +27,7 @@ _WINDOWS_PER_TEXT = 4
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned ``languages``, and the network that tells them apart; no network if there was nothing to learn from."""
+    """The learned ``languages``, and the network that tells them apart, if there was anything to learn from."""
 
     languages: tuple[str, ...]
     network: ByteCnn | None

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.batches import Ragged, cut, offsets_of, portions, run_starts
+from wickline.llm.batches import Ragged, cut, portions, run_starts
 from wickline.llm.best_fit import best_fit_decreasing
 from wickline.llm.byte_bpe import ByteBpe, load_byte_bpe
 from wickline.llm.vocabularies import id_type

@@ -42,8 +42,8 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, what is left without the passages of 50 words or more that an earlier document holds."""
-    kept = F.sha2("kept_text", 256).alias("kept_sha256")
-    return remove_repeats(read_table(spark, data_dir), window=50).select("doc_id", "n_words", "n_removed", kept, "repeats")
+    trimmed = remove_repeats(read_table(spark, data_dir), window=50)
+    return trimmed.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "repeats")
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
