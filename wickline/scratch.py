@@ -1,5 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -16,14 +18,17 @@ _TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 * 2**20, "parq
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder that ends with the process.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_DIR, None)
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="wickline-"))
+        folder = spark.conf.get(CHECKPOINT_DIR, None)
+        if not folder:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
+            folder = tempfile.mkdtemp(prefix="wickline-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
