@@ -15,8 +15,8 @@ from wickline.llm.queries import MIXTURE, read_table, round_trip_digests
 from wickline.llm.rows import kept_rows
 from wickline.scratch import materialize
 
-# Low enough for a text that quotes another language at length.
-MIN_LANGUAGE_SCORE = 0.4
+# A text may quote other languages at length, as long as one accounts for half of it.
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
