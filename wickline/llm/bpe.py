@@ -8,7 +8,6 @@ meet their ids in a shuffle, and then fill the gaps that they left in their docu
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +23,8 @@ from wickline.llm.words import SPACE, whole_text
 from wickline.scratch import materialize
 
 _BYTES_PER_ENTRY = 48
+# Handing a row to Python costs several times more than a lookup, so each row carries this many.
+_KEYS_PER_ROW = 8
 # Where white space is part of the tokens, a word takes the white space before it along.
 _BEFORE_SPACE = rf"(?<=[\p{{L}}\p{{N}}\p{{P}}])(?={SPACE})"
 _SPACING_SAMPLE = ["It's", " a", "  well-spaced", "\n\ttext,", " 42", " \n"]
@@ -53,17 +54,15 @@ def encode(
 
     table = _word_table(words, model, dtype)
     is_common = _is_common(table, broadcast_bytes)
-    looked_up = words.join(F.broadcast(table.where(is_common).select("word", "part")), "word", "left")
+    common = table.where(is_common).select("word", "part")
     rare = materialize(
-        looked_up.where(F.col("part").isNull())
-        .drop("part")
+        words.join(F.broadcast(common), "word", "left_anti")
         .join(table.where(~is_common).select("word", "part"), "word")
         .repartition("head")
         .groupBy("head")
         .agg(F.sort_array(F.collect_set(F.struct("position", "part")))["part"].alias("fillers"))
     )
-    gap = F.lit(b"\xff" * dtype.itemsize)
-    with_gaps = _concatenate(looked_up.withColumn("part", F.coalesce("part", gap)))
+    with_gaps = _join_by_position(split, common, missing=b"\xff" * dtype.itemsize)
     pending = with_gaps.join(rare, "head", "left").select("head.doc_id", "whole", "fillers")
     schema = pending.select("doc_id", F.lit(None).cast("array<int>").alias("ids")).schema
     return pending.mapInArrow(partial(_fill_gaps, dtype), schema)
@@ -79,13 +78,11 @@ def decode(encoded: DataFrame, tokenizer: str | Path, ids_col: str = "ids", text
     separator, pieces = _pieces(model)
     others = {f"_{place}": name for place, name in enumerate(encoded.drop(ids_col, text_col).columns)}
     head = F.struct(F.lit(True), *(encoded[quoted(name)].alias(field) for field, name in others.items()))
-    tokens = encoded.select(head.alias("head"), F.col(ids_col).alias("ids")).select(
-        "head", F.posexplode_outer("ids").alias("position", "id")
-    )
-    spelled = tokens.join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
+    table = encoded.sparkSession.createDataFrame(pieces)
+    spelled = _join_by_position(encoded.select(head, ids_col), materialize(table), missing=b"")
     text = F.make_valid_utf8(F.substr("whole", F.lit(len(separator) + 1)).cast("string"))
     carried = (F.col("head")[field].alias(name) for field, name in others.items())
-    return _concatenate(spelled).select(*carried, text.alias(text_col))
+    return spelled.select(*carried, text.alias(text_col))
 
 
 def _load(path: str | Path) -> Tokenizer:
@@ -118,9 +115,10 @@ def _word_table(words: DataFrame, model: Tokenizer, dtype: np.dtype) -> DataFram
 def _encode_words(spec: str, dtype: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     model = Tokenizer.from_str(spec)
     for batch in batches:
-        ids = [model.encode(word, add_special_tokens=False).ids for word in batch["word"].to_pylist()]
-        parts = Ragged(np.fromiter(chain.from_iterable(ids), dtype), offsets_of(np.fromiter(map(len, ids), np.int64)))
-        yield batch.append_column("part", parts.to_binary())
+        words = batch["word"].to_numpy(zero_copy_only=False).tolist()
+        tokens = model.encode(words, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(tokens.word_ids, np.int64), minlength=len(words))
+        yield batch.append_column("part", Ragged(np.array(tokens.ids, dtype), offsets_of(lengths)).to_binary())
 
 
 def _is_common(table: DataFrame, max_bytes: int) -> Column:
@@ -167,18 +165,26 @@ def _pieces(model: Tokenizer) -> tuple[bytes, pa.Table]:
     return separator, pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "part": pa.array(parts, pa.binary())})
 
 
-def _concatenate(parts: DataFrame) -> DataFrame:
-    """Undo an explode: each ``head`` with the ``whole`` of its binary ``part`` values, by ``position``.
+def _join_by_position(sequences: DataFrame, table: DataFrame, missing: bytes) -> DataFrame:
+    """For rows of a head and an array of keys, the ``head`` and the ``whole`` of the keys' binary parts.
 
-    Exploding and joining a broadcast table leave a document's rows together and in order, so they are put
-    together as they stream by, where a ``groupBy`` would sort and shuffle one row per token.
+    ``table`` holds a key and its part, and must be small enough to broadcast. Exploding and joining it leave
+    a sequence's rows together and in order, so they are put together as they stream by, where a ``groupBy``
+    would sort and shuffle them.
     """
-    position = F.coalesce("position", F.lit(0))
-    stream = parts.select(F.when(position == 0, F.col("head")).alias("head"), position.alias("position"), "part")
-    return stream.mapInArrow(_join_parts, stream.select("head", F.col("part").alias("whole")).schema)
-
-
-def _join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    starts = F.sequence(F.lit(1), F.greatest(F.array_size("keys"), F.lit(1)), F.lit(_KEYS_PER_ROW))
+    runs = F.transform(starts, lambda start: F.slice("keys", start, _KEYS_PER_ROW))
+    rows, parts = sequences.toDF("head", "keys").select("head", F.posexplode(runs).alias("position", "run")), []
+    for lane in range(_KEYS_PER_ROW):
+        key, part = f"key_{lane}", f"part_{lane}"
+        rows = rows.join(F.broadcast(table.toDF(key, part)), F.get("run", lane) == F.col(key), "left")
+        parts.append(F.coalesce(part, F.when(F.size("run") > lane, missing).otherwise(b"")))
+    head = F.when(F.col("position") == 0, F.col("head"))
+    stream = rows.select(head.alias("head"), "position", F.concat(*parts).alias("part"))
+    return stream.mapInArrow(_concatenate, stream.select("head", F.col("part").alias("whole")).schema)
+
+
+def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in _whole_documents(batches):
         positions = rows["position"].to_numpy()
         if np.any((positions != 0) & (np.diff(positions, prepend=-1) != 1)):
