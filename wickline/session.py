@@ -1,7 +1,8 @@
 """A Spark session set up for the jobs in this package."""
 
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,9 @@ _DEFAULTS = {
     # Recording a Python call site for every column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# By session and setting: its own value, followed by those of the blocks that are changing it.
+_OVERRIDES: dict[tuple[int, str], dict[object, str | None]] = {}
+_OVERRIDES_LOCK = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -29,18 +33,31 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a ``with`` block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, str(value))
+    """Change session settings for the length of a ``with`` block. The blocks of several threads may overlap."""
+    with ExitStack() as stack:
+        for key, value in settings.items():
+            stack.enter_context(_overridden(spark, key, str(value)))
+        yield
+
+
+@contextmanager
+def _overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    block = object()
+    with _OVERRIDES_LOCK:
+        values = _OVERRIDES.setdefault((id(spark), key), {None: spark.conf.get(key, None)})
+        values[block] = value
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
+        with _OVERRIDES_LOCK:
+            del values[block]
+            if (latest := next(reversed(values.values()))) is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, latest)
+            if len(values) == 1:
+                del _OVERRIDES[id(spark), key]
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
