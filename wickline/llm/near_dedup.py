@@ -27,7 +27,7 @@ from wickline.operators.components import connected_components
 from wickline.operators.joins import Lookup
 from wickline.scratch import materialize
 
-# A bucket is crowded if more texts than this lie outside its largest class.
+# A bucket with more texts than this is crowded.
 _CROWDED = 16
 # The most rows per group that Spark picks before a shuffle rather than after it.
 _MAX_PIVOTS = 1000
@@ -74,23 +74,26 @@ def _sketch(method: OrderMinHash, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def _shared_buckets(sketched: DataFrame) -> DataFrame:
-    """Each ``node``, a distinct text, with every ``bucket`` in which it is not alone."""
+    """Each ``node``, a distinct text, with every ``bucket`` in which it is not alone, and its ``company`` in all."""
     members = sketched.dropDuplicates(["node"]).select("node", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    return materialize(Lookup(shared, ["bucket"]).join(members, "left_semi", spread_by="node"))
+    shared = Lookup(members.groupBy("bucket").count().where("count > 1"), ["bucket"]).join(members, spread_by="node")
+    company = F.sum("count").over(Window.partitionBy("node"))
+    return materialize(shared.select("bucket", "node", company.alias("company")))
 
 
 def _classes(members: DataFrame, texts: DataFrame, method: OrderMinHash) -> Lookup:
     """The ``root`` of every ``node`` that is linked to a lesser one."""
-    first = Lookup(members.groupBy("bucket").agg(F.min("node").alias("pivot")), ["bucket"])
+    # The text with the most company lies nearest to the middle of its group, so the most others align with it.
+    most_central = F.max(F.struct("company", "node"))["node"]
+    first = Lookup(members.groupBy("bucket").agg(most_central.alias("pivot")), ["bucket"])
     others = materialize(first.join(members, spread_by="node").where("node != pivot"))
     classes = _joined_up(_similar_pairs(others, texts, method))
 
     members = _open_buckets(others, classes)
-    crowded = members.where(F.col("n_outside") > _CROWDED)
+    crowded = members.where(F.col("n_members") > _CROWDED)
     if not crowded.isEmpty():
         redealt = _by_rare_shingles(texts.join(crowded.select("node").distinct(), "node"), method)
-        roomy = members.where(F.col("n_outside") <= _CROWDED).select(*redealt.columns)
+        roomy = members.where(F.col("n_members") <= _CROWDED).select(*redealt.columns)
         members = _open_buckets(roomy.union(redealt), classes)
 
     for n_pivots in chain([_CROWDED], repeat(_MAX_PIVOTS)):
@@ -118,11 +121,15 @@ def _with_class(rows: DataFrame, classes: Lookup, spread_by: str | None) -> Data
 
 
 def _open_buckets(members: DataFrame, classes: Lookup) -> DataFrame:
-    """The members of buckets with several classes, with their ``class``, the ``largest`` and ``n_outside`` of that."""
+    """The members of buckets with several classes, each with its ``class``.
+
+    A bucket has ``n_members``, of which ``n_outside`` are not in its ``largest`` class.
+    """
     members = _with_class(members.select("bucket", "node"), classes, spread_by=None)
     largest = F.max(F.struct("count", "class"))["class"].alias("largest")
     n_outside = (F.sum("count") - F.max("count")).alias("n_outside")
-    sizes = members.groupBy("bucket", "class").count().groupBy("bucket").agg(largest, n_outside)
+    by_class = members.groupBy("bucket", "class").count()
+    sizes = by_class.groupBy("bucket").agg(largest, n_outside, F.sum("count").alias("n_members"))
     return materialize(Lookup(sizes.where("n_outside > 0"), ["bucket"]).join(members, spread_by="node"))
 
 
