@@ -50,7 +50,7 @@ def test_the_tree_finds_the_bins_that_a_scan_finds(case):
     assert sorted(np.bincount(bins, lengths)) == sorted(loads)
 
 
-@pytest.mark.parametrize("packing", [Packing(64, shard_tokens=20_000), Packing(100, pad_id=70_000, end_id=50256)])
+@pytest.mark.parametrize("packing", [Packing(64, shard_bytes=40_000), Packing(100, pad_id=70_000, end_id=50256)])
 def test_written_files_hold_every_token_of_awkward_rows(spark, tmp_path, packing):
     rows = [*enumerate(AWKWARD_TEXTS), (None, "no id"), *[(3, "again")] * 200, (40, " a" * 128), (50, prose(60_000, 4))]
     write_packed(pack_documents(documents(spark, rows), TOKENIZER, packing), str(tmp_path / "packed"))
@@ -59,6 +59,7 @@ def test_written_files_hold_every_token_of_awkward_rows(spark, tmp_path, packing
     assert len(table.group_by(["shard", "row_no"]).aggregate([])) == len(table)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_nothing_to_pack(spark, rows):
     assert pack_documents(documents(spark, rows), TOKENIZER).collect() == []

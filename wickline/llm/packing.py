@@ -20,25 +20,25 @@ from wickline.llm.best_fit import best_fit_decreasing
 from wickline.llm.byte_bpe import ByteBpe, load_byte_bpe
 from wickline.llm.vocabularies import id_type
 from wickline.llm.words import whole_text
-from wickline.scratch import materialize
+from wickline.session import shuffle_partitions
 
 _SEQUENCES = (
-    "shard long, row_no long, n_tokens int, id_bytes int, input_ids binary, position_ids binary, "
+    "shard int, row_no long, n_tokens int, id_bytes int, input_ids binary, position_ids binary, "
     "cu_seqlens array<int>, doc_ids array<long>, doc_offsets array<long>"
 )
 
 
 @dataclass(frozen=True)
 class Packing:
-    """``end_id``, if given, is appended to every document. ``shard_tokens`` is the mean size of a shard."""
+    """``end_id``, if given, is appended to every document. A shard holds ``shard_bytes`` of text on average."""
 
     sequence_length: int = 2048
     pad_id: int = 0
     end_id: int | None = None
-    shard_tokens: int = 2**22
+    shard_bytes: int = 8 * 2**20
 
     def __post_init__(self) -> None:
-        if self.sequence_length < 1 or self.shard_tokens < 1:
+        if self.sequence_length < 1 or self.shard_bytes < 1:
             raise ValueError("Sequences and shards need room for at least one token.")
 
 
@@ -58,13 +58,13 @@ def pack_documents(
     vocabulary = load_byte_bpe(tokenizer)
     dtype = id_type(max(vocabulary.greatest_id, packing.pad_id, packing.end_id or 0, packing.sequence_length))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), whole_text(text_col).alias("text"))
-    encoded = texts.mapInArrow(partial(_pieces, vocabulary, packing, dtype), "doc_id long, offset long, ids binary")
-    # Pieces are dealt by a stored serial number, so that not even identical rows can crowd a shard.
-    pieces = materialize(encoded.withColumns({"serial": F.monotonically_increasing_id(), "n_bytes": F.length("ids")}))
-    n_tokens = pieces.agg(F.zeroifnull(F.sum("n_bytes"))).first()[0] // dtype.itemsize
-    shard = F.pmod(F.xxhash64("serial"), F.lit(n_tokens // packing.shard_tokens + 1))
+    n_shards = texts.agg(F.zeroifnull(F.sum(F.octet_length("text") + 1))).first()[0] // packing.shard_bytes + 1
+    # With the task's number in the hash, not even identical rows can crowd a shard.
+    shard = F.pmod(F.hash("doc_id", "offset", "ids", F.spark_partition_id()), F.lit(n_shards))
     return (
-        pieces.select(shard.alias("shard"), "doc_id", "offset", "ids")
+        texts.mapInArrow(partial(_pieces, vocabulary, packing, dtype), "doc_id long, offset long, ids binary")
+        .withColumn("shard", shard)
+        .repartitionById(shuffle_partitions(docs.sparkSession), "shard")
         .groupBy("shard")
         .applyInArrow(lambda rows: _pack_shard(packing, dtype, rows), _SEQUENCES)
     )
