@@ -1,6 +1,8 @@
 """Moving between Arrow batches and NumPy inside tasks, in portions of bounded size."""
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -16,6 +18,27 @@ def portions(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Reco
     for batch in batches:
         for start, end in portion_bounds(batch[column]):
             yield batch[start:end]
+        release_memory()
+
+
+def releasing(step: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """Make a generator of batches :func:`release_memory` once it, and all that it held, is gone."""
+
+    def run(*arguments: object) -> Iterator[pa.RecordBatch]:
+        yield from step(*arguments)
+        release_memory()
+
+    return run
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Spark keeps its Python workers for later tasks, and each would otherwise stay as large as it has ever been.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def portion_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:

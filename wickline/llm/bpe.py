@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
 
-from wickline.llm.batches import PORTION_BYTES, Ragged, offsets_of, portions
+from wickline.llm.batches import PORTION_BYTES, Ragged, offsets_of, portions, releasing
 from wickline.llm.rows import quoted
 from wickline.llm.vocabularies import byte_alphabet, id_type
 from wickline.llm.words import SPACE, whole_text
@@ -112,6 +112,7 @@ def _word_table(words: DataFrame, model: Tokenizer, dtype: np.dtype) -> DataFram
     return materialize(counts.mapInArrow(encoder, "word string, count long, part binary"))
 
 
+@releasing
 def _encode_words(spec: str, dtype: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     model = Tokenizer.from_str(spec)
     for batch in batches:
@@ -135,6 +136,7 @@ def _is_common(table: DataFrame, max_bytes: int) -> Column:
     return F.lit(True)
 
 
+@releasing
 def _fill_gaps(dtype: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     gap = np.iinfo(dtype).max
     for portion in portions(batches, "whole"):
@@ -184,6 +186,7 @@ def _join_by_position(sequences: DataFrame, table: DataFrame, missing: bytes) ->
     return stream.mapInArrow(_concatenate, stream.select("head", F.col("part").alias("whole")).schema)
 
 
+@releasing
 def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in _whole_documents(batches):
         positions = rows["position"].to_numpy()

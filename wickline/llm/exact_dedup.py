@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.llm.batches import offsets_of, portions
+from wickline.llm.batches import offsets_of, portions, releasing
 from wickline.llm.rows import nulls_last
 from wickline.llm.words import WHITE_SPACE
 from wickline.scratch import materialize
@@ -64,6 +64,7 @@ def exact_duplicates(
     )
 
 
+@releasing
 def _combine_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each distinct content of a portion once, with the claims of the rows that hold it."""
     for portion in portions(batches, "content"):

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.batches import Ragged, portion_bounds, portions
+from wickline.llm.batches import Ragged, portion_bounds, portions, release_memory
 from wickline.llm.byte_cnn import PADDING, ByteCnn, Design
 from wickline.llm.rows import uniform_hash
 from wickline.llm.words import whole_text
@@ -40,7 +40,9 @@ class LanguageModel:
         """
 
         def predict_batch(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._predict(texts[start:end]) for start, end in portion_bounds(texts)])
+            found = pa.concat_arrays([self._predict(texts[start:end]) for start, end in portion_bounds(texts)])
+            release_memory()
+            return found
 
         return F.arrow_udf(predict_batch, "lang_pred string, score double")(whole_text(text_col))
 

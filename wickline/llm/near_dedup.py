@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.llm.batches import Ragged, offsets_of, portions
+from wickline.llm.batches import Ragged, offsets_of, portions, releasing
 from wickline.llm.order_minhash import OrderMinHash, with_occurrence_labels
 from wickline.llm.rows import nulls_last
 from wickline.llm.words import whole_text
@@ -68,6 +68,7 @@ def near_duplicates(
     )
 
 
+@releasing
 def _sketch(method: OrderMinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for portion in portions(batches, "text"):
         yield portion.select(["id", "node"]).append_column("buckets", method.buckets(portion["text"]).to_lists())
@@ -142,6 +143,7 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) ->
     return materialize(both.mapInArrow(partial(_align, method), "node binary, pivot binary"))
 
 
+@releasing
 def _align(method: OrderMinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for portion in portions(portions(batches, "text"), "other_text"):
         similar = map(method.are_similar, method.shingles(portion["text"]), method.shingles(portion["other_text"]))
@@ -158,6 +160,7 @@ def _by_rare_shingles(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     return materialize(shared.withColumn("place", commonness).where("place > n_common").select("bucket", "node"))
 
 
+@releasing
 def _list_shingles(method: OrderMinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for portion in portions(batches, "text"):
         shingles = [with_occurrence_labels(sequence) for sequence in method.shingles(portion["text"])]
