@@ -1,6 +1,6 @@
 """Near-duplicate classes from Order MinHash buckets, verified by banded alignment.
 
-Identical texts are sketched once. Texts that share a bucket are candidates, but a bucket is never expanded
+Identical texts count as one. Texts that share a bucket are candidates, but a bucket is never expanded
 into its pairs. Instead a few *pivots* are aligned with those of its members that are not yet in their class,
 and leave; the bucket is done once all who remain are in one class. A group of near copies of any size thus
 costs about one alignment per member, and no pair of a bucket is left undecided.
