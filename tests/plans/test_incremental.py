@@ -87,6 +87,15 @@ def test_datasets_built_in_one_go_are_carried_on_though_their_store_has_grown(sp
     assert_same_rows(labels.read(), run_sql(statement("label_candles"), odd_dir))
 
 
+def test_a_dataset_is_not_carried_on_from_a_history_that_has_changed(spark, loads, tmp_path):
+    store = Table(spark, str(tmp_path / "store"))
+    store.write(loads[1])
+    features = build_features(spark, store.location.path, str(tmp_path / "features"))
+    store.upsert(loads[0], CANDLE_KEY)
+    with pytest.raises(ValueError, match="has changed"):
+        append_features(loads[2], features.location.path)
+
+
 def test_a_dataset_without_state_cannot_be_continued(spark, odd_dir, loads):
     with pytest.raises(ValueError, match="no state"):
         update_labels(loads[2], stages.written_labels(spark, odd_dir).location.path)

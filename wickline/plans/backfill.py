@@ -15,6 +15,7 @@ from wickline.operators.series import BY_TIME
 from wickline.schema import CANDLE_COLUMNS, CANDLE_KEY, LABEL_COLUMNS, SERIES
 from wickline.scratch import checkpoint
 from wickline.sources.load_state import LoadState
+from wickline.sources.origin import Origin
 from wickline.sources.table import Table
 
 
@@ -35,6 +36,8 @@ def backfill(older: DataFrame, store: Table, labels: Table, rule: BarrierRule =
     after = checkpoint(label_candles(candle_features(extended), rule).select(*LABEL_COLUMNS))
     before = gained.join(labels.read_partitions_of(gained.table), "left_semi")
     report = checkpoint(_restatement(before, after, gained.table))
+    if gained.size:
+        Origin(labels).forget()
     labels.replace(after, per=SERIES)
     labels.clear(report.where("n_before > 0 AND n_after = 0").select(*SERIES))
     if state.next_load:

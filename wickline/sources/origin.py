@@ -21,7 +21,8 @@ class Origin:
     def note_store(self, store: Table, candles: DataFrame) -> None:
         """Note that the dataset has been built from these candles of a store."""
         extents = Snapshots(store.spark, f"{self._dataset.location.path}/_extents")
-        version = extents.write({"ends": candles.groupBy(*SERIES).agg(F.max("open_time").alias("built_until"))})
+        extent = F.max("open_time").alias("built_until"), F.count("*").alias("n_built")
+        version = extents.write({"ends": candles.groupBy(*SERIES).agg(*extent)})
         self._file.write_json({"store": store.location.path, "extents": [extents.location.path, version.number]})
 
     def note_dataset(self, source: Table, settings: Mapping) -> None:
@@ -29,6 +30,11 @@ class Origin:
         inherited = Origin(source)._file.read_json()
         self._file.write_json(inherited and inherited | {"settings": settings})
 
+    def forget(self) -> None:
+        """Note that the dataset no longer reflects just those candles."""
+        if self._file.exists():
+            self._file.write_json(None)
+
     def candles(self, settings: Mapping | None = None) -> DataFrame:
         """The candles that the dataset was built from, without any that the store has gained since."""
         spark, path, saved = self._dataset.spark, self._dataset.location.path, self._file.read_json()
@@ -39,4 +45,7 @@ class Origin:
         folder, version = saved["extents"]
         ends = Lookup(Snapshots(spark, folder).latest(up_to=version).read("ends"), SERIES, stored=True)
         stored = Table(spark, saved["store"], what="candle store").read()
-        return ends.join(stored).where("open_time <= built_until").select(*CANDLE_COLUMNS)
+        built_from = ends.join(stored).where("open_time <= built_until").select(*CANDLE_COLUMNS)
+        if built_from.count() != ends.table.agg(F.zeroifnull(F.sum("n_built"))).first()[0]:
+            raise ValueError(f"The history in {saved['store']} has changed since {path} was built; build it again.")
+        return built_from
