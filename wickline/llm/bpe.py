@@ -115,6 +115,8 @@ def _word_table(words: DataFrame, model: Tokenizer, dtype: np.dtype) -> DataFram
 @releasing
 def _encode_words(spec: str, dtype: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     model = Tokenizer.from_str(spec)
+    # No word comes twice, and the library's cache would outlive the tokenizer, growing the worker with every task.
+    model.model._resize_cache(0)
     for batch in batches:
         words = batch["word"].to_numpy(zero_copy_only=False).tolist()
         tokens = model.encode(words, is_pretokenized=True, add_special_tokens=False)
