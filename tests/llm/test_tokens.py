@@ -31,6 +31,11 @@ def digest(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def round_trip(text):
+    ids = ids_of(WORDS, text)
+    return len(ids), digest(" ".join(map(str, ids))), digest(LIBRARY[WORDS].decode(ids, skip_special_tokens=False))
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return load_byte_bpe(BYTES)
@@ -78,6 +83,13 @@ def test_decoding_odd_ids_keeps_the_other_columns(spark, path):
     assert by_id(decoded, "doc_id", "decoded") == list(enumerate(LIBRARY[path].decode_batch(known, False)))
 
 
+def test_every_kind_of_white_space_separates_words(spark):
+    words = prose(40, seed=5).split()
+    texts = [separator.join(words) for separator in (" ", "\r\n", "\t", "\v", "\f", " \n  ")]
+    found = by_id(queries.round_trip_digests(documents(spark, list(enumerate(texts)))))
+    assert found == [(key, *round_trip(text)) for key, text in enumerate(texts)]
+
+
 def test_empty_tables(spark):
     assert count_tokens(documents(spark, []), BYTES).collect() == []
     assert queries.round_trip_digests(documents(spark, [])).collect() == []
@@ -89,8 +101,5 @@ def test_the_count_query_on_the_sample(spark, data_dir, sample_documents):
 
 
 def test_the_round_trip_query_on_the_sample(spark, data_dir, sample_documents):
-    encoded = [(row["doc_id"], ids_of(WORDS, row["text"])) for row in sample_documents]
-    assert by_id(queries.token_digests(spark, data_dir)) == [
-        (key, len(ids), digest(" ".join(map(str, ids))), digest(LIBRARY[WORDS].decode(ids, skip_special_tokens=False)))
-        for key, ids in encoded
-    ]
+    expected = [(row["doc_id"], *round_trip(row["text"])) for row in sample_documents]
+    assert by_id(queries.token_digests(spark, data_dir)) == expected

@@ -49,7 +49,7 @@ def encode(
     texts = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text"))
     # The hash tells apart rows that share an id.
     document = F.struct("doc_id", F.xxhash64("text").alias("content")).alias("head")
-    split = texts.select(document, F.split("text", _word_boundary(model)).alias("words"))
+    split = texts.select(document, _split_words(F.col("text"), model).alias("words"))
     words = split.select("head", F.posexplode_outer("words").alias("position", "word"))
 
     table = _word_table(words, model, dtype)
@@ -92,16 +92,20 @@ def _load(path: str | Path) -> Tokenizer:
     return model
 
 
-def _word_boundary(model: Tokenizer) -> str:
-    """The pattern at which texts can be split without changing their tokens."""
+def _split_words(text: Column, model: Tokenizer) -> Column:
+    """The text cut at places where that does not change its tokens."""
 
     def ids(parts: list[str]) -> list[int]:
         return [token for part in parts for token in model.encode(part, add_special_tokens=False).ids]
 
-    text = "".join(_SPACING_SAMPLE)
-    for boundary, parts in ((f"{SPACE}+", text.split()), (_BEFORE_SPACE, _SPACING_SAMPLE)):
-        if ids(parts) == ids([text]):
-            return boundary
+    sample = "".join(_SPACING_SAMPLE)
+    if ids(sample.split()) == ids([sample]):
+        # Splitting at one character needs no regular expression. The tokenizer drops any other white space itself.
+        for separator in "\n\t":
+            text = F.replace(text, F.lit(separator), F.lit(" "))
+        return F.split(text, " ")
+    if ids(_SPACING_SAMPLE) == ids([sample]):
+        return F.split(text, _BEFORE_SPACE)
     raise ValueError("This tokenizer's tokens reach across words, so it cannot encode them one at a time.")
 
 
