@@ -1,6 +1,7 @@
 from array import array
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier, OneVsRest
 from pyspark.ml.feature import VectorAssembler
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, records
 from tests.comparing import assert_same_rows
-from wickline.models import boosting, distributed, pooled
+from wickline.models import boosting, distributed, pooled, trees
 from wickline.models.trees import BoostingParams
 from wickline.models.walk_forward import WalkForwardModels
 from wickline.plans import training
@@ -113,6 +114,41 @@ def test_pooled_models_depend_neither_on_partitions_nor_on_each_other(spark, mon
     assert max(array("H", together[2].splits)) < QUICK.max_bins
 
 
+def test_the_points_of_a_pooled_fit_do_not_grow_with_its_rows(spark):
+    edges = np.array([[0.0, 1, 2]] * 2)
+    for n_rows in (480, 48_000):
+        rows = spark.range(n_rows).selectExpr("int(id % 3) AS label", "array(id % 4, double(id DIV 4 % 4)) AS values")
+        points = distributed._points(rows, edges, [(True, True), (True, False)], n_tasks=3).collect()
+        assert sorted((row.view, row.n_2) for row in points) == [(0, n_rows // 48)] * 16 + [(1, n_rows // 12)] * 4
+
+
+@pytest.mark.parametrize(("n_points", "n_inputs"), [(20, 2), (5_000, 3), (5_000, 25)])
+def test_the_histograms_of_points_equal_those_of_their_rows(n_points, n_inputs):
+    random_state, max_bins = np.random.default_rng(0), 16
+    slots = random_state.integers(0, max_bins, (n_inputs, n_points)) + max_bins * np.arange(n_inputs)[:, None]
+    counts, saved = random_state.integers(0, 4, (3, n_points)), random_state.normal(size=(3, n_points))
+    finished = random_state.integers(0, n_inputs * max_bins, (3, 2, 7)), random_state.normal(size=(3, 2, 8))
+    growing = [random_state.integers(0, n_inputs * max_bins, (3, n_splits)) for n_splits in (7, 3, 1, 0)]
+
+    labels, points = np.divmod(np.arange(counts.size).repeat(counts.ravel()), n_points)
+    rows = slots[:, points]
+    moments = trees.moments_of(saved[:, points] + trees.score(rows, *finished, max_bins), labels)
+    moments = np.round(moments * 2**16) / 2**16
+    expected = [
+        trees.histograms(rows, trees.leaves_reached(rows, splits, max_bins), moments, splits.size + 3, max_bins)
+        for splits in growing
+    ]
+    found = distributed._Request(finished, growing, max_bins).histograms(slots, counts, saved)
+    np.testing.assert_array_equal(found, np.concatenate(expected))
+
+
+def test_pooled_bin_edges_are_exact_for_close_repeated_and_extreme_values(spark):
+    extreme = "CASE id % 9 WHEN 0 THEN double('-inf') WHEN 1 THEN double('inf') ELSE sin(id) * exp(id % 1400 - 700) END"
+    rows = spark.range(3_001).selectExpr(f"array(1 + sin(id) * 1e-3, (id % 3) * sign(sin(id)), {extreme}) AS values")
+    values = np.array([row["values"] for row in rows.collect()]).T
+    np.testing.assert_array_equal(distributed._exact_edges(rows, 256), boosting._quantiles(values, 256))
+
+
 def test_held_out_accuracy_matches_that_of_mllib_boosted_trees(spark):
     rows = spark.range(6_000, numPartitions=1).selectExpr(
         "0 AS key", "id AS open_time", "sin(id) AS a", "cos(id * 7.137) AS b", "abs(hash(id) % 9) AS noise"

@@ -5,6 +5,9 @@ reach the application, which picks the splits. A pass serves all settings, and o
 ``max_depth`` consecutive rounds, so a model takes about one pass per round instead of one per level. The
 upper splits of a tree are thus chosen a few rounds early; its last splits and its leaves never are.
 
+Rows with the same bin in every input always get the same scores, so they are first counted together as one
+*point*. However many rows there are, a pass thus meets at most ``max_bins`` to the power of the inputs.
+
 Bin edges are exact quantiles, and moments are rounded so that their sums are exact in any order. The model
 therefore does not depend on how the rows are partitioned. The passes run on an RDD of NumPy blocks, since
 planning a query for each would cost more than the pass.
@@ -13,27 +16,35 @@ planning a query for each would cost more than the pass.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
-from itertools import count
+from itertools import chain, count, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wickline.models import trees
 from wickline.models.boosting import MODEL_TYPE, as_model, input_value
 from wickline.models.trees import N_CLASSES, BoostingParams
+from wickline.operators.joins import Lookup
 from wickline.operators.ranks import ranked_values
 from wickline.scratch import shared_folder
 
 # Multiples of this add up without rounding, in doubles, over a hundred billion rows.
 _GRAIN = 2.0**-16
 _MIN_TASK_ROWS = 20_000
+_MAX_TASK_POINTS = 2_000_000
+_BLOCK_POINTS = 50_000
 _PASSES_PER_CHECKPOINT = 20
+_SUMS_AT_ONCE = 32
+_COARSE_BITS = 12
 
-# Some rows: their slots, their labels, and their scores by run and class as of the last checkpoint.
-_Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+# Some points: the runs they serve, their slots, their rows by class, and their scores by run and class as of
+# the last checkpoint.
+_Block = tuple[Sequence[int], np.ndarray, np.ndarray, np.ndarray]
+# By run, the histograms of the lowest nodes of all its growing rounds.
+_Sums = dict[int, np.ndarray]
 
 
 def fit(rows: DataFrame, inputs: Sequence[str], settings: Sequence[BoostingParams]) -> DataFrame:
@@ -49,12 +60,17 @@ def fit(rows: DataFrame, inputs: Sequence[str], settings: Sequence[BoostingParam
     labelled = rows.select("label", F.array(*map(input_value, inputs)).alias("values"))
     edges = _exact_edges(labelled, settings[0].max_bins)
     longest = {replace(params, n_rounds=1): params for params in sorted(settings, key=lambda params: params.n_rounds)}
-    runs = {kind: _Run(params, np.isin(inputs, params.ignored_inputs)) for kind, params in longest.items()}
-
-    n_tasks = n_rows // _MIN_TASK_ROWS + 1
-    binned = labelled.coalesce(n_tasks).mapInArrow(partial(_bin, edges), "slots binary, labels binary")
+    runs = {kind: _Run(params, len(inputs)) for kind, params in longest.items()}
+    views: dict[tuple[bool, ...], list[int]] = {}
+    for number, kind in enumerate(runs):
+        views.setdefault(tuple(name not in kind.ignored_inputs for name in inputs), []).append(number)
+
+    n_points = sum(min(n_rows, settings[0].max_bins ** sum(view)) for view in views)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_points // _MIN_TASK_ROWS + 1, max(n_cores, n_points // _MAX_TASK_POINTS))
+    packed = _points(labelled, edges, list(views), n_tasks).mapInArrow(_pack, "view int, points binary")
     shared_folder(rows.sparkSession)
-    _boost(binned.rdd.map(partial(_first_block, edges, len(runs))), list(runs.values()))
+    _boost(packed.rdd.map(partial(_first_block, edges, list(views.values()))), list(runs.values()))
 
     grown = (runs[replace(params, n_rounds=1)].trees(0, params.n_rounds) for params in settings)
     models = [as_model(inputs, edges, splits, leaves) for splits, leaves in grown]
@@ -70,13 +86,39 @@ class _Request:
     max_bins: int
 
     def scores(self, slots: np.ndarray, saved: np.ndarray) -> np.ndarray:
-        return saved + trees.score(slots, *self.finished, self.max_bins) if self.finished else saved
-
-    def histograms(self, slots: np.ndarray, labels: np.ndarray, saved: np.ndarray) -> Iterator[np.ndarray]:
-        moments = np.round(trees.moments_of(self.scores(slots, saved), labels) / _GRAIN) * _GRAIN
-        for splits in self.growing:
-            nodes = trees.leaves_reached(slots, splits, self.max_bins)
-            yield trees.histograms(slots, nodes, moments, splits.size + N_CLASSES, self.max_bins)
+        return self._scores(*self._alike(slots), saved) if self.finished else saved
+
+    def histograms(self, slots: np.ndarray, counts: np.ndarray, saved: np.ndarray) -> np.ndarray:
+        """Points that share their node in every growing tree of a class form a *region*, and are summed only once."""
+        examples, groups = self._alike(slots)
+        moments = _moments(self._scores(examples, groups, saved), counts)
+        reached = [trees.leaves_reached(examples, splits, self.max_bins) for splits in self.growing]
+        levels = list(zip(reached, (splits.size + N_CLASSES for splits in self.growing), strict=True))
+
+        def by(nodes: np.ndarray, n_nodes: int) -> np.ndarray:
+            return trees.histograms(slots, nodes.take(groups, axis=1), moments, n_nodes, self.max_bins)
+
+        regions = 0
+        for nodes, n_nodes in levels:
+            pairs = regions * n_nodes + nodes
+            regions = (np.cumsum(np.bincount(pairs.ravel()) > 0) - 1).take(pairs)
+        n_regions = regions.max() + 1
+        if n_regions * self.max_bins > moments.size:
+            return np.concatenate([by(*level) for level in levels])
+        starts = np.cumsum([0, *(n_nodes for _, n_nodes in levels)])
+        within = np.zeros((starts[-1], n_regions))
+        within[np.array(reached) + starts[:-1, None, None], regions] = 1
+        return np.tensordot(within, by(regions, n_regions).view(float), 1).view(complex)
+
+    def _alike(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        splits = np.concatenate([*self.finished[:1], *self.growing], axis=None)
+        members, groups = trees.alike(slots, splits, self.max_bins)
+        return slots.take(members, axis=1), groups
+
+    def _scores(self, examples: np.ndarray, groups: np.ndarray, saved: np.ndarray) -> np.ndarray:
+        if not self.finished:
+            return saved
+        return saved + trees.score(examples, *self.finished, self.max_bins).take(groups, axis=1)
 
 
 @dataclass
@@ -84,7 +126,7 @@ class _Run:
     """The trees of one setting. A round is one tree per class; ``growing`` holds the splits of unfinished rounds."""
 
     params: BoostingParams
-    is_ignored: np.ndarray
+    n_inputs: int
     rounds: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
     growing: list[np.ndarray] = field(default_factory=list)
     n_saved: int = 0
@@ -96,7 +138,7 @@ class _Run:
     def start_round(self) -> _Request:
         """Start another round, if any is left, and ask for the next pass."""
         if len(self.rounds) + len(self.growing) < self.params.n_rounds:
-            self.growing.append(np.empty((N_CLASSES, 0), trees.slot_type(len(self.is_ignored) * self.params.max_bins)))
+            self.growing.append(np.empty((N_CLASSES, 0), trees.slot_type(self.n_inputs * self.params.max_bins)))
         return _Request(self.trees(self.n_saved), tuple(self.growing), self.params.max_bins)
 
     def save(self) -> _Request:
@@ -104,13 +146,12 @@ class _Run:
         finished, self.n_saved = self.trees(self.n_saved), len(self.rounds)
         return _Request(finished, (), self.params.max_bins)
 
-    def add_level(self, histograms: Iterator[np.ndarray]) -> None:
-        """Split the lowest nodes of each growing round, taking its histograms from the iterator."""
+    def add_level(self, histograms: np.ndarray) -> None:
+        """Split the lowest nodes of each growing round, given the histograms of them all."""
         waiting, self.growing = self.growing, []
-        for splits, sums in zip(waiting, histograms, strict=False):
-            # An input whose rows all lie in the first bin offers no split.
-            in_first_bin = sums.sum(axis=2, keepdims=True) * (np.arange(self.params.max_bins) == 0)
-            level, children = trees.best_splits(np.where(self.is_ignored[:, None], in_first_bin, sums), self.params)
+        for splits in waiting:
+            sums, histograms = np.split(histograms, [splits.size + N_CLASSES])
+            level, children = trees.best_splits(sums, self.params)
             splits = np.hstack([splits, level.reshape(N_CLASSES, -1).astype(splits.dtype)])
             if splits.shape[1].bit_length() < self.params.max_depth:
                 self.growing.append(splits)
@@ -121,13 +162,14 @@ class _Run:
 def _boost(blocks: RDD, runs: Sequence[_Run]) -> None:
     """Now and then the scores are brought up to date and checkpointed, so a lost executor costs a few passes."""
     blocks = _kept(blocks)
+    depth = next(depth for depth in count(1) if _SUMS_AT_ONCE**depth >= blocks.getNumPartitions())
     for n_passes in count(1):
         requests = [run.start_round() for run in runs]
         if not any(request.growing for request in requests):
             break
-        totals = iter(blocks.map(partial(_all_histograms, requests)).treeReduce(_add_up, depth=3))
-        for run in runs:
-            run.add_level(totals)
+        totals = blocks.mapPartitions(partial(_all_histograms, requests)).treeReduce(_add_up, depth)
+        for number, histograms in totals.items():
+            runs[number].add_level(histograms)
         if n_passes % _PASSES_PER_CHECKPOINT == 0:
             outdated, blocks = blocks, _kept(blocks.map(partial(_update_scores, [run.save() for run in runs])))
             outdated.unpersist()
@@ -141,36 +183,101 @@ def _kept(blocks: RDD) -> RDD:
 
 
 def _exact_edges(labelled: DataFrame, max_bins: int) -> np.ndarray:
-    """By input, the values at or below which lie the shares 1, 2, ... out of ``max_bins`` of the rows."""
-    ranked = ranked_values(labelled.select(F.posexplode("values").alias("input", "value")), ["input"], "value")
+    """By input, the values at or below which lie the shares 1, 2, ... out of ``max_bins`` of the rows.
+
+    The values are ranked in rounded form first. Only those that round like an edge are then ranked exactly.
+    """
+    values = labelled.select(F.posexplode("values").alias("input", "value")).withColumn("coarse", _coarse("value"))
     n_edges = F.expr(f"(n_below + n_equal) * {max_bins:d} DIV n_group - n_below * {max_bins:d} DIV n_group")
+    coarse = ranked_values(values, ["input"], "coarse").where(n_edges > 0)
+    near = Lookup(coarse.selectExpr("input", "coarse", "n_below AS n_before", "n_group AS n_rows"), ["input", "coarse"])
+    ranked = ranked_values(near.join(values, spread_by="value"), ["input", "n_before", "n_rows"], "value")
+    ranked = ranked.withColumns({"n_below": F.expr("n_before + n_below"), "n_group": F.col("n_rows")})
     found = sorted(ranked.where(n_edges > 0).select("input", "value", n_edges).collect())
     return np.repeat([row[1] for row in found], [row[2] for row in found]).reshape(-1, max_bins)[:, :-1]
 
 
-def _bin(edges: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _coarse(name: str) -> Column:
+    """A value rounded to its leading bits (Dekker, 1971), which never reverses the order of two values."""
+    value = F.col(name).cast("float").cast("double")
+    scaled = value * (2.0 ** (53 - _COARSE_BITS) + 1)
+    return F.nanvl(scaled - (scaled - value), value)
+
+
+def _points(labelled: DataFrame, edges: np.ndarray, views: Sequence[Sequence[bool]], n_tasks: int) -> DataFrame:
+    """The ``view``, bins and rows by class of each point, with neighbouring points together.
+
+    A view says which inputs some runs use. The others have all rows in their first bin, and so offer no split.
+    """
+    bins, counts = [f"bin_{number}" for number in range(len(edges))], [f"n_{label}" for label in range(N_CLASSES)]
+    schema = ", ".join(f"{name} int" for name in [*bins, "label"])
+    binned = labelled.mapInArrow(partial(_bin, edges, bins), schema)
+    by_class = (F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(counts))
+
+    def seen_in(number: int, view: Sequence[bool]) -> Column:
+        kept = (F.col(name) if is_used else F.lit(0).alias(name) for name, is_used in zip(bins, view, strict=True))
+        return F.struct(F.lit(number).alias("view"), *kept)
+
+    points = binned.groupBy(*bins).agg(*by_class)
+    points = points.select(F.inline(F.array(*(seen_in(*view) for view in enumerate(views)))), *counts)
+    if not all(chain(*views)):
+        points = points.groupBy("view", *bins).agg(*(F.sum(name).alias(name) for name in counts))
+    return points.repartitionByRange(n_tasks, "view", *bins).sortWithinPartitions("view", *bins)
+
+
+def _bin(edges: np.ndarray, names: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         slots = trees.slots_of(batch["values"].flatten().to_numpy().reshape(len(batch), -1).T, edges)
-        labels = batch["label"].to_numpy().astype("i1")
-        yield pa.record_batch({"slots": [slots.tobytes()], "labels": [labels.tobytes()]})
+        yield pa.record_batch([*slots.astype(np.int32) % (edges.shape[1] + 1), batch["label"]], [*names, "label"])
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather the points into blocks, each of one view."""
+
+    def pieces() -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+        n_before = 0
+        for batch in batches:
+            columns = np.array([column.to_numpy() for column in batch.columns], "<i8")
+            for view in np.unique(columns[0]).tolist():
+                yield (view, n_before // _BLOCK_POINTS), columns[1:, columns[0] == view]
+            n_before += len(batch)
+
+    for (view, _), block in groupby(pieces(), key=lambda piece: piece[0]):
+        points = np.hstack([columns for _, columns in block])
+        yield pa.record_batch({"view": pa.array([view], pa.int32()), "points": [points.tobytes()]})
+
+
+def _first_block(edges: np.ndarray, runs_by_view: Sequence[Sequence[int]], row: Row) -> _Block:
+    runs, max_bins = runs_by_view[row.view], edges.shape[1] + 1
+    bins, counts = np.split(np.frombuffer(row.points, "<i8").reshape(len(edges) + N_CLASSES, -1), [len(edges)])
+    slots = (bins + max_bins * np.arange(len(edges))[:, None]).astype(trees.slot_type(max_bins * len(edges)))
+    counts = counts.astype(np.min_scalar_type(counts.max()))
+    return runs, slots, counts, np.zeros((len(runs), *counts.shape))
 
 
-def _first_block(edges: np.ndarray, n_runs: int, row: Row) -> _Block:
-    slots = np.frombuffer(row.slots, trees.slot_type(edges.size + len(edges))).reshape(len(edges), -1)
-    return slots, np.frombuffer(row.labels, "i1"), np.zeros((n_runs, N_CLASSES, slots.shape[1]))
+def _moments(scores: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The sums of the rounded moments of each point's rows, classes by points."""
+    shares, grains = trees.softmax(scores), counts.sum(axis=0, dtype=float) * _GRAIN
+    moments = np.empty(shares.shape, complex)
+    moments.real = np.rint(shares * (1 / _GRAIN)) * grains - counts
+    moments.imag = np.rint((1 - shares) * shares * (2 / _GRAIN)) * grains
+    return moments
 
 
 def _update_scores(requests: Sequence[_Request], block: _Block) -> _Block:
-    slots, labels, scores = block
-    updated = [request.scores(slots, saved) for request, saved in zip(requests, scores, strict=True)]
-    return slots, labels, np.array(updated)
+    runs, slots, counts, scores = block
+    updated = [requests[run].scores(slots, saved) for run, saved in zip(runs, scores, strict=True)]
+    return runs, slots, counts, np.array(updated)
 
 
-def _all_histograms(requests: Sequence[_Request], block: _Block) -> list[np.ndarray]:
-    slots, labels, scores = block
-    by_run = (request.histograms(slots, labels, saved) for request, saved in zip(requests, scores, strict=True))
-    return [sums for of_run in by_run for sums in of_run]
+def _all_histograms(requests: Sequence[_Request], blocks: Iterator[_Block]) -> Iterator[_Sums]:
+    totals: _Sums = {}
+    for runs, slots, counts, scores in blocks:
+        for run, saved in zip(runs, scores, strict=True):
+            if requests[run].growing:
+                totals = _add_up(totals, {run: requests[run].histograms(slots, counts, saved)})
+    yield totals
 
 
-def _add_up(first: Sequence[np.ndarray], second: Sequence[np.ndarray]) -> list[np.ndarray]:
-    return [one + other for one, other in zip(first, second, strict=True)]
+def _add_up(first: _Sums, second: _Sums) -> _Sums:
+    return first | second | {run: first[run] + second[run] for run in first.keys() & second.keys()}
