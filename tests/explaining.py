@@ -2,10 +2,14 @@
 
 import io
 import re
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from unittest import mock
 
 from pyspark.sql import DataFrame
 
+from wickline.sources import table
+
 
 def plan_text(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
@@ -15,3 +19,11 @@ def plan_text(rows: DataFrame) -> str:
 
 def plan_nodes(rows: DataFrame) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan_text(rows), re.MULTILINE)
+
+
+@contextmanager
+def written_plans() -> Iterator[list[list[str]]]:
+    """The plan nodes of each write to a table's partitions within the block."""
+    plans, writer = [], table.parquet_writer
+    with mock.patch.object(table, "parquet_writer", lambda rows: plans.append(plan_nodes(rows)) or writer(rows)):
+        yield plans

@@ -1,13 +1,18 @@
 from dataclasses import replace
 from datetime import timedelta
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, series, table
 from tests.comparing import assert_same_rows
+from tests.explaining import written_plans
 from tests.failing import data_files, stopped_at
+from wickline.operators.dedup import overlay
 from wickline.schema import CANDLE_KEY, SERIES
+from wickline.session import configured
 from wickline.sources.changes import ChangeLog, Precedence
 from wickline.sources.layout import BY_SERIES, Layout
 from wickline.sources.location import Location, require_apart
@@ -195,3 +200,37 @@ def test_snapshots_show_only_finished_versions_and_prune_only_their_own(spark, t
     versions.prune(keep=1)
     assert (versions.latest().number, versions.read("rows").count()) == (2, 3)
     assert versions.latest(up_to=1).number == 0
+
+
+def test_an_upsert_joins_only_the_stored_rows_within_the_span_of_its_changes(spark, fill):
+    old, new, other = series("A", [1.0] * 50), series("A", [2.0] * 50), series("B", [1.0] * 50)
+    store = fill(old + other, ONE_BUCKET)
+    joined = []
+
+    def counting(stored, *others):
+        joined.append(stored.count())
+        return overlay(stored, *others)
+
+    with mock.patch("wickline.sources.table.overlay", counting):
+        store.upsert(frame(spark, "candles", [new[20], new[22]]), CANDLE_KEY)
+    assert joined == [3]
+    assert_same_rows(store.read(), table("candles", [*old[:20], new[20], old[21], new[22], *old[23:], *other]))
+
+
+def test_a_large_merge_is_shuffled_only_if_its_rows_are_scattered(spark, fill, monkeypatch):
+    monkeypatch.setattr("wickline.sources.table._MIN_UNSHUFFLED_ROWS", 50)
+    rows = series("A", [1.0] * 100)
+    store = fill(rows[10:])
+    with written_plans() as plans:
+        store.upsert(frame(spark, "candles", rows[:10]), CANDLE_KEY)
+    assert ["Exchange" in plan for plan in plans] == [False]
+    assert_same_rows(store.read(), table("candles", rows))
+    daily = frame(spark, "candles", series("A", [1.0] * 2_000, step=timedelta(days=1)))
+    assert not store.lie_together(daily.repartition(30))
+
+
+@pytest.mark.parametrize(("chosen", "codec"), [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "gzip"}, "GZIP")])
+def test_files_are_packed_with_zstd_unless_the_session_names_a_codec(spark, fill, tmp_path, chosen, codec):
+    with configured(spark, chosen):
+        fill(series("A", [1.0]))
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in data_files(tmp_path)} == {codec}

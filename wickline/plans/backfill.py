@@ -4,7 +4,7 @@ The cumulative volume delta and the exponential mean run from a series' first ca
 candle moves every later feature row, and such a series has to be rebuilt whole.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.continuation import candle_tail, feature_tail
@@ -50,10 +50,10 @@ def backfill(older: DataFrame, store: Table, labels: Table, rule: BarrierRule =
 
 def _restatement(before: DataFrame, after: DataFrame, gained: DataFrame) -> DataFrame:
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*CANDLE_KEY, F.struct("target", "feature_cvd").alias(name))
+        return rows.select(*CANDLE_KEY, F.struct("target").alias(name))
 
-    def last_cvd(name: str) -> Column:
-        return F.max_by(f"{name}.feature_cvd", F.when(F.isnotnull(name), F.col("open_time"))).alias(f"last_cvd_{name}")
+    def last_cvd(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*SERIES).agg(F.max_by("feature_cvd", "open_time").alias(f"last_cvd_{name}"))
 
     moves = (
         side(before, "before")
@@ -63,8 +63,11 @@ def _restatement(before: DataFrame, after: DataFrame, gained: DataFrame) -> Data
             F.count("before").alias("n_before"),
             F.count("after").alias("n_after"),
             F.count_if(F.col("before.target") != F.col("after.target")).alias("n_relabelled"),
-            last_cvd("before"),
-            last_cvd("after"),
         )
     )
-    return gained.join(moves, list(SERIES), "left").fillna(0, ["n_before", "n_after", "n_relabelled"])
+    return (
+        gained.join(moves, list(SERIES), "left")
+        .join(last_cvd(before, "before"), list(SERIES), "left")
+        .join(last_cvd(after, "after"), list(SERIES), "left")
+        .fillna(0, ["n_before", "n_after", "n_relabelled"])
+    )
