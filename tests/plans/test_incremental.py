@@ -2,15 +2,20 @@
 
 import pytest
 
+from tests.builders import frame, series
 from tests.comparing import assert_same_rows, run_sql
+from tests.explaining import plan_nodes, written_plans
 from tests.failing import data_files, stopped_at
-from wickline.operators.labels import BarrierRule
+from wickline.operators import continuation
+from wickline.operators.indicators import candle_features
+from wickline.operators.labels import BarrierRule, label_candles
 from wickline.plans.backfill import backfill
 from wickline.plans.datasets import build_features, build_labels
 from wickline.plans.incremental import append_features, update_labels
 from wickline.queries import stages
 from wickline.queries.sql import statement
 from wickline.schema import CANDLE_KEY
+from wickline.scratch import checkpoint
 from wickline.sources.inputs import load
 from wickline.sources.snapshots import Snapshots
 from wickline.sources.table import Table
@@ -99,3 +104,13 @@ def test_a_dataset_is_not_carried_on_from_a_history_that_has_changed(spark, load
 def test_a_dataset_without_state_cannot_be_continued(spark, odd_dir, loads):
     with pytest.raises(ValueError, match="no state"):
         update_labels(loads[2], stages.written_labels(spark, odd_dir).location.path)
+
+
+def test_a_first_load_is_shuffled_once_from_candles_to_written_labels(spark, tmp_path, monkeypatch):
+    closes = [100.0 + row % 7 for row in range(80)]
+    candles, stored = frame(spark, "candles", series("A", closes) + series("B", closes[::-1])), []
+    monkeypatch.setattr(continuation, "checkpoint", lambda rows: stored.append(plan_nodes(rows)) or checkpoint(rows))
+    with written_plans() as written:
+        update_labels(candles, str(tmp_path))
+    assert [plan.count("Exchange") for plan in stored + written] == [1, 0, 0]
+    assert_same_rows(Table(spark, str(tmp_path)).read(), label_candles(candle_features(candles)))

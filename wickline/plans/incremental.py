@@ -59,7 +59,7 @@ def update_labels(candles: DataFrame, labels_path: str, rule: BarrierRule = DEFA
     labels = extend_labels(state.tail("features"), features.rows, rule=rule)
     # A waiting row was written with target 0.
     changed = labels.rows.where("is_new OR target != 0")
-    dataset.upsert(changed.select(*LABEL_COLUMNS), CANDLE_KEY)
+    dataset.upsert(changed.select(*LABEL_COLUMNS), CANDLE_KEY, clustered=True)
     state.save({"candles": features.tail, "features": labels.tail})
     return changed.select(
         *CANDLE_KEY,
