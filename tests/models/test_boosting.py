@@ -142,6 +142,25 @@ def test_the_histograms_of_points_equal_those_of_their_rows(n_points, n_inputs):
     np.testing.assert_array_equal(found, np.concatenate(expected))
 
 
+def test_points_with_equal_scores_keep_them_once():
+    random_state, max_bins = np.random.default_rng(0), 32
+    slots = np.indices([max_bins] * 3).reshape(3, -1) + max_bins * np.arange(3)[:, None]
+    counts = random_state.integers(0, 4, slots.shape)
+    saved, kinds, by_point = np.zeros((3, 1)), np.zeros(slots.shape[1], np.uint8), np.zeros(slots.shape)
+    for _ in range(3):
+        finished = random_state.integers(0, 3 * max_bins, (3, 1, 7)), random_state.normal(size=(3, 1, 8))
+        saved, kinds = distributed._Request(finished, (), max_bins).scores(slots, saved, kinds)
+        by_point += trees.score(slots, *finished, max_bins)
+    np.testing.assert_array_equal(saved[:, kinds], by_point)
+    assert saved.nbytes + kinds.nbytes < by_point.nbytes / 5
+
+    growing = random_state.integers(0, 3 * max_bins, (3, 7))
+    moments = distributed._moments(by_point, counts)
+    expected = trees.histograms(slots, trees.leaves_reached(slots, growing, max_bins), moments, 24, max_bins)
+    found = distributed._Request((), [growing], max_bins).histograms(slots, counts, saved, kinds)
+    np.testing.assert_array_equal(found, expected)
+
+
 def test_pooled_bin_edges_are_exact_for_close_repeated_and_extreme_values(spark):
     extreme = "CASE id % 9 WHEN 0 THEN double('-inf') WHEN 1 THEN double('inf') ELSE sin(id) * exp(id % 1400 - 700) END"
     rows = spark.range(3_001).selectExpr(f"array(1 + sin(id) * 1e-3, (id % 3) * sign(sin(id)), {extreme}) AS values")

@@ -35,14 +35,16 @@ from wickline.scratch import shared_folder
 _GRAIN = 2.0**-16
 _MIN_TASK_ROWS = 20_000
 _MAX_TASK_POINTS = 2_000_000
-_BLOCK_POINTS = 50_000
+_BLOCK_POINTS = 250_000
+_POINTS_AT_ONCE = 2**13
 _PASSES_PER_CHECKPOINT = 20
 _SUMS_AT_ONCE = 32
 _COARSE_BITS = 12
 
-# Some points: the runs they serve, their slots, their rows by class, and their scores by run and class as of
-# the last checkpoint.
-_Block = tuple[Sequence[int], np.ndarray, np.ndarray, np.ndarray]
+# Scores by class and kind, and each point's kind. Points of one kind have had the same scores all along.
+_Scores = tuple[np.ndarray, np.ndarray]
+# Some points: the runs they serve, their slots, their rows by class, and each run's scores as of the last checkpoint.
+_Block = tuple[Sequence[int], np.ndarray, np.ndarray, Sequence[_Scores]]
 # By run, the histograms of the lowest nodes of all its growing rounds.
 _Sums = dict[int, np.ndarray]
 
@@ -85,40 +87,62 @@ class _Request:
     growing: Sequence[np.ndarray]
     max_bins: int
 
-    def scores(self, slots: np.ndarray, saved: np.ndarray) -> np.ndarray:
-        return self._scores(*self._alike(slots), saved) if self.finished else saved
-
-    def histograms(self, slots: np.ndarray, counts: np.ndarray, saved: np.ndarray) -> np.ndarray:
-        """Points that share their node in every growing tree of a class form a *region*, and are summed only once."""
+    def scores(self, slots: np.ndarray, saved: np.ndarray, kinds: np.ndarray) -> _Scores:
+        """Add the finished trees to the saved scores, dividing the kinds whose points they tell apart."""
+        if not self.finished:
+            return saved, kinds
+        examples, groups = self._alike(slots)
+        added, outcomes = np.unique(self._added(examples), axis=1, return_inverse=True)
+        pairs = pa.array(outcomes.take(groups) * saved.shape[1] + kinds).dictionary_encode()
+        outcomes, kinds = np.divmod(pairs.dictionary.to_numpy(), saved.shape[1])
+        scores = saved.take(kinds, axis=1) + added.take(outcomes, axis=1)
+        return scores, pairs.indices.to_numpy().astype(np.min_scalar_type(len(kinds)))
+
+    def histograms(
+        self, slots: np.ndarray, counts: np.ndarray, saved: np.ndarray, kinds: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Points that share their node in every growing tree of a class form a *region*, and are summed only once.
+
+        Without ``kinds``, the saved scores are by point.
+        """
+        kinds = np.arange(slots.shape[1]) if kinds is None else kinds
         examples, groups = self._alike(slots)
-        moments = _moments(self._scores(examples, groups, saved), counts)
+        added = self._added(examples)
         reached = [trees.leaves_reached(examples, splits, self.max_bins) for splits in self.growing]
-        levels = list(zip(reached, (splits.size + N_CLASSES for splits in self.growing), strict=True))
-
-        def by(nodes: np.ndarray, n_nodes: int) -> np.ndarray:
-            return trees.histograms(slots, nodes.take(groups, axis=1), moments, n_nodes, self.max_bins)
-
-        regions = 0
-        for nodes, n_nodes in levels:
-            pairs = regions * n_nodes + nodes
+        starts = np.cumsum([0, *(splits.size + N_CLASSES for splits in self.growing)])
+        nodes, regions = np.array(reached) + starts[:-1, None, None], 0
+        for level, n_nodes in zip(reached, np.diff(starts), strict=True):
+            pairs = regions * n_nodes + level
             regions = (np.cumsum(np.bincount(pairs.ravel()) > 0) - 1).take(pairs)
         n_regions = regions.max() + 1
-        if n_regions * self.max_bins > moments.size:
-            return np.concatenate([by(*level) for level in levels])
-        starts = np.cumsum([0, *(n_nodes for _, n_nodes in levels)])
+
+        def by(divisions: Sequence[np.ndarray], n_parts: int) -> np.ndarray:
+            sums = np.zeros((n_parts, len(slots), self.max_bins), complex)
+            first_cells = [parts * sums[0].size for parts in divisions]
+            for start in range(0, len(groups), _POINTS_AT_ONCE):
+                some = slice(start, start + _POINTS_AT_ONCE)
+                scores = saved.take(kinds[some], axis=1, mode="clip")
+                scores += added.take(groups[some], axis=1, mode="clip")
+                moments = _moments(scores, counts[:, some])
+                for cells in first_cells:
+                    _add_moments(sums.ravel(), cells.take(groups[some], axis=1, mode="clip"), slots[:, some], moments)
+            return sums
+
+        if n_regions * self.max_bins > counts.size:
+            return by(nodes, starts[-1])
         within = np.zeros((starts[-1], n_regions))
-        within[np.array(reached) + starts[:-1, None, None], regions] = 1
-        return np.tensordot(within, by(regions, n_regions).view(float), 1).view(complex)
+        within[nodes, regions] = 1
+        return np.tensordot(within, by([regions], n_regions).view(float), 1).view(complex)
 
     def _alike(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         splits = np.concatenate([*self.finished[:1], *self.growing], axis=None)
         members, groups = trees.alike(slots, splits, self.max_bins)
         return slots.take(members, axis=1), groups
 
-    def _scores(self, examples: np.ndarray, groups: np.ndarray, saved: np.ndarray) -> np.ndarray:
+    def _added(self, examples: np.ndarray) -> np.ndarray:
         if not self.finished:
-            return saved
-        return saved + trees.score(examples, *self.finished, self.max_bins).take(groups, axis=1)
+            return np.zeros((N_CLASSES, examples.shape[1]))
+        return trees.score(examples, *self.finished, self.max_bins)
 
 
 @dataclass
@@ -211,7 +235,8 @@ def _points(labelled: DataFrame, edges: np.ndarray, views: Sequence[Sequence[boo
     """
     bins, counts = [f"bin_{number}" for number in range(len(edges))], [f"n_{label}" for label in range(N_CLASSES)]
     schema = ", ".join(f"{name} int" for name in [*bins, "label"])
-    binned = labelled.mapInArrow(partial(_bin, edges, bins), schema)
+    values = labelled.select(*(F.col("values")[number].alias(name) for number, name in enumerate(bins)), "label")
+    binned = values.mapInArrow(partial(_bin, edges, bins), schema)
     by_class = (F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(counts))
 
     def seen_in(number: int, view: Sequence[bool]) -> Column:
@@ -222,12 +247,14 @@ def _points(labelled: DataFrame, edges: np.ndarray, views: Sequence[Sequence[boo
     points = points.select(F.inline(F.array(*(seen_in(*view) for view in enumerate(views)))), *counts)
     if not all(chain(*views)):
         points = points.groupBy("view", *bins).agg(*(F.sum(name).alias(name) for name in counts))
-    return points.repartitionByRange(n_tasks, "view", *bins).sortWithinPartitions("view", *bins)
+    # Sorting is quick only where the first key decides, and the view alone hardly ever does.
+    place = sum((F.col(name) * (edges.shape[1] + 1.0) ** -rank for rank, name in enumerate(bins, 1)), F.col("view"))
+    return points.repartitionByRange(n_tasks, "view", *bins).sortWithinPartitions(place)
 
 
 def _bin(edges: np.ndarray, names: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        slots = trees.slots_of(batch["values"].flatten().to_numpy().reshape(len(batch), -1).T, edges)
+        slots = trees.slots_of(np.array([batch[name].to_numpy() for name in names]), edges)
         yield pa.record_batch([*slots.astype(np.int32) % (edges.shape[1] + 1), batch["label"]], [*names, "label"])
 
 
@@ -252,22 +279,42 @@ def _first_block(edges: np.ndarray, runs_by_view: Sequence[Sequence[int]], row:
     bins, counts = np.split(np.frombuffer(row.points, "<i8").reshape(len(edges) + N_CLASSES, -1), [len(edges)])
     slots = (bins + max_bins * np.arange(len(edges))[:, None]).astype(trees.slot_type(max_bins * len(edges)))
     counts = counts.astype(np.min_scalar_type(counts.max()))
-    return runs, slots, counts, np.zeros((len(runs), *counts.shape))
+    return runs, slots, counts, [(np.zeros((N_CLASSES, 1)), np.zeros(slots.shape[1], np.uint8))] * len(runs)
 
 
 def _moments(scores: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The sums of the rounded moments of each point's rows, classes by points."""
-    shares, grains = trees.softmax(scores), counts.sum(axis=0, dtype=float) * _GRAIN
+    shares, counts = trees.softmax(scores), counts.astype(float)
+    curvatures, grains = 1 - shares, counts.sum(axis=0) * _GRAIN
+    curvatures *= shares
+    for values, factor in ((shares, 1), (curvatures, 2)):
+        values *= factor / _GRAIN
+        np.rint(values, out=values)
+        values *= grains
+    shares -= counts
     moments = np.empty(shares.shape, complex)
-    moments.real = np.rint(shares * (1 / _GRAIN)) * grains - counts
-    moments.imag = np.rint((1 - shares) * shares * (2 / _GRAIN)) * grains
+    moments.real, moments.imag = shares, curvatures
     return moments
 
 
+def _add_moments(sums: np.ndarray, first_cells: np.ndarray, slots: np.ndarray, moments: np.ndarray) -> None:
+    """Add moments to the flat histograms that start at ``first_cells``, both by class and point.
+
+    Neighbouring points mostly differ only in their last input, so for the others they are added as one.
+    """
+    np.add.at(sums, (first_cells + slots[-1].astype(np.intp)).ravel(), moments.ravel())
+    differs = np.ones(first_cells.shape, bool)
+    differs[:, 1:] = (first_cells[:, 1:] != first_cells[:, :-1]) | (slots[:-1, 1:] != slots[:-1, :-1]).any(axis=0)
+    firsts = np.flatnonzero(differs)
+    cells, totals = first_cells.take(firsts), np.add.reduceat(moments.ravel(), firsts)
+    for of_input in slots[:-1]:
+        np.add.at(sums, cells + of_input.take(firsts, mode="wrap"), totals)
+
+
 def _update_scores(requests: Sequence[_Request], block: _Block) -> _Block:
     runs, slots, counts, scores = block
-    updated = [requests[run].scores(slots, saved) for run, saved in zip(runs, scores, strict=True)]
-    return runs, slots, counts, np.array(updated)
+    updated = [requests[run].scores(slots, *saved) for run, saved in zip(runs, scores, strict=True)]
+    return runs, slots, counts, updated
 
 
 def _all_histograms(requests: Sequence[_Request], blocks: Iterator[_Block]) -> Iterator[_Sums]:
@@ -275,7 +322,7 @@ def _all_histograms(requests: Sequence[_Request], blocks: Iterator[_Block]) -> I
     for runs, slots, counts, scores in blocks:
         for run, saved in zip(runs, scores, strict=True):
             if requests[run].growing:
-                totals = _add_up(totals, {run: requests[run].histograms(slots, counts, saved)})
+                totals = _add_up(totals, {run: requests[run].histograms(slots, counts, *saved)})
     yield totals
 
 
