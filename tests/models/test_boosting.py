@@ -95,6 +95,14 @@ def test_the_last_of_many_inputs_is_found(spark, fit):
     assert pooled.classify(rows, fit(rows, list(inputs))).where("prediction = label").count() > 590
 
 
+def test_more_models_are_fitted_in_more_tasks(spark):
+    rows = spark.range(3_000).selectExpr("id AS key", "id AS open_time", "id AS a", "int(id % 3) AS label")
+    models = fit_per_key(rows, ["a"], replace(QUICK, n_rounds=1))
+    by_task = [row["count"] for row in models.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 3_000
+    assert max(by_task) < 150
+
+
 def test_a_bound_on_training_rows_leaves_the_scores_about_all_rows(spark):
     rows = records(spark, labelled("AAA", 2400, lambda row: row % 3 - 1 if row % 10 else (row + 1) % 3 - 1))
     scores = WalkForwardModels(rows, replace(QUICK, max_train_rows=100)).scores().collect()
