@@ -1,3 +1,4 @@
+import re
 from array import array
 from dataclasses import replace
 
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, records
 from tests.comparing import assert_same_rows
+from tests.explaining import plan_text
 from wickline.models import boosting, distributed, pooled, trees
 from wickline.models.trees import BoostingParams
 from wickline.models.walk_forward import WalkForwardModels
 from wickline.plans import training
 from wickline.reports.predictions import class_report
 from wickline.schema import SERIES
+from wickline.scratch import checkpoint
 from wickline.session import configured
 from wickline.sources.table import Table
 
@@ -66,6 +69,15 @@ def test_missing_inputs_are_treated_alike_in_training_and_scoring(spark, nothing
     assert boosting.predict(rows, models, SERIES).where("prediction = label").count() == 120
 
 
+def test_models_are_shuffled_once_on_the_way_to_their_rows(spark):
+    rows = records(spark, labelled("AAA", 30) + labelled("BBB", 30)).selectExpr("*", "int(target + 1) AS label")
+    models = checkpoint(boosting.fit(rows, SERIES, ["feature_x"], QUICK))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        predicted = boosting.predict(rows, models, SERIES)
+        assert len(re.findall(r"\) Exchange\nInput .*model#", plan_text(predicted))) == 1
+        assert predicted.where("prediction = label").count() == 60
+
+
 def fit_per_key(rows, inputs, params=QUICK):
     return boosting.fit(rows, ["key"], inputs, params).withColumn("setting", F.lit(0))
 
