@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, records
 from tests.comparing import assert_same_rows
-from tests.explaining import plan_text
+from tests.explaining import plan_nodes, plan_text
 from wickline.models import boosting, distributed, pooled, trees
 from wickline.models.trees import BoostingParams
 from wickline.models.walk_forward import WalkForwardModels
+from wickline.operators import folds
 from wickline.plans import training
 from wickline.reports.predictions import class_report
-from wickline.schema import SERIES
+from wickline.schema import FOLD_KEY, SERIES
 from wickline.scratch import checkpoint
 from wickline.session import configured
 from wickline.sources.table import Table
@@ -58,6 +59,24 @@ def test_a_model_never_sees_its_test_rows(spark):
     assert [(row.accuracy, row.mean_accuracy) for row in scores] == [(1, 0.75)] * 3 + [(0, 0.75)]
 
 
+def test_rows_are_classified_before_they_are_repeated_for_their_folds(spark, small_blocks):
+    rows = records(spark, labelled("AAA", 243, lambda row: (row + row // 50) % 3 - 1) + labelled("BBB", 41))
+    validated = WalkForwardModels(rows, QUICK, purge_rows=5)
+    scores = validated.scores()
+    nodes = plan_nodes(scores)
+    assert nodes.index("FlatMapCoGroupsInArrow") < nodes.index("Generate")
+
+    is_test = F.col("fold_role") == "test"
+    used = folds.walk_forward_folds(rows).where(is_test | (folds.DEFAULT_SPLIT.rows_to_test() > 5))
+    is_right = F.expr("int(prediction = target + 1)")
+    expected = boosting.predict(used, validated.models, FOLD_KEY).groupBy(*FOLD_KEY).agg(
+        F.count_if(~is_test).alias("n_train"),
+        F.avg(F.when(~is_test, is_right)).alias("train_accuracy"),
+        F.avg(F.when(is_test, is_right)).alias("accuracy"),
+    )
+    assert_same_rows(scores.select(*expected.columns), expected)
+
+
 def test_missing_inputs_are_treated_alike_in_training_and_scoring(spark, nothing_broadcast):
     rows = records(spark, labelled("AAA", 120)).selectExpr(
         *SERIES,
