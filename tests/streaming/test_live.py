@@ -1,15 +1,21 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.sql import functions as F
+
 from tests import builders
 from tests.builders import at, frame, payload, table
 from tests.comparing import assert_same_rows, run_sql
 from wickline.models import boosting
 from wickline.models.trees import BoostingParams
+from wickline.operators import continuation
+from wickline.operators.indicators import candle_features
+from wickline.operators.labels import barrier_outcomes
 from wickline.queries.sql import statement
 from wickline.schema import SERIES
 from wickline.sources.inputs import load
 from wickline.sources.snapshots import Snapshots
+from wickline.streaming import live, retraining
 from wickline.streaming.candles import LatestCandles, ParsedMessages
 from wickline.streaming.control import StreamControl
 from wickline.streaming.live import LiveSignals
@@ -82,3 +88,18 @@ def test_refitted_models_reach_a_following_scorer_but_not_a_pinned_one(spark, od
         again = boosting.predict(scored, models, SERIES, "again").collect()
         assert again and all(row.again == row.prediction for row in again)
     assert {row.release for row in pinned.catch_up(log.stream()).collect()} == {0}
+
+
+def test_the_trainer_labels_its_history_in_one_pass(spark, folder, monkeypatch):
+    history = frame(spark, "candles", builders.series("AAA", [100.0 + row * row % 17 for row in range(120)]))
+    n_computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: n_computed.add(1) or True, "boolean").asNondeterministic()
+    for module in (live, retraining):
+        monkeypatch.setattr(module, "candle_features", lambda rows: candle_features(rows).where(counted("symbol")))
+    trainer = ModelRefresh(spark, folder, subscriptions(spark), history, RefreshPolicy(params=BoostingParams(2)))
+    trainer.prepare()
+
+    features = candle_features(history)
+    assert n_computed.value == features.count()
+    assert trainer.read().first().n_train == barrier_outcomes(features).where("full_horizon").count()
+    assert_same_rows(Snapshots(spark, f"{folder}/state").read("features"), continuation.feature_tail(features))

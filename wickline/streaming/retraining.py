@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from wickline.functions.times import DAY, seconds
 from wickline.models import boosting
 from wickline.models.trees import BoostingParams
+from wickline.operators import continuation
 from wickline.operators.folds import class_label
 from wickline.operators.indicators import candle_features
 from wickline.operators.joins import Lookup
-from wickline.operators.labels import barrier_outcomes
 from wickline.schema import CANDLE_KEY, INDICATORS, INPUT_PREFIX, SERIES
 from wickline.scratch import checkpoint
 from wickline.sources.snapshots import Snapshot, Snapshots
@@ -65,8 +65,10 @@ class ModelRefresh(LiveLabels):
         return self._releases.read("models").drop("model")
 
     def _first_state(self, history: DataFrame) -> Mapping[str, DataFrame]:
-        self._write(barrier_outcomes(candle_features(history)).where("full_horizon").select(*self.COLUMNS), -1)
-        return {**super()._first_state(history), "unlearned": self._refit_due(self._count_labels(-1), 0)}
+        labels = continuation.matured_labels(candle_features(history), self.COLUMNS)
+        self._write(labels.rows, -1)
+        unlearned = self._refit_due(self._count_labels(-1), 0)
+        return {"candles": continuation.candle_tail(history), "features": labels.tail, "unlearned": unlearned}
 
     def _emit(self, features: DataFrame, state: Snapshot) -> Mapping[str, DataFrame]:
         tails = super()._emit(features, state)
