@@ -224,6 +224,12 @@ def test_held_out_accuracy_matches_that_of_mllib_boosted_trees(spark):
         assert ours > max(0.7, theirs - 0.02)
 
 
+def test_a_pass_over_pooled_rows_reads_only_the_columns_that_it_needs(spark):
+    labels = pooled.split_rows(records(spark, labelled("AAA", 30))).where("role = 'train'").select("label")
+    assert "ReadSchema: struct<open_time:timestamp_ntz,label:int>" in plan_text(labels)
+    assert labels.count() == 24
+
+
 def test_accuracies_are_null_without_test_rows(spark):
     rows = pooled.ablation(records(spark, labelled("AAA", 1)), QUICK).collect()
     assert sorted(map(tuple, rows)) == [(name, 1, 0, None, None, None) for name in ("feature_x", "none")]

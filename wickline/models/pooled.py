@@ -4,7 +4,7 @@ The series is not an input, and all series are cut at the same times, so that no
 one market's future and tested on a correlated market's past.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from itertools import product
 
@@ -15,7 +15,7 @@ from wickline.models import boosting, distributed
 from wickline.models.trees import BoostingParams
 from wickline.operators import folds
 from wickline.schema import CANDLE_KEY
-from wickline.scratch import checkpoint
+from wickline.scratch import materialize
 
 PROBABILITY_COLUMNS = ("p_down", "p_flat", "p_up")
 SEARCH_GRID = tuple(
@@ -24,10 +24,18 @@ SEARCH_GRID = tuple(
 )
 
 
-def split_rows(labelled: DataFrame, percent_ends: Mapping[str, int] | None = None, rest: str = "test") -> DataFrame:
-    """Key, inputs, ``label`` and ``role`` of every row. By default the oldest 80% train and the others test."""
+def split_rows(
+    labelled: DataFrame,
+    percent_ends: Mapping[str, int] | None = None,
+    rest: str = "test",
+    keep: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
+    """Key, inputs, ``label`` and ``role`` of every row. By default the oldest 80% train and the others test.
+
+    ``keep`` stores the rows for the many passes over them.
+    """
     rows = labelled.select(*CANDLE_KEY, *folds.input_names(labelled), folds.class_label())
-    return folds.time_split(checkpoint(rows), percent_ends or {"train": 80}, rest)
+    return folds.time_split(keep(rows), percent_ends or {"train": 80}, rest)
 
 
 def fit(rows: DataFrame, settings: Sequence[BoostingParams] = (boosting.DEFAULT_PARAMS,)) -> DataFrame:
