@@ -1,8 +1,11 @@
+import multiprocessing
 import re
+import resource
 from array import array
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier, OneVsRest
 from pyspark.ml.feature import VectorAssembler
@@ -64,7 +67,8 @@ def test_rows_are_classified_before_they_are_repeated_for_their_folds(spark, sma
     validated = WalkForwardModels(rows, QUICK, purge_rows=5)
     scores = validated.scores()
     nodes = plan_nodes(scores)
-    assert nodes.index("FlatMapCoGroupsInArrow") < nodes.index("Generate")
+    assert "Generate" not in nodes[: nodes.index("Exchange")]
+    assert "Generate" in nodes[nodes.index("FlatMapCoGroupsInArrow") :]
 
     is_test = F.col("fold_role") == "test"
     used = folds.walk_forward_folds(rows).where(is_test | (folds.DEFAULT_SPLIT.rows_to_test() > 5))
@@ -134,6 +138,21 @@ def test_more_models_are_fitted_in_more_tasks(spark):
     assert max(by_task) < 150
 
 
+def page_faults_of_a_second_fit():
+    random_state = np.random.default_rng(0)
+    rows = [{"label": row % 3, "values": random_state.random(3).tolist()} for row in range(5_000)]
+    groups, faults = pa.array([rows[start::25] for start in range(25)]), []
+    for _ in range(2):
+        boosting._grow_pack(groups, ["a", "b", "c"], BoostingParams(n_rounds=60))
+        faults.append(resource.getrusage(resource.RUSAGE_SELF).ru_minflt)
+    return faults[1] - faults[0]
+
+
+def test_a_fresh_worker_does_not_ask_for_new_memory_in_every_round():
+    with multiprocessing.get_context("spawn").Pool(1) as fresh:
+        assert fresh.apply(page_faults_of_a_second_fit) < 3_000
+
+
 def test_a_bound_on_training_rows_leaves_the_scores_about_all_rows(spark):
     rows = records(spark, labelled("AAA", 2400, lambda row: row % 3 - 1 if row % 10 else (row + 1) % 3 - 1))
     scores = WalkForwardModels(rows, replace(QUICK, max_train_rows=100)).scores().collect()

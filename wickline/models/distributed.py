@@ -318,6 +318,7 @@ def _update_scores(requests: Sequence[_Request], block: _Block) -> _Block:
 
 
 def _all_histograms(requests: Sequence[_Request], blocks: Iterator[_Block]) -> Iterator[_Sums]:
+    trees.reuse_freed_memory()
     totals: _Sums = {}
     for runs, slots, counts, scores in blocks:
         for run, saved in zip(runs, scores, strict=True):
