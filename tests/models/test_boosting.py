@@ -81,6 +81,25 @@ def test_rows_are_classified_before_they_are_repeated_for_their_folds(spark, sma
     assert_same_rows(scores.select(*expected.columns), expected)
 
 
+def test_only_the_models_of_long_series_travel_to_their_rows(spark, monkeypatch):
+    sizes = {"long": 4_011, "short": 243, "all purged": 9, None: 40}
+    series = [labelled(symbol, n_rows, lambda row: (row + row // 50) % 3 - 1) for symbol, n_rows in sizes.items()]
+    rows = records(spark, sum(series, [])).withColumn("feature_x", F.expr("nullif(feature_x, 0)"))
+    predict_variants, visited = boosting.predict_variants, set()
+
+    def noting(rows, *others):
+        visited.update(row.symbol for row in rows.select("symbol").distinct().collect())
+        return predict_variants(rows, *others)
+
+    monkeypatch.setattr(boosting, "predict_variants", noting)
+    validated = WalkForwardModels(rows, QUICK, purge_rows=4, carry=["atr"])
+    predictions = validated.predictions()
+    assert visited == {"long", "all purged", None}
+
+    tested = folds.walk_forward_folds(rows).where("fold_role = 'test'").select("*", folds.class_label())
+    assert_same_rows(predictions, boosting.predict(tested, validated.models, FOLD_KEY).select(*predictions.columns))
+
+
 def test_missing_inputs_are_treated_alike_in_training_and_scoring(spark, nothing_broadcast):
     rows = records(spark, labelled("AAA", 120)).selectExpr(
         *SERIES,
